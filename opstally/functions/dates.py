@@ -23,12 +23,12 @@ class DayRange:
         """The last ``days`` complete days; the run date itself is still being loaded."""
         return cls(run_date - timedelta(days), run_date - timedelta(1))
 
-    def __len__(self) -> int:
-        return (self.last - self.first).days + 1
-
     def contains(self, day: str) -> Column:
         return F.col(day).between(self.first, self.last)
 
+    def as_list(self) -> list[date]:
+        return [self.first + timedelta(days) for days in range((self.last - self.first).days + 1)]
+
     def as_array(self) -> Column:
         return F.sequence(F.lit(self.first), F.lit(self.last))
 
@@ -63,3 +63,9 @@ def parse_iso_date(text: Column) -> Column:
 def try_add_days(day: Column, days: Column) -> Column:
     """``day`` plus a non-negative number of days; null beyond the year 9999."""
     return F.when(days <= F.datediff(F.lit(date.max), day), F.date_add(day, days.try_cast("int")))
+
+
+def as_utc_instant(time: str) -> Column:
+    """A wall-clock time read as UTC, since watermarks work on instants only."""
+    since_epoch = F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))

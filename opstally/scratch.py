@@ -50,12 +50,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read them from there.
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read them from there, in ``spark`` if given.
 
     This cuts the lineage, and the planner learns the true size of the result.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = f"{new_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

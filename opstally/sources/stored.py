@@ -10,9 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from opstally.folders import Folder, OwnFolder
+from opstally.sources.tables import literal_table
 
 _STAGING, _STAGED_MARKER, _PUBLISHED_MARKER = "_staging", "partitions.json", "published"
 
@@ -23,7 +23,7 @@ class StoredTable:
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: str
     partition_by: str
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ class StoredTable:
         else:
             wanted = {self._folder_name(partition) for partition in partitions}
             paths = [(folder / name).path for name in folder.names() if name in wanted]
-        empty = self.spark.createDataFrame([], self.schema).limit(0)
+        empty = literal_table(self.spark, [], self.schema)
         if not paths:
             return empty
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -44,20 +44,28 @@ class StoredTable:
         """The partitions in which ``rows`` belong."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys their partition doesn't hold yet; stored files stay untouched."""
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], partitions: Sequence | None = None
+    ) -> None:
+        """Add the rows whose keys their partition doesn't hold yet; stored files stay untouched.
+
+        Naming the rows' ``partitions`` saves computing the rows twice.
+        """
         self.recover()
-        stored = self.read(self.partitions_of(rows))
-        self._writer(self._without(rows, stored, keys)).mode("append").save()
+        stored = self.read(self.partitions_of(rows) if partitions is None else partitions)
+        self._writer(self._match(rows, stored, keys, "left_anti")).mode("append").save()
 
-    def replace(self, rows: DataFrame, partitions: Sequence) -> None:
-        """Make ``rows`` the whole contents of the given partitions.
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole contents of the partitions they belong in.
 
-        A stop can leave the partitions incomplete until the call is repeated, so ``rows`` must
+        A stop can leave those partitions incomplete until the call is repeated, so ``rows`` must
         come from elsewhere. Use :meth:`rewrite` for rows that derive from this table.
         """
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
-        # A dynamic overwrite passes over the partitions for which there are no rows.
+
+    def replace(self, rows: DataFrame, partitions: Sequence) -> None:
+        """:meth:`overwrite`, and empty those of ``partitions`` for which there are no rows."""
+        self.overwrite(rows)
         filled = {self._folder_name(partition) for partition in self.partitions_of(rows)}
         for name in {self._folder_name(partition) for partition in partitions} - filled:
             nothing = rows.drop(self.partition_by).limit(0)
@@ -83,15 +91,16 @@ class StoredTable:
         kept = rows if keep is None else rows.where(keep)
         self.rewrite(
             self.partitions_of(rows),
-            lambda stored: self._without(stored, rows, keys).unionByName(kept),
+            lambda stored: self._match(stored, rows, keys, "left_anti").unionByName(kept),
         )
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the rows that equal a row of ``keys``, which includes the partition column."""
         self.recover()
-        matches = self.read(self.partitions_of(keys)).join(keys, keys.columns, "left_semi")
+        matches = self._match(self.read(self.partitions_of(keys)), keys, keys.columns, "left_semi")
         self.rewrite(
-            self.partitions_of(matches), lambda stored: stored.join(keys, keys.columns, "left_anti")
+            self.partitions_of(matches),
+            lambda stored: self._match(stored, keys, keys.columns, "left_anti"),
         )
 
     def recover(self) -> None:
@@ -110,12 +119,10 @@ class StoredTable:
     def _folder_name(self, partition: object) -> str:
         return f"{self.partition_by}={partition}"
 
-    def _without(self, rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-        same = [
-            F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}"))
-            for key in dict.fromkeys([self.partition_by, *keys])
-        ]
-        return rows.alias("rows").join(others.alias("others"), same, "left_anti")
+    def _match(self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        keys = list(dict.fromkeys([self.partition_by, *keys]))
+        same = [F.col(f"rows.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys]
+        return rows.alias("rows").join(other.select(keys).distinct().alias("other"), same, how)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
