@@ -53,6 +53,6 @@ def is_number(variant: Column) -> Column:
     )
 
 
-def is_optional_number(variant: Column) -> Column:
-    """Whether the value is a JSON number, null or absent."""
-    return variant.isNull() | F.is_variant_null(variant) | is_number(variant)
+def is_blank(variant: Column) -> Column:
+    """Whether the value is absent or a JSON null."""
+    return variant.isNull() | F.is_variant_null(variant)

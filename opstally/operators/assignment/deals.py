@@ -11,7 +11,7 @@ from opstally.operators.skew import join_summary
 # A service period is taken to last at least this long, whatever billing says.
 MIN_DURATION_DAYS = 30
 
-_EXACT_NUMBER = "decimal(38,18)"
+_EXACT_TYPES = dict.fromkeys(payloads.FIELDS, "decimal(38,18)")
 
 
 def _deal_problem() -> Column:
@@ -52,7 +52,7 @@ def _billed_sums(deals: DataFrame, transactions: DataFrame) -> DataFrame:
     premium_leads = sums["day_sum"] > sums["reputation_sum"]
     days = F.when(premium_leads, sums["premium_days"]).when(~premium_leads, sums["reputation_days"])
     return (
-        payloads.with_fields(billed, _EXACT_NUMBER)
+        payloads.with_fields(billed, _EXACT_TYPES)
         .groupBy("deal_id")
         .agg(
             sums["orgs"].try_cast("bigint").alias("orgs"),

@@ -1,9 +1,11 @@
 """Decoding of the JSON ``payload`` that billing stores with each transaction."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opstally.functions.json_text import is_number, is_object, is_optional_number, parse_object
+from opstally.functions.json_text import is_blank, is_number, is_object, parse_object
 from opstally.functions.numbers import or_zero
 
 AMOUNTS = ["day_sum", "reputation_sum"]
@@ -20,11 +22,11 @@ def with_amounts(transactions: DataFrame) -> DataFrame:
     return parsed.withColumns({key: amount(F.col("_json")[key]) for key in AMOUNTS}).drop("_json")
 
 
-def with_fields(transactions: DataFrame, number_type: str) -> DataFrame:
-    """Add the five fields that define a deal, as ``number_type``, or else the ``problem``.
+def with_fields(transactions: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add the five fields that define a deal, in the given numeric types, or else the ``problem``.
 
     A payload that doesn't mention ``count`` covers one organization. A null ``count``, like any
-    other absent or null field, is zero. A number too large for the type is null.
+    other absent or null field, is zero. A number too large for its type is null.
     """
     document = F.col("_json")
     features = document["features"]
@@ -41,15 +43,14 @@ def with_fields(transactions: DataFrame, number_type: str) -> DataFrame:
     )
     problem = F.when(document.isNull(), "not_json").when(~is_object(features), "no_features")
     for field in FIELDS:
-        problem = problem.when(~is_optional_number(F.col(field)), "bad_field")
+        problem = problem.when(~is_blank(F.col(field)) & ~is_number(F.col(field)), "bad_field")
 
-    def number(value: Column) -> Column:
-        is_blank = value.isNull() | F.is_variant_null(value)
-        readable = F.when(is_blank, F.lit(0).cast(number_type)).otherwise(value.try_cast(number_type))
-        return F.when(F.col("problem").isNull(), readable)
+    def number(field: str) -> Column:
+        value = F.when(is_blank(F.col(field)), F.lit(0).cast("variant")).otherwise(F.col(field))
+        return F.when(F.isnull("problem"), value.try_cast(types[field]))
 
     return (
         raw.withColumn("problem", problem)
-        .withColumns({field: number(F.col(field)) for field in FIELDS})
+        .withColumns({field: number(field) for field in FIELDS})
         .drop("_json")
     )

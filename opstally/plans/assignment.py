@@ -106,13 +106,10 @@ def run_payload_decoding(spark: SparkSession, data_dir: str, output_dir: str) ->
     """Decode all billing payloads; unreadable ones go to ``<output_dir>/quarantine``, once each."""
     transactions = read_table(spark, data_dir, "billing_transactions")
     is_readable = F.isnull("problem")
+    types = dict.fromkeys(payloads.FIELDS, "double") | {"orgs": "bigint"}
     decoded = materialize(
-        payloads.with_fields(transactions, "double").select(
-            "txn_id",
-            "problem",
-            F.col("orgs").try_cast("bigint"),
-            *payloads.FIELDS[1:],
-            F.when(~is_readable, F.col("payload")).alias("payload"),
+        payloads.with_fields(transactions, types).select(
+            "txn_id", "problem", *types, F.when(~is_readable, F.col("payload")).alias("payload")
         ),
         "payloads",
     )

@@ -213,6 +213,31 @@ LEFT JOIN (SELECT * FROM ({_BUDGETS}) WHERE cal_year = 2024 AND cal_month = 10)
     USING (market_id, metric)
 """
 
+# The report without the two columns that rest on a learned model.
+PACING_REPORT_ACTUALS = f"""{_WITH_OCTOBERS},
+workdays AS (
+    SELECT market_id, metric, work_day FROM series WHERE cal_year = 2024 AND cal_month = 10
+    UNION
+    SELECT market_id, metric, work_day FROM octobers
+),
+totals AS (
+    SELECT *, best_total IS NULL AND best_year IS NOT NULL AS is_filled,
+           coalesce(best_total, max(best_total) OVER (PARTITION BY market_id, metric))
+               AS best_year_total
+    FROM workdays
+    LEFT JOIN best USING (market_id, metric)
+    LEFT JOIN (SELECT * EXCLUDE (best_year) FROM octobers) USING (market_id, metric, work_day)
+)
+SELECT market_id, metric, work_day, best_year,
+       {_deviation("current_value", "best_value")} AS day_diff, best_year_total, is_filled,
+       current_total, {_deviation("current_total", "best_year_total")} AS cumsum_diff,
+       {_budget_share("best_total")} AS best_year_line_percent,
+       {_budget_share("current_total")} AS current_year_percent_of_budget
+FROM totals
+LEFT JOIN (SELECT * FROM ({_BUDGETS}) WHERE cal_year = 2024 AND cal_month = 10)
+    USING (market_id, metric)
+"""
+
 PACING_HEADLINE = f"""
 WITH standings AS (
     SELECT market_id, metric, trunc(arg_max(cumsum_diff, work_day))::BIGINT AS lead,

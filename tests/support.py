@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,22 @@ from pyspark.sql.types import StructType
 from opstally.sources.tables import SCHEMAS, table_path
 
 
+class Stop(Exception):
+    """Stands for the death of a job."""
+
+
+def stop_at(owner: object, name: str, after: bool = False) -> AbstractContextManager:
+    """Make a job die on reaching a function or, with ``after``, just after that has finished."""
+    original = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise Stop
+
+    return mock.patch.object(owner, name, stop)
+
+
 def _arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
     named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
