@@ -14,9 +14,11 @@ _STRICT_OPTIONS = {
 }
 
 # The JSON grammar of an array of strings and nulls. The quantifiers are possessive, so that lists
-# of any length match in constant stack space.
+# of any length match in constant stack space. Half a surrogate pair is no character.
 _SPACE = r"[ \t\n\r]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_CHARACTER_CODE = r"\\u(?![dD][89a-fA-F])\p{XDigit}{4}"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_STRING = rf'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|{_CHARACTER_CODE}|{_SURROGATE_PAIR})*+"'
 _ITEM = rf"(?:{_STRING}|null){_SPACE}"
 _STRING_LIST = rf"\A{_SPACE}\[{_SPACE}(?:{_ITEM}(?:,{_SPACE}{_ITEM})*+)?\]{_SPACE}\z"
 

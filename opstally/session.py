@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One micro-batch of a stream needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

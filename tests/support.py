@@ -55,7 +55,10 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
 def land_file(folder: Path, table: str, rows: Iterable[dict | tuple]) -> None:
     """Deliver one more file of an input table to a landing folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    # Hidden until it is complete, in case a stream is watching.
+    pq.write_table(_arrow_table(table, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def data_files(folder: Path | str) -> set[Path]:
