@@ -109,7 +109,7 @@ def assign_in_order(
     ``standing`` its last decision for each ledger and deal.
     """
     checked = materialize(check_requests(requests, facts.terms), "checked-requests")
-    logged = logged_orgs(facts.log, checked)
+    logged = materialize(logged_orgs(facts.log, checked), "logged")
     candidates = with_rules(with_day_load(candidate_loads(checked, facts.managers), logged), policy)
     offers = candidates.select(
         *_TURN, _arrival(is_new=True), "account_id", "day_load", *ROOMS, "is_novice", "draw"

@@ -1,24 +1,25 @@
 """Learned forecasts of daily revenue, with one model per metric.
 
 A day's revenue is modelled as the series' own level times a factor that depends on the calendar
-alone. One model thus serves markets of any size, and training reduces all rows to one weighted
-example per combination of calendar features before the learner starts iterating.
+alone. One model thus serves markets of any size. Training reduces all rows to one weighted example
+per combination of calendar features before the learner starts iterating, and scoring runs the model
+once per combination.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opstally.concurrency import map_concurrently
 from opstally.functions.dates import DayRange
 from opstally.functions.numbers import or_zero, ratio
-from opstally.operators.pacing.series import SERIES, settled_value
+from opstally.operators.pacing.series import SERIES, to_series, to_series_known_before
+from opstally.operators.reshape import stack
 from opstally.scratch import materialize
 
 FEATURES = [
@@ -57,30 +58,19 @@ class ModelSettings:
         return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), learner])
 
 
-def with_level(marked: DataFrame) -> DataFrame:
-    """Add ``level``, the mean of the series' settled daily values; null without any."""
-    series, value = Window.partitionBy(*SERIES), settled_value("daily_value")
-    return marked.withColumn("level", ratio(F.sum(value).over(series), F.count(value).over(series)))
-
-
-def as_known_before(series: DataFrame, day: date) -> DataFrame:
-    """The rows with a value, of which only those before ``day`` are settled and set the level."""
-    valued = series.where(F.col("daily_value").isNotNull())
-    return with_level(valued.withColumn("is_settled", F.col("revenue_date") < day))
-
-
 def training_examples(leveled: DataFrame) -> dict[str, DataFrame]:
     """Per metric, revenue relative to level for each feature combination, weighted by level.
 
     A metric in which no series has earned anything is left out.
     """
     level = F.col("level")
+    weight = F.sum(F.abs(level))
     examples = materialize(
         leveled.where(F.col("is_settled") & (level != 0))
         .groupBy("metric", *FEATURES)
         .agg(
-            ratio(F.sum(F.col("daily_value") * F.signum(level)), F.sum(F.abs(level))).alias("label"),
-            F.sum(F.abs(level)).alias("weight"),
+            ratio(F.sum(F.col("daily_value") * F.signum(level)), weight).alias("label"),
+            weight.alias("weight"),
         )
         # The learners sample by position, so a fixed order makes training repeatable.
         .orderBy("metric", *FEATURES),
@@ -100,14 +90,26 @@ def fit_models(leveled: DataFrame, settings: Mapping[str, ModelSettings] | None
     return dict(zip(examples, map_concurrently(leveled.sparkSession, fit, examples)))
 
 
-def predict(leveled: DataFrame, models: Models) -> DataFrame:
-    """Add a finite ``prediction``: zero without history, and the level alone without a model."""
-    scored = leveled.withColumn("prediction", or_zero("level"))
-    for metric, model in models.items():
-        factor = F.when(F.col("metric") == metric, F.col("factor")).otherwise(1.0)
-        scored = model.transform(scored).withColumn("prediction", F.col("prediction") * factor)
-        scored = scored.drop("features", "factor")
-    return scored
+def distinct_days(rows: DataFrame) -> DataFrame:
+    """The combinations of calendar features among the rows: about one per date."""
+    return materialize(rows.select(FEATURES).distinct(), "days")
+
+
+def day_factors(days: DataFrame, models: Models) -> DataFrame:
+    """The models' ``factor`` per metric and each of the :func:`distinct_days`."""
+    nothing = days.limit(0).withColumns({"metric": F.lit(""), "factor": F.lit(1.0)})
+    scored = [
+        model.transform(days).select(*FEATURES, F.lit(metric).alias("metric"), "factor")
+        for metric, model in models.items()
+    ]
+    return materialize(stack(nothing, *scored), "factors")
+
+
+def predict(leveled: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add a finite ``prediction``: zero without history, and the level alone without a factor."""
+    prediction = or_zero("level") * F.coalesce("factor", F.lit(1.0))
+    scored = leveled.join(factors, ["metric", *FEATURES], "left")
+    return scored.withColumn("prediction", prediction).drop("factor")
 
 
 def training_errors(scored: DataFrame) -> DataFrame:
@@ -131,15 +133,16 @@ def training_errors(scored: DataFrame) -> DataFrame:
 
 
 def backtest(
-    series: DataFrame, held_out: DayRange, settings: Mapping[str, ModelSettings] | None = None
+    revenue: DataFrame, held_out: DayRange, settings: Mapping[str, ModelSettings] | None = None
 ) -> DataFrame:
     """Predict the ``held_out`` days with models and levels that saw only the days before them."""
-    day = F.col("revenue_date")
-    leveled = as_known_before(series.where(day <= held_out.last), held_out.first)
-    unseen = leveled.where(~F.col("is_settled") & F.col("level").isNotNull())
-    return predict(unseen, fit_models(leveled, settings)).select(
+    is_held_out = held_out.contains("revenue_date")
+    leveled = to_series_known_before(revenue, held_out.first)
+    days = distinct_days(to_series(revenue.where(is_held_out)))
+    unseen = leveled.where(is_held_out & F.isnotnull("daily_value") & F.isnotnull("level"))
+    return predict(unseen, day_factors(days, fit_models(leveled, settings))).select(
         *SERIES,
-        day,
+        "revenue_date",
         F.col("daily_value").alias("actual"),
         F.col("level").alias("baseline"),
         "prediction",

@@ -71,17 +71,6 @@ def build_feed(transactions: DataFrame, calendar: DataFrame, as_of: date) -> Dat
     return days.withColumns(cumulative)
 
 
-def require_one_row_per_day(revenue: DataFrame) -> None:
-    """Refuse a feed that repeats a market and date, since its latest row would be ambiguous."""
-    counts = revenue.groupBy("market_id", "revenue_date").count()
-    repeated = counts.where(F.col("count") > 1).first()
-    if repeated:
-        raise ValueError(
-            f"the revenue feed has {repeated['count']} rows for market {repeated.market_id}"
-            f" on {repeated.revenue_date}"
-        )
-
-
 def feed_problems(revenue: DataFrame, calendar: DataFrame, before: date) -> DataFrame:
     """One row per market, date and fault of the feed, for the dates before ``before``.
 
@@ -110,8 +99,7 @@ def feed_problems(revenue: DataFrame, calendar: DataFrame, before: date) -> Data
     return (
         rows.withColumn("cal_date", F.explode(covered))
         .join(calendar.select("cal_date", "work_day_flag"), "cal_date", "left")
-        .select(
-            "market_id", F.col("cal_date").alias("revenue_date"), F.explode(problems).alias("problem")
-        )
+        .withColumn("problem", F.explode(problems))
+        .select("market_id", F.col("cal_date").alias("revenue_date"), "problem")
         .where(F.col("problem").isNotNull())
     )

@@ -9,12 +9,28 @@ from opstally.functions.numbers import or_zero, ratio
 from opstally.operators.pacing.series import SERIES, in_month, settled_value
 
 
-def predict_weekday_mean(marked: DataFrame) -> DataFrame:
-    """Add a ``prediction`` that needs no model: the series' settled mean on the same weekday."""
-    weekday = Window.partitionBy(*SERIES, "day_of_week")
-    value = settled_value("daily_value")
-    mean = ratio(F.sum(value).over(weekday), F.count(value).over(weekday))
-    return marked.withColumn("prediction", or_zero(mean))
+def predict_weekday_means(series: DataFrame, marked: DataFrame, month: date) -> DataFrame:
+    """Predictions for ``month`` that need no model: the settled mean of the same weekday.
+
+    Of the marked series only that month's and the unsettled rows are needed. The latter are taken
+    back out of the sums over the plain ``series``, which spares sorting all history again.
+    """
+    weekday = [*SERIES, "day_of_week"]
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        value = F.col("daily_value")
+        return rows.where(value.isNotNull()).select(
+            *weekday, (value if sign > 0 else -value).alias("amount"), F.lit(sign).alias("days")
+        )
+
+    means = (
+        signed(series, 1)
+        .unionByName(signed(marked.where(~F.col("is_settled")), -1))
+        .groupBy(weekday)
+        .agg(ratio(F.sum("amount"), F.sum("days")).alias("mean"))
+    )
+    days = marked.where(in_month(month)).join(means, weekday, "left")
+    return days.select(*SERIES, "revenue_date", or_zero("mean").alias("prediction"))
 
 
 def project_to_month_end(marked: DataFrame, predictions: DataFrame, month: date) -> DataFrame:
@@ -25,8 +41,8 @@ def project_to_month_end(marked: DataFrame, predictions: DataFrame, month: date)
     """
     day = [*SERIES, "revenue_date"]
     series = Window.partitionBy(*SERIES)
-    total = settled_value("cum_value")
-    anchor = F.when(total.isNotNull(), F.struct("revenue_date", total.cast("double").alias("total")))
+    total = settled_value("cum_value").cast("double")
+    anchor = F.when(total.isNotNull(), F.struct("revenue_date", total.alias("total")))
     anchor_date = F.col("anchor.revenue_date")
     is_predicted = ~F.col("revenue_date").eqNullSafe(anchor_date)
     workdays = (

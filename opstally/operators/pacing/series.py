@@ -1,6 +1,6 @@
 """Revenue series and the rule that tells which of their rows are fully loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,22 +54,51 @@ def is_settled(value: str, keys: Sequence[str], divisor: int = STALL_DIVISOR) ->
     """Window expression: whether the row has a ``value`` that will no longer change.
 
     The latest value of a series is always incomplete. If it is tiny against the mean of the whole
-    history, loading has barely begun and the value before it is distrusted as well.
+    history, loading has barely begun and the value before it is distrusted as well. Two rows for
+    one date would leave open which is the latest, so they fail the job.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("revenue_date"))
+    day = F.col("revenue_date")
+    newest_first = Window.partitionBy(*keys).orderBy(day.desc())
     history = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     latest = F.first(value, ignorenulls=True).over(history)
     stalled = latest * (F.count(value).over(history) * divisor) < F.sum(value).over(history)
     age = F.count(value).over(newest_first.rowsBetween(Window.unboundedPreceding, 0))
-    return F.col(value).isNotNull() & (age > F.when(stalled, 2).otherwise(1))
+    settled = F.col(value).isNotNull() & ((age > 2) | ((age == 2) & ~stalled))
 
+    where = F.to_json(F.struct(*keys, day))
+    refusal = F.raise_error(F.concat(F.lit("the revenue feed has several rows for "), where))
+    return F.when(F.lag(day).over(newest_first) == day, refusal).otherwise(settled)
 
-def to_marked_series(revenue: DataFrame, divisor: int = STALL_DIVISOR) -> DataFrame:
-    """:func:`to_series` with ``is_settled``. All metrics are judged in one sort of each market."""
-    flags = {f"{metric}_settled": is_settled(metric, ["market_id"], divisor) for metric in METRICS}
-    return _unpivot(
-        revenue.withColumns(flags), daily_value="{}", cum_value="cum_{}", is_settled="{}_settled"
-    )
+
+def _marked(revenue: DataFrame, settled: Callable[[str], Column], with_level: bool) -> DataFrame:
+    """The windows run before the metrics are taken apart, so each market is sorted only once."""
+    columns = {"daily_value": "{}", "cum_value": "cum_{}", "is_settled": "{}_settled"}
+    revenue = revenue.withColumns({f"{metric}_settled": settled(metric) for metric in METRICS})
+    if not with_level:
+        return _unpivot(revenue, **columns)
+
+    def level(metric: str) -> Column:
+        value = F.when(F.col(f"{metric}_settled"), F.col(metric).cast("double"))
+        return F.avg(value).over(Window.partitionBy("market_id"))
+
+    levels = {f"{metric}_level": level(metric) for metric in METRICS}
+    return _unpivot(revenue.withColumns(levels), **columns, level="{}_level")
+
+
+def to_marked_series(
+    revenue: DataFrame, divisor: int = STALL_DIVISOR, with_level: bool = False
+) -> DataFrame:
+    """:func:`to_series` with ``is_settled`` and, if asked for, the series' ``level``.
+
+    The level is the mean of the settled daily values, and null without any.
+    """
+    return _marked(revenue, lambda metric: is_settled(metric, ["market_id"], divisor), with_level)
+
+
+def to_series_known_before(revenue: DataFrame, day: date) -> DataFrame:
+    """Series with a level, in which all values before ``day`` count as settled and no others."""
+    is_past = F.col("revenue_date") < day
+    return _marked(revenue, lambda metric: is_past & F.isnotnull(metric), with_level=True)
 
 
 def rows_for_report(marked: DataFrame, month: date) -> DataFrame:

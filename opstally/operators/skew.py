@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from opstally.functions.numbers import or_zero
 
+_MORE_PARTITIONS_THAN_ANY_STAGE = 2**24
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left"
@@ -14,10 +16,11 @@ def join_summary(
     """Join ``rows`` with a ``summary`` that was aggregated by the join keys.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight out of the
-    join's own shuffle. An aggregate is already partitioned by its keys and would skip that
-    shuffle, so it is rebalanced first. A summary that turns out small is still broadcast.
+    join's own shuffle. An aggregate is already partitioned by its keys and would skip that shuffle.
+    Coalescing it to more partitions than it has moves no rows, but hides that partitioning. A
+    summary that turns out small is still broadcast.
     """
-    return rows.join(summary.hint("rebalance"), list(on), how)
+    return rows.join(summary.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE), list(on), how)
 
 
 def with_running_total(

@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.concurrency import map_concurrently
 from opstally.functions.numbers import percent_of
-from opstally.operators.forecast import ModelSettings, as_known_before, predict, training_examples
-from opstally.operators.pacing.series import SERIES, in_month
-from opstally.scratch import materialize
+from opstally.operators import forecast
+from opstally.operators.forecast import ModelSettings
+from opstally.operators.pacing.series import SERIES, in_month, to_series, to_series_known_before
+from opstally.operators.reshape import stack
 
 CANDIDATES = (
     ModelSettings(trees=20, depth=5),
@@ -30,18 +29,36 @@ def months_before(month: date, count: int) -> list[date]:
     return [date(each // 12, each % 12 + 1, 1) for each in range(index - count, index)]
 
 
-def _month_end_misses(scored: DataFrame) -> DataFrame:
-    """Per series, the month's revenue and by how much the model and the level alone missed it."""
+def _month_end_misses(
+    revenue: DataFrame, month: date, candidates: Sequence[ModelSettings]
+) -> DataFrame:
+    """Per series and candidate, the month's revenue and by how much model and level missed it."""
+    leveled = to_series_known_before(revenue, month.replace(day=FORECAST_DAY))
+    examples = forecast.training_examples(leveled)
+    days = forecast.distinct_days(to_series(revenue.where(in_month(month))))
+
+    def factors_of(number: int) -> DataFrame:
+        pipeline = candidates[number].pipeline()
+        models = {metric: pipeline.fit(rows) for metric, rows in examples.items()}
+        return forecast.day_factors(days, models).withColumn("candidate", F.lit(number))
+
+    factors = stack(*map_concurrently(revenue.sparkSession, factors_of, range(len(candidates))))
+    rows = leveled.where(in_month(month) & F.isnotnull("daily_value") & F.isnotnull("level"))
     value, is_unseen = F.col("daily_value"), ~F.col("is_settled")
-    return scored.groupBy(*SERIES, "candidate", "cal_year", "cal_month").agg(
-        F.abs(F.sum(value)).alias("revenue"),
-        F.abs(F.sum(F.when(is_unseen, F.col("prediction") - value))).alias("model_miss"),
-        F.abs(F.sum(F.when(is_unseen, F.col("level") - value))).alias("baseline_miss"),
+    return (
+        forecast.predict(rows, factors)
+        .where(F.isnotnull("candidate"))
+        .groupBy(*SERIES, "candidate")
+        .agg(
+            F.abs(F.sum(value)).alias("revenue"),
+            F.abs(F.sum(F.when(is_unseen, F.col("prediction") - value))).alias("model_miss"),
+            F.abs(F.sum(F.when(is_unseen, F.col("level") - value))).alias("baseline_miss"),
+        )
     )
 
 
 def rank_settings(
-    marked: DataFrame, months: Sequence[date], candidates: Sequence[ModelSettings] = CANDIDATES
+    revenue: DataFrame, months: Sequence[date], candidates: Sequence[ModelSettings] = CANDIDATES
 ) -> DataFrame:
     """One row per metric and candidate with its month-end error, and ``is_best`` on the lowest.
 
@@ -50,23 +67,11 @@ def rank_settings(
     """
     if not months or not candidates:
         raise ValueError("tuning needs at least one month and one candidate")
-    spark = marked.sparkSession
-    history = materialize(marked.where("is_settled").drop("cum_value"), "history")
-
-    def prepare(month: date) -> tuple[dict[str, DataFrame], DataFrame]:
-        leveled = as_known_before(history, month.replace(day=FORECAST_DAY))
-        rows = leveled.where(in_month(month) & F.col("level").isNotNull())
-        return training_examples(leveled), materialize(rows, "month")
-
-    def score(trial: tuple) -> DataFrame:
-        (examples, rows), (number, settings) = trial
-        models = {metric: settings.pipeline().fit(each) for metric, each in examples.items()}
-        return predict(rows, models).withColumn("candidate", F.lit(number))
-
-    trials = product(map_concurrently(spark, prepare, months), enumerate(candidates))
-    scored = reduce(DataFrame.unionByName, map_concurrently(spark, score, trials))
+    misses = map_concurrently(
+        revenue.sparkSession, lambda month: _month_end_misses(revenue, month, candidates), months
+    )
     errors = (
-        _month_end_misses(scored)
+        stack(*misses)
         .groupBy("metric", "candidate")
         .agg(
             F.count("*").alias("series_months"),

@@ -29,6 +29,9 @@ DECISION_SCHEMA = """
 
 _QUARANTINE_SCHEMA = "txn_id string, payload string, problem string"
 
+# Up to this many listed managers are broadcast as a filter; beyond, all managers are summed up.
+_MAX_BROADCAST_MANAGERS = 1_000_000
+
 
 def read_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planned renewals that count as workload."""
@@ -58,9 +61,10 @@ def read_facts(
     activity = read_table(spark, data_dir, "activity_log")
     if listed_managers_only:
         listed = materialize(requests.select(F.explode("managers")).distinct(), "listed")
-        roster = roster.join(listed.toDF("account_id"), "account_id", "left_semi")
-        renewals = renewals.join(listed.toDF("pm_id"), "pm_id", "left_semi")
-        activity = activity.join(listed.toDF("object_id"), "object_id", "left_semi")
+        if listed.count() <= _MAX_BROADCAST_MANAGERS:
+            roster = roster.join(F.broadcast(listed.toDF("account_id")), "account_id", "semi")
+            renewals = renewals.join(F.broadcast(listed.toDF("pm_id")), "pm_id", "semi")
+            activity = activity.join(F.broadcast(listed.toDF("object_id")), "object_id", "semi")
     profiles = workload_profiles(roster, renewals)
     return Facts(
         terms=read_terms(spark, data_dir, requests),

@@ -13,6 +13,7 @@ from opstally.operators.pacing.series import (
     in_month,
     settled_value,
     to_marked_series,
+    to_series,
 )
 from opstally.scratch import scratch_scope
 from opstally.sources.models import load_models, save_models
@@ -20,10 +21,6 @@ from opstally.sources.stored import publish_run
 from opstally.sources.tables import read_table
 
 
-def _leveled_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.with_level(to_marked_series(read_table(spark, data_dir, "daily_revenue")))
-
-
 def load_or_train_models(leveled: DataFrame, model_dir: str) -> Models:
     """The saved models; those that are missing are trained on ``leveled`` and saved first."""
     spark = leveled.sparkSession
@@ -43,29 +40,33 @@ def run_training(
     settings: Mapping[str, ModelSettings] | None = None,
 ) -> DataFrame:
     """Train and save one model per metric, and return the errors of the models as saved."""
-    leveled = _leveled_series(spark, data_dir)
+    revenue = read_table(spark, data_dir, "daily_revenue")
+    leveled = to_marked_series(revenue, with_level=True)
     with scratch_scope(spark):
         models = forecast.fit_models(leveled, settings)
     save_models(spark, models, model_dir)
-    saved = load_models(spark, model_dir, models)
-    return forecast.training_errors(forecast.predict(leveled, saved))
+    days = forecast.distinct_days(to_series(revenue))
+    factors = forecast.day_factors(days, load_models(spark, model_dir, models))
+    return forecast.training_errors(forecast.predict(leveled, factors))
 
 
 def run_prediction(
     spark: SparkSession, data_dir: str, output_dir: str, model_dir: str, run_date: date
 ) -> DataFrame:
     """Score every day of the run date's month into ``<output_dir>/revenue_predictions``."""
-    leveled = _leveled_series(spark, data_dir)
+    revenue = read_table(spark, data_dir, "daily_revenue")
+    leveled = to_marked_series(revenue, with_level=True)
     with scratch_scope(spark):
-        models = load_or_train_models(leveled, model_dir)
-    predictions = forecast.predict(leveled.where(in_month(run_date)), models).select(
-        *SERIES,
-        "revenue_date",
-        "is_settled",
-        settled_value("daily_value").alias("actual"),
-        "prediction",
-    )
-    return publish_run(predictions, f"{output_dir}/revenue_predictions", run_date)
+        days = forecast.distinct_days(to_series(revenue.where(in_month(run_date))))
+        factors = forecast.day_factors(days, load_or_train_models(leveled, model_dir))
+        predictions = forecast.predict(leveled.where(in_month(run_date)), factors).select(
+            *SERIES,
+            "revenue_date",
+            "is_settled",
+            settled_value("daily_value").alias("actual"),
+            "prediction",
+        )
+        return publish_run(predictions, f"{output_dir}/revenue_predictions", run_date)
 
 
 def run_tuning(
@@ -80,10 +81,11 @@ def run_tuning(
 
     The ranking is kept in ``<model_dir>/tuning``.
     """
-    marked = to_marked_series(read_table(spark, data_dir, "daily_revenue"))
+    revenue = read_table(spark, data_dir, "daily_revenue")
     with scratch_scope(spark):
-        ranking = tuning.rank_settings(marked, tuning.months_before(run_date, months), candidates)
+        ranking = tuning.rank_settings(revenue, tuning.months_before(run_date, months), candidates)
         ranking = publish_run(ranking, f"{model_dir}/tuning", run_date)
         best = {row.metric: candidates[row.candidate] for row in ranking.where("is_best").collect()}
-        save_models(spark, forecast.fit_models(forecast.with_level(marked), best), model_dir)
+        models = forecast.fit_models(to_marked_series(revenue, with_level=True), best)
+    save_models(spark, models, model_dir)
     return ranking

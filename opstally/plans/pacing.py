@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from opstally.operators import forecast
 from opstally.operators.pacing.budget import series_budgets, with_budget_shares
 from opstally.operators.pacing.comparison import compare_with_best_year
-from opstally.operators.pacing.feed import require_one_row_per_day
 from opstally.operators.pacing.headline import headlines
 from opstally.operators.pacing.periods import period_on
 from opstally.operators.pacing.projection import project_to_month_end, with_projection
@@ -52,7 +51,8 @@ def run_pacing_report(
 ) -> DataFrame | None:
     """Publish ``pacing_report`` and ``pacing_headlines`` in ``output_dir``, under the run date.
 
-    Returns the report, or None on a day off, when nothing is published.
+    Returns the report, or None on a day off, when nothing is published. Models missing from
+    ``model_dir`` are trained first. A feed with two rows for one market and date is refused.
     """
     period = period_on(read_table(spark, data_dir, "work_calendar"), run_date)
     if not period.should_run:
@@ -61,13 +61,14 @@ def run_pacing_report(
     month = period.month
     revenue = read_table(spark, data_dir, "daily_revenue")
     budgets = series_budgets(read_table(spark, data_dir, "revenue_budget"))
-    require_one_row_per_day(revenue)
 
     with scratch_scope(spark):
-        leveled = forecast.with_level(to_marked_series(revenue))
+        leveled = to_marked_series(revenue, with_level=True)
         models = load_or_train_models(leveled, model_dir)
         rows = materialize(rows_for_report(leveled, month), "report-rows")
-        predictions = forecast.predict(rows.where(in_month(month)), models)
+        current = rows.where(in_month(month))
+        factors = forecast.day_factors(forecast.distinct_days(current), models)
+        predictions = forecast.predict(current, factors)
         pacing = with_projection(
             compare_with_best_year(rows, month), project_to_month_end(rows, predictions, month)
         )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opstally.functions.dates import DayRange
 from opstally.operators.forecast import backtest
-from opstally.operators.pacing.series import to_series
 from opstally.plans.forecast import run_prediction, run_training, run_tuning
 from opstally.queries import AS_OF
 from opstally.scratch import new_folder
@@ -30,7 +29,7 @@ def forecast_backtest(
     spark: SparkSession, data_dir: str, held_out: DayRange = LAST_QUARTER
 ) -> DataFrame:
     """Estimates for days the models never saw, beside the actual values and a plain mean."""
-    return backtest(to_series(read_table(spark, data_dir, "daily_revenue")), held_out)
+    return backtest(read_table(spark, data_dir, "daily_revenue"), held_out)
 
 
 def tune_revenue_models(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:

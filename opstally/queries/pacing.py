@@ -27,14 +27,13 @@ def _budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.series_budgets(read_table(spark, data_dir, "revenue_budget"))
 
 
-def _rows_with_baseline(spark: SparkSession, data_dir: str, month: date) -> DataFrame:
-    """The rows a report needs, with weekday-mean predictions, from one pass over all history."""
-    predicted = projection.predict_weekday_mean(_marked(spark, data_dir))
-    return materialize(series.rows_for_report(predicted, month), "report-rows")
-
-
-def _project(rows: DataFrame, month: date) -> DataFrame:
-    return projection.project_to_month_end(rows, rows.where(series.in_month(month)), month)
+def _rows_and_projection(
+    spark: SparkSession, data_dir: str, month: date
+) -> tuple[DataFrame, DataFrame]:
+    """The marked rows that a report needs, and their projection by weekday means."""
+    rows = materialize(series.rows_for_report(_marked(spark, data_dir), month), "report-rows")
+    predictions = projection.predict_weekday_means(_series(spark, data_dir), rows, month)
+    return rows, projection.project_to_month_end(rows, predictions, month)
 
 
 def _compare(rows: DataFrame, month: date) -> DataFrame:
@@ -126,13 +125,14 @@ def forecast_to_month_end(
     spark: SparkSession, data_dir: str, month: date = AS_OF_MONTH
 ) -> DataFrame:
     """Each series' total up to month end if the remaining days earn their weekday's mean."""
-    return _project(_rows_with_baseline(spark, data_dir, month), month)
+    _, projected = _rows_and_projection(spark, data_dir, month)
+    return projected
 
 
 def budget_attainment(spark: SparkSession, data_dir: str, month: date = AS_OF_MONTH) -> DataFrame:
     """The best year's, this year's and the projected revenue in percent of the budget."""
-    rows = _rows_with_baseline(spark, data_dir, month)
-    pacing = projection.with_projection(_compare(rows, month), _project(rows, month))
+    rows, projected = _rows_and_projection(spark, data_dir, month)
+    pacing = projection.with_projection(_compare(rows, month), projected)
     return budget.with_budget_shares(pacing, _budgets(spark, data_dir), month).select(
         *SERIES,
         "work_day",
@@ -147,8 +147,8 @@ def pacing_headline(spark: SparkSession, data_dir: str, run_date: date = AS_OF)
     """Each series in one line: lead over the best year, peak so far and final forecast."""
     period = periods.period_on(read_table(spark, data_dir, "work_calendar"), run_date)
     month = period.month
-    rows = _rows_with_baseline(spark, data_dir, month)
-    pacing = projection.with_projection(_compare(rows, month), _project(rows, month))
+    rows, projected = _rows_and_projection(spark, data_dir, month)
+    pacing = projection.with_projection(_compare(rows, month), projected)
     cutoffs = series.cutoffs(rows, month).select(*SERIES, "last_work_day")
     return headlines(pacing, cutoffs, period.month_work_days)
 
@@ -165,7 +165,8 @@ def company_pacing(spark: SparkSession, data_dir: str, month: date = AS_OF_MONTH
 
 def budget_history(spark: SparkSession, data_dir: str, month: date = AS_OF_MONTH) -> DataFrame:
     """How much of its budget each series earned in the months before ``month``, and by when."""
-    return budget.closed_month_attainment(_series(spark, data_dir), _budgets(spark, data_dir), month)
+    budgets = _budgets(spark, data_dir)
+    return budget.closed_month_attainment(_series(spark, data_dir), budgets, month)
 
 
 def revenue_feed_check(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:

@@ -87,7 +87,10 @@ class StoredTable:
         staging.remove(first=_STAGED_MARKER)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-        """Replace the stored rows that share keys with ``rows``; rows failing ``keep`` delete."""
+        """Replace the stored rows that share keys with ``rows``; rows failing ``keep`` delete.
+
+        ``rows`` are read several times, so they should be cheap to read.
+        """
         kept = rows if keep is None else rows.where(keep)
         self.rewrite(
             self.partitions_of(rows),

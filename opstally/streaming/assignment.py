@@ -48,7 +48,8 @@ def _assign(
         decided = assign_in_order(fresh, facts_for(batch), policy, ledger, standing)
         decided = decided.withColumn("batch", F.lit(number).cast("bigint"))
         decisions.append_new(decided, ["request_id"], days)
-        log.overrule(to_entries(decisions.read(days).where(F.col("batch") == number)))
+        entries = to_entries(decisions.read(days).where(F.col("batch") == number))
+        log.overrule(materialize(entries, "entries"))
 
     return RunningStream(for_each_batch(requests, decide, output_dir, interval), decisions)
 

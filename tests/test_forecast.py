@@ -78,7 +78,7 @@ def test_unsettled_values_are_no_input_and_every_series_gets_a_finite_prediction
 
 
 def test_the_newest_complete_model_is_loaded_and_predicts_the_same(spark, tmp_path):
-    leveled = forecast.with_level(to_marked_series(frame(spark, "daily_revenue", patterned_feed())))
+    leveled = to_marked_series(frame(spark, "daily_revenue", patterned_feed()), with_level=True)
     for settings in ModelSettings(trees=1, depth=0), ModelSettings(2, 2, learning_rate=0.5):
         models = forecast.fit_models(leveled, {"total": settings})
         save_models(spark, models, str(tmp_path))
@@ -86,7 +86,9 @@ def test_the_newest_complete_model_is_loaded_and_predicts_the_same(spark, tmp_pa
 
     loaded = load_models(spark, str(tmp_path), METRICS)
 
-    assert_rows(forecast.predict(leveled, loaded), forecast.predict(leveled, models).collect(), 0)
+    days = forecast.distinct_days(leveled)
+    expected = forecast.predict(leveled, forecast.day_factors(days, models)).collect()
+    assert_rows(forecast.predict(leveled, forecast.day_factors(days, loaded)), expected, 0)
 
 
 def test_tuning_saves_the_settings_that_call_month_ends_best(spark, tmp_path):

@@ -2,6 +2,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from opstally.operators.pacing import series
@@ -184,5 +185,6 @@ def test_nothing_is_published_on_a_day_off(spark, small_dir, tmp_path):
 def test_a_feed_with_two_rows_for_one_market_and_date_is_refused(spark, tmp_path):
     calendar = weekday_calendar(OCTOBER, AS_OF)
     data_dir = write_tables(tmp_path, work_calendar=calendar, daily_revenue=october(2024, [1]) * 2)
-    with pytest.raises(ValueError, match="2 rows for market 1 on 2024-10-01"):
-        pacing.revenue_pacing_report(spark, data_dir)
+    with pytest.raises(SparkRuntimeException, match='several rows .*"market_id":1.*2024-10-01'):
+        run_pacing_report(spark, data_dir, f"{tmp_path}/out", f"{tmp_path}/out/models", AS_OF)
+    assert not (tmp_path / "out").exists()
