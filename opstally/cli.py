@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
@@ -89,7 +89,8 @@ def _decode(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Audit a database's declared views, repair their bad days and post notices."""
-    events, catalog = read_table(spark, args.data, "source_events"), ViewCatalog(spark, args.database)
+    events = read_table(spark, args.data, "source_events")
+    catalog = ViewCatalog(spark, args.database)
     return run_reconciliation(
         events, catalog, args.output, args.run_date, args.lookback_days, args.two_way
     )

@@ -6,11 +6,12 @@ which leaves only narrow candidate rows to be taken in turn.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opstally.functions.numbers import or_zero
 from opstally.operators.assignment.candidates import (
     Facts,
     candidate_loads,
@@ -35,51 +36,65 @@ MAX_OFFERS_PER_TASK = 10_000_000
 # A deal that one day's log gives to more managers than this is looked up by manager instead.
 _MANY_HOLDERS = 16
 
-_TURN = ["log_day", "pool", "deal_id", "orgs_in_deal"]
 
-
-def _arrival(is_new: bool) -> Column:
-    """The order of decisions. Those that already stand come first, even before late requests."""
-    return F.struct(F.lit(is_new).alias("is_new"), "ts", "request_id").alias("arrival")
-
-
-def _as_offers(standing: DataFrame) -> DataFrame:
-    """Earlier decisions as requests with a single candidate, so that they take effect again."""
-    return standing.select(
-        *_TURN,
-        _arrival(is_new=False),
-        F.col("manager_id").alias("account_id"),
-        F.lit(False).alias("is_novice"),
-        F.lit("").alias("draw"),
-    )
-
-
-def _releases(offers: DataFrame, logged: DataFrame, ledger: Sequence[str]) -> DataFrame:
-    """What the log's managers give up when a ledger decides one of their deals for the first time.
+def _holder_lookup(
+    logged: DataFrame, offers: DataFrame, ledger: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins a ledger's deals with the managers and ``orgs`` the log has for them.
 
     A deal that many pools request and many managers hold would pair every pool with every
     manager, so for such a deal each ledger looks only at the managers it lists.
     """
-    deal_day, manager_day = ["log_day", "deal_id"], ["log_day", "account_id"]
-    logged = logged.withColumnRenamed("orgs", "released")
-    first_turns = offers.groupBy(*ledger, "deal_id").agg(F.min("arrival").alias("arrival"))
+    deal_day = ["log_day", "deal_id"]
     widespread = logged.groupBy(deal_day).count().where(F.col("count") > _MANY_HOLDERS)
     if tuple(ledger) == SHARED_LEDGER or widespread.isEmpty():
-        return first_turns.join(logged, deal_day)
+        return lambda deals: join_summary(logged, deals, deal_day, "inner")
+
+    of_few = join_summary(logged, widespread, deal_day, "left_anti")
+    of_many = join_summary(logged, widespread, deal_day, "left_semi")
+    listed = offers.select(*ledger, "account_id").distinct()
+    of_listed = join_summary(of_many, listed, ["log_day", "account_id"], "inner")
+    return lambda deals: stack(
+        join_summary(of_few, deals, deal_day, "inner"),
+        join_summary(of_listed, deals, [*ledger, "deal_id"], "inner"),
+    )
 
-    by_deal = first_turns.join(join_summary(logged, widespread, deal_day, "left_anti"), deal_day)
-    by_manager = (
-        offers.select(*ledger, "account_id")
-        .distinct()
-        .join(join_summary(logged, widespread, deal_day, "left_semi"), manager_day)
+
+def _with_releases(
+    offers: DataFrame, logged: DataFrame, standing: DataFrame | None, ledger: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The offers with the load of any ``standing`` decisions, and the releases among them.
+
+    A release is what a deal's present holder gives up when the deal comes up for the first time.
+    """
+    deal, manager = [*ledger, "deal_id"], [*ledger, "account_id"]
+    with_logged_holders = _holder_lookup(logged, offers, ledger)
+    first_turns = offers.groupBy(deal).agg(F.min("arrival").alias("arrival"))
+    if standing is None:
+        return offers, with_logged_holders(first_turns).withColumnRenamed("orgs", "released")
+
+    held = standing.select(
+        *deal, F.col("manager_id").alias("account_id"), F.col("orgs_in_deal").alias("orgs")
+    )
+    overruled = with_logged_holders(held.select(deal)).withColumn("orgs", -F.col("orgs"))
+    changes = stack(held, overruled).withColumn("orgs", F.col("orgs").cast("double"))
+    gains = changes.groupBy(manager).agg(F.sum("orgs").alias("gain"))
+    offers = join_summary(offers, gains, manager)
+    releases = stack(
+        first_turns.join(held, deal),
+        with_logged_holders(first_turns.join(held, deal, "left_anti")),
+    )
+    return (
+        offers.withColumn("day_load", F.col("day_load") + or_zero("gain")).drop("gain"),
+        releases.withColumnRenamed("orgs", "released"),
     )
-    return stack(by_deal, join_summary(by_manager, first_turns, [*ledger, "deal_id"], "inner"))
 
 
 def _pick(
-    offers: DataFrame, releases: DataFrame, ledger: Sequence[str], max_offers_per_task: int
+    offers: DataFrame, releases: DataFrame, sizes: DataFrame, ledger: Sequence[str], per_task: int
 ) -> DataFrame:
-    large = offers.groupBy(*ledger).count().where(F.col("count") > max_offers_per_task)
+    """Take each ledger's requests in turn: in one task or, if its size forbids that, in lanes."""
+    large = sizes.where(F.col("count") > per_task)
     large_offers = large.agg(F.sum("count")).first()[0]
     if not large_offers:
         return take_turns(stack(offers, releases), ledger)
@@ -88,7 +103,7 @@ def _pick(
         join_summary(offers, large, ledger, "left_semi"),
         join_summary(releases, large, ledger, "left_semi"),
         ledger,
-        lanes=math.ceil(large_offers / max_offers_per_task),
+        lanes=math.ceil(large_offers / per_task),
     )
     others = join_summary(stack(offers, releases), large, ledger, "left_anti")
     return stack(in_lanes, take_turns(others, ledger))
@@ -111,11 +126,11 @@ def assign_in_order(
     checked = materialize(check_requests(requests, facts.terms), "checked-requests")
     logged = materialize(logged_orgs(facts.log, checked), "logged")
     candidates = with_rules(with_day_load(candidate_loads(checked, facts.managers), logged), policy)
-    offers = candidates.select(
-        *_TURN, _arrival(is_new=True), "account_id", "day_load", *ROOMS, "is_novice", "draw"
-    )
-    if standing is not None:
-        offers = stack(offers, _as_offers(standing))
-    offers = materialize(offers, "offers")
-    picks = _pick(offers, _releases(offers, logged, ledger), ledger, max_offers_per_task)
+    request = ["log_day", "pool", F.struct("ts", "request_id").alias("arrival"), "deal_id"]
+    offer = ["orgs_in_deal", "account_id", "day_load", *ROOMS, "is_novice", "draw"]
+    offers = materialize(candidates.select(*request, *offer), "offers")
+
+    sizes = offers.groupBy(*ledger).count()
+    offers, releases = _with_releases(offers, logged, standing, ledger)
+    picks = _pick(offers, releases, sizes, ledger, max_offers_per_task)
     return to_decisions(checked, picks, policy)

@@ -10,6 +10,7 @@ few managers. Lanes by time settle at least one more lane per pass whatever is s
 the number of passes.
 """
 
+import logging
 from collections.abc import Sequence
 from itertools import cycle
 
@@ -23,6 +24,8 @@ from opstally.operators.skew import with_running_total
 from opstally.scratch import materialize
 from opstally.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 # What happens on a request's arrival, in order.
 _RELEASE, _OFFER, _PICK = range(3)
 
@@ -118,5 +121,7 @@ def take_turns_in_lanes(
             ),
         )
         previous, picks = picks, materialize(take_turns(steps, [*ledger, "lane"]), "picks")
-        if picks.join(previous, ["request_id", "manager_id"], "left_anti").isEmpty():
+        changed = picks.join(previous, ["request_id", "manager_id"], "left_anti").count()
+        log.info("a pass by %s over %d lanes changed %d picks", cut, lanes, changed)
+        if not changed:
             return picks

@@ -85,3 +85,26 @@ def overloaded_days(entries: DataFrame, roster: DataFrame, daily_cap: int) -> Da
         .withColumn("in_roster", F.col("account_id").isNotNull())
         .drop("account_id")
     )
+
+
+def stale_entries(entries: DataFrame, terms: DataFrame, roster: DataFrame) -> DataFrame:
+    """The deals whose latest assignment no longer fits the facts, with the first ``reason`` why.
+
+    The deal may have gone or become invalid, its manager may have left, or billing may now give it
+    another number of organizations.
+    """
+    reason = (
+        F.when(F.isnull("deal_id"), "deal_not_found")
+        .when(F.isnotnull("deal_problem"), F.col("deal_problem"))
+        .when(F.isnull("account_id"), "manager_left")
+        .when(F.col("orgs_in_deal") != F.col("logged_orgs"), "size_changed")
+    )
+    return (
+        latest_rows(entries, ["crm_deal_id"], _ENTRY_ORDER)
+        .withColumnRenamed("orgs_in_deal", "logged_orgs")
+        .join(terms, F.col("crm_deal_id") == F.col("deal_id"), "left")
+        .join(roster, F.col("manager_id") == F.col("account_id"), "left")
+        .withColumn("reason", reason)
+        .where(F.isnotnull("reason"))
+        .select("crm_deal_id", "ts", "manager_id", "logged_orgs", "orgs_in_deal", "reason")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.functions.numbers import ratio
-from opstally.operators.experiments.statistics import ALPHA, proportions_z, with_verdict
+from opstally.operators.experiments.statistics import ALPHA, proportions_z, share_z, with_verdict
 
 CONTROL, TREATMENT = "A", "B"
 SUCCESS_EVENT = "booking"
@@ -51,9 +51,13 @@ def arm_rates(distinct_trials: DataFrame) -> DataFrame:
     )
 
 
+def _with_z_verdict(counts: DataFrame, test: Column, alpha: float) -> DataFrame:
+    tested = with_verdict(counts.withColumn("test", test), alpha)
+    return tested.withColumnRenamed("statistic", "z_stat").drop("n", "df")
+
+
 def _with_z_test(counts: DataFrame, alpha: float) -> DataFrame:
-    tested = counts.withColumn("test", proportions_z(*map(F.col, ARM_COUNTS)))
-    return with_verdict(tested, alpha).withColumnRenamed("statistic", "z_stat").drop("n", "df")
+    return _with_z_verdict(counts, proportions_z(*map(F.col, ARM_COUNTS)), alpha)
 
 
 def compare_conversion(events: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -76,3 +80,26 @@ def daily_readout(events: DataFrame) -> DataFrame:
         .select(*day, *(F.sum(name).over(to_date).alias(name) for name in ARM_COUNTS))
     )
     return _with_z_test(counts, ALPHA).drop("reject_null")
+
+
+def check_split(events: DataFrame, control_share: float, alpha: float) -> DataFrame:
+    """Per experiment, whether visitors were split as planned, and how many saw both arms.
+
+    A split that is off points to faulty randomization, which voids the other tests. Only visitors
+    who stayed in one arm enter the test.
+    """
+    in_a, in_b = F.col("in_a"), F.col("in_b")
+    visitors = (
+        in_compared_arms(events)
+        .where(F.isnotnull("visitor_id"))
+        .groupBy("experiment", "visitor_id")
+        .agg(F.bool_or(is_control()).alias("in_a"), F.bool_or(~is_control()).alias("in_b"))
+        .groupBy("experiment")
+        .agg(
+            F.count_if(in_a & ~in_b).alias("only_a"),
+            F.count_if(in_b & ~in_a).alias("only_b"),
+            F.count_if(in_a & in_b).alias("in_both"),
+        )
+    )
+    test = share_z(F.col("only_a"), F.col("only_a") + F.col("only_b"), control_share)
+    return _with_z_verdict(visitors, test, alpha).withColumnRenamed("reject_null", "is_uneven")

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from itertools import product
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opstally.functions.dates import DayRange
 from opstally.functions.numbers import ratio
 from opstally.operators.experiments.conversion import in_compared_arms, is_control, is_success
 from opstally.operators.experiments.statistics import ALPHA, require_probability
@@ -113,6 +115,13 @@ def with_duration(sized: DataFrame) -> DataFrame:
     return sized.withColumn("duration_days", F.rint(days).try_cast("bigint"))
 
 
+def plan_tests(events: DataFrame, segment: str, run_date: date, design: Design) -> DataFrame:
+    """Sizes and durations per ``segment``, from its traffic in the month before the run date."""
+    month = events.where(DayRange.before(run_date, DAYS_PER_MONTH).contains("event_date"))
+    baselines = baseline_rates(month, segment).withColumnRenamed("visitors", "month_size")
+    return with_duration(with_group_sizes(baselines, design))
+
+
 def progress(events: DataFrame, design: Design) -> DataFrame:
     """Per experiment and test of the design, the day on which both arms were large enough.
 

@@ -33,7 +33,8 @@ def _moments(value: Column, size: Column | None = None) -> tuple[Column, Column,
     return F.count(value), F.avg(value), F.when(is_constant, 0.0).otherwise(F.var_samp(value))
 
 
-def _result(n: Column, effect: Column, error_variance: Column, df: Column) -> Column:
+def _result(n: Column, effect: Column, error_variance: Column, df: Column | None = None) -> Column:
+    df = F.lit(None).cast("bigint") if df is None else df
     statistic = ratio(effect, F.sqrt(error_variance))
     return F.struct(n.alias("n"), statistic.alias("statistic"), df.alias("df"))
 
@@ -76,10 +77,16 @@ def proportions_z(
         trials_a + trials_b,
         ratio(successes_a, trials_a) - ratio(successes_b, trials_b),
         ratio(spread, trials_a) + ratio(spread, trials_b),
-        F.lit(None).cast("bigint"),
     )
 
 
+def share_z(count: Column, total: Column, expected_share: float) -> Column:
+    """The z of one observed share against the share expected, from counts already summed."""
+    require_probability("the expected share", expected_share)
+    variance = ratio(F.lit(expected_share * (1 - expected_share)), total)
+    return _result(total, ratio(count, total) - expected_share, variance)
+
+
 def with_verdict(results: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Replace the struct column ``test`` by its fields, a ``p_value`` and ``reject_null``.
 

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opstally.functions.numbers import percent_of, round_half_even
-from opstally.operators.pacing.series import METRICS, SERIES, in_month
+from opstally.functions.numbers import or_zero, percent_of, ratio, round_half_even
+from opstally.operators.pacing.series import METRICS, SERIES, in_month, settled_value
 
 _SERIES_MONTH = [*SERIES, "cal_year", "cal_month"]
 
@@ -38,6 +38,42 @@ def with_budget_shares(pacing: DataFrame, budgets: DataFrame, month: date) -> Da
     )
 
 
+def outlook(marked: DataFrame, projection: DataFrame, budgets: DataFrame, month: date) -> DataFrame:
+    """Per series with a budget for ``month``, whether it will be met and what that would take.
+
+    ``needed_per_day`` spreads what is still missing over the workdays after the last settled total.
+    The ``outlook`` is 'met', 'on_track', 'at_risk' or, without any row that month, 'no_data'.
+    """
+    total, work_day = settled_value("cum_value"), F.col("work_day")
+    settled_on = F.when(total.isNotNull(), F.col("revenue_date"))
+    standings = (
+        marked.where(in_month(month))
+        .groupBy(*SERIES)
+        .agg(
+            or_zero(F.max_by(total, settled_on)).alias("earned"),
+            (F.max(work_day) - or_zero(F.max_by(work_day, settled_on))).alias("work_days_left"),
+        )
+    )
+    finals = projection.groupBy(*SERIES).agg(
+        F.max_by("predict_total_sum", work_day).alias("final_forecast")
+    )
+    missing = F.col("budget") - F.col("earned")
+    verdict = (
+        F.when(missing.isNull(), "no_data")
+        .when(missing <= 0, "met")
+        .when(F.col("final_forecast") >= F.col("budget"), "on_track")
+        .otherwise("at_risk")
+    )
+    return (
+        budgets.where(in_month(month))
+        .select(*SERIES, "budget")
+        .join(standings, list(SERIES), "left")
+        .join(finals, list(SERIES), "left")
+        .withColumn("needed_per_day", F.when(missing > 0, ratio(missing, F.col("work_days_left"))))
+        .withColumn("outlook", verdict)
+    )
+
+
 def closed_month_attainment(series: DataFrame, budgets: DataFrame, open_month: date) -> DataFrame:
     """For each budgeted month before ``open_month``, what was earned and when the budget was met.
 

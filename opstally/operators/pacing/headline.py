@@ -41,3 +41,14 @@ def headlines(pacing: DataFrame, cutoffs: DataFrame, month_work_days: int | None
         F.when(is_mature, millions_label(F.col("final_forecast"))).alias("forecast_label"),
         F.coalesce(is_mature & is_running, F.lit(False)).alias("show_forecast_line"),
     )
+
+
+def with_caption(summary: DataFrame) -> DataFrame:
+    """Add a chart ``caption`` such as 'Total revenue for October from 1 to 22' to each cutoff."""
+    caption = F.format_string(
+        "%s revenue for %s from 1 to %d",
+        F.initcap("metric"),
+        F.date_format("last_date", "MMMM"),
+        "last_day",
+    )
+    return summary.withColumn("caption", F.when(F.isnotnull("last_date"), caption))

@@ -38,7 +38,8 @@ def with_running_total(
     """
     pieces = [*keys, "_stretch"]
     rows = rows.withColumn("_stretch", stretch)
-    before = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    by_piece = Window.partitionBy(*keys).orderBy("_stretch")
+    before = by_piece.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(pieces)
         .agg(F.sum(value).alias("_total"))

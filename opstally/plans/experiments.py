@@ -12,17 +12,12 @@ from opstally.sources.stored import StoredTable, publish_run
 from opstally.sources.tables import read_table
 
 
-def _events(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
-    return read_table(spark, data_dir, "source_events").where(days.contains("event_date"))
-
-
 def run_sizing_plan(
     spark: SparkSession, data_dir: str, output_dir: str, run_date: date, design: sizing.Design
 ) -> DataFrame:
     """Size tests for every page, from its last month's traffic, in ``<output_dir>/sizing_plan``."""
-    events = _events(spark, data_dir, DayRange.before(run_date, sizing.DAYS_PER_MONTH))
-    pages = sizing.baseline_rates(events, "object_id").withColumnRenamed("visitors", "month_size")
-    plan = sizing.with_duration(sizing.with_group_sizes(pages, design))
+    events = read_table(spark, data_dir, "source_events")
+    plan = sizing.plan_tests(events, "object_id", run_date, design)
     return publish_run(plan, f"{output_dir}/sizing_plan", run_date)
 
 
@@ -50,8 +45,8 @@ def run_traffic_summaries(
     spark: SparkSession, data_dir: str, output_dir: str, days: DayRange
 ) -> None:
     """Store the visitor sketches of the given days, in place of any earlier ones."""
-    sketches = traffic.daily_sketches(_events(spark, data_dir, days))
-    _sketch_table(spark, output_dir).overwrite(sketches)
+    events = read_table(spark, data_dir, "source_events").where(days.contains("event_date"))
+    _sketch_table(spark, output_dir).overwrite(traffic.daily_sketches(events))
 
 
 def stored_traffic(spark: SparkSession, output_dir: str, days: DayRange) -> DataFrame:

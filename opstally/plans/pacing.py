@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from opstally.operators import forecast
 from opstally.operators.pacing.budget import series_budgets, with_budget_shares
 from opstally.operators.pacing.comparison import compare_with_best_year
-from opstally.operators.pacing.headline import headlines
+from opstally.operators.pacing.headline import headlines, with_caption
 from opstally.operators.pacing.periods import period_on
 from opstally.operators.pacing.projection import project_to_month_end, with_projection
 from opstally.operators.pacing.series import (
@@ -74,7 +74,7 @@ def run_pacing_report(
         )
         chart = _chart_columns(with_budget_shares(pacing, budgets, month))
         report = publish_run(chart, f"{output_dir}/pacing_report", run_date)
-        summary = headlines(report, cutoffs(rows, month), period.month_work_days)
+        summary = with_caption(headlines(report, cutoffs(rows, month), period.month_work_days))
         publish_run(
             summary.withColumn("report_month", F.lit(month)),
             f"{output_dir}/pacing_headlines",

@@ -150,3 +150,10 @@ def manager_daily_overload(
     """The days on which a manager received more organizations than the daily cap."""
     roster = read_table(spark, data_dir, "manager_roster")
     return log.overloaded_days(read_table(spark, data_dir, "assignment_log"), roster, daily_cap)
+
+
+def stale_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals to assign again or withdraw, because the deal or its manager has changed."""
+    entries = read_table(spark, data_dir, "assignment_log")
+    terms = jobs.read_terms(spark, data_dir, entries.withColumnRenamed("crm_deal_id", "deal_id"))
+    return log.stale_entries(entries, terms, read_table(spark, data_dir, "manager_roster"))

@@ -217,3 +217,17 @@ SELECT manager_id, log_day, sum(orgs_in_deal)::BIGINT AS today_orgs, count(*) AS
        manager_id IN (SELECT account_id FROM manager_roster) AS in_roster
 FROM running GROUP BY manager_id, log_day HAVING today_orgs > 3
 """
+
+STALE_ASSIGNMENTS = f"""
+SELECT crm_deal_id, ts, manager_id, e.orgs_in_deal AS logged_orgs, t.orgs_in_deal,
+       CASE WHEN d.deal_id IS NULL THEN 'deal_not_found'
+            WHEN status IS DISTINCT FROM 'won' THEN 'not_won'
+            WHEN t.deal_id IS NULL THEN 'no_transactions'
+            WHEN NOT payload_ok THEN 'bad_payload'
+            WHEN manager_id NOT IN (SELECT account_id FROM manager_roster) THEN 'manager_left'
+            WHEN e.orgs_in_deal <> t.orgs_in_deal THEN 'size_changed' END AS reason
+FROM (SELECT DISTINCT ON (crm_deal_id) * FROM assignment_log ORDER BY ts DESC, entry_id DESC) e
+LEFT JOIN crm_deals d ON d.deal_id = crm_deal_id
+LEFT JOIN ({DEAL_TERMS}) t ON t.deal_id = crm_deal_id
+WHERE reason IS NOT NULL
+"""

@@ -82,6 +82,18 @@ def sample_size_relative(
     return _size_follow_ups(spark, data_dir, design)
 
 
+def experiment_duration(
+    spark: SparkSession,
+    data_dir: str,
+    design: Design = Design((0.01, 0.03, 0.05), ratios=(1, 3), kinds=(ABSOLUTE,)),
+    run_date: date = AS_OF,
+) -> DataFrame:
+    """The days that a follow-up test would run at each experiment's last month of traffic."""
+    sized = sizing.plan_tests(_events(spark, data_dir), "experiment", run_date, design)
+    effect = _exact_effect(design.min_effects)
+    return sized.select("experiment", effect, "ratio", "month_size", "total_size", "duration_days")
+
+
 def experiment_progress(
     spark: SparkSession, data_dir: str, min_effects: Sequence[float] = (0.03, 0.10, 0.20)
 ) -> DataFrame:
@@ -135,6 +147,13 @@ def ztest_proportions(spark: SparkSession, data_dir: str, alpha: float = ALPHA)
     return conversion.compare_conversion(_events(spark, data_dir), alpha)
 
 
+def sample_ratio_check(
+    spark: SparkSession, data_dir: str, control_share: float = 0.5, alpha: float = 0.001
+) -> DataFrame:
+    """Whether each experiment split its visitors as planned; alpha is low to spare false alarms."""
+    return conversion.check_split(_events(spark, data_dir), control_share, alpha)
+
+
 def experiment_daily_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each experiment's conversion test stood at the end of every day."""
     return conversion.daily_readout(_events(spark, data_dir))

@@ -118,15 +118,28 @@ SAMPLE_SIZE_RELATIVE = _follow_ups(
     "[0.03, 0.10, 0.20]", "baseline_rate * (1 + min_effect)", "round_even(exact_size, 0)"
 )
 
-EXPERIMENT_SIZING_PLAN = f"""
-WITH pages AS (
-    SELECT object_id, count(DISTINCT visitor_id) AS month_size,
+
+def _monthly_traffic(segment: str) -> str:
+    return f"""
+    SELECT {segment}, count(DISTINCT visitor_id) AS month_size,
            count(DISTINCT visitor_id) FILTER (booked) / month_size AS baseline_rate
     FROM ({_EVENTS})
     WHERE event_date BETWEEN DATE '2024-09-23' AND DATE '2024-10-22'
-      AND object_id IS NOT NULL AND visitor_id IS NOT NULL
-    GROUP BY object_id
-),
+      AND {segment} IS NOT NULL AND visitor_id IS NOT NULL
+    GROUP BY {segment}"""
+
+
+EXPERIMENT_DURATION = f"""
+SELECT experiment, min_effect, ratio, month_size,
+       trunc({_exact_size("baseline_rate + min_effect", "ratio")})::BIGINT * (1 + ratio)
+           AS total_size,
+       round_even(total_size * 30 / month_size, 0)::BIGINT AS duration_days
+FROM ({_monthly_traffic("experiment")}),
+     unnest([0.01, 0.03, 0.05]::DECIMAL(4, 2)[]) e(min_effect), unnest([1, 3]) r(ratio)
+"""
+
+EXPERIMENT_SIZING_PLAN = f"""
+WITH pages AS ({_monthly_traffic("object_id")}),
 sized AS (
     SELECT *, 'absolute' AS effect_kind, {_exact_size("baseline_rate + 0.03", "3")} AS exact_size,
            trunc(exact_size)::BIGINT AS group_a
@@ -194,6 +207,21 @@ SELECT *, p_value < 0.05 AS reject_null
 FROM ({_z_tested(f"SELECT experiment, {_ARM_COUNTS} FROM ({_COMPARED}) GROUP BY ALL")})
 """
 
+SAMPLE_RATIO_CHECK = f"""
+WITH visitors AS (
+    SELECT experiment, count(DISTINCT visitor_id) AS everyone,
+           everyone - count(DISTINCT visitor_id) FILTER (arm = 'B') AS only_a,
+           everyone - count(DISTINCT visitor_id) FILTER (arm = 'A') AS only_b,
+           (only_a - only_b) / nullif(sqrt(only_a + only_b), 0) AS z_stat
+    FROM ({_COMPARED}) WHERE visitor_id IS NOT NULL GROUP BY experiment
+)
+SELECT *, p_value < 0.001 AS is_uneven FROM (
+    SELECT experiment, only_a, only_b, everyone - only_a - only_b AS in_both, z_stat,
+           {_normal_tails("z_stat")} AS p_value
+    FROM visitors
+)
+"""
+
 EXPERIMENT_DAILY_READOUT = _z_tested(f"""
 SELECT experiment, d.event_date, {_ARM_COUNTS}
 FROM (SELECT DISTINCT experiment, event_date FROM ({_COMPARED})) d

@@ -143,6 +143,12 @@ def budget_attainment(spark: SparkSession, data_dir: str, month: date = AS_OF_MO
     )
 
 
+def budget_outlook(spark: SparkSession, data_dir: str, month: date = AS_OF_MONTH) -> DataFrame:
+    """Which series will miss their budget, and what they would have to earn per workday."""
+    rows, projected = _rows_and_projection(spark, data_dir, month)
+    return budget.outlook(rows, projected, _budgets(spark, data_dir), month)
+
+
 def pacing_headline(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
     """Each series in one line: lead over the best year, peak so far and final forecast."""
     period = periods.period_on(read_table(spark, data_dir, "work_calendar"), run_date)

@@ -213,6 +213,31 @@ LEFT JOIN (SELECT * FROM ({_BUDGETS}) WHERE cal_year = 2024 AND cal_month = 10)
     USING (market_id, metric)
 """
 
+BUDGET_OUTLOOK = f"""{_WITH_SETTLED},
+lengths AS (
+    SELECT market_id, metric, max(work_day) AS work_days
+    FROM series WHERE cal_year = 2024 AND cal_month = 10 GROUP BY ALL
+),
+latest AS (
+    SELECT DISTINCT ON (market_id, metric) market_id, metric, cum_value, work_day
+    FROM settled WHERE cal_year = 2024 AND cal_month = 10 AND cum_value IS NOT NULL
+    ORDER BY revenue_date DESC
+),
+finals AS (
+    SELECT market_id, metric, arg_max(predict_total_sum, work_day) AS final_forecast
+    FROM ({FORECAST_TO_MONTH_END}) GROUP BY ALL
+)
+SELECT market_id, metric, budget, if(work_days IS NULL, NULL, coalesce(cum_value, 0)) AS earned,
+       work_days - coalesce(work_day, 0) AS work_days_left, final_forecast,
+       if(earned < budget, (budget - earned) / nullif(work_days_left, 0), NULL) AS needed_per_day,
+       CASE WHEN work_days IS NULL THEN 'no_data' WHEN earned >= budget THEN 'met'
+            WHEN final_forecast >= budget THEN 'on_track' ELSE 'at_risk' END AS outlook
+FROM ({_BUDGETS})
+LEFT JOIN lengths USING (market_id, metric) LEFT JOIN latest USING (market_id, metric)
+LEFT JOIN finals USING (market_id, metric)
+WHERE cal_year = 2024 AND cal_month = 10 AND budget IS NOT NULL
+"""
+
 # The report without the two columns that rest on a learned model.
 PACING_REPORT_ACTUALS = f"""{_WITH_OCTOBERS},
 workdays AS (

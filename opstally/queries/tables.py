@@ -26,9 +26,9 @@ GROUP BY market_id, cal_year, cal_month
 def scan_saved_query(
     spark: SparkSession, data_dir: str, name: str = "monthly_revenue"
 ) -> DataFrame:
-    """Revenue per market and month, saved as a query of this session and loaded by its name."""
+    """Revenue per market and month, saved as a query in the catalog and loaded by its name."""
     revenue = quote_name(table_path(data_dir, "daily_revenue"))
-    save_query(spark, name, _MONTHLY_REVENUE.format(revenue=revenue), temporary=True)
+    save_query(spark, name, _MONTHLY_REVENUE.format(revenue=revenue))
     return load_query(spark, name)
 
 

@@ -122,6 +122,7 @@ class ViewCatalog:
         properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table]).collect())
         if FILTER_PROPERTY not in properties:
             return None
+        self.spark.catalog.refreshTable(table)
         return ViewSpec(
             name,
             predicate=properties[FILTER_PROPERTY],

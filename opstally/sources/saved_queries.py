@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def save_query(spark: SparkSession, name: str, sql: str, temporary: bool = False) -> None:
-    """Keep the text of ``sql`` in the catalog or, if ``temporary``, for this session only."""
-    kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    spark.sql(f"CREATE OR REPLACE {kind} IDENTIFIER(:name) AS {sql}", {"name": name})
+def save_query(spark: SparkSession, name: str, sql: str) -> None:
+    """Keep the text of ``sql`` in the catalog, in place of an earlier query of that name."""
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:name) AS {sql}", {"name": name})
 
 
 def load_query(spark: SparkSession, name: str) -> DataFrame:

@@ -5,11 +5,15 @@ at a time.
 """
 
 import json
+import re
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opstally.folders import Folder, OwnFolder
 from opstally.sources.tables import literal_table
@@ -28,17 +32,14 @@ class StoredTable:
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The whole table or some partitions of it; other partitions are not even listed."""
-        folder = Folder(self.spark, self.path)
         if partitions is None:
-            paths = [self.path] if folder.exists() else []
+            paths = [self.path] if self._root.exists() else []
         else:
-            wanted = {self._folder_name(partition) for partition in partitions}
-            paths = [(folder / name).path for name in folder.names() if name in wanted]
-        empty = literal_table(self.spark, [], self.schema)
+            paths = [folder.path for folder in self._existing(partitions)]
         if not paths:
-            return empty
+            return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(empty.columns)
+        return reader.parquet(*paths).select(StructType.fromDDL(self.schema).names)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions in which ``rows`` belong."""
@@ -65,11 +66,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Sequence) -> None:
         """:meth:`overwrite`, and empty those of ``partitions`` for which there are no rows."""
+        before = {folder: folder.names() for folder in self._existing(partitions)}
         self.overwrite(rows)
-        filled = {self._folder_name(partition) for partition in self.partitions_of(rows)}
-        for name in {self._folder_name(partition) for partition in partitions} - filled:
-            nothing = rows.drop(self.partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        for folder, files in before.items():
+            # Spark never uses a file name twice, so the same names mean that no row came here.
+            if folder.names() == files:
+                rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder.path)
 
     def rewrite(self, partitions: Sequence, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the contents of the given partitions by ``change`` of them.
@@ -80,7 +82,7 @@ class StoredTable:
         self.recover()
         if not partitions:
             return
-        staging = OwnFolder(Folder(self.spark, self.path) / _STAGING, "rewrite")
+        staging = OwnFolder(self._root / _STAGING, "rewrite")
         change(self.read(partitions)).write.parquet((staging / "rows").path)
         staging.write_marker(_STAGED_MARKER, json.dumps(list(partitions), default=str))
         self._publish(staging)
@@ -108,8 +110,8 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish the rewrite, if any, that an earlier run staged but did not publish."""
-        root = Folder(self.spark, self.path) / _STAGING
-        for staging in (root / name for name in root.names()):
+        staged = self._root / _STAGING
+        for staging in (staged / name for name in staged.names()):
             markers = staging.names()
             if _STAGED_MARKER in markers and _PUBLISHED_MARKER not in markers:
                 self._publish(staging)
@@ -119,8 +121,17 @@ class StoredTable:
         rows = self.spark.read.schema(self.schema).parquet((staging / "rows").path)
         self.replace(rows, json.loads(staging.read_marker(_STAGED_MARKER)))
 
-    def _folder_name(self, partition: object) -> str:
-        return f"{self.partition_by}={partition}"
+    @property
+    def _root(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _existing(self, partitions: Sequence) -> list[Folder]:
+        """The folders of those partitions that the table has."""
+        for partition in partitions:
+            if partition is None or not re.fullmatch(r"[\w-]+", str(partition)):
+                raise ValueError(f"a partition is a date, a number or a word, not {partition!r}")
+        wanted = {f"{self.partition_by}={partition}" for partition in partitions}
+        return [self._root / name for name in self._root.names() if name in wanted]
 
     def _match(self, rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         keys = list(dict.fromkeys([self.partition_by, *keys]))
@@ -130,14 +141,23 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", self.partition_by).write.format("parquet")
+        # Under the default attempt number, a commit would adopt what a killed run left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
         return writer.option("path", self.path).partitionBy(self.partition_by)
 
 
-def publish_run(rows: DataFrame, path: str, run_date: object) -> DataFrame:
+def table_for(rows: DataFrame, path: str, partition_by: str) -> StoredTable:
+    """A stored table with the columns of ``rows``."""
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    return StoredTable(rows.sparkSession, path, schema, partition_by)
+
+
+def publish_run(rows: DataFrame, path: str, run_date: date) -> DataFrame:
     """Store a job's result as the partition of its run date and return it from there.
 
-    A rerun replaces that partition and no other.
+    A rerun replaces that partition and no other, and only once its own result is complete.
     """
-    partition = f"{path}/run_date={run_date}"
-    rows.write.mode("overwrite").parquet(partition)
-    return rows.sparkSession.read.schema(rows.schema).parquet(partition)
+    dated = rows.withColumn("run_date", F.lit(run_date))
+    table = table_for(dated, path, "run_date")
+    table.replace(dated, [run_date])
+    return table.read([run_date]).drop("run_date")

@@ -1,8 +1,8 @@
 """Deal assignment as requests arrive.
 
-The stream's memory is its own table of decisions, stored by day. A micro-batch reads only the days
-and ledgers of its requests, so finished days cost nothing, and a busy team is split over tasks just
-as in the batch job, whose code decides here too.
+The stream's memory is its own table of decisions, stored by day. A micro-batch sums up the loads of
+only the days its requests fall on, so finished days are forgotten at no cost. The batch job's code
+does the deciding, and splits a busy team over tasks here too.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +15,7 @@ from opstally.operators.assignment.candidates import Facts
 from opstally.operators.assignment.in_order import LEDGER_PER_POOL, SHARED_LEDGER, assign_in_order
 from opstally.operators.assignment.log import to_entries, with_log_day
 from opstally.operators.assignment.rules import Policy
-from opstally.operators.skew import join_summary, latest_rows
+from opstally.operators.skew import latest_rows
 from opstally.plans.assignment import DECISION_SCHEMA, read_facts
 from opstally.scratch import materialize
 from opstally.sources.assignment_log import AssignmentLog
@@ -37,11 +37,10 @@ def _assign(
     log = AssignmentLog(spark, f"{output_dir}/assignment_log")
 
     def decide(batch: DataFrame, number: int) -> None:
-        ledgers = with_log_day(batch).select(*ledger).distinct()
-        days = decisions.partitions_of(ledgers)
+        days = decisions.partitions_of(with_log_day(batch))
         # What an interrupted attempt at this batch stored must not change its decisions.
         earlier = decisions.read(days).where(F.col("batch") < number)
-        accepted = join_summary(earlier.where(F.isnull("reject_reason")), ledgers, ledger, "inner")
+        accepted = earlier.where(F.isnull("reject_reason"))
         standing = latest_rows(accepted, [*ledger, "deal_id"], ["batch", "ts", "request_id"])
         fresh = batch.join(earlier, "request_id", "left_anti")
 

@@ -1,7 +1,6 @@
 """Conversion of running experiments, as events arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from opstally.functions.dates import as_utc_instant
 from opstally.operators.experiments import conversion

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from opstally.scratch import materialize, scratch_scope
-from opstally.sources.stored import StoredTable
+from opstally.sources.stored import StoredTable, table_for
 
 
 @dataclass(frozen=True)
@@ -21,12 +21,6 @@ class RunningStream:
         return self.table.read()
 
 
-def table_for(rows: DataFrame, path: str, partition_by: str) -> StoredTable:
-    """A stored table with the columns of ``rows``."""
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-    return StoredTable(rows.sparkSession, path, schema, partition_by)
-
-
 def stream_writer(rows: DataFrame, output_dir: str, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", f"{output_dir}/_checkpoint")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from opstally.functions.dates import hour_of, month_of
 from opstally.operators.reconcile import audit
 from opstally.operators.reconcile.views import ViewSpec, derive_rows
-from opstally.streaming.runner import RunningStream, keep_upserted, stream_writer, table_for
+from opstally.sources.stored import table_for
+from opstally.streaming.runner import RunningStream, keep_upserted, stream_writer
 
 
 def feed_views(

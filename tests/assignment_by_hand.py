@@ -105,7 +105,9 @@ def crowded_tables(seed: int, requests: int = 240, hot_deal: bool = False) -> di
     ]
     return {
         "deal_requests": calls + draw.sample(calls, 10),
-        "crm_deals": [(deal, "lost" if deal == deals[1] else "won", None, [deal]) for deal in deals],
+        "crm_deals": [
+            (deal, "lost" if deal == deals[1] else "won", None, [deal]) for deal in deals
+        ],
         "billing_transactions": [(deal, "{" if deal == deals[2] else payload()) for deal in deals],
         "manager_roster": [(manager, draw.choice([None, 50, 134, 138])) for manager in managers],
         "renewal_plan": [

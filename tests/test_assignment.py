@@ -58,7 +58,8 @@ def test_each_decision_changes_the_load_and_a_repeated_deal_frees_its_own(spark,
 
 
 def test_a_rejected_repeat_keeps_the_earlier_decision_and_midnight_clears_loads(spark, tmp_path):
-    requests = [request(1, "a"), request(2, "a", [99]), request(3, "b"), request(4, "c", [11], day=1)]
+    today = [request(1, "a"), request(2, "a", [99]), request(3, "b")]
+    requests = [*today, request(4, "c", [11], day=1)]
     decisions = assignment.assign_deals(spark, office(tmp_path, requests))
     assert_rows(
         decisions.select("request_id", "reject_reason", "manager_id", "unapplied_filters"),
@@ -72,7 +73,9 @@ def test_a_rejected_repeat_keeps_the_earlier_decision_and_midnight_clears_loads(
 
 
 def test_caps_and_novice_age_are_parameters(spark, tmp_path):
-    policy = Policy(start_month_cap=21, end_month_cap=1, total_cap=103, daily_cap=2, novice_days=184)
+    policy = Policy(
+        start_month_cap=21, end_month_cap=1, total_cap=103, daily_cap=2, novice_days=184
+    )
     survivors = assignment.soft_filter_cascade(spark, office(tmp_path, [request(1, "a")]), policy)
     assert_rows(survivors, [(1, manager, "end_month_orgs_less_than_1") for manager in (10, 11)])
 
@@ -193,7 +196,8 @@ def test_overload_names_the_first_deal_past_the_cap(spark, tmp_path):
 def test_skipped_rules_count_each_label_once_and_ignore_nulls(spark, tmp_path):
     labels = {"a": ["novice", "novice", "cap"], "b": [None], "c": [], "d": ["novice", None]}
     log = [(deal, deal, NOON, 1, 2, skipped) for deal, skipped in labels.items()]
+    report = assignment.skipped_rule_report(spark, write_tables(tmp_path, assignment_log=log))
     assert_rows(
-        assignment.skipped_rule_report(spark, write_tables(tmp_path, assignment_log=log)).drop("log_day"),
+        report.drop("log_day"),
         [("novice", 2, 4, 0.5), ("cap", 1, 2, 0.25), ("none", 2, 4, 0.5)],
     )

@@ -28,7 +28,8 @@ def test_monthly_traffic(spark, large_dir):
         WHERE event_date BETWEEN '2024-09-23' AND '2024-10-22'
           AND object_id IS NOT NULL AND visitor_id IS NOT NULL
         GROUP BY ALL"""
-    for got, want in beside_exact(experiments.approx_monthly_traffic(spark, large_dir), exact, large_dir):
+    estimates = experiments.approx_monthly_traffic(spark, large_dir)
+    for got, want in beside_exact(estimates, exact, large_dir):
         assert got[:2] == want[:2]
         assert got.visitors == pytest.approx(want[2], rel=0.05, abs=2)
 
@@ -54,7 +55,8 @@ def test_renewal_load(spark, large_dir):
                count(*), count(DISTINCT org_id)
         FROM ({COUNTED_RENEWALS}) WHERE org_id IS NOT NULL AND ts_from IS NOT NULL
         GROUP BY month_start, ROLLUP (product)"""
-    for got, want in beside_exact(assignment.approx_renewal_load(spark, large_dir), exact, large_dir):
+    estimates = assignment.approx_renewal_load(spark, large_dir)
+    for got, want in beside_exact(estimates, exact, large_dir):
         assert got[:3] == want[:3]
         assert got.orgs == pytest.approx(want[3], rel=0.05, abs=2)
 

@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from math import inf, nan
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,20 +9,19 @@ from opstally.operators.experiments.sizing import Design
 from opstally.queries import experiments
 from tests.support import assert_rows, frame, write_tables
 
-X, Y = "x", "y"
 UNDEFINED = (None, None, None, None)
 
 
 def verdict(spark, rows, test, alpha=0.05):
     table = frame(spark, "x double, y double", rows)
-    return statistics.with_verdict(table.agg(test(F.col(X), F.col(Y)).alias("test")), alpha)
+    return statistics.with_verdict(table.agg(test(table.x, table.y).alias("test")), alpha)
 
 
 def against_31(x, _):
     return statistics.one_sample_t(x, 31)
 
 
-AGES = [(27, 22), (23, 23), (32, 30), (30, 20), (33, 23), (None, float("nan")), (float("inf"), None)]
+AGES = [(27, 22), (23, 23), (32, 30), (30, 20), (33, 23), (None, nan), (inf, None)]
 WEIGHTS = [(52, 53), (67, 58), (58, 59), (76, 79), (49, 51), (60, None)]
 
 
@@ -95,7 +95,14 @@ def test_the_detectable_shift_counts_both_tails():
 
 @pytest.mark.parametrize(
     "flaw",
-    [{"alpha": 0}, {"alpha": 1.2}, {"power": 1}, {"power": 0.01}, {"ratios": [0]}, {"kinds": ["x"]}],
+    [
+        {"alpha": 0},
+        {"alpha": 1.2},
+        {"power": 1},
+        {"power": 0.01},
+        {"ratios": [0]},
+        {"kinds": ["x"]},
+    ],
 )
 def test_impossible_designs_are_refused(flaw):
     with pytest.raises(ValueError):
@@ -115,6 +122,7 @@ def test_constant_dwell_and_a_missing_arm_leave_all_four_tests_undefined(spark,
         }
         for number in range(1, 10_000)
     ]
-    report = experiments.significance_report(spark, write_tables(tmp_path, source_events=events * 2))
+    data_dir = write_tables(tmp_path, source_events=events * 2)
+    report = experiments.significance_report(spark, data_dir)
     sizes = {"one_sample": 9, "independent": 9, "paired": 9, "proportions": 9_999}
     assert_rows(report, [("flat", name, n, *UNDEFINED) for name, n in sizes.items()])

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from opstally.operators import forecast
 from opstally.operators.forecast import ModelSettings
-from opstally.operators.pacing.series import METRICS, to_marked_series
+from opstally.operators.pacing.series import METRICS, SERIES, to_marked_series
 from opstally.operators.tuning import months_before
 from opstally.plans.forecast import run_tuning
 from opstally.queries import AS_OF, pacing_sql
 from opstally.queries import forecast as reports
+from opstally.queries.pacing import trim_unsettled
 from opstally.sources.models import load_models, save_models
 from tests.support import assert_matches_sql, assert_rows, frame, write_tables
 
@@ -27,7 +28,8 @@ def patterned_feed(last_valued=AS_OF, distorted_from=date.max):
             amount = (size or 0) * (3 if day.weekday() == 4 else 1) * draw.uniform(0.9, 1.1)
             amount *= 7 if day >= distorted_from else 1
             is_gap = draw.random() < 0.02 and day != last_valued
-            value = None if is_gap or size is None or day > last_valued else round(Decimal(amount), 2)
+            is_blank = is_gap or size is None or day > last_valued
+            value = None if is_blank else round(Decimal(amount), 2)
             rows.append((market, day, day.year, day.month, day.day, 31 - day.day, 1, value, value))
     return rows
 
@@ -45,7 +47,16 @@ def test_training_uses_all_settled_rows_and_beats_the_mean(spark, data_dir):
         FROM (SELECT *, avg(daily_value) OVER (PARTITION BY market_id, metric) AS mean
               FROM ({pacing_sql.TRIM_UNSETTLED}))
         GROUP BY metric"""
-    assert_matches_sql(errors.where("model_mae < baseline_mae").drop("model_mae"), baseline, data_dir)
+    better = errors.where("model_mae < baseline_mae")
+    assert_matches_sql(better.drop("model_mae"), baseline, data_dir)
+
+
+def test_the_months_predictions_beat_the_settled_mean(spark, data_dir):
+    means = trim_unsettled(spark, data_dir).groupBy(*SERIES).agg(F.avg("daily_value").alias("mean"))
+    rows = reports.predict_daily_revenue(spark, data_dir).join(means, list(SERIES))
+    errors = mean_errors(rows, "prediction", "mean")
+    assert len(errors) == 2
+    assert all(model < baseline for model, baseline in errors)
 
 
 def test_held_out_error_is_well_below_that_of_the_mean(spark, data_dir):

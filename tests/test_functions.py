@@ -33,17 +33,19 @@ def test_signed_and_million_labels(spark):
         (None, None, None),
     ]
     x = F.col("x")
-    labelled = frame(spark, "x double", cases).select(x, labels.signed_label(x), labels.millions_label(x))
-    assert_rows(labelled, cases)
+    rows = frame(spark, "x double", cases)
+    assert_rows(rows.select(x, labels.signed_label(x), labels.millions_label(x)), cases)
 
 
 def test_percent_labels_round_the_exact_fraction_half_to_even(spark):
-    pairs = [(part, whole) for whole in (1, 21, 32, 800, 20_000) for part in range(min(whole, 9) + 1)]
+    wholes = (1, 21, 32, 800, 20_000)
+    pairs = [(part, whole) for whole in wholes for part in range(min(whole, 9) + 1)]
     pairs.append((10**18 // 20_000 + 1, 10**18))
     rows = frame(spark, "part bigint, whole bigint", [*pairs, (0, 0)])
     assert_rows(
         rows.withColumn("label", labels.percent_label(F.col("part"), F.col("whole"))),
-        [(*pair, f"{round(Fraction(*pair) * 10_000) / 100:.2f}%") for pair in pairs] + [(0, 0, None)],
+        [(*pair, f"{round(Fraction(*pair) * 10_000) / 100:.2f}%") for pair in pairs]
+        + [(0, 0, None)],
     )
 
 
@@ -61,7 +63,8 @@ def test_wall_clock_times_survive_the_hour_that_the_session_zone_skips(spark):
 
 
 def test_a_lookback_ends_the_day_before_and_cannot_be_empty():
-    assert dates.DayRange.before(date(2024, 3, 1), 2).as_list() == [date(2024, 2, 28), date(2024, 2, 29)]
+    lookback = dates.DayRange.before(date(2024, 3, 1), 2)
+    assert lookback.as_list() == [date(2024, 2, 28), date(2024, 2, 29)]
     with pytest.raises(ValueError):
         dates.DayRange.before(date(2024, 3, 1), 0)
 

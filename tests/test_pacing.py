@@ -108,7 +108,11 @@ def test_ties_refunds_zero_baselines_and_missing_history(spark):
     compared = compare_with_best_year(marked(spark, rows), OCTOBER).where("work_day = 1")
     assert_rows(
         compared.select("market_id", "best_year", "is_filled", "day_diff", "cumsum_diff"),
-        [(1, 2021, False, -50.0, -50.0), (2, 2023, False, None, None), (3, None, False, None, None)],
+        [
+            (1, 2021, False, -50.0, -50.0),
+            (2, 2023, False, None, None),
+            (3, None, False, None, None),
+        ],
     )
 
 
@@ -124,7 +128,8 @@ def test_the_first_two_workdays_report_the_previous_month(spark):
 
 def test_weekend_payments_join_friday_and_future_workdays_are_null(spark, tmp_path):
     def payment(day, market=1):
-        return f"{day}-{market}", '{"day_sum": 10, "reputation_sum": 1}', market, datetime(2024, 10, day)
+        payload = '{"day_sum": 10, "reputation_sum": 1}'
+        return f"{day}-{market}", payload, market, datetime(2024, 10, day)
 
     data_dir = write_tables(
         tmp_path,
@@ -133,8 +138,9 @@ def test_weekend_payments_join_friday_and_future_workdays_are_null(spark, tmp_pa
     )
     totals = pacing.workday_series(spark, data_dir, date(2024, 10, 7)).where("metric = 'total'")
     zero, paid = Decimal("0.00"), Decimal("22.00")
+    later_days = totals.where("work_day >= 3")
     assert_rows(
-        totals.where("work_day >= 3").select("work_day", "days_in_data", "daily_value", "cum_value"),
+        later_days.select("work_day", "days_in_data", "daily_value", "cum_value"),
         [(3, 1, zero, zero), (4, 3, paid, paid), (5, 1, zero, paid), (6, 1, None, None)],
     )
 
@@ -170,8 +176,10 @@ def test_a_rerun_replaces_only_its_own_run_date(spark, small_dir, tmp_path, mode
     assert spark.read.parquet(f"{tmp_path}/pacing_report").count() == closing + rows
     assert data_files(tmp_path / "pacing_report/run_date=2024-10-02") == kept
     assert data_files(model_dir) == models
+    summaries = spark.read.parquet(f"{tmp_path}/pacing_headlines")
+    assert not summaries.where("caption = 'Total revenue for October from 1 to 22'").isEmpty()
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/pacing_headlines").select("run_date", "report_month").distinct(),
+        summaries.select("run_date", "report_month").distinct(),
         [(date(2024, 10, 2), date(2024, 9, 1)), (AS_OF, OCTOBER)],
     )
 

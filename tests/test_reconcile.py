@@ -90,7 +90,8 @@ def test_a_newly_declared_table_is_found_with_its_definition(spark, catalog):
     view = replace(CORP, name="fresh", predicate=r"""object_id IN ('it\'s', "a:b?", '{x}')""")
     store(catalog, view, [])
     [found] = catalog.views()
-    assert replace(found, columns=sorted(found.columns)) == replace(view, columns=sorted(view.columns))
+    assert sorted(found.columns) == sorted(view.columns)
+    assert replace(found, columns=view.columns) == view
 
 
 def test_a_run_stopped_after_repairing_still_reports_once(spark, catalog, tmp_path):

@@ -32,7 +32,7 @@ def test_the_total_row_sums_numeric_columns_and_skips_missing_values(spark):
 def test_subtotals_are_told_from_null_keys_and_the_total_exists_without_rows(spark):
     def levels(rows):
         table = frame(spark, "team string, org string", rows)
-        return with_subtotals(table, ["team"], ["team", "all"], [F.count_distinct("org").alias("n")])
+        return with_subtotals(table, ["team"], ["team", "all"], [F.count_distinct("org")])
 
     assert_rows(
         levels([(None, "x"), ("a", "x"), ("a", None)]),

@@ -51,7 +51,8 @@ def test_bound_values_are_data_whatever_quotes_they_hold(spark, ids, found):
     # A made-up attempt at SQL injection.
     attack = "x' OR '1'='1"
     moment = datetime(2024, 10, 1, 23, 59)
-    activity = frame(spark, "activity_log", [(1, "user", moment), (1, "org", moment), (2, attack, moment)])
+    entries = [(1, "user", moment), (1, "org", moment), (2, attack, moment)]
+    activity = frame(spark, "activity_log", entries)
     rows = account_activity(activity, ids, ["user", attack], date(2024, 10, 3))
     assert_rows(rows, [(1, 1, moment, 2), (2, 1, moment, 2)][:found])
 

@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from opstally.sources.assignment_log import AssignmentLog
-from opstally.sources.stored import StoredTable
+from opstally.sources.stored import StoredTable, publish_run
 from tests.support import Stop, assert_rows, data_files, frame, stop_at
 
 
@@ -32,6 +32,13 @@ def test_a_retried_append_adds_nothing_twice_and_rewrites_nothing(spark, log, tm
     assert before < data_files(tmp_path)
 
 
+def test_an_append_ignores_the_uncommitted_files_of_a_killed_run(spark, log, tmp_path):
+    rows = entries(spark, ("e1", "a", 1, 9))
+    rows.write.parquet(f"{tmp_path}/_temporary/0/task_0_0000_m_000000/log_day=2024-10-01")
+    log.append(rows)
+    assert stored_ids(log) == ["e1"]
+
+
 def test_a_merge_keeps_the_latest_entry_and_leaves_other_days_alone(spark, log, tmp_path):
     log.merge(entries(spark, ("e1", "a", 1, 9), ("e2", "a", 2, 9), ("é", "b", 2, 9)))
     other_day = data_files(tmp_path / "log_day=2024-10-01")
@@ -76,8 +83,9 @@ def test_a_merge_stopped_halfway_through_a_day_is_finished_by_the_next_change(
 
 def test_a_change_that_fails_before_it_is_staged_leaves_the_table_as_it_was(spark, log):
     log.merge(entries(spark, ("e1", "a", 1, 9)))
+    failing = "raise_error('no luck') IS NULL"
     with pytest.raises(Exception, match="no luck"):
-        log.table.rewrite([date(2024, 10, 1)], lambda rows: rows.where("raise_error('no luck') IS NULL"))
+        log.table.rewrite([date(2024, 10, 1)], lambda rows: rows.where(failing))
     log.table.recover()
     assert stored_ids(log) == ["e1"]
 
@@ -94,3 +102,18 @@ def test_an_upsert_matches_null_keys_and_deletes_what_is_not_kept(spark, tmp_pat
     table.recover()
 
     assert_rows(table.read(), [(None, 2, 1), ("a", 1, 1)])
+
+
+def test_a_failed_rerun_keeps_the_published_result_and_an_empty_one_clears_it(spark, tmp_path):
+    day, path = date(2024, 10, 23), str(tmp_path)
+    publish_run(spark.range(3), path, day)
+    with pytest.raises(Exception, match="no luck"):
+        publish_run(spark.range(3).where("raise_error('no luck') IS NULL"), path, day)
+    assert spark.read.parquet(path).count() == 3
+    assert publish_run(spark.range(0), path, day).isEmpty()
+
+
+@pytest.mark.parametrize("partition", [None, "", "../elsewhere"])
+def test_a_partition_that_is_no_plain_folder_name_is_refused(log, partition):
+    with pytest.raises(ValueError):
+        log.read([partition])

@@ -1,6 +1,6 @@
 """Every stream is stopped between deliveries, and some in the middle of a batch."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -79,7 +79,8 @@ def test_views_and_hourly_counts_keep_repeats_and_late_events(spark, tmp_path):
 
 
 def test_a_mismatch_closes_when_the_missing_rows_arrive(spark, tmp_path):
-    events, stored = Landing(spark, tmp_path, "source_events"), Landing(spark, tmp_path, "view_rows")
+    events = Landing(spark, tmp_path, "source_events")
+    stored = Landing(spark, tmp_path, "view_rows")
 
     def run():
         output = f"{tmp_path}/out"
@@ -101,7 +102,8 @@ def test_a_redelivered_event_converts_once(spark, tmp_path, max_disorder, loaded
     late = call(2, LONG_AGO, experiment="x", arm="A", event_type=None, loaded_at=loaded_at)
     for delivery in [booking], [booking, late, call(3, NOON, experiment="x", arm="a")]:
         events.deliver(*delivery)
-        rates = experiments.keep_conversion(events.stream, f"{tmp_path}/out", None, max_disorder).wait()
+        stream = experiments.keep_conversion(events.stream, f"{tmp_path}/out", None, max_disorder)
+        rates = stream.wait()
     assert_rows(rates, [("x", "A", 2, 1, 0.5)])
 
 
@@ -150,7 +152,7 @@ def test_assignment_by_pool_equals_deciding_by_hand_across_stops(spark, tmp_path
     by_hand = decide_by_hand(data_dir, "ts::DATE, pool")
     assert_rows(with_joined_labels(decisions).select(*COLUMNS), by_hand)
     picks = {number: manager for number, reason, _, manager, _ in by_hand if reason is None}
-    last = {(ts.date(), deal): picks[number] for number, deal, ts, *_ in in_order if number in picks}
+    last = {(ts.date(), deal): picks[n] for n, deal, ts, *_ in in_order if n in picks}
     log = AssignmentLog(spark, f"{tmp_path}/out/assignment_log").read()
     assert_rows(
         log.select("log_day", "crm_deal_id", "manager_id"),
@@ -177,7 +179,8 @@ def test_live_assignment_sees_tables_change_while_it_runs(spark, tmp_path):
         return write_tables(tmp_path / "in", crm_deals=deals, manager_roster=roster)
 
     requests = Landing(spark, tmp_path, "deal_requests")
-    stream = assignment.assign_live(requests.stream, office([]), f"{tmp_path}/out", interval="1 second")
+    output = f"{tmp_path}/out"
+    stream = assignment.assign_live(requests.stream, office([]), output, interval="1 second")
     try:
         for number, roster in enumerate([[(1, 0), (2, 141)], [(1, 141), (2, 0)]]):
             office(roster)
