@@ -39,7 +39,7 @@ class ModelSettings:
     """A tree ensemble: a random forest, or gradient boosting if there is a ``learning_rate``."""
 
     trees: int = 20
-    depth: int = 8
+    depth: int = 10
     learning_rate: float | None = None
     seed: int = 42
 
@@ -49,7 +49,7 @@ class ModelSettings:
 
     def pipeline(self) -> Pipeline:
         if self.learning_rate is None:
-            learner = RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy="0.7")
+            learner = RandomForestRegressor(numTrees=self.trees, featureSubsetStrategy="all")
         else:
             learner = GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate)
         learner.setParams(
@@ -113,7 +113,7 @@ def predict(leveled: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def training_errors(scored: DataFrame) -> DataFrame:
-    """Per metric, the mean absolute error on the settled rows of the model and of level alone."""
+    """Per metric, the mean absolute error on the settled rows of the model and of the mean."""
 
     def error(estimate: str) -> Column:
         return F.sum(F.abs(F.col("daily_value") - F.col(estimate))).alias(estimate)
@@ -121,12 +121,12 @@ def training_errors(scored: DataFrame) -> DataFrame:
     return (
         scored.where("is_settled")
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("rows"), error("level"), error("prediction"))
+        .agg(F.count("*").alias("rows"), error("mean"), error("prediction"))
         .groupBy("metric")
         .agg(
             F.count("*").alias("series_count"),
             F.sum("rows").alias("train_rows"),
-            (F.sum("level") / F.sum("rows")).alias("baseline_mae"),
+            (F.sum("mean") / F.sum("rows")).alias("baseline_mae"),
             (F.sum("prediction") / F.sum("rows")).alias("model_mae"),
         )
     )
@@ -144,6 +144,6 @@ def backtest(
         *SERIES,
         "revenue_date",
         F.col("daily_value").alias("actual"),
-        F.col("level").alias("baseline"),
+        F.col("mean").alias("baseline"),
         "prediction",
     )

@@ -27,10 +27,10 @@ def predict_weekday_means(series: DataFrame, marked: DataFrame, month: date) ->
         signed(series, 1)
         .unionByName(signed(marked.where(~F.col("is_settled")), -1))
         .groupBy(weekday)
-        .agg(ratio(F.sum("amount"), F.sum("days")).alias("mean"))
+        .agg(ratio(F.sum("amount"), F.sum("days")).alias("weekday_mean"))
     )
     days = marked.where(in_month(month)).join(means, weekday, "left")
-    return days.select(*SERIES, "revenue_date", or_zero("mean").alias("prediction"))
+    return days.select(*SERIES, "revenue_date", or_zero("weekday_mean").alias("prediction"))
 
 
 def project_to_month_end(marked: DataFrame, predictions: DataFrame, month: date) -> DataFrame:

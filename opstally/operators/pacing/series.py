@@ -14,6 +14,9 @@ SERIES = ("market_id", "metric")
 # A latest value below this fraction of the series' mean shows that the feed has stalled.
 STALL_DIVISOR = 50
 
+# A value's weight in its series' level halves with every so many days of age.
+LEVEL_HALF_LIFE_DAYS = 120
+
 
 def in_month(month: date) -> Column:
     return (F.col("cal_year") == month.year) & (F.col("cal_month") == month.month)
@@ -77,20 +80,26 @@ def _marked(revenue: DataFrame, settled: Callable[[str], Column], with_level: bo
     if not with_level:
         return _unpivot(revenue, **columns)
 
-    def level(metric: str) -> Column:
+    market = Window.partitionBy("market_id")
+    half_lives = F.unix_date("revenue_date") / LEVEL_HALF_LIFE_DAYS
+    # The bounds keep the weights of absurd dates finite.
+    weight = F.pow(2.0, F.greatest(F.least(half_lives, F.lit(900)), F.lit(-900)))
+    means = {}
+    for metric in METRICS:
         value = F.when(F.col(f"{metric}_settled"), F.col(metric).cast("double"))
-        return F.avg(value).over(Window.partitionBy("market_id"))
-
-    levels = {f"{metric}_level": level(metric) for metric in METRICS}
-    return _unpivot(revenue.withColumns(levels), **columns, level="{}_level")
+        weights = F.sum(F.when(value.isNotNull(), weight)).over(market)
+        means[f"{metric}_mean"] = F.avg(value).over(market)
+        means[f"{metric}_level"] = F.sum(value * weight).over(market) / weights
+    return _unpivot(revenue.withColumns(means), **columns, mean="{}_mean", level="{}_level")
 
 
 def to_marked_series(
     revenue: DataFrame, divisor: int = STALL_DIVISOR, with_level: bool = False
 ) -> DataFrame:
-    """:func:`to_series` with ``is_settled`` and, if asked for, the series' ``level``.
+    """:func:`to_series` with ``is_settled`` and, if asked, the series' ``mean`` and ``level``.
 
-    The level is the mean of the settled daily values, and null without any.
+    Both are means of the settled daily values, and null without any. The level favours recent
+    values, so that it follows a market as it grows.
     """
     return _marked(revenue, lambda metric: is_settled(metric, ["market_id"], divisor), with_level)
 

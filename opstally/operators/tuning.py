@@ -14,8 +14,8 @@ from opstally.operators.pacing.series import SERIES, in_month, to_series, to_ser
 from opstally.operators.reshape import stack
 
 CANDIDATES = (
-    ModelSettings(trees=20, depth=5),
-    ModelSettings(trees=20, depth=8),
+    ModelSettings(trees=20, depth=6),
+    ModelSettings(trees=20, depth=10),
     ModelSettings(trees=10, depth=4, learning_rate=0.3),
 )
 
@@ -32,7 +32,7 @@ def months_before(month: date, count: int) -> list[date]:
 def _month_end_misses(
     revenue: DataFrame, month: date, candidates: Sequence[ModelSettings]
 ) -> DataFrame:
-    """Per series and candidate, the month's revenue and by how much model and level missed it."""
+    """Per series and candidate, the month's revenue and by how much model and mean missed it."""
     leveled = to_series_known_before(revenue, month.replace(day=FORECAST_DAY))
     examples = forecast.training_examples(leveled)
     days = forecast.distinct_days(to_series(revenue.where(in_month(month))))
@@ -52,7 +52,7 @@ def _month_end_misses(
         .agg(
             F.abs(F.sum(value)).alias("revenue"),
             F.abs(F.sum(F.when(is_unseen, F.col("prediction") - value))).alias("model_miss"),
-            F.abs(F.sum(F.when(is_unseen, F.col("level") - value))).alias("baseline_miss"),
+            F.abs(F.sum(F.when(is_unseen, F.col("mean") - value))).alias("baseline_miss"),
         )
     )
 
