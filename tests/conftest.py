@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from opstally.session import build_session
+from tests.support import write_tables
+from tests.unruly_tables import unruly_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +43,8 @@ def data_dir(request, data_root) -> str:
     if request.param == "odd" and not folder.is_dir():
         pytest.skip("the odd copy of the tables is not provided")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def unruly_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("unruly"), **unruly_tables(seed=1))
