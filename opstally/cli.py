@@ -56,7 +56,7 @@ def _policy(args: Arguments) -> Policy:
     return Policy(**{field.name: getattr(args, field.name) for field in fields(Policy)})
 
 
-def _pacing(spark: SparkSession, args: Arguments) -> DataFrame | None:
+def _pacing(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the revenue pacing report and its headlines."""
     return run_pacing_report(spark, args.data, args.output, args.models, args.run_date)
 
@@ -218,6 +218,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("opstally").setLevel(logging.INFO)
-    result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    if result is not None:
-        result.show(truncate=False)
+    args.run(SparkSession.getActiveSession() or build_session(), args).show(truncate=False)

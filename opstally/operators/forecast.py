@@ -31,6 +31,10 @@ FEATURES = [
     "days_in_data",
 ]
 
+# A leaf needs this share of the weight, so that a series with a level near zero, and thus with huge
+# factors, cannot have one to itself.
+_MIN_LEAF_WEIGHT = 0.0002
+
 Models = Mapping[str, PipelineModel]
 
 
@@ -53,7 +57,11 @@ class ModelSettings:
         else:
             learner = GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate)
         learner.setParams(
-            maxDepth=self.depth, seed=self.seed, weightCol="weight", predictionCol="factor"
+            maxDepth=self.depth,
+            minWeightFractionPerNode=_MIN_LEAF_WEIGHT,
+            seed=self.seed,
+            weightCol="weight",
+            predictionCol="factor",
         )
         return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), learner])
 

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opstally.operators import forecast
 from opstally.operators.pacing.budget import series_budgets, with_budget_shares
@@ -22,42 +23,36 @@ from opstally.operators.pacing.series import (
 from opstally.plans.forecast import load_or_train_models
 from opstally.scratch import materialize, scratch_scope
 from opstally.sources.stored import publish_run
-from opstally.sources.tables import read_table
+from opstally.sources.tables import literal_table, read_table
 
 log = logging.getLogger(__name__)
 
+REPORT_SCHEMA = """
+    market_id bigint, metric string, work_day int, best_year int, day_diff double,
+    best_year_total double, is_filled boolean, current_total double, cumsum_diff double,
+    best_year_line_percent double, current_year_percent_of_budget double, predict_total_sum double,
+    predict_percent_of_budget double"""
+
 
 def _chart_columns(pacing: DataFrame) -> DataFrame:
     """What a chart needs. The best year's line ends with that year's own last workday."""
     best_year_line = F.when(~F.col("is_filled"), F.col("best_year_percent_of_budget"))
-    return pacing.select(
-        *SERIES,
-        "work_day",
-        "best_year",
-        "day_diff",
-        "best_year_total",
-        "is_filled",
-        "current_total",
-        "cumsum_diff",
-        best_year_line.alias("best_year_line_percent"),
-        "current_year_percent_of_budget",
-        "predict_total_sum",
-        "predict_percent_of_budget",
-    )
+    chart = pacing.withColumn("best_year_line_percent", best_year_line)
+    return chart.select(StructType.fromDDL(REPORT_SCHEMA).names)
 
 
 def run_pacing_report(
     spark: SparkSession, data_dir: str, output_dir: str, model_dir: str, run_date: date
-) -> DataFrame | None:
+) -> DataFrame:
     """Publish ``pacing_report`` and ``pacing_headlines`` in ``output_dir``, under the run date.
 
-    Returns the report, or None on a day off, when nothing is published. Models missing from
+    Returns the report; on a day off it is empty and nothing is published. Models missing from
     ``model_dir`` are trained first. A feed with two rows for one market and date is refused.
     """
     period = period_on(read_table(spark, data_dir, "work_calendar"), run_date)
     if not period.should_run:
         log.info("%s is not a workday, so no report is published", run_date)
-        return None
+        return literal_table(spark, [], REPORT_SCHEMA)
     month = period.month
     revenue = read_table(spark, data_dir, "daily_revenue")
     budgets = series_budgets(read_table(spark, data_dir, "revenue_budget"))

@@ -40,9 +40,7 @@ def _compare(rows: DataFrame, month: date) -> DataFrame:
     return comparison.compare_with_best_year(rows.where("is_settled"), month)
 
 
-def revenue_pacing_report(
-    spark: SparkSession, data_dir: str, run_date: date = AS_OF
-) -> DataFrame | None:
+def revenue_pacing_report(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
     """Each series' month against its best earlier year, its budget and a learned forecast."""
     folder = new_folder(spark, "pacing")
     return run_pacing_report(spark, data_dir, folder, f"{folder}/models", run_date)

@@ -186,7 +186,7 @@ def test_a_rerun_replaces_only_its_own_run_date(spark, small_dir, tmp_path, mode
 
 def test_nothing_is_published_on_a_day_off(spark, small_dir, tmp_path):
     sunday = date(2024, 10, 20)
-    assert run_pacing_report(spark, small_dir, str(tmp_path), str(tmp_path), sunday) is None
+    assert run_pacing_report(spark, small_dir, str(tmp_path), str(tmp_path), sunday).isEmpty()
     assert not list(tmp_path.iterdir())
 
 
