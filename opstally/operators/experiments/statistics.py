@@ -90,7 +90,7 @@ def share_z(count: Column, total: Column, expected_share: float) -> Column:
 def with_verdict(results: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Replace the struct column ``test`` by its fields, a ``p_value`` and ``reject_null``.
 
-    A test without degrees of freedom is judged under the normal distribution.
+    A test without degrees of freedom takes its p-value from the normal distribution.
     """
     require_probability("alpha", alpha)
 

@@ -31,6 +31,9 @@ FEATURES = [
     "days_in_data",
 ]
 
+# A series that earns less than a cent a day tells nothing about the calendar.
+_MIN_LEVEL = 0.01
+
 # A leaf needs this share of the weight, so that a series with a level near zero, and thus with huge
 # factors, cannot have one to itself.
 _MIN_LEAF_WEIGHT = 0.0002
@@ -73,15 +76,15 @@ def training_examples(leveled: DataFrame) -> dict[str, DataFrame]:
     """
     level = F.col("level")
     weight = F.sum(F.abs(level))
+    label = ratio(F.sum(F.col("daily_value") * F.signum(level)), weight)
+    # The learners sample by position and break ties on the last bit. One sorted file of floats,
+    # which is no longer than the calendar, therefore makes training repeatable.
     examples = materialize(
-        leveled.where(F.col("is_settled") & (level != 0))
+        leveled.where(F.col("is_settled") & (F.abs(level) >= _MIN_LEVEL))
         .groupBy("metric", *FEATURES)
-        .agg(
-            ratio(F.sum(F.col("daily_value") * F.signum(level)), weight).alias("label"),
-            weight.alias("weight"),
-        )
-        # The learners sample by position, so a fixed order makes training repeatable.
-        .orderBy("metric", *FEATURES),
+        .agg(label.cast("float").alias("label"), weight.cast("float").alias("weight"))
+        .repartition(1)
+        .sortWithinPartitions("metric", *FEATURES),
         "examples",
     )
     metrics = sorted(row.metric for row in examples.select("metric").distinct().collect())

@@ -16,7 +16,7 @@ def _company_workdays(series: DataFrame) -> DataFrame:
     """Settled month-to-date totals per metric and workday.
 
     Markets may number the same date differently, so a date keeps its sums per workday until it
-    has been judged as a whole. Past the first aggregation the rows are as few as the calendar's.
+    is found settled as a whole. Past the first aggregation the rows are as few as the dates.
     """
     dates = (
         series.where(F.col("daily_value").isNotNull())

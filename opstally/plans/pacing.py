@@ -13,13 +13,7 @@ from opstally.operators.pacing.comparison import compare_with_best_year
 from opstally.operators.pacing.headline import headlines, with_caption
 from opstally.operators.pacing.periods import period_on
 from opstally.operators.pacing.projection import project_to_month_end, with_projection
-from opstally.operators.pacing.series import (
-    SERIES,
-    cutoffs,
-    in_month,
-    rows_for_report,
-    to_marked_series,
-)
+from opstally.operators.pacing.series import cutoffs, in_month, rows_for_report, to_marked_series
 from opstally.plans.forecast import load_or_train_models
 from opstally.scratch import materialize, scratch_scope
 from opstally.sources.stored import publish_run

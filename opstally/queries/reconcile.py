@@ -82,5 +82,5 @@ def view_error_by_object(
 def approx_arrival_delay(
     spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """How late events arrive each day, to judge whether the lookback is long enough."""
+    """How late events arrive each day, which shows whether the lookback is long enough."""
     return audit.arrival_delays(read_table(spark, data_dir, "source_events"), lookback_days)

@@ -122,6 +122,12 @@ class ViewCatalog:
         properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table]).collect())
         if FILTER_PROPERTY not in properties:
             return None
+        for key, text in properties.items():
+            if key.startswith("derived.") and text.endswith("*(redacted)"):
+                raise ValueError(
+                    f"Spark hides {key} of {name} because it looks like a secret;"
+                    " see spark.sql.redaction.options.regex and spark.redaction.regex"
+                )
         self.spark.catalog.refreshTable(table)
         return ViewSpec(
             name,

@@ -13,6 +13,7 @@ from opstally.plans.forecast import run_tuning
 from opstally.queries import AS_OF, pacing_sql
 from opstally.queries import forecast as reports
 from opstally.queries.pacing import trim_unsettled
+from opstally.session import session_settings
 from opstally.sources.models import load_models, save_models
 from tests.support import assert_matches_sql, assert_rows, frame, write_tables
 
@@ -65,6 +66,13 @@ def test_held_out_error_is_well_below_that_of_the_mean(spark, data_dir):
     assert all(model <= 0.9 * baseline for model, baseline in errors)
 
 
+def test_training_is_repeatable_however_the_rows_are_partitioned(spark, small_dir):
+    first = reports.forecast_backtest(spark, small_dir).collect()
+    scattered = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, scattered):
+        assert_rows(reports.forecast_backtest(spark, small_dir), first)
+
+
 def test_held_out_values_never_influence_a_prediction(spark, tmp_path):
     plain = write_tables(tmp_path / "plain", daily_revenue=patterned_feed())
     distorted = write_tables(

@@ -94,6 +94,12 @@ def test_a_newly_declared_table_is_found_with_its_definition(spark, catalog):
     assert replace(found, columns=view.columns) == view
 
 
+def test_a_filter_that_spark_redacts_is_reported_as_such(catalog):
+    store(catalog, replace(CALLS, predicate="page_url LIKE 'x%'"), [])
+    with pytest.raises(ValueError, match="hides derived.filter of stat_calls"):
+        catalog.views()
+
+
 def test_a_run_stopped_after_repairing_still_reports_once(spark, catalog, tmp_path):
     booking = {"event_type": "booking", "object_id": "page", "ev_source_id": "referrer"}
     profile = {"object_type": "prof", "object_id": "page"}

@@ -107,6 +107,17 @@ def test_a_redelivered_event_converts_once(spark, tmp_path, max_disorder, loaded
     assert_rows(rates, [("x", "A", 2, 1, 0.5)])
 
 
+def test_counted_events_are_forgotten_as_loading_moves_on(spark, tmp_path):
+    events = Landing(spark, tmp_path, "source_events")
+    old = [call(n, LONG_AGO, experiment="x", arm="B", loaded_at=LONG_AGO) for n in range(50)]
+    events.deliver(*old, call(50, NOON, experiment="x", arm="B"))
+
+    stream = experiments.keep_conversion(events.stream, f"{tmp_path}/out")
+
+    assert_rows(stream.wait(), [("x", "B", 51, 0, 0.0)])
+    assert [state.numRowsTotal for state in stream.query.lastProgress.stateOperators] == [1, 1]
+
+
 def test_a_reassigned_deal_takes_its_load_along_and_an_older_entry_does_not(spark, tmp_path):
     entries = Landing(spark, tmp_path, "assignment_log")
 
