@@ -30,16 +30,16 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def _fit_to_one_machine(spark: SparkSession) -> None:
-    """Keep all cores busy on small data, without the task counts that suit a cluster."""
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """Task counts that suit one machine, for a local session that hasn't chosen its own."""
+    if not is_local(spark):
+        return {}
     settings = {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def build_session(
@@ -50,8 +50,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark):
-        _fit_to_one_machine(spark)
+    for key, value in local_settings(spark).items():
+        spark.conf.set(key, value)
     return spark
 
 

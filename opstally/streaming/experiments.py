@@ -6,18 +6,21 @@ from opstally.functions.dates import as_utc_instant
 from opstally.operators.experiments import conversion
 from opstally.streaming.runner import RunningStream, keep_upserted
 
+MAX_DISORDER = "1 day"
+
 
 def keep_conversion(
     events: DataFrame,
     output_dir: str,
     interval: str | None = None,
-    max_disorder: str | None = "1 day",
+    max_disorder: str | None = MAX_DISORDER,
 ) -> RunningStream:
     """Keep the trials, successes and rate of each experiment's two arms.
 
     A redelivered event counts once. Copies share their ``loaded_at``, so an event is remembered
     only until the stream has moved ``max_disorder`` past that time, however late it was by its own
-    clock. For a stream that is not in order of ``loaded_at`` pass None, which remembers them all.
+    clock. Rows loaded before that point are ignored, so for a stream that is not in order of
+    ``loaded_at`` pass None, which remembers all events and ignores none.
     """
     compared = conversion.in_compared_arms(events).withColumn("loaded", as_utc_instant("loaded_at"))
     if max_disorder:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from opstally.scratch import materialize, scratch_scope
+from opstally.session import local_settings, session_settings
 from opstally.sources.stored import StoredTable, table_for
 
 
@@ -45,7 +46,10 @@ def for_each_batch(
         with scratch_scope(spark):
             handle(materialize(batch, "batch", spark), number)
 
-    return stream_writer(rows, output_dir, interval).outputMode("update").foreachBatch(run).start()
+    writer = stream_writer(rows, output_dir, interval).outputMode("update").foreachBatch(run)
+    # A stream keeps the number of state partitions that it first starts with.
+    with session_settings(spark, local_settings(spark)):
+        return writer.start()
 
 
 def keep_upserted(
