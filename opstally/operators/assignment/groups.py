@@ -5,10 +5,11 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opstally.functions.dates import day_of
+from opstally.operators.graphs import between_leaders, random_leaders
 from opstally.operators.skew import join_summary
 from opstally.scratch import materialize
 
@@ -42,39 +43,17 @@ def _roots_of_small_graph(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For every node, the first of itself and its neighbours in a random order."""
-
-    def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
-
-    first = F.when(rank("left") < rank("right"), F.col("left")).otherwise(F.col("right"))
-    return (
-        links.select(F.explode(F.array("left", "right")).alias("node"), first.alias("leader"))
-        .groupBy("node")
-        .agg(F.min_by("leader", rank("leader")).alias("leader"))
-    )
-
-
 def _roots(links: DataFrame, max_links: int, depth: int = 0) -> DataFrame:
-    """For every linked ``node``, a ``root`` that all of its component shares.
-
-    Merging every node into a random leader shrinks a graph of any shape by a constant factor, so
-    even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
-    """
+    """For every linked ``node``, a ``root`` that all of its component shares."""
     links = materialize(links.where(F.col("left") != F.col("right")).distinct(), "links")
     if links.groupBy("request_day").count().where(F.col("count") > max_links).isEmpty():
         return links.groupBy("request_day").applyInPandas(
             _roots_of_small_graph, "node bigint, root bigint"
         )
 
-    leaders = materialize(_leaders(links, depth), "leaders")
-    for end in ("left", "right"):
-        links = links.join(leaders.withColumnRenamed("node", end), end)
-        links = links.withColumn(end, F.col("leader")).drop("leader")
-    roots = _roots(links, max_links, depth + 1).withColumnRenamed("node", "leader")
-    found = leaders.join(roots, "leader", "left")
+    leaders = materialize(random_leaders(links, depth), "leaders")
+    roots = _roots(between_leaders(links, leaders), max_links, depth + 1)
+    found = leaders.join(roots.withColumnRenamed("node", "leader"), "leader", "left")
     return materialize(found.select("node", F.coalesce("root", "leader").alias("root")), "roots")
 
 

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from opstally.functions.numbers import or_zero
 
+MAX_BROADCAST_ROWS = 500_000
+
 _MORE_PARTITIONS_THAN_ANY_STAGE = 2**24
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has few; else joins shuffle it."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
