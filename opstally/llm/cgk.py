@@ -132,7 +132,7 @@ class _Repetition:
             starts.append(positions.astype(np.uint32))
             written.append(next(periods))
         embedding = np.stack([*written, *islice(periods, self.periods)])
-        window_starts = np.concatenate(starts)
+        window_starts = np.concatenate(starts).clip(max=len(symbols) - 1)
         found = [
             table.look_up(_hashes(embedding, table.steps, len(starts)), window_starts)
             for table in self.tables

@@ -88,7 +88,7 @@ class BenchmarkBlock:
         verified_to = [0] * len(self.items)
         for position, items in self._candidates(joined):
             for item in items:
-                if not verified_to[item] <= position < len(joined):
+                if position < verified_to[item]:
                     continue
                 row = bisect_right(bounds, position) - 1
                 start, end = bounds[row : row + 2]
