@@ -1,5 +1,6 @@
 """Dates and wall-clock times. No result depends on the session's time zone."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -37,6 +38,15 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def on_days(time: str, days: Sequence[date]) -> Column:
+    """Whether the time falls on one of the days, with bounds that a scan can skip data by."""
+    if not days:
+        return F.lit(False)
+    first, after = F.lit(min(days)), F.date_add(F.lit(max(days)), 1)
+    first, after = first.cast("timestamp_ntz"), after.cast("timestamp_ntz")
+    return (F.col(time) >= first) & (F.col(time) < after) & day_of(time).isin(*days)
+
+
 def month_of(time: str) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(time), "month")
@@ -47,10 +57,6 @@ def hour_of(time: str) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), day_of(time).cast("timestamp_ntz"))
 
 
-def minute_of_day(time: str) -> Column:
-    return F.hour(time) * 60 + F.minute(time)
-
-
 def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double")
 

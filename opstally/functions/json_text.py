@@ -12,6 +12,7 @@ _STRICT_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = "envelope seal"
 
 # The JSON grammar of an array of strings and nulls. The quantifiers are possessive, so that lists
 # of any length match in constant stack space. Half a surrogate pair is no character.
@@ -23,21 +24,32 @@ _ITEM = rf"(?:{_STRING}|null){_SPACE}"
 _STRING_LIST = rf"\A{_SPACE}\[{_SPACE}(?:{_ITEM}(?:,{_SPACE}{_ITEM})*+)?\]{_SPACE}\z"
 
 
-def parse_object(text: Column, keys: list[str]) -> Column:
-    """A struct of the given keys as variants; null unless the text is exactly one JSON object.
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct of ``fields``, given as DDL; null unless the text is exactly one JSON object.
 
-    An absent key is SQL null, while a key set to null holds a variant null.
+    An absent key is SQL null, while a variant whose key is set to null holds a variant null. A
+    value that doesn't fit its field's type is null too, and sets the further field ``mistyped``.
     """
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    # The parser reaches the closing flag only if nothing is cut off or left over.
-    enveloped = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    schema = f"found array<struct<{fields}>>, closed boolean, corrupt string"
+    # The text is parsed between two seals made from its own hash, which it cannot imitate. They
+    # end up as its direct neighbours only if nothing is cut off, left over or closed too early.
+    own_hash = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), own_hash, F.lit('"}'))
+    enveloped = F.concat(F.lit('{"found":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+
+    def parse(*wanted: str) -> Column:
+        element = ", ".join([f"`{_SEAL}` string", *wanted])
+        schema = f"found array<struct<{element}>>, corrupt string"
+        return F.from_json(enveloped, schema, _STRICT_OPTIONS)
 
     def unwrap(envelope: Column) -> Column:
-        whole = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(envelope["found"]) == 1)
-        return F.when(whole, F.get(envelope["found"], 0))
+        first, value, last = (F.get(envelope["found"], position) for position in range(3))
+        sealed = (first[_SEAL] == own_hash) & (last[_SEAL] == own_hash)
+        # A complaint may be about a type or about the syntax; only then is the text read again.
+        mistyped = envelope["corrupt"].isNotNull()
+        is_valid = sealed & (~mistyped | parse()["corrupt"].isNull())
+        return F.when(is_valid, value.dropFields(f"`{_SEAL}`").withField("mistyped", mistyped))
 
-    return F.transform(F.array(F.from_json(enveloped, schema, _STRICT_OPTIONS)), unwrap)[0]
+    return F.transform(F.array(parse(fields)), unwrap)[0]
 
 
 def parse_string_list(text: Column) -> Column:
@@ -45,10 +57,6 @@ def parse_string_list(text: Column) -> Column:
     return F.from_json(F.when(text.rlike(_STRING_LIST), text), "array<string>")
 
 
-def is_object(variant: Column) -> Column:
-    return variant.try_cast("map<string,variant>").isNotNull()
-
-
 def is_number(variant: Column) -> Column:
     return F.substring_index(F.schema_of_variant(variant), "(", 1).isin(
         "BIGINT", "DECIMAL", "DOUBLE"

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opstally.functions.dates import day_of, month_of, try_add_days
+from opstally.functions.dates import day_of, month_of, on_days, try_add_days
 from opstally.functions.numbers import or_zero
 from opstally.operators.assignment.deals import check_requests
 from opstally.operators.assignment.rules import Policy, score, skipped_rules, with_rules
@@ -48,19 +48,13 @@ def candidate_loads(checked: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def logged_orgs(log: DataFrame, requests: DataFrame) -> DataFrame:
     """The log's ``orgs`` per day, manager and deal, on the days of the requests."""
-    entries = log.select(
+    days = [row[0] for row in requests.select(day_of("ts")).distinct().collect()]
+    entries = log.where(on_days("ts", days)).groupBy(
         day_of("ts").alias("log_day"),
         F.col("manager_id").alias("account_id"),
         F.col("crm_deal_id").alias("deal_id"),
-        "orgs_in_deal",
-    )
-    # At most one row per calendar day.
-    days = F.broadcast(requests.select(day_of("ts").alias("log_day")).distinct())
-    return (
-        entries.join(days, "log_day", "left_semi")
-        .groupBy("log_day", "account_id", "deal_id")
-        .agg(F.sum("orgs_in_deal").alias("orgs"))
     )
+    return materialize(entries.agg(F.sum("orgs_in_deal").alias("orgs")), "logged")
 
 
 def with_day_load(candidates: DataFrame, logged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from opstally.operators.skew import join_summary
 # A service period is taken to last at least this long, whatever billing says.
 MIN_DURATION_DAYS = 30
 
-_EXACT_TYPES = dict.fromkeys(payloads.FIELDS, "decimal(38,18)")
+_EXACT_TYPE = "decimal(38,18)"
 
 
 def _deal_problem() -> Column:
@@ -46,30 +46,38 @@ def screen_deals(deals: DataFrame) -> DataFrame:
 
 
 def _billed_sums(deals: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per deal with a known transaction, its whole ``orgs`` and ``days`` and whether they hold."""
-    billed = _claims(deals.where(_deal_problem().isNull())).join(transactions, "txn_id")
-    sums = {field: F.try_sum(field) for field in payloads.FIELDS}
-    premium_leads = sums["day_sum"] > sums["reputation_sum"]
-    days = F.when(premium_leads, sums["premium_days"]).when(~premium_leads, sums["reputation_days"])
+    """Per deal with a known transaction, its whole ``orgs`` and ``days`` or a ``billing_problem``.
+
+    Payloads are decoded where they are read, so that only a few numbers each are shuffled.
+    """
+    decoded = payloads.with_fields(transactions).select(
+        "txn_id",
+        F.isnotnull("problem").alias("is_bad"),
+        *(F.col(field).try_cast(_EXACT_TYPE).alias(field) for field in payloads.FIELDS),
+        (F.col("day_sum").cast("double") - F.col("reputation_sum").cast("double")).alias("lead"),
+    )
+    sums = {field: F.when(F.every(F.isnotnull(field)), F.try_sum(field)) for field in payloads.FIELDS}
+    # Amounts too large to sum exactly can still be compared.
+    premium_leads = F.coalesce(sums["day_sum"] > sums["reputation_sum"], F.sum("lead") > 0)
+    days = F.when(premium_leads, sums["premium_days"]).otherwise(sums["reputation_days"])
+    orgs, days = sums["orgs"].try_cast("bigint"), days.try_cast("bigint")
+    problem = F.when(F.bool_or("is_bad"), "bad_payload")
+    problem = problem.when(orgs.isNull() | days.isNull(), payloads.OUT_OF_RANGE)
     return (
-        payloads.with_fields(billed, _EXACT_TYPES)
+        _claims(deals.where(_deal_problem().isNull()))
+        .join(decoded, "txn_id")
         .groupBy("deal_id")
-        .agg(
-            sums["orgs"].try_cast("bigint").alias("orgs"),
-            days.try_cast("bigint").alias("days"),
-            F.bool_or(F.greatest(*map(F.isnull, payloads.FIELDS))).alias("is_bad"),
-        )
-        .withColumn("is_bad", F.col("is_bad") | F.isnull("orgs") | F.isnull("days"))
+        .agg(orgs.alias("orgs"), days.alias("days"), problem.alias("billing_problem"))
     )
 
 
 def derive_terms(deals: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each deal with its size and duration, or else the ``deal_problem`` that rules it out.
 
-    The duration is that of the product which earned more, reputation on a tie. Figures too large
-    to count make a 'bad_payload' like any unreadable one, so that one deal never fails a run.
+    The duration is that of the product which earned more, reputation on a tie. A size or duration
+    too large to count makes the deal 'out_of_range', so that one deal never fails a run.
     """
-    problem = F.coalesce("deal_problem", F.when(F.col("is_bad"), "bad_payload"))
+    problem = F.coalesce("deal_problem", "billing_problem")
     is_sound, days = problem.isNull(), or_zero("days")
     return (
         screen_deals(deals)

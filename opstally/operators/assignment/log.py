@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opstally.functions.dates import day_of, minute_of_day
-from opstally.operators.skew import latest_rows, with_running_total
-from opstally.scratch import materialize
+from opstally.functions.dates import day_of
+from opstally.operators.skew import in_stretches, latest_rows, with_running_total
 
 DEAL_DAY = ("log_day", "crm_deal_id")
 _ENTRY_ORDER = ("ts", "entry_id")
@@ -67,9 +66,10 @@ def skipped_rule_counts(entries: DataFrame) -> DataFrame:
 
 def overloaded_days(entries: DataFrame, roster: DataFrame, daily_cap: int) -> DataFrame:
     """The days on which a manager ended above ``daily_cap``, and the deal that first crossed it."""
-    standing = materialize(standing_entries(entries.drop("unapplied_filters")), "standing")
+    standing = standing_entries(entries.drop("unapplied_filters"))
+    stretched = in_stretches(standing, _MANAGER_DAY, _ENTRY_ORDER)
     running = with_running_total(
-        standing, "load", "orgs_in_deal", _MANAGER_DAY, _ENTRY_ORDER, minute_of_day("ts")
+        stretched, "load", "orgs_in_deal", _MANAGER_DAY, _ENTRY_ORDER, F.col("stretch")
     )
     over_cap = F.when(F.col("load") > daily_cap, F.struct(*_ENTRY_ORDER, "crm_deal_id"))
     return (

@@ -86,13 +86,14 @@ def with_group_sizes(baselines: DataFrame, design: Design) -> DataFrame:
     Group A is truncated for absolute effects and rounded half to even for relative ones. Sizes are
     null where the target rate is impossible or equals the baseline.
     """
+    grid = dict.fromkeys(product(design.kinds, design.min_effects, design.ratios))
     tests = [
         F.struct(
             F.lit(kind).alias("effect_kind"),
             F.lit(float(effect)).alias("min_effect"),
             F.lit(group_ratio).alias("ratio"),
         )
-        for kind, effect, group_ratio in product(design.kinds, design.min_effects, design.ratios)
+        for kind, effect, group_ratio in grid
     ]
     is_absolute = F.col("effect_kind") == ABSOLUTE
     baseline, effect, size = F.col("baseline_rate"), F.col("min_effect"), F.col("exact_size")
@@ -115,11 +116,15 @@ def with_duration(sized: DataFrame) -> DataFrame:
     return sized.withColumn("duration_days", F.rint(days).try_cast("bigint"))
 
 
+def monthly_traffic(events: DataFrame, segment: str, run_date: date) -> DataFrame:
+    """Per ``segment``, its ``month_size`` in visitors before the run date and their booking rate."""
+    month = events.where(DayRange.before(run_date, DAYS_PER_MONTH).contains("event_date"))
+    return baseline_rates(month, segment).withColumnRenamed("visitors", "month_size")
+
+
 def plan_tests(events: DataFrame, segment: str, run_date: date, design: Design) -> DataFrame:
     """Sizes and durations per ``segment``, from its traffic in the month before the run date."""
-    month = events.where(DayRange.before(run_date, DAYS_PER_MONTH).contains("event_date"))
-    baselines = baseline_rates(month, segment).withColumnRenamed("visitors", "month_size")
-    return with_duration(with_group_sizes(baselines, design))
+    return with_duration(with_group_sizes(monthly_traffic(events, segment, run_date), design))
 
 
 def progress(events: DataFrame, design: Design) -> DataFrame:

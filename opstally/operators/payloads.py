@@ -5,52 +5,74 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opstally.functions.json_text import is_blank, is_number, is_object, parse_object
-from opstally.functions.numbers import or_zero
+from opstally.functions.json_text import is_blank, is_number, parse_object
 
 AMOUNTS = ["day_sum", "reputation_sum"]
 FIELDS = ["orgs", *AMOUNTS, "premium_days", "reputation_days"]
 
+# The problem of a well-formed number that is too large to be stored.
+OUT_OF_RANGE = "out_of_range"
+
+_AMOUNT_KEYS = "day_sum variant, reputation_sum variant"
+_KEYS = f"count variant, {_AMOUNT_KEYS}, features struct<premium variant, reputation variant>"
+
 
 def with_amounts(transactions: DataFrame) -> DataFrame:
-    """Add the two amounts in cents. Whatever cannot be read as a JSON number counts as zero."""
+    """Add the two amounts in cents. Whatever cannot be read as a JSON number counts as zero.
+
+    An amount of 10^24 or more fails the job, since no sum that left it out would be right.
+    """
 
     def amount(value: Column) -> Column:
-        return or_zero(F.when(is_number(value), value.try_cast("decimal(26,2)")))
+        refusal = F.raise_error(F.concat(F.lit("a payment is out of range: "), value.cast("string")))
+        cents = F.coalesce(value.try_cast("decimal(26,2)"), refusal)
+        return F.when(is_number(value), cents).otherwise(0)
 
-    parsed = transactions.withColumn("_json", parse_object(F.col("payload"), AMOUNTS))
+    parsed = transactions.withColumn("_json", parse_object(F.col("payload"), _AMOUNT_KEYS))
     return parsed.withColumns({key: amount(F.col("_json")[key]) for key in AMOUNTS}).drop("_json")
 
 
-def with_fields(transactions: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add the five fields that define a deal, in the given numeric types, or else the ``problem``.
+def with_fields(transactions: DataFrame) -> DataFrame:
+    """Add the five numbers that define a deal, as variants, or else the ``problem``.
 
     A payload that doesn't mention ``count`` covers one organization. A null ``count``, like any
-    other absent or null field, is zero. A number too large for its type is null.
+    other absent or null field, is zero.
     """
     document = F.col("_json")
     features = document["features"]
-    raw = transactions.withColumn(
-        "_json", parse_object(F.col("payload"), ["count", *AMOUNTS, "features"])
-    ).withColumns(
+    raw = transactions.withColumn("_json", parse_object(F.col("payload"), _KEYS)).withColumns(
         {
             "orgs": F.coalesce(document["count"], F.lit(1).cast("variant")),
             "day_sum": document["day_sum"],
             "reputation_sum": document["reputation_sum"],
-            "premium_days": F.try_variant_get(features, "$.premium", "variant"),
-            "reputation_days": F.try_variant_get(features, "$.reputation", "variant"),
+            "premium_days": features["premium"],
+            "reputation_days": features["reputation"],
         }
     )
-    problem = F.when(document.isNull(), "not_json").when(~is_object(features), "no_features")
+    problem = (
+        F.when(document.isNull(), "not_json")
+        .when(features.isNull(), "no_features")
+        .when(document["mistyped"], "bad_field")
+    )
     for field in FIELDS:
         problem = problem.when(~is_blank(F.col(field)) & ~is_number(F.col(field)), "bad_field")
 
     def number(field: str) -> Column:
         value = F.when(is_blank(F.col(field)), F.lit(0).cast("variant")).otherwise(F.col(field))
-        return F.when(F.isnull("problem"), value.try_cast(types[field]))
+        return F.when(F.isnull("problem"), value)
 
     return (
         raw.withColumn("problem", problem)
         .withColumns({field: number(field) for field in FIELDS})
         .drop("_json")
     )
+
+
+def with_typed_fields(transactions: DataFrame) -> DataFrame:
+    """:func:`with_fields` with whole ``orgs`` and doubles. Too many organizations are a problem."""
+    types = dict.fromkeys(FIELDS, "double") | {"orgs": "bigint"}
+    overflow = F.when(F.col("orgs").try_cast("bigint").isNull(), OUT_OF_RANGE)
+    checked = with_fields(transactions).withColumn("problem", F.coalesce("problem", overflow))
+    return checked.withColumns(
+        {field: F.when(F.isnull("problem"), F.col(field).cast(to)) for field, to in types.items()}
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.functions.numbers import or_zero
+from opstally.scratch import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -30,6 +31,12 @@ def join_summary(
     return rows.join(summary.coalesce(_MORE_PARTITIONS_THAN_ANY_STAGE), list(on), how)
 
 
+def in_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``stretch``, which cuts the rows, sorted by ``keys`` and ``order``, into even pieces."""
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn("stretch", F.spark_partition_id()), "stretches")
+
+
 def with_running_total(
     rows: DataFrame,
     name: str,
@@ -40,7 +47,7 @@ def with_running_total(
 ) -> DataFrame:
     """Add the running sum of ``value`` per non-null ``keys``, up to and including each row.
 
-    ``stretch`` numbers consecutive pieces of ``order``, such as the minutes of a day. Each piece
+    ``stretch`` numbers consecutive pieces of ``order``, as :func:`in_stretches` does. Each piece
     is summed on its own and then lifted by the totals of the pieces before it.
     """
     pieces = [*keys, "_stretch"]
@@ -60,6 +67,29 @@ def with_running_total(
     )
 
 
+def with_next(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    order: Sequence[str],
+    stretch: str,
+) -> DataFrame:
+    """Add ``value`` of the next row with the same non-null ``keys``; null for the last.
+
+    That row is in the same ``stretch`` of ``order``, or else the first of a later one.
+    """
+    pieces = [*keys, stretch]
+    later = F.lead("_first").over(Window.partitionBy(*keys).orderBy(stretch))
+    across = (
+        rows.groupBy(pieces)
+        .agg(F.min_by(value, F.struct(*order)).alias("_first"))
+        .select(*pieces, later.alias(name))
+    )
+    within = F.lead(value).over(Window.partitionBy(pieces).orderBy(*order))
+    return rows.join(across, pieces).withColumn(name, F.coalesce(within, name))
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row per key in ``order``. Each task passes on only its own last row of a key."""
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))

@@ -110,13 +110,10 @@ def run_payload_decoding(spark: SparkSession, data_dir: str, output_dir: str) ->
     """Decode all billing payloads; unreadable ones go to ``<output_dir>/quarantine``, once each."""
     transactions = read_table(spark, data_dir, "billing_transactions")
     is_readable = F.isnull("problem")
-    types = dict.fromkeys(payloads.FIELDS, "double") | {"orgs": "bigint"}
-    decoded = materialize(
-        payloads.with_fields(transactions, types).select(
-            "txn_id", "problem", *types, F.when(~is_readable, F.col("payload")).alias("payload")
-        ),
-        "payloads",
-    )
+    unreadable_payload = F.when(~is_readable, F.col("payload")).alias("payload")
+    decoded = payloads.with_typed_fields(transactions)
+    decoded = decoded.select("txn_id", "problem", *payloads.FIELDS, unreadable_payload)
+    decoded = materialize(decoded, "payloads")
     quarantine = StoredTable(spark, f"{output_dir}/quarantine", _QUARANTINE_SCHEMA, "problem")
     quarantine.append_new(
         decoded.where(~is_readable).select("txn_id", "payload", "problem"), ["txn_id", "payload"]

@@ -10,6 +10,7 @@ from opstally.operators.assignment import candidates, deals, log, managers
 from opstally.operators.assignment.groups import request_groups
 from opstally.operators.assignment.in_order import LEDGER_PER_POOL, assign_in_order
 from opstally.operators.assignment.rules import Policy
+from opstally.operators.payloads import OUT_OF_RANGE
 from opstally.plans import assignment as jobs
 from opstally.queries import AS_OF
 from opstally.scratch import new_folder
@@ -71,7 +72,7 @@ def deal_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         jobs.read_terms(spark, data_dir)
         .withColumn("payload_ok", F.isnull("deal_problem"))
-        .where(F.col("payload_ok") | (F.col("deal_problem") == "bad_payload"))
+        .where(F.col("payload_ok") | F.col("deal_problem").isin("bad_payload", OUT_OF_RANGE))
         .select("deal_id", "payload_ok", "orgs_in_deal", "duration_days", "was_floored")
     )
 
@@ -88,7 +89,7 @@ def deal_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manager_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candidate's portfolio and the renewals due in the deal's first and last month."""
+    """Each candidate's organizations, and the renewals due in the deal's first and last month."""
     requests = _requests(spark, data_dir)
     checked = deals.check_requests(requests, jobs.read_terms(spark, data_dir, requests))
     roster = read_table(spark, data_dir, "manager_roster")

@@ -1,6 +1,7 @@
 """Reports on experiments."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -19,6 +20,9 @@ from opstally.sources.tables import read_table
 
 TARGET_DWELL_SECONDS = 31.0
 
+ABSOLUTE_GRID = Design((0.01, 0.03, 0.05), ratios=(1, 3))
+RELATIVE_GRID = Design((0.03, 0.10, 0.20), ratios=(1, 3))
+
 _SIZES = ("baseline_rate", "exact_size", "group_a", "group_b", "total_size")
 _VERDICT = ("t_stat", "df", "p_value", "reject_null")
 
@@ -33,7 +37,9 @@ def _exact_effect(effects: Sequence[float]) -> Column:
     return F.col("min_effect").cast(f"decimal({places + 2},{places})")
 
 
-def _size_follow_ups(spark: SparkSession, data_dir: str, design: Design) -> DataFrame:
+def _size_follow_ups(spark: SparkSession, data_dir: str, design: Design, kind: str) -> DataFrame:
+    """Sizes from the control arm's rate, for one ``kind`` of effect whatever the design names."""
+    design = replace(design, kinds=[kind])
     controls = _events(spark, data_dir).where(conversion.is_control())
     sized = sizing.with_group_sizes(sizing.baseline_rates(controls, "experiment"), design)
     return sized.select("experiment", _exact_effect(design.min_effects), "ratio", *_SIZES)
@@ -65,33 +71,35 @@ def significance_report(
 
 
 def sample_size_absolute(
-    spark: SparkSession,
-    data_dir: str,
-    design: Design = Design((0.01, 0.03, 0.05), ratios=(1, 3), kinds=(ABSOLUTE,)),
+    spark: SparkSession, data_dir: str, design: Design = ABSOLUTE_GRID
 ) -> DataFrame:
     """Sizes of a follow-up test on each experiment's audience, for absolute effects."""
-    return _size_follow_ups(spark, data_dir, design)
+    return _size_follow_ups(spark, data_dir, design, ABSOLUTE)
 
 
 def sample_size_relative(
-    spark: SparkSession,
-    data_dir: str,
-    design: Design = Design((0.03, 0.10, 0.20), ratios=(1, 3), kinds=(RELATIVE,)),
+    spark: SparkSession, data_dir: str, design: Design = RELATIVE_GRID
 ) -> DataFrame:
     """Sizes of a follow-up test on each experiment's audience, for relative effects."""
-    return _size_follow_ups(spark, data_dir, design)
+    return _size_follow_ups(spark, data_dir, design, RELATIVE)
 
 
 def experiment_duration(
     spark: SparkSession,
     data_dir: str,
-    design: Design = Design((0.01, 0.03, 0.05), ratios=(1, 3), kinds=(ABSOLUTE,)),
+    design: Design = ABSOLUTE_GRID,
     run_date: date = AS_OF,
+    kind: str = ABSOLUTE,
 ) -> DataFrame:
-    """The days that a follow-up test would run at each experiment's last month of traffic."""
-    sized = sizing.plan_tests(_events(spark, data_dir), "experiment", run_date, design)
-    effect = _exact_effect(design.min_effects)
-    return sized.select("experiment", effect, "ratio", "month_size", "total_size", "duration_days")
+    """The days that a follow-up test would run at each experiment's last month of traffic.
+
+    The test is sized from the control arm, and filled by the visitors of all arms.
+    """
+    traffic = sizing.monthly_traffic(_events(spark, data_dir), "experiment", run_date)
+    sized = _size_follow_ups(spark, data_dir, design, kind).join(traffic, "experiment", "left")
+    return sizing.with_duration(sized.fillna(0, ["month_size"])).select(
+        "experiment", "min_effect", "ratio", "month_size", "total_size", "duration_days"
+    )
 
 
 def experiment_progress(

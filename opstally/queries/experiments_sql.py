@@ -130,12 +130,9 @@ def _monthly_traffic(segment: str) -> str:
 
 
 EXPERIMENT_DURATION = f"""
-SELECT experiment, min_effect, ratio, month_size,
-       trunc({_exact_size("baseline_rate + min_effect", "ratio")})::BIGINT * (1 + ratio)
-           AS total_size,
-       round_even(total_size * 30 / month_size, 0)::BIGINT AS duration_days
-FROM ({_monthly_traffic("experiment")}),
-     unnest([0.01, 0.03, 0.05]::DECIMAL(4, 2)[]) e(min_effect), unnest([1, 3]) r(ratio)
+SELECT experiment, min_effect, ratio, coalesce(t.month_size, 0) AS month_size, total_size,
+       round_even(total_size * 30 / t.month_size, 0)::BIGINT AS duration_days
+FROM ({SAMPLE_SIZE_ABSOLUTE}) LEFT JOIN ({_monthly_traffic("experiment")}) t USING (experiment)
 """
 
 EXPERIMENT_SIZING_PLAN = f"""

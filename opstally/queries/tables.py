@@ -35,12 +35,12 @@ def scan_saved_query(
 def scan_parameterized(
     spark: SparkSession,
     data_dir: str,
-    types: Sequence[str] = (*ACCOUNT_OBJECT_TYPES, "x' OR '1'='1"),
+    types: Sequence[str] = ACCOUNT_OBJECT_TYPES,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """The activity of the managers listed by the team that sent the latest request.
 
-    ``types`` are matched as they are: the quotes in the last default select nothing extra.
+    ``types`` are matched as they are, whatever quotes they hold.
     """
     requests = read_table(spark, data_dir, "deal_requests")
     latest = requests.orderBy(F.desc("ts"), F.desc("request_id")).select("pool").limit(1)

@@ -10,7 +10,7 @@ SCAN_PARAMETERIZED = """
 SELECT object_id AS account_id, count(*) AS entries, min(ts) AS first_seen,
        (DATE '2024-10-23' - min(ts)::DATE)::INT AS days_since_first
 FROM activity_log
-WHERE object_type IN ('user', 'user_data', 'x'' OR ''1''=''1')
+WHERE object_type IN ('user', 'user_data')
   AND object_id IN (
       SELECT unnest(managers) FROM deal_requests
       WHERE pool = (SELECT first(pool ORDER BY ts DESC, request_id DESC) FROM deal_requests)

@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +18,19 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _current_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
+@cache
+def _folder_on_this_machine() -> str:
+    return Path(tempfile.mkdtemp(prefix="opstally-")).as_uri()
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named in ``spark.checkpoint.dir``; only a local session may leave it unset."""
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return Folder(spark, named)
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="opstally-"))
-    return Folder(spark, context.getCheckpointDir())
+    return Folder(spark, _folder_on_this_machine())
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

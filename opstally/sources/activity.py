@@ -6,36 +6,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opstally.functions.dates import day_of
+from opstally.operators.lookups import Keys
 from opstally.sources.tables import literal_table
 
-# Summing up before the ids are matched keeps a very active account from piling up in one task.
-_ACCOUNT_ACTIVITY = """
-SELECT account_id, entries, first_seen,
-       datediff(:as_of, CAST(first_seen AS DATE)) AS days_since_first
-FROM (
-    SELECT object_id AS account_id, count(*) AS entries, min(ts) AS first_seen
-    FROM {activity}
-    WHERE array_contains(:types, object_type)
-    GROUP BY object_id
-)
-JOIN {ids} USING (account_id)
-"""
-
 
 def account_activity(
     activity: DataFrame, ids: Sequence[int] | DataFrame | None, types: Sequence[str], as_of: date
 ) -> DataFrame:
     """For each of the accounts with entries of the given types, their number and the first.
 
-    ``ids`` is a list or, when it may be long, a table of one column. Either way it is bound as a
-    table, so its length has no limit.
+    ``ids`` is a list or a table of one column, of any length. The log is narrowed to the types and
+    the ids before anything is summed up.
     """
-    spark = activity.sparkSession
     if not isinstance(ids, DataFrame):
-        ids = literal_table(spark, [(each,) for each in ids or ()], "id bigint")
-    return spark.sql(
-        _ACCOUNT_ACTIVITY,
-        args={"types": F.array(*map(F.lit, types)), "as_of": as_of},
-        activity=activity,
-        ids=ids.toDF("account_id").distinct(),
+        ids = literal_table(activity.sparkSession, [(each,) for each in ids or ()], "id bigint")
+    entries = Keys(ids).rows_of(activity.where(F.col("object_type").isin(*types)), "object_id")
+    return (
+        entries.groupBy(F.col("object_id").alias("account_id"))
+        .agg(F.count("*").alias("entries"), F.min("ts").alias("first_seen"))
+        .withColumn("days_since_first", F.datediff(F.lit(as_of), day_of("first_seen")))
     )

@@ -3,6 +3,9 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from opstally.operators.payloads import with_amounts
 from opstally.plans.assignment import run_payload_decoding
 from opstally.queries import assignment
@@ -20,6 +23,8 @@ READABLE = {
     '{"note": "\\"count\\": 9", "reputation_sum": -0.5, "features": {}}': (1, 0.0, -0.5, 0.0, 0.0),
     '{"note": "' + "x" * 50_000 + '", "count": 4, "features": {}}': (4, 0.0, 0.0, 0.0, 0.0),
     '{"corrupt": 1, "closed": "no", "count": 2, "count": 3, "features": {}}': (3, *[0.0] * 4),
+    '{"features": {"premium": 40, "x": 1, "x": {"y": 1, "y": 2}}}': (1, 0.0, 0.0, 40.0, 0.0),
+    '{"envelope seal": [1], "found": 2, "features": {}}': (1, *[0.0] * 4),
 }
 
 UNREADABLE = {
@@ -38,6 +43,11 @@ UNREADABLE = {
         '{"count": NaN, "features": {}}',
         '{"count": 01, "features": {}}',
         '{"extra": [tru], "features": {}}',
+        '{"count": NaN, "features": []}',
+        '{"features": {"x": 01}}',
+        '{"count":7,"day_sum":5,"features":{}}],"x":[1',
+        '{}],"found":[{},{"features": {}}',
+        '{"features": {}},{}]}',
     ],
     "no_features": [
         "{}",
@@ -51,7 +61,9 @@ UNREADABLE = {
         '{"count": true, "features": {}}',
         '{"day_sum": [1], "features": {}}',
         '{"features": {"reputation": {}}}',
+        '{"count": {"a": 1, "a": 2}, "features": {}}',
     ],
+    "out_of_range": ['{"count": 1e30, "features": {}}'],
 }
 
 
@@ -78,6 +90,8 @@ def test_amounts_round_half_up_and_anything_unreadable_is_zero(spark):
         '{"day_sum": "5", "reputation_sum": 1E1}': ("0.00", "10.00"),
         '{"day_sum": 5, "reputation_sum": 5': ("0.00", "0.00"),
         '{"nested": {"day_sum": 5}, "reputation_sum": true}': ("0.00", "0.00"),
+        '{"day_sum":5,"features":{}}],"x":[1': ("0.00", "0.00"),
+        '{"day_sum": {"a": 1, "a": 2}, "reputation_sum": 2}': ("0.00", "2.00"),
         None: ("0.00", "0.00"),
     }
     assert_rows(
@@ -86,6 +100,11 @@ def test_amounts_round_half_up_and_anything_unreadable_is_zero(spark):
     )
 
 
+def test_an_amount_too_large_to_sum_is_refused(spark):
+    with pytest.raises(SparkRuntimeException, match="out of range: 1.0E30"):
+        with_amounts(frame(spark, "payload string", [('{"day_sum": 1e30}',)])).collect()
+
+
 def test_deal_terms(spark, tmp_path):
     both = '"features": {"premium": 90, "reputation": %d}'
     payloads = {
@@ -95,6 +114,7 @@ def test_deal_terms(spark, tmp_path):
         "tenth": '{"count": 0.5, "day_sum": 0.1, "features": {"premium": 0.5}}',
         "fifth": '{"count": 0.5, "day_sum": 0.2, "reputation_sum": 0.3, %s}' % (both % 45),
         "cut": '{"count": 1, "feat',
+        "rich": '{"day_sum": 1e25, "features": {"premium": 40, "reputation": 1e25}}',
         "huge": '{"count": 1e40, "features": {}}',
     }
     terms = {
@@ -107,6 +127,8 @@ def test_deal_terms(spark, tmp_path):
         (None,): (True, 0, 30, True),
         ("absent", "cut"): (False, None, None, None),
         ("huge",): (False, None, None, None),
+        ("huge", "tie"): (False, None, None, None),
+        ("rich", "tie"): (True, 3, 130, False),
     }
     deals = [(repr(ids), "won", None, list(ids)) for ids in terms]
     ineligible = [("x", "Won", None, ["tie"]), ("y", "won", None, []), ("z", "won", None, None)]

@@ -1,15 +1,24 @@
 """The properties of the plans on which running at scale rests."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from opstally.operators.skew import join_summary, latest_rows, with_running_total
+from opstally.operators.assignment import candidates
+from opstally.operators.lookups import MAX_PUSHED_KEYS, Keys
+from opstally.operators.skew import (
+    in_stretches,
+    join_summary,
+    latest_rows,
+    with_next,
+    with_running_total,
+)
 from opstally.queries import assignment, experiments, pacing, reconcile, tables
 from opstally.session import session_settings
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -56,9 +65,34 @@ def test_the_lookback_reaches_both_scans_of_an_audit(spark, small_dir, plan_of):
         assert "object_id" not in scan
 
 
-def test_a_payload_is_parsed_only_once(spark, small_dir, plan_of):
+def test_a_payload_is_decoded_only_once(spark, small_dir, plan_of):
     for report in assignment.deal_terms, pacing.workday_series:
-        assert plan_of(report(spark, small_dir)).count("from_json") == 1
+        assert plan_of(report(spark, small_dir)).count("StructField(day_sum,") == 1
+
+
+def test_no_payload_is_shuffled(spark, small_dir, capsys):
+    with session_settings(spark, NO_BROADCASTS):
+        assignment.deal_terms(spark, small_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("payload#" in columns for columns in shuffled)
+
+
+def test_the_days_of_the_requests_reach_the_one_scan_of_the_log(spark, small_dir, plan_of):
+    with mock.patch.object(candidates, "materialize", wraps=candidates.materialize) as stored:
+        assert "assignment_log" not in plan_of(assignment.same_day_load(spark, small_dir))
+    [scan] = re.findall("PushedFilters.*", plan_of(stored.call_args.args[0]))
+    assert "GreaterThanOrEqual(ts,2024-10-10T00:00)" in scan and "LessThan(ts," in scan
+
+
+def test_bound_types_and_ids_reach_the_scan(spark, small_dir, plan_of):
+    [scan] = re.findall("PushedFilters.*", plan_of(tables.scan_parameterized(spark, small_dir)))
+    assert "In(object_type" in scan and "In(object_id" in scan
+
+
+@pytest.mark.parametrize("count", [0, 3, MAX_PUSHED_KEYS + 1])
+def test_a_lookup_gives_the_same_rows_for_few_keys_and_for_many(spark, count):
+    keys = Keys(frame(spark, "id bigint", zip([None, *range(count), *range(count)])))
+    assert_rows(keys.rows_of(hot_rows(spark), "key"), hot_rows(spark).where(f"key < {count}").collect())
 
 
 def hot_rows(spark):
@@ -87,6 +121,15 @@ def test_a_running_total_in_pieces_equals_one_over_the_whole_key(spark):
     assert_rows(in_pieces.select(whole.columns), whole.collect())
 
 
+def test_the_next_row_is_found_across_stretches_that_split_a_hot_key(spark):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = in_stretches(hot_rows(spark), ["key"], ["id"])
+    whole = rows.withColumn("next", F.lead("id").over(Window.partitionBy("key").orderBy("id")))
+    in_pieces = with_next(rows, "next", F.col("id"), ["key"], ["id"], "stretch")
+    assert rows.where("key = 0").select("stretch").distinct().count() > 1
+    assert_rows(in_pieces.select(whole.columns), whole.collect())
+
+
 def test_latest_rows_are_thinned_before_the_shuffle(spark, plan_of):
     plan = plan_of(latest_rows(hot_rows(spark), ["key"], ["id"]))
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
