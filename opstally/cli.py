@@ -24,7 +24,7 @@ from opstally.session import build_session
 from opstally.sources.catalog import ViewCatalog
 from opstally.sources.tables import read_table, stream_table
 from opstally.streaming.assignment import assign_by_pool, assign_live
-from opstally.streaming.experiments import MAX_DISORDER, keep_conversion
+from opstally.streaming.experiments import keep_conversion
 from opstally.streaming.managers import keep_daily_loads, keep_first_seen
 from opstally.streaming.revenue import keep_daily_revenue
 from opstally.streaming.runner import RunningStream
@@ -129,15 +129,15 @@ def _start_stream(spark: SparkSession, args: Arguments) -> RunningStream:
             calendar = read_table(spark, args.data, "work_calendar")
             return keep_daily_revenue(arriving("billing_transactions"), calendar, output, interval)
         case "views":
-            return feed_views(arriving("source_events"), STANDARD_VIEWS, output, interval)
+            catalog = ViewCatalog(spark, args.database)
+            return feed_views(arriving("source_events"), catalog, output, interval)
         case "hourly-counts":
             return keep_hourly_counts(arriving("source_events"), STANDARD_VIEWS, output, interval)
         case "mismatches":
             events, stored = arriving("source_events"), arriving("view_rows")
             return keep_open_mismatches(events, stored, STANDARD_VIEWS, output, interval)
         case "conversion":
-            max_disorder = None if args.any_order else MAX_DISORDER
-            return keep_conversion(arriving("source_events"), output, interval, max_disorder)
+            return keep_conversion(arriving("source_events"), output, interval)
     raise ValueError(f"there is no stream named {args.name}")
 
 
@@ -202,7 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
             _option("--landing", required=True),
             _option("--interval", help="such as '1 minute'; without it, stop when caught up"),
             _option("--files-per-batch", type=int),
-            _option("--any-order", action="store_true", help="events are not in loading order"),
+            _option("--database", default="default", help="where the views to feed are declared"),
             *policy,
         ],
         _report: [_option("name", choices=sorted(REPORTS), metavar="NAME")],

@@ -32,6 +32,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
+    def version(self) -> tuple[int, ...]:
+        """A value that changes when data files here are added, replaced or removed."""
+        file_system, location = self._open()
+        contents = file_system.getContentSummary(location)
+        changed = file_system.getFileStatus(location).getModificationTime()
+        return changed, contents.getFileCount(), contents.getLength()
+
     def write_marker(self, name: str, text: str = "") -> None:
         """Write a small file that appears whole or not at all."""
         file_system, draft = (self / f".{name}.{uuid4().hex}")._open()

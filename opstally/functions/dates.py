@@ -69,9 +69,3 @@ def parse_iso_date(text: Column) -> Column:
 def try_add_days(day: Column, days: Column) -> Column:
     """``day`` plus a non-negative number of days; null beyond the year 9999."""
     return F.when(days <= F.datediff(F.lit(date.max), day), F.date_add(day, days.try_cast("int")))
-
-
-def as_utc_instant(time: str) -> Column:
-    """A wall-clock time read as UTC, since watermarks work on instants only."""
-    since_epoch = F.col(time) - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))

@@ -104,6 +104,9 @@ def to_decisions(checked: DataFrame, picks: DataFrame, policy: Policy) -> DataFr
         "log_day",
         F.coalesce("reject_reason", F.when(~is_picked, "no_candidates")).alias("reject_reason"),
         F.when(is_picked, F.col("orgs_in_deal")).alias("orgs_in_deal"),
+        "start_day",
+        "duration_days",
+        F.when(is_picked, F.col("was_floored")).alias("was_floored"),
         *(column for column in picks.columns if column not in ("request_id", "score")),
         skipped_rules(F.col("score"), policy).alias("unapplied_filters"),
     )

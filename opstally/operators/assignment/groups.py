@@ -1,6 +1,7 @@
 """Groups of one day's requests that are tied together by shared managers or deals."""
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -57,6 +58,28 @@ def _roots(links: DataFrame, max_links: int, depth: int = 0) -> DataFrame:
     return materialize(found.select("node", F.coalesce("root", "leader").alias("root")), "roots")
 
 
+def manager_groups(mentions: DataFrame, ledger: Sequence[str]) -> DataFrame:
+    """Each ledger's managers with a ``group``, such that no deal concerns two groups.
+
+    ``mentions`` has a ``deal_id``, a request's ``arrival`` and an ``account_id``: a candidate, or
+    the holder who would give the deal up. A manager is known by the first request to mention them,
+    and ``mentions`` counts their rows.
+    """
+    manager, deal = [*ledger, "account_id"], [*ledger, "deal_id"]
+    nodes = mentions.groupBy(manager).agg(
+        F.min("arrival.request_id").alias("node"), F.count("*").alias("mentions")
+    )
+    nodes = materialize(nodes, "managers")
+    named = mentions.select(*deal, "account_id").join(nodes, manager)
+    hubs = named.groupBy(deal).agg(F.min("node").alias("right"))
+    links = join_summary(named, hubs, deal, "inner").select(
+        F.col("log_day").alias("request_day"), F.col("node").alias("left"), "right"
+    )
+    rooted = nodes.join(_roots(links, MAX_LINKS_PER_TASK), "node", "left")
+    group = F.coalesce("root", "node").alias("group")
+    return materialize(rooted.select(*manager, group, "mentions"), "groups")
+
+
 def request_groups(requests: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
     """Each request with its group, named by the smallest request id, and that group's extent.
 

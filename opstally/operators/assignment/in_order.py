@@ -2,7 +2,8 @@
 
 Requests that see each other's decisions form a *ledger*. Loads start afresh at midnight, so a
 ledger is at most one day. Everything that doesn't depend on earlier decisions is joined up front,
-which leaves only narrow candidate rows to be taken in turn.
+which leaves only narrow candidate rows to be taken in turn. A ledger falls into *groups* that share
+no manager and no deal, and these are decided side by side.
 """
 
 import math
@@ -20,6 +21,7 @@ from opstally.operators.assignment.candidates import (
     with_day_load,
 )
 from opstally.operators.assignment.deals import check_requests
+from opstally.operators.assignment.groups import manager_groups
 from opstally.operators.assignment.lanes import take_turns_in_lanes
 from opstally.operators.assignment.rules import ROOMS, Policy, with_rules
 from opstally.operators.assignment.turns import take_turns
@@ -30,7 +32,7 @@ from opstally.scratch import materialize
 SHARED_LEDGER = ("log_day",)
 LEDGER_PER_POOL = ("log_day", "pool")
 
-# A ledger with more candidate rows than this is split over several tasks.
+# A group with more candidate rows than this is split over several tasks.
 MAX_OFFERS_PER_TASK = 10_000_000
 
 # A deal that one day's log gives to more managers than this is looked up by manager instead.
@@ -90,23 +92,22 @@ def _with_releases(
     )
 
 
-def _pick(
-    offers: DataFrame, releases: DataFrame, sizes: DataFrame, ledger: Sequence[str], per_task: int
-) -> DataFrame:
-    """Take each ledger's requests in turn: in one task or, if its size forbids that, in lanes."""
-    large = sizes.where(F.col("count") > per_task)
-    large_offers = large.agg(F.sum("count")).first()[0]
-    if not large_offers:
-        return take_turns(stack(offers, releases), ledger)
-
-    in_lanes = take_turns_in_lanes(
-        join_summary(offers, large, ledger, "left_semi"),
-        join_summary(releases, large, ledger, "left_semi"),
-        ledger,
-        lanes=math.ceil(large_offers / per_task),
+def _pick(steps: DataFrame, ledger: Sequence[str], per_task: int) -> DataFrame:
+    """Take each group's requests in turn: in one task or, if its size forbids that, in lanes."""
+    groups = manager_groups(steps, ledger)
+    steps = steps.join(groups.drop("mentions"), [*ledger, "account_id"])
+    sizes = groups.groupBy("group").agg(F.sum("mentions").alias("steps"))
+    large = sizes.where(F.col("steps") > per_task)
+    large_steps = large.agg(F.sum("steps")).first()[0]
+    if not large_steps:
+        return take_turns(steps, ["group"])
+
+    crowded, is_offer = join_summary(steps, large, ["group"], "left_semi"), F.isnotnull("draw")
+    lanes = math.ceil(large_steps / per_task)
+    return stack(
+        take_turns_in_lanes(crowded.where(is_offer), crowded.where(~is_offer), ledger, lanes),
+        take_turns(join_summary(steps, large, ["group"], "left_anti"), ["group"]),
     )
-    others = join_summary(stack(offers, releases), large, ledger, "left_anti")
-    return stack(in_lanes, take_turns(others, ledger))
 
 
 def assign_in_order(
@@ -121,7 +122,8 @@ def assign_in_order(
 
     Each ledger starts from the log's entries of its day. A decision replaces what the ledger holds
     for the same deal, and a rejected request changes nothing. To continue an earlier call, pass as
-    ``standing`` its last decision for each ledger and deal.
+    ``standing`` its last decision for each ledger and deal. A pick comes with the number of
+    ``survivors`` it was drawn from, and the ``today_orgs`` that its manager had by then.
     """
     checked = materialize(check_requests(requests, facts.terms), "checked-requests")
     logged = logged_orgs(facts.log, checked)
@@ -130,7 +132,7 @@ def assign_in_order(
     offer = ["orgs_in_deal", "account_id", "day_load", *ROOMS, "is_novice", "draw"]
     offers = materialize(candidates.select(*request, *offer), "offers")
 
-    sizes = offers.groupBy(*ledger).count()
-    offers, releases = _with_releases(offers, logged, standing, ledger)
-    picks = _pick(offers, releases, sizes, ledger, max_offers_per_task)
+    steps = materialize(stack(*_with_releases(offers, logged, standing, ledger)), "steps")
+    picks = _pick(steps, ledger, max_offers_per_task)
+    picks = picks.withColumn("today_orgs", F.col("today_orgs").try_cast("bigint"))
     return to_decisions(checked, picks, policy)

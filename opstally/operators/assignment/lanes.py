@@ -1,4 +1,4 @@
-"""Exact in-order assignment for ledgers that are too large for one task.
+"""Exact in-order assignment for groups that are too large for one task.
 
 The requests are cut into *lanes* of bounded size, which are decided side by side. Each lane sees
 the load that the other lanes' picks made in the previous pass. Passes repeat until no pick changes.
@@ -7,7 +7,7 @@ that.
 
 Passes alternate between two cuts. Lanes by team settle within a few passes, because teams share
 few managers. Lanes by time settle at least one more lane per pass whatever is shared, which bounds
-the number of passes.
+the number of passes. A lane that meets the same loads as last time is not decided again.
 """
 
 import logging
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from opstally.functions.numbers import or_zero
 from opstally.operators.assignment.turns import PICK_SCHEMA, take_turns
 from opstally.operators.reshape import stack
-from opstally.operators.skew import with_running_total
+from opstally.operators.skew import join_summary, with_next, with_running_total
 from opstally.scratch import materialize
 from opstally.sources.tables import literal_table
 
@@ -43,18 +43,9 @@ def _cut_into_lanes(offers: DataFrame, ledger: Sequence[str], lanes: int) -> Dat
 
 
 def _with_successor(requests: DataFrame, ledger: Sequence[str]) -> DataFrame:
-    """Add when the same deal is requested next: in the same time lane, or else in a later one."""
-    deal, deal_lane = [*ledger, "deal_id"], [*ledger, "deal_id", "time_lane"]
+    """Add when the same deal is requested next."""
     moment = F.struct("arrival", "time_lane")
-    later_lane = F.lead("first").over(Window.partitionBy(deal).orderBy("time_lane"))
-    across = (
-        requests.groupBy(deal_lane)
-        .agg(F.min(moment).alias("first"))
-        .select(*deal_lane, later_lane.alias("successor"))
-    )
-    same_lane = F.lead(moment).over(Window.partitionBy(deal_lane).orderBy("arrival"))
-    linked = requests.join(across, deal_lane)
-    return linked.withColumn("successor", F.coalesce(same_lane, "successor"))
+    return with_next(requests, "successor", moment, [*ledger, "deal_id"], ["arrival"], "time_lane")
 
 
 def _at_successor(requests: DataFrame) -> DataFrame:
@@ -95,6 +86,18 @@ def _with_outside_load(
     )
 
 
+def _revise(steps: DataFrame, earlier: DataFrame, ledger: Sequence[str]) -> DataFrame:
+    """Each lane's picks, with a checksum of the ``loads`` they rest on; ``earlier`` ones are reused."""
+    steps = materialize(steps, "steps")
+    checksum = F.bit_xor(F.xxhash64("arrival", "account_id", "day_load")).alias("loads")
+    lanes = steps.where(F.isnotnull("draw")).groupBy("lane").agg(checksum)
+    stale = lanes.join(earlier.select("lane", "loads").distinct(), ["lane", "loads"], "left_anti")
+    redone = join_summary(steps, stale, ["lane"], "inner")
+    places = redone.where(F.isnotnull("draw")).select("arrival.request_id", "lane", "loads")
+    picks = take_turns(redone, [*ledger, "lane"]).join(places.distinct(), "request_id")
+    return materialize(stack(picks, join_summary(earlier, stale, ["lane"], "left_anti")), "picks")
+
+
 def take_turns_in_lanes(
     offers: DataFrame, releases: DataFrame, ledger: Sequence[str], lanes: int
 ) -> DataFrame:
@@ -104,10 +107,12 @@ def take_turns_in_lanes(
     offers = materialize(offers.join(places, "arrival"), "offers")
     releases = materialize(releases.join(places, "arrival"), "releases")
 
-    picks = literal_table(offers.sparkSession, [], PICK_SCHEMA)
-    for cut in cycle(["team_lane", "time_lane"]):
+    picks = literal_table(offers.sparkSession, [], f"{PICK_SCHEMA}, lane int, loads bigint")
+    last_by_cut = dict.fromkeys(["team_lane", "time_lane"], picks)
+    for cut in cycle(list(last_by_cut)):
         placed = requests.withColumn("lane", F.col(cut))
-        picked = placed.join(picks, F.col("arrival.request_id") == F.col("request_id"))
+        chosen = picks.select("request_id", "manager_id")
+        picked = placed.join(chosen, F.col("arrival.request_id") == F.col("request_id"))
         steps = stack(
             _with_outside_load(
                 offers.withColumn("lane", F.col(cut)),
@@ -120,8 +125,8 @@ def take_turns_in_lanes(
                 *ledger, "lane", "arrival", "deal_id", F.lit(0).alias("released")
             ),
         )
-        previous, picks = picks, materialize(take_turns(steps, [*ledger, "lane"]), "picks")
-        changed = picks.join(previous, ["request_id", "manager_id"], "left_anti").count()
+        picks = last_by_cut[cut] = _revise(steps, last_by_cut[cut], ledger)
+        changed = picks.join(chosen, chosen.columns, "left_anti").count()
         log.info("a pass by %s over %d lanes changed %d picks", cut, lanes, changed)
         if not changed:
-            return picks
+            return picks.drop("lane", "loads")

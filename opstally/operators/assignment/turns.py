@@ -18,13 +18,14 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opstally.operators.assignment.rules import ROOMS
 
 # The tasks carry this module's code, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PICK_SCHEMA = "request_id bigint, manager_id bigint, score int"
+PICK_SCHEMA = "request_id bigint, manager_id bigint, score int, today_orgs double, survivors bigint"
 _PICKS_PER_BATCH = 10_000
 
 
@@ -39,7 +40,7 @@ def _score(offer: tuple, load: float) -> int:
     )
 
 
-def _pick_in_turn(steps: Iterable[tuple]) -> Iterator[tuple[int, int, int]]:
+def _pick_in_turn(steps: Iterable[tuple]) -> Iterator[tuple]:
     """A request's releases come first and then its offers in draw order, so the first best wins."""
     gained = defaultdict(int)
     holdings = {}
@@ -47,16 +48,19 @@ def _pick_in_turn(steps: Iterable[tuple]) -> Iterator[tuple[int, int, int]]:
         if deal_id in holdings:
             holder, orgs = holdings.pop(deal_id)
             gained[holder] -= orgs
-        best, best_score = None, -1
+        best, best_score, survivors = None, -1, 0
         for row in rows:
             if not row.is_offer:
                 gained[row.account_id] -= row.orgs
             elif (score := _score(row, row.day_load + gained[row.account_id])) > best_score:
-                best, best_score = row, score
+                best, best_score, survivors = row, score, 1
+            elif score == best_score:
+                survivors += 1
         if best is not None:
+            load = best.day_load + gained[best.account_id]
             gained[best.account_id] += best.orgs
             holdings[deal_id] = best.account_id, best.orgs
-            yield request_id, best.account_id, best_score
+            yield request_id, best.account_id, best_score, load, survivors
 
 
 def take_turns(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,13 +69,13 @@ def take_turns(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spark sorts the rows and streams them past the loop. A task holds only a number per manager
     and a pick per deal of the group it is in, and callers bound the size of a group.
     """
-    group_of = attrgetter(*keys)
+    group_of, columns = attrgetter(*keys), StructType.fromDDL(PICK_SCHEMA).names
 
     def decide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for frame in frames for row in frame.itertuples(index=False))
         picks = (pick for _, group in groupby(rows, group_of) for pick in _pick_in_turn(group))
         for batch in batched(picks, _PICKS_PER_BATCH):
-            yield pd.DataFrame(batch, columns=["request_id", "manager_id", "score"])
+            yield pd.DataFrame(batch, columns=columns)
 
     return (
         steps.repartition(*keys)
@@ -84,7 +88,7 @@ def take_turns(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
             # With nulls, pandas would turn these into doubles and round large values.
             F.coalesce("account_id", F.lit(0)).alias("account_id"),
             F.coalesce("orgs_in_deal", "released").alias("orgs"),
-            "day_load",
+            F.col("day_load").cast("double"),
             *ROOMS,
             "is_novice",
         )

@@ -42,13 +42,14 @@ def arm_counts() -> list[Column]:
     return [F.count_if(condition).alias(name) for name, condition in zip(ARM_COUNTS, conditions)]
 
 
+def with_rate(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("rate", ratio(F.col("successes"), F.col("trials")))
+
+
 def arm_rates(distinct_trials: DataFrame) -> DataFrame:
-    """Each arm's conversion as a ratio of sums, from a table or stream of :func:`trials`."""
-    return (
-        distinct_trials.groupBy("experiment", "arm")
-        .agg(F.count("*").alias("trials"), F.count_if("is_success").alias("successes"))
-        .withColumn("rate", ratio(F.col("successes"), F.col("trials")))
-    )
+    """Each arm's conversion among :func:`trials`, as a ratio of sums."""
+    counts = F.count("*").alias("trials"), F.count_if("is_success").alias("successes")
+    return with_rate(distinct_trials.groupBy("experiment", "arm").agg(*counts))
 
 
 def _with_z_verdict(counts: DataFrame, test: Column, alpha: float) -> DataFrame:

@@ -44,6 +44,18 @@ def hourly_counts(sides: DataFrame) -> DataFrame:
     return count_sides(sides, "event_date", hour_of("event_time").alias("hour_start"))
 
 
+def recount_stored(hourly: DataFrame, stored: DataFrame) -> DataFrame:
+    """Earlier :func:`hourly_counts` with only the stored side counted anew."""
+    keys = ["view_name", "event_date", "hour_start"]
+    held = stored.withColumn("hour_start", hour_of("event_time"))
+    return (
+        hourly.select(*keys, "source_rows", F.lit(0).alias("stored_rows"))
+        .union(held.select(*keys, F.lit(0), F.lit(1)))
+        .groupBy(keys)
+        .agg(*(F.sum(side).alias(side) for side in ("source_rows", "stored_rows")))
+    )
+
+
 def counts_differ(two_way: bool = True) -> Column:
     """One way, what only the view has is no fault: the log may have purged those rows since."""
     differ = F.col("source_rows") != F.col("stored_rows")
@@ -62,11 +74,10 @@ def bad_hours(sides: DataFrame, two_way: bool = False) -> DataFrame:
     return hourly_counts(sides).where(counts_differ(two_way)).withColumn("mismatch", mismatch)
 
 
-def bad_days(sides: DataFrame, two_way: bool = False) -> DataFrame:
-    """The days with ``bad_hours``, per view, and the ``source_rows`` they should have."""
+def bad_days(hourly: DataFrame, two_way: bool = False) -> DataFrame:
+    """Per view, the days of :func:`hourly_counts` with ``bad_hours``, and their ``source_rows``."""
     return (
-        hourly_counts(sides)
-        .groupBy("view_name", "event_date")
+        hourly.groupBy("view_name", "event_date")
         .agg(
             F.count_if(counts_differ(two_way)).alias("bad_hours"),
             F.sum("source_rows").alias("source_rows"),

@@ -1,5 +1,6 @@
 """The messages that tell people about an audit."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +25,17 @@ def _notice(kind: str, audience: str, detail: Column, opening: str) -> Column:
     )
 
 
-def audit_notices(by_view: DataFrame, run_date: date) -> DataFrame:
+def audit_notices(by_view: DataFrame, faults: Mapping[str, str], run_date: date) -> DataFrame:
     """A digest of the reloaded views and an alert for the others, or else an all-clear.
 
-    ``by_view`` has one row per declared view, as ``findings_by_view`` gives it.
+    ``by_view`` has one row per audited view, as ``findings_by_view`` gives it. The alert also names
+    the ``faults`` of the views that could not be audited.
     """
+    unaudited = [F.lit(f"{name} cannot be audited: {fault}") for name, fault in faults.items()]
+    alerts = F.concat_ws("\n", _lines("%s for %s", F.col("alert_only")), *unaudited)
     details = by_view.agg(
         _lines("%s (for %s)", ~F.col("alert_only")).alias("digest"),
-        _lines("%s for %s", F.col("alert_only")).alias("alert"),
+        F.nullif(alerts, F.lit("")).alias("alert"),
     )
     digest, alert, nothing = F.col("digest"), F.col("alert"), F.lit(None).cast("string")
     notices = F.array(

@@ -1,5 +1,6 @@
 """Definitions of views, and the rows they should hold."""
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -18,6 +19,7 @@ class ViewSpec:
 
     A column is copied from the log unless ``expressions`` says how to compute it. Every view has
     ``event_date`` and ``event_time``. One that is ``alert_only`` is audited but never repaired.
+    ``reloaded`` has, for each day that a repair replaced, the latest ``loaded_at`` it took in.
     """
 
     name: str
@@ -25,6 +27,7 @@ class ViewSpec:
     columns: Sequence[str]
     expressions: Mapping[str, str] = field(default_factory=dict)
     alert_only: bool = False
+    reloaded: Mapping[str, str] = field(default_factory=dict)
 
     def expression(self, column: str) -> str:
         return self.expressions.get(column, f"`{column}`")
@@ -76,3 +79,12 @@ def derive_rows(events: DataFrame, views: Sequence[ViewSpec]) -> DataFrame:
         .where(F.col("view_name").isNotNull())
         .select("view_name", *(_value_by_view(column, views) for column in columns))
     )
+
+
+def not_reloaded(events: DataFrame, view: ViewSpec) -> DataFrame:
+    """The events that no repair has put into the view already."""
+    if not view.reloaded:
+        return events
+    marks = F.from_json(F.lit(json.dumps(dict(view.reloaded))), "map<string,string>")
+    through = marks[F.col("event_date").cast("string")].cast("timestamp_ntz")
+    return events.where(through.isNull() | (F.col("loaded_at") > through))

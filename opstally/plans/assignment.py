@@ -5,86 +5,70 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opstally.functions.dates import on_days
 from opstally.operators import payloads
 from opstally.operators.assignment.candidates import Facts
 from opstally.operators.assignment.deals import derive_terms, requested_deals
 from opstally.operators.assignment.in_order import SHARED_LEDGER, assign_in_order
-from opstally.operators.assignment.log import DEAL_DAY, to_entries, with_log_day
+from opstally.operators.assignment.log import to_entries, with_log_day
 from opstally.operators.assignment.managers import (
     first_entries,
     is_counted_renewal,
     workload_profiles,
 )
+from opstally.operators.assignment.records import decision_records, duration_warnings
 from opstally.operators.assignment.rules import Policy
-from opstally.operators.reshape import stack
-from opstally.operators.skew import join_summary
 from opstally.scratch import materialize, scratch_scope
 from opstally.sources.assignment_log import AssignmentLog
 from opstally.sources.stored import StoredTable
-from opstally.sources.tables import read_table
+from opstally.sources.tables import Source, read_table
 
 DECISION_SCHEMA = """
     request_id bigint, deal_id string, pool string, ts timestamp_ntz, log_day date,
-    reject_reason string, orgs_in_deal bigint, manager_id bigint, unapplied_filters array<string>"""
-
+    reject_reason string, orgs_in_deal bigint, start_day date, duration_days bigint,
+    was_floored boolean, manager_id bigint, today_orgs bigint, survivors bigint,
+    unapplied_filters array<string>"""
+
+_RECORD_SCHEMA = """
+    request_id bigint, deal_id string, orgs_in_deal bigint, start_day date, end_day date,
+    was_floored boolean, manager_id bigint, total_orgs bigint, start_month_orgs bigint,
+    end_month_orgs bigint, today_orgs bigint, survivors bigint, unapplied_filters array<string>,
+    replaced_by bigint, log_day date"""
+_WARNING_SCHEMA = """
+    request_id bigint, deal_id string, transaction_ids array<string>, warning string, log_day date"""
 _QUARANTINE_SCHEMA = "txn_id string, payload string, problem string"
 
-# Up to this many listed managers are broadcast as a filter; beyond, all managers are summed up.
-_MAX_BROADCAST_MANAGERS = 1_000_000
-
 
-def read_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_renewals(spark: SparkSession, source: Source) -> DataFrame:
     """The planned renewals that count as workload."""
-    return read_table(spark, data_dir, "renewal_plan").where(is_counted_renewal())
+    return read_table(spark, source, "renewal_plan").where(is_counted_renewal())
 
 
-def read_terms(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> DataFrame:
+def read_terms(spark: SparkSession, source: Source, requests: DataFrame | None = None) -> DataFrame:
     """The terms of all deals or, to decode fewer payloads, of those that ``requests`` name."""
-    deals = read_table(spark, data_dir, "crm_deals")
+    deals = read_table(spark, source, "crm_deals")
     if requests is not None:
         deals = requested_deals(deals, requests)
-    return derive_terms(deals, read_table(spark, data_dir, "billing_transactions"))
-
+    return derive_terms(deals, read_table(spark, source, "billing_transactions"))
 
-def read_facts(
-    spark: SparkSession,
-    data_dir: str,
-    requests: DataFrame | None = None,
-    listed_managers_only: bool = False,
-) -> Facts:
-    """The facts for ``requests``, or for any request.
 
-    For a few requests, ``listed_managers_only`` avoids summing up the history of all the others.
-    """
-    roster = read_table(spark, data_dir, "manager_roster")
-    renewals = read_renewals(spark, data_dir)
-    activity = read_table(spark, data_dir, "activity_log")
-    if listed_managers_only:
-        listed = materialize(requests.select(F.explode("managers")).distinct(), "listed")
-        if listed.count() <= _MAX_BROADCAST_MANAGERS:
-            roster = roster.join(F.broadcast(listed.toDF("account_id")), "account_id", "semi")
-            renewals = renewals.join(F.broadcast(listed.toDF("pm_id")), "pm_id", "semi")
-            activity = activity.join(F.broadcast(listed.toDF("object_id")), "object_id", "semi")
-    profiles = workload_profiles(roster, renewals)
-    return Facts(
-        terms=read_terms(spark, data_dir, requests),
-        managers=profiles.join(first_entries(activity), "account_id", "left"),
-        log=read_table(spark, data_dir, "assignment_log"),
-    )
+def read_managers(spark: SparkSession, source: Source) -> DataFrame:
+    """Each manager's workload profile and when they were first seen."""
+    roster = read_table(spark, source, "manager_roster")
+    first_seen = first_entries(read_table(spark, source, "activity_log"))
+    profiles = workload_profiles(roster, read_renewals(spark, source))
+    return profiles.join(first_seen, "account_id", "left")
 
 
-def _record(log: AssignmentLog, opening: DataFrame, decisions: DataFrame) -> None:
-    """Store the decisions, and the opening entries of deals that have none on their day yet."""
-    log.table.recover()
-    decided = to_entries(decisions)
-    covered = stack(decided.select(*DEAL_DAY), log.read().select(*DEAL_DAY)).distinct()
-    carried_over = join_summary(with_log_day(opening), covered, DEAL_DAY, "left_anti")
-    log.overrule(materialize(decided.unionByName(carried_over), "entries"))
+def read_facts(spark: SparkSession, source: Source, requests: DataFrame | None = None) -> Facts:
+    """The facts for ``requests``, or for any request."""
+    log = read_table(spark, source, "assignment_log")
+    return Facts(read_terms(spark, source, requests), read_managers(spark, source), log)
 
 
 def run_assignment(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str,
     policy: Policy = Policy(),
     ledger: Sequence[str] = SHARED_LEDGER,
@@ -93,22 +77,42 @@ def run_assignment(
 
     They are stored by day in ``<output_dir>/decisions`` and merged into
     ``<output_dir>/assignment_log``. Loads come from the input log, never from the job's own
-    output, so a rerun reaches the same decisions and the same log.
+    output, so a rerun reaches the same decisions and the same log. The first run copies the input
+    log's other days; later runs read and write only the days of their requests.
     """
-    requests = read_table(spark, data_dir, "deal_requests")
-    facts = read_facts(spark, data_dir, requests)
+    requests = read_table(spark, source, "deal_requests")
+    facts = read_facts(spark, source, requests)
     decisions = StoredTable(spark, f"{output_dir}/decisions", DECISION_SCHEMA, "log_day")
     days = decisions.partitions_of(with_log_day(requests))
     with scratch_scope(spark):
         decisions.overwrite(assign_in_order(requests, facts, policy, ledger))
-        decided = decisions.read(days)
-        _record(AssignmentLog(spark, f"{output_dir}/assignment_log"), facts.log, decided)
-    return decided
+        log = AssignmentLog(spark, f"{output_dir}/assignment_log")
+        log.seed(facts.log.where(~on_days("ts", days)))
+        log.overrule(to_entries(decisions.read(days)), facts.log, days)
+    return decisions.read(days)
+
+
+def run_decision_records(
+    spark: SparkSession, source: Source, output_dir: str, policy: Policy = Policy()
+) -> DataFrame:
+    """:func:`run_assignment`, and return a record of each pick with the terms and loads it met.
+
+    The records are stored by day in ``<output_dir>/decision_records``. Decisions whose duration had
+    to be raised to the minimum also get a row in ``<output_dir>/duration_warnings``.
+    """
+    decisions = run_assignment(spark, source, output_dir, policy)
+    records = StoredTable(spark, f"{output_dir}/decision_records", _RECORD_SCHEMA, "log_day")
+    warnings = StoredTable(spark, f"{output_dir}/duration_warnings", _WARNING_SCHEMA, "log_day")
+    days = records.partitions_of(decisions)
+    with scratch_scope(spark):
+        records.replace(decision_records(decisions, read_managers(spark, source)), days)
+        warnings.replace(duration_warnings(decisions, read_table(spark, source, "crm_deals")), days)
+    return records.read(days).drop("log_day")
 
 
-def run_payload_decoding(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_payload_decoding(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Decode all billing payloads; unreadable ones go to ``<output_dir>/quarantine``, once each."""
-    transactions = read_table(spark, data_dir, "billing_transactions")
+    transactions = read_table(spark, source, "billing_transactions")
     is_readable = F.isnull("problem")
     unreadable_payload = F.when(~is_readable, F.col("payload")).alias("payload")
     decoded = payloads.with_typed_fields(transactions)

@@ -1,7 +1,7 @@
 """The daily reconciliation of stored views with the event log."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,41 +11,45 @@ from opstally.functions.dates import DayRange
 from opstally.functions.numbers import or_zero
 from opstally.operators.reconcile import audit
 from opstally.operators.reconcile.notices import audit_notices
-from opstally.operators.reconcile.views import ViewSpec
+from opstally.operators.reconcile.views import ViewSpec, describe_views
+from opstally.operators.reshape import stack
 from opstally.scratch import materialize, scratch_scope
 from opstally.sources.catalog import ViewCatalog
 from opstally.sources.outbox import Outbox
-from opstally.sources.stored import StoredTable, publish_run
+from opstally.sources.stored import StoredTable
+from opstally.sources.tables import literal_table
 
 LOOKBACK_DAYS = 30
 
 _FINDING_SCHEMA = """
     view_name string, event_date date, bad_hours bigint, source_rows bigint, run_date date"""
+_REPORT_SCHEMA = """
+    view_name string, status string, problem_days bigint, dropped_days bigint,
+    bad_hours_before bigint, bad_hours_after bigint, rows_before bigint, rows_after bigint,
+    attempt int, run_date date"""
 
 
-def _declared_views(catalog: ViewCatalog) -> list[ViewSpec]:
-    views = catalog.views()
+def _usable_views(
+    events: DataFrame, catalog: ViewCatalog, to_repair: bool = True
+) -> tuple[list[ViewSpec], dict[str, str]]:
+    views, faults = catalog.usable_views(events, to_repair)
     if not views:
-        raise ValueError(f"no table in {catalog.database} declares a filter")
-    return views
+        raise ValueError(f"no view in {catalog.database} can be audited: {faults}")
+    return views, faults
 
 
 def take_inventory(events: DataFrame, catalog: ViewCatalog) -> DataFrame:
-    """The views found in the catalog, with the rows they hold and the rows they should hold."""
-    views = _declared_views(catalog)
+    """The usable views in the catalog, with the rows they hold and the rows they should hold."""
+    views, _ = _usable_views(events, catalog, to_repair=False)
     return audit.inventory(audit.both_sides(events, catalog.stored_rows(views), views), views)
 
 
-def find_bad_days(
-    events: DataFrame,
-    catalog: ViewCatalog,
-    views: Sequence[ViewSpec],
-    days: DayRange,
-    two_way: bool = False,
+def _count_hours(
+    events: DataFrame, catalog: ViewCatalog, views: Sequence[ViewSpec], days: DayRange
 ) -> DataFrame:
-    """The views' bad days as of now; a later repair doesn't change the result."""
+    """Both sides' hourly counts as of now; a later repair doesn't change the result."""
     sides = audit.both_sides(events, catalog.stored_rows(views), views, days)
-    return materialize(audit.bad_days(sides, two_way), "findings")
+    return materialize(audit.hourly_counts(sides), "hourly-counts")
 
 
 def repair(
@@ -70,40 +74,54 @@ def run_repair(
     events: DataFrame, catalog: ViewCatalog, run_date: date, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Repair the declared views without telling anyone, and return all they hold afterwards."""
-    views, days = _declared_views(catalog), DayRange.before(run_date, lookback_days)
+    views, _ = _usable_views(events, catalog)
     with scratch_scope(events.sparkSession):
-        repair(events, catalog, views, find_bad_days(events, catalog, views, days))
+        hourly = _count_hours(events, catalog, views, DayRange.before(run_date, lookback_days))
+        repair(events, catalog, views, audit.bad_days(hourly))
     return catalog.stored_rows(views)
 
 
-def notify(findings: DataFrame, views: Sequence[ViewSpec], outbox: Outbox, run_date: date) -> None:
-    notices = audit_notices(audit.findings_by_view(findings, views), run_date)
-    outbox.post(materialize(notices, "notices"))
+def notify(
+    findings: DataFrame,
+    views: Sequence[ViewSpec],
+    faults: Mapping[str, str],
+    outbox: Outbox,
+    run_date: date,
+) -> None:
+    outbox.post(audit_notices(audit.findings_by_view(findings, views), faults, run_date))
 
 
-def _state(catalog: ViewCatalog, views: Sequence[ViewSpec], findings: DataFrame) -> DataFrame:
-    sizes = catalog.stored_rows(views).groupBy("view_name").count()
-    return audit.findings_by_view(findings, views).join(sizes, "view_name", "left")
+def _sizes(catalog: ViewCatalog, views: Sequence[ViewSpec], name: str) -> DataFrame:
+    return catalog.stored_rows(views).groupBy("view_name").agg(F.count("*").alias(name))
 
 
-def _report(before: DataFrame, after: DataFrame) -> DataFrame:
-    days = F.size("before.days").cast("bigint")
-    status = F.when(days == 0, "ok").when(F.col("before.alert_only"), "alert").otherwise("repaired")
-    return (
-        before.alias("before")
-        .join(after.alias("after"), "view_name")
-        .select(
-            "view_name",
-            status.alias("status"),
-            days.alias("problem_days"),
-            F.col("before.bad_hours").alias("bad_hours_before"),
-            F.col("after.bad_hours").alias("bad_hours_after"),
-            or_zero("before.count").alias("rows_before"),
-            or_zero("after.count").alias("rows_after"),
-        )
+def _report(views: DataFrame, found: DataFrame, left: DataFrame, *sizes: DataFrame) -> DataFrame:
+    """A row per view from the bad days ``found`` and those ``left``, summed in one aggregation."""
+    figures = stack(
+        views,
+        found.withColumnRenamed("bad_hours", "bad_hours_before"),
+        left.select("view_name", F.col("bad_hours").alias("bad_hours_after")),
+        *sizes,
+    )
+    days, alert_only = F.count("event_date"), F.bool_or("alert_only")
+    totals = ["bad_hours_before", "bad_hours_after", "rows_before", "rows_after"]
+    return figures.groupBy("view_name").agg(
+        F.when(days == 0, "ok").when(alert_only, "alert").otherwise("repaired").alias("status"),
+        days.alias("problem_days"),
+        F.when(alert_only, 0).otherwise(F.count_if(F.col("source_rows") == 0)).alias("dropped_days"),
+        *(or_zero(F.sum(name)).alias(name) for name in totals),
     )
 
 
+def _keep(report: DataFrame, path: str, run_date: date) -> DataFrame:
+    """Store the report as the run date's next ``attempt``, and return it from there."""
+    table = StoredTable(report.sparkSession, path, _REPORT_SCHEMA, "run_date")
+    attempt = 1 + (table.read([run_date]).agg(F.max("attempt")).first()[0] or 0)
+    numbered = report.withColumns({"attempt": F.lit(attempt), "run_date": F.lit(run_date)})
+    table.append_new(numbered, ["attempt"], [run_date])
+    return table.read([run_date]).where(F.col("attempt") == attempt).drop("attempt", "run_date")
+
+
 def run_reconciliation(
     events: DataFrame,
     catalog: ViewCatalog,
@@ -114,21 +132,30 @@ def run_reconciliation(
 ) -> DataFrame:
     """Audit every declared view, repair its bad days, audit again and notify.
 
-    Returns one row per view, which is also kept in ``<output_dir>/reconciliations``. Findings go to
-    ``<output_dir>/findings`` before anything is repaired. The notices in ``<output_dir>/outbox``
-    are drawn from there, so they also tell of what a stopped run of the same date had repaired.
+    Returns one row per view; those of every attempt are kept in ``<output_dir>/reconciliations``.
+    A view whose declaration is unusable gets that status and an alert, and the others go ahead.
+    Findings go to ``<output_dir>/findings`` before anything is repaired. The notices in
+    ``<output_dir>/outbox`` are drawn from there, so they tell of all attempts of the run date.
     """
-    spark = events.sparkSession
-    views, days = _declared_views(catalog), DayRange.before(run_date, lookback_days)
+    spark, days = events.sparkSession, DayRange.before(run_date, lookback_days)
+    views, faults = _usable_views(events, catalog)
     recorded = StoredTable(spark, f"{output_dir}/findings", _FINDING_SCHEMA, "run_date")
 
     with scratch_scope(spark):
-        findings = find_bad_days(events, catalog, views, days, two_way)
-        before = materialize(_state(catalog, views, findings), "before")
-        recorded.append_new(
-            findings.withColumn("run_date", F.lit(run_date)), ["view_name", "event_date"]
-        )
-        repair(events, catalog, views, findings)
-        after = _state(catalog, views, find_bad_days(events, catalog, views, days, two_way))
-        notify(recorded.read([run_date]), views, Outbox(spark, f"{output_dir}/outbox"), run_date)
-        return publish_run(_report(before, after), f"{output_dir}/reconciliations", run_date)
+        hourly = _count_hours(events, catalog, views, days)
+        found = audit.bad_days(hourly, two_way)
+        before = materialize(_sizes(catalog, views, "rows_before"), "sizes")
+        dated = found.withColumn("run_date", F.lit(run_date))
+        recorded.append_new(dated, ["view_name", "event_date"], [run_date])
+
+        repair(events, catalog, views, found)
+
+        outbox = Outbox(spark, f"{output_dir}/outbox")
+        notify(recorded.read([run_date]), views, faults, outbox, run_date)
+        stored = catalog.stored_rows(views).where(days.contains("event_date"))
+        left = audit.bad_days(audit.recount_stored(hourly, stored), two_way)
+        after = _sizes(catalog, views, "rows_after")
+        audited = _report(describe_views(spark, views), found, left, before, after)
+        unusable = [(name, "unusable") for name in faults]
+        report = stack(audited, literal_table(spark, unusable, "view_name string, status string"))
+        return _keep(report, f"{output_dir}/reconciliations", run_date)

@@ -21,6 +21,10 @@ def _sides(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
     return audit.both_sides(events, read_table(spark, data_dir, "view_rows"), STANDARD_VIEWS, days)
 
 
+def _bad_days(spark: SparkSession, data_dir: str, days: DayRange) -> DataFrame:
+    return audit.bad_days(audit.hourly_counts(_sides(spark, data_dir, days)))
+
+
 def derive_tables(
     spark: SparkSession, data_dir: str, views: Sequence[ViewSpec] = STANDARD_VIEWS
 ) -> DataFrame:
@@ -44,7 +48,7 @@ def audit_hourly_counts_two_way(
 
 def problem_days(spark: SparkSession, data_dir: str, days: DayRange = LAST_30_DAYS) -> DataFrame:
     """For each view, the days that need reloading."""
-    findings = audit.bad_days(_sides(spark, data_dir, days))
+    findings = _bad_days(spark, data_dir, days)
     return audit.findings_by_view(findings, STANDARD_VIEWS).select(
         "view_name",
         F.size("days").cast("bigint").alias("day_count"),
@@ -54,9 +58,9 @@ def problem_days(spark: SparkSession, data_dir: str, days: DayRange = LAST_30_DA
 
 def audit_summary(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
     """The notices about the audit, as posted to an outbox."""
-    findings = audit.bad_days(_sides(spark, data_dir, DayRange.before(run_date, LOOKBACK_DAYS)))
+    findings = _bad_days(spark, data_dir, DayRange.before(run_date, LOOKBACK_DAYS))
     outbox = Outbox(spark, new_folder(spark, "outbox"))
-    notify(findings, STANDARD_VIEWS, outbox, run_date)
+    notify(findings, STANDARD_VIEWS, {}, outbox, run_date)
     return outbox.read(run_date)
 
 

@@ -5,38 +5,83 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opstally.folders import Folder
+from opstally.functions.dates import on_days
 from opstally.operators.assignment.log import DEAL_DAY, standing_entries, with_log_day
+from opstally.operators.skew import join_summary, latest_rows
 from opstally.sources.stored import StoredTable
 from opstally.sources.tables import SCHEMAS
 
 _SCHEMA = f"{SCHEMAS['assignment_log']}, log_day date"
+_SEEDED_MARKER = "_SEEDED"
+
+
+def _over(entries: DataFrame, older: DataFrame) -> DataFrame:
+    """The entries, and the older ones of all other deals and days."""
+    covered = entries.select(*DEAL_DAY).distinct()
+    kept = join_summary(older, covered, DEAL_DAY, "left_anti")
+    return kept.unionByName(entries).select(older.columns)
 
 
 class AssignmentLog:
-    """Entries with the columns of the ``assignment_log`` table. Any change can be repeated."""
+    """Entries with the columns of the ``assignment_log`` table. Any change can be repeated.
+
+    A stream's entries are first appended to a journal, which readers lay over the stored days, and
+    are folded into those days later.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
         self.table = StoredTable(spark, path, _SCHEMA, "log_day")
+        self._journal = StoredTable(spark, f"{path}_journal", f"{_SCHEMA}, batch bigint", "log_day")
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        return self.table.read(days)
+        return self._with_journal(self.table.read(days), days)
 
     def append(self, entries: DataFrame) -> None:
         """Add the entries whose id is not stored yet, leaving all others as they are."""
+        self.compact()
         self.table.append_new(with_log_day(entries), ["entry_id"])
 
+    def seed(self, entries: DataFrame) -> None:
+        """:meth:`append`, unless the log has been seeded before."""
+        if not (self._folder / _SEEDED_MARKER).exists():
+            self.append(entries)
+            self._folder.write_marker(_SEEDED_MARKER)
+
     def merge(self, entries: DataFrame) -> list[date]:
         """Add entries so that each deal keeps only its latest of a day; gives the days touched."""
+        self.compact()
         entries = with_log_day(entries)
         days = self.table.partitions_of(entries)
         self.table.rewrite(days, lambda stored: standing_entries(stored.unionByName(entries)))
         return days
 
-    def overrule(self, entries: DataFrame) -> None:
-        """Put the entries in place of whatever is stored for their deals on their days."""
-        self.table.upsert(with_log_day(entries), DEAL_DAY)
+    def overrule(self, entries: DataFrame, opening: DataFrame, days: Sequence[date]) -> None:
+        """On these days, give each deal its ``entries``, else the stored, else the ``opening``."""
+        self.compact()
+        opening = with_log_day(opening.where(on_days("ts", days)))
+        self.table.rewrite(days, lambda stored: _over(entries, _over(stored, opening)))
 
     def withdraw(self, requests: DataFrame) -> None:
         """Delete the entries of deals that are requested again on the same day."""
+        self.compact()
         requested = with_log_day(requests).withColumnRenamed("deal_id", "crm_deal_id")
         self.table.delete(requested.select(*DEAL_DAY))
+
+    def journal(self, entries: DataFrame, batch: int, days: Sequence[date]) -> None:
+        """Let the entries, one per deal and day, overrule all before them. Nothing is rewritten."""
+        self._journal.append_batch(entries, batch, ["entry_id"], days)
+
+    def compact(self, before: date = date.max) -> None:
+        """Fold the journal of the days before a date into the stored days."""
+        self._journal.recover()
+        days = [day for day in self._journal.partitions() if day < before.isoformat()]
+        if days:
+            self.table.rewrite(days, lambda stored: self._with_journal(stored, days))
+            self._journal.rewrite(days, lambda folded: folded.limit(0))
+
+    def _with_journal(self, stored: DataFrame, days: Sequence | None) -> DataFrame:
+        if not self._journal.partitions():
+            return stored
+        return _over(latest_rows(self._journal.read(days), DEAL_DAY, ["batch"]).drop("batch"), stored)

@@ -1,20 +1,26 @@
 """Views stored as catalog tables that carry their own definition in table properties."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.concurrency import map_concurrently
-from opstally.operators.reconcile.views import ViewSpec, derive_rows
+from opstally.operators.reconcile.views import ViewSpec, derive_rows, not_reloaded
 from opstally.operators.reshape import stack
 from opstally.session import session_settings
+from opstally.sources.stored import new_attempt
+
+log = logging.getLogger(__name__)
 
 FILTER_PROPERTY = "derived.filter"
 ALERT_ONLY_PROPERTY = "derived.alert_only"
 COLUMN_PROPERTY_PREFIX = "derived.column."
+RELOADED_PROPERTY_PREFIX = "derived.reloaded."
 
 
 def quote_name(name: str) -> str:
@@ -64,11 +70,7 @@ class ViewCatalog:
             ALERT_ONLY_PROPERTY: str(view.alert_only).lower(),
             **{COLUMN_PROPERTY_PREFIX + column: text for column, text in view.expressions.items()},
         }
-        values = {"table": self.table(view.name)}
-        pairs = ", ".join(
-            f"{_bind(values, key)} = {_bind(values, text)}" for key, text in properties.items()
-        )
-        self.spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ({pairs})", values)
+        self._set_properties(view.name, properties)
 
     def views(self) -> list[ViewSpec]:
         """The declared views, by name. Names that start with a dot are hidden tables."""
@@ -78,6 +80,42 @@ class ViewCatalog:
         declared = map(self._declaration, sorted(row.tableName for row in tables.collect()))
         return [view for view in declared if view is not None]
 
+    def usable_views(
+        self, events: DataFrame, to_repair: bool = False
+    ) -> tuple[list[ViewSpec], dict[str, str]]:
+        """The views whose declarations fit ``events``, and what is wrong with each of the others."""
+        views = self.views()
+        if not views:
+            raise ValueError(f"no table in {self.database} declares a filter")
+        faults = {view.name: self._fault(view, events, to_repair) for view in views}
+        faults = {name: fault for name, fault in faults.items() if fault}
+        for name, fault in faults.items():
+            log.warning("%s is left out: %s", name, fault)
+        return [view for view in views if view.name not in faults], faults
+
+    def read(self) -> DataFrame:
+        return self.stored_rows(self.views())
+
+    def append_once(
+        self, events: DataFrame, views: Sequence[ViewSpec], tag: str, is_retry: bool
+    ) -> None:
+        """Add to each view what it selects from ``events``, in files whose names start with ``tag``.
+
+        A retry adds only what such files lack. Events that a repair has taken in are left out.
+        """
+        days = [row[0] for row in events.select("event_date").distinct().collect()] if is_retry else []
+
+        def append(view: ViewSpec) -> None:
+            table = self.spark.table(self.table(view.name))
+            rows = derive_rows(not_reloaded(events, view), [view]).to(table.schema)
+            if is_retry:
+                is_tagged = table.metadataColumn("_metadata")["file_name"].startswith(f"{tag}-")
+                rows = rows.exceptAll(table.where(F.col("event_date").isin(days) & is_tagged))
+            rows.hint("rebalance", "event_date").write.insertInto(self.table(view.name))
+
+        with session_settings(self.spark, {"mapreduce.output.basename": tag, **new_attempt()}):
+            map_concurrently(self.spark, append, views)
+
     def stored_rows(self, views: Sequence[ViewSpec]) -> DataFrame:
         """What the views hold now, stacked."""
 
@@ -92,18 +130,26 @@ class ViewCatalog:
     ) -> None:
         """Overwrite the ``days`` of each view named there with what it selects from ``events``.
 
-        A day for which the view selects nothing is left alone; :meth:`drop_days` empties it.
+        A day for which the view selects nothing is left alone; :meth:`drop_days` empties it. Each
+        view first records up to when those days had been loaded, so that a stream which lags
+        behind the log doesn't add the same events again.
         """
+        damaged = [view for view in views if days.get(view.name)]
+        if not all(self._is_stored_by_day(view.name) for view in damaged):
+            raise ValueError("a view must be partitioned by event_date alone to be repaired")
+        on_any_day = F.col("event_date").isin([day for own in days.values() for day in own])
+        latest = events.where(on_any_day).groupBy("event_date").agg(F.max("loaded_at").cast("string"))
+        loaded = dict(latest.dropna().collect())
 
         def reload(view: ViewSpec) -> None:
+            marked = loaded.keys() & days[view.name]
+            marks = {f"{RELOADED_PROPERTY_PREFIX}{day}": loaded[day] for day in marked}
+            self._set_properties(view.name, marks)
             table = self.table(view.name)
             rows = derive_rows(events.where(F.col("event_date").isin(*days[view.name])), [view])
             in_table_order = rows.select(self.spark.table(table).columns)
             in_table_order.hint("rebalance", "event_date").write.insertInto(table, overwrite=True)
 
-        damaged = [view for view in views if days.get(view.name)]
-        for view in damaged:
-            self._require_daily_partitions(view.name)
         spark = events.sparkSession
         with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             map_concurrently(spark, reload, damaged)
@@ -111,32 +157,50 @@ class ViewCatalog:
     def drop_days(self, name: str, days: Sequence[date]) -> None:
         drop_partitions(self.spark, self.table(name), [{"event_date": day} for day in days])
 
-    def _require_daily_partitions(self, name: str) -> None:
+    def _is_stored_by_day(self, name: str) -> bool:
         """In a table laid out otherwise, overwriting a day would take other days with it."""
-        columns = self.spark.catalog.listColumns(self.table(name))
-        if [column.name for column in columns if column.isPartition] != ["event_date"]:
-            raise ValueError(f"{name} must be partitioned by event_date alone to be repaired")
+        return self._metadata(name).partitionColumnNames().mkString(",") == "event_date"
+
+    def _fault(self, view: ViewSpec, events: DataFrame, to_repair: bool) -> str | None:
+        try:
+            derive_rows(events, [view]).select("event_date", "event_time")
+        except AnalysisException as error:
+            return str(error).strip().splitlines()[0]
+        if to_repair and not view.alert_only and not self._is_stored_by_day(view.name):
+            return "it must be partitioned by event_date alone to be repaired"
+        return None
+
+    def _set_properties(self, name: str, properties: Mapping[str, str]) -> None:
+        values = {"table": self.table(name)}
+        pairs = ", ".join(
+            f"{_bind(values, key)} = {_bind(values, text)}" for key, text in properties.items()
+        )
+        if pairs:
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET TBLPROPERTIES ({pairs})", values)
+
+    def _metadata(self, name: str):
+        """The catalog's own record. SHOW TBLPROPERTIES would hide any filter with "url" in it."""
+        state = self.spark._jsparkSession.sessionState()
+        return state.catalog().getTableMetadata(
+            state.sqlParser().parseTableIdentifier(self.table(name))
+        )
 
     def _declaration(self, name: str) -> ViewSpec | None:
-        table = self.table(name)
-        properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [table]).collect())
+        as_java = self.spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+        properties = dict(as_java(self._metadata(name).properties()))
         if FILTER_PROPERTY not in properties:
             return None
-        for key, text in properties.items():
-            if key.startswith("derived.") and text.endswith("*(redacted)"):
-                raise ValueError(
-                    f"Spark hides {key} of {name} because it looks like a secret;"
-                    " see spark.sql.redaction.options.regex and spark.redaction.regex"
-                )
-        self.spark.catalog.refreshTable(table)
+
+        def under(prefix: str) -> dict[str, str]:
+            keys = [key for key in properties if key.startswith(prefix)]
+            return {key.removeprefix(prefix): properties[key] for key in keys}
+
+        self.spark.catalog.refreshTable(self.table(name))
         return ViewSpec(
             name,
             predicate=properties[FILTER_PROPERTY],
-            columns=tuple(self.spark.table(table).columns),
-            expressions={
-                key.removeprefix(COLUMN_PROPERTY_PREFIX): text
-                for key, text in properties.items()
-                if key.startswith(COLUMN_PROPERTY_PREFIX)
-            },
+            columns=tuple(self.spark.table(self.table(name)).columns),
+            expressions=under(COLUMN_PROPERTY_PREFIX),
             alert_only=properties.get(ALERT_ONLY_PROPERTY, "").lower() == "true",
+            reloaded=under(RELOADED_PROPERTY_PREFIX),
         )

@@ -14,8 +14,8 @@ class Outbox:
         self.table = StoredTable(spark, path, _SCHEMA, "run_date")
 
     def post(self, notices: DataFrame) -> None:
-        """Append the notices, except those that were already posted for their run date."""
-        self.table.append_new(notices, ["kind", "detail"])
+        """Add the notices of a run date. Those of a rerun take the place of the earlier ones."""
+        self.table.overwrite(notices)
 
     def read(self, run_date: date | None = None) -> DataFrame:
         return self.table.read(None if run_date is None else [run_date])

@@ -19,16 +19,31 @@ from opstally.folders import Folder, OwnFolder
 from opstally.sources.tables import literal_table
 
 _STAGING, _STAGED_MARKER, _PUBLISHED_MARKER = "_staging", "partitions.json", "published"
+# How the name of the one file in an emptied partition begins.
+_EMPTY_FILE = "empty"
+
+
+def new_attempt() -> dict[str, str]:
+    """A write setting. Under the default one, a commit would adopt what a killed run left behind."""
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(30) + 1)}
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``, partitioned by one column with few values, such as a day."""
+    """A table at ``path``, partitioned by one column with few values, such as a day.
+
+    Files are sorted by ``sort_by``, so that a lookup by those columns can skip most of each.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str
+    sort_by: Sequence[str] = ()
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The whole table or some partitions of it; other partitions are not even listed."""
@@ -39,7 +54,17 @@ class StoredTable:
         if not paths:
             return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(StructType.fromDDL(self.schema).names)
+        return reader.parquet(*paths).select(self.columns)
+
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows, as text."""
+        prefix = f"{self.partition_by}="
+        folders = (name for name in self._root.names() if name.startswith(prefix))
+        return [
+            name.removeprefix(prefix)
+            for name in folders
+            if any(not file.startswith((_EMPTY_FILE, "_")) for file in (self._root / name).names())
+        ]
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions in which ``rows`` belong."""
@@ -56,6 +81,18 @@ class StoredTable:
         stored = self.read(self.partitions_of(rows) if partitions is None else partitions)
         self._writer(self._match(rows, stored, keys, "left_anti")).mode("append").save()
 
+    def append_batch(
+        self, rows: DataFrame, number: int, keys: Sequence[str], partitions: Sequence
+    ) -> None:
+        """Add a stream's rows under their ``batch`` number, less any that an attempt has stored.
+
+        Each file holds one batch, so the files of other batches are skipped unread.
+        """
+        self.recover()
+        numbered = rows.withColumn("batch", F.lit(number).cast("bigint"))
+        stored = self.read(partitions).where(F.col("batch") == number)
+        self._writer(self._match(numbered, stored, keys, "left_anti")).mode("append").save()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents of the partitions they belong in.
 
@@ -71,7 +108,8 @@ class StoredTable:
         for folder, files in before.items():
             # Spark never uses a file name twice, so the same names mean that no row came here.
             if folder.names() == files:
-                rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder.path)
+                writer = self.read([]).drop(self.partition_by).write.mode("overwrite")
+                writer.option("mapreduce.output.basename", _EMPTY_FILE).parquet(folder.path)
 
     def rewrite(self, partitions: Sequence, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the contents of the given partitions by ``change`` of them.
@@ -140,9 +178,9 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", self.partition_by).write.format("parquet")
-        # Under the default attempt number, a commit would adopt what a killed run left behind.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
+        balanced = rows.select(self.columns).hint("rebalance", self.partition_by)
+        ordered = balanced.sortWithinPartitions(self.partition_by, *self.sort_by)
+        writer = ordered.write.format("parquet").options(**new_attempt())
         return writer.option("path", self.path).partitionBy(self.partition_by)
 
 

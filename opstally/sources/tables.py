@@ -1,6 +1,7 @@
 """The input tables and their declared schemas. Times are local wall-clock times without a zone."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +39,37 @@ SCHEMAS = {
     "view_rows": """
         view_name string, event_id bigint, event_date date, event_time timestamp_ntz,
         object_id string, prof_id string""",
+    "campaign_view_rows": """
+        event_id bigint, event_date date, event_time timestamp_ntz, object_id string,
+        prof_id string""",
 }
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """Input ``tables`` by name, wherever they were read from; the others lie in ``folder``."""
+
+    tables: Mapping[str, DataFrame]
+    folder: str | None = None
+
+
+# Where a job finds its input tables: in a folder of Parquet tables, or as given.
+Source = str | Inputs
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, which may be one Parquet file or a partitioned folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """An input table with its declared columns. In a folder it is a Parquet file or many."""
+    inputs = source if isinstance(source, Inputs) else Inputs({}, source)
+    if name in inputs.tables:
+        rows, declared = inputs.tables[name], StructType.fromDDL(SCHEMAS[name])
+        return rows.select(*(rows[field.name].cast(field.dataType) for field in declared))
+    if inputs.folder is None:
+        raise ValueError(f"no source is given for {name}")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(inputs.folder, name))
 
 
 def stream_table(

@@ -1,31 +1,68 @@
 """Deal assignment as requests arrive.
 
-The stream's memory is its own table of decisions, stored by day. A micro-batch sums up the loads of
-only the days its requests fall on, so finished days are forgotten at no cost. The batch job's code
-does the deciding, and splits a busy team over tasks here too.
+A micro-batch fetches only what bears on its own deals and candidates: their terms and profiles from
+snapshots, and their entries and decisions from the days its requests fall on. Finished days are
+thus forgotten at no cost. It appends its decisions and log entries and rewrites nothing, except
+that each day's log is compacted once the stream has moved past it. The batch job's code does the
+deciding, and spreads independent groups of requests over tasks here too.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opstally.folders import Folder
+from opstally.functions.dates import on_days
 from opstally.operators.assignment.candidates import Facts
 from opstally.operators.assignment.in_order import LEDGER_PER_POOL, SHARED_LEDGER, assign_in_order
 from opstally.operators.assignment.log import to_entries, with_log_day
 from opstally.operators.assignment.rules import Policy
+from opstally.operators.lookups import Keys
 from opstally.operators.skew import latest_rows
-from opstally.plans.assignment import DECISION_SCHEMA, read_facts
+from opstally.plans.assignment import DECISION_SCHEMA, read_managers, read_terms
 from opstally.scratch import materialize
 from opstally.sources.assignment_log import AssignmentLog
 from opstally.sources.stored import StoredTable
+from opstally.sources.tables import read_table, table_path
 from opstally.streaming.runner import RunningStream, for_each_batch
+from opstally.streaming.snapshots import Snapshot
+
+
+def _decide(
+    batch: DataFrame,
+    days: Sequence[date],
+    facts: Facts,
+    earlier: DataFrame,
+    policy: Policy,
+    ledger: Sequence[str],
+) -> DataFrame:
+    """Decide the new requests against just the part of the facts and decisions that they touch.
+
+    A candidate's load rests on the deals they were given today, and on who holds those deals now.
+    """
+    listed, requested = Keys(batch.select(F.explode("managers"))), Keys(batch.select("deal_id"))
+    entries = listed.rows_of(facts.log.where(on_days("ts", days)), "manager_id")
+    terms = requested.rows_of(facts.terms, "deal_id")
+    nearby = Facts(terms, listed.rows_of(facts.managers, "account_id"), entries)
+    if earlier.isEmpty():
+        return assign_in_order(batch, nearby, policy, ledger)
+
+    accepted = earlier.where(F.isnull("reject_reason"))
+    given = listed.rows_of(accepted, "manager_id").select("deal_id").union(entries.select("crm_deal_id"))
+    standing = latest_rows(
+        Keys(given).rows_of(accepted, "deal_id"), [*ledger, "deal_id"], ["batch", "ts", "request_id"]
+    )
+    redelivered = Keys(batch.select("request_id")).rows_of(earlier, "request_id")
+    fresh = batch.join(redelivered, "request_id", "left_anti")
+    return assign_in_order(fresh, nearby, policy, ledger, materialize(standing, "standing"))
 
 
 def _assign(
     requests: DataFrame,
-    facts_for: Callable[[DataFrame], Facts],
+    current_facts: Callable[[], Facts],
     policy: Policy,
     ledger: Sequence[str],
     output_dir: str,
@@ -33,24 +70,21 @@ def _assign(
 ) -> RunningStream:
     spark = requests.sparkSession
     schema = f"{DECISION_SCHEMA}, batch bigint"
-    decisions = StoredTable(spark, f"{output_dir}/decisions", schema, "log_day")
+    decisions = StoredTable(spark, f"{output_dir}/decisions", schema, "log_day", ["deal_id"])
     log = AssignmentLog(spark, f"{output_dir}/assignment_log")
 
-    def decide(batch: DataFrame, number: int) -> None:
+    def handle(batch: DataFrame, number: int) -> None:
         days = decisions.partitions_of(with_log_day(batch))
+        if not days:
+            return
         # What an interrupted attempt at this batch stored must not change its decisions.
         earlier = decisions.read(days).where(F.col("batch") < number)
-        accepted = earlier.where(F.isnull("reject_reason"))
-        standing = latest_rows(accepted, [*ledger, "deal_id"], ["batch", "ts", "request_id"])
-        fresh = batch.join(earlier, "request_id", "left_anti")
+        decided = _decide(batch, days, current_facts(), earlier, policy, ledger)
+        decisions.append_batch(decided, number, ["request_id"], days)
+        log.journal(to_entries(decisions.read(days).where(F.col("batch") == number)), number, days)
+        log.compact(before=min(days))
 
-        decided = assign_in_order(fresh, facts_for(batch), policy, ledger, standing)
-        decided = decided.withColumn("batch", F.lit(number).cast("bigint"))
-        decisions.append_new(decided, ["request_id"], days)
-        entries = to_entries(decisions.read(days).where(F.col("batch") == number))
-        log.overrule(materialize(entries, "entries"))
-
-    return RunningStream(for_each_batch(requests, decide, output_dir, interval), decisions)
+    return RunningStream(for_each_batch(requests, handle, output_dir, interval), decisions)
 
 
 def assign_by_pool(
@@ -66,12 +100,13 @@ def assign_by_pool(
     is stored once in ``<output_dir>/decisions``, and each deal's last decision of a day in
     ``<output_dir>/assignment_log``.
     """
-    fixed = replace(
-        facts,
-        terms=materialize(facts.terms, "terms"),
-        managers=materialize(facts.managers, "managers"),
-    )
-    return _assign(requests, lambda _: fixed, policy, LEDGER_PER_POOL, output_dir, interval)
+    terms = Snapshot(lambda: facts.terms, [], "deal_id")
+    managers = Snapshot(lambda: facts.managers, [], "account_id")
+
+    def fixed_facts() -> Facts:
+        return Facts(terms.read(), managers.read(), facts.log)
+
+    return _assign(requests, fixed_facts, policy, LEDGER_PER_POOL, output_dir, interval)
 
 
 def assign_live(
@@ -84,10 +119,21 @@ def assign_live(
     """Decide all teams' requests against one log, and against the tables as they are just then.
 
     A late request is decided when it comes, against all that its day holds by then. The output is
-    laid out as for :func:`assign_by_pool`.
+    laid out as for :func:`assign_by_pool`. Terms and profiles are worked out anew only when the
+    files of a table behind them have changed.
     """
+    spark = requests.sparkSession
+
+    def snapshot(read: Callable[..., DataFrame], tables: Sequence[str], key: str) -> Snapshot:
+        sources = [Folder(spark, table_path(data_dir, table)) for table in tables]
+        return Snapshot(partial(read, spark, data_dir), sources, key)
+
+    terms = snapshot(read_terms, ["crm_deals", "billing_transactions"], "deal_id")
+    managers = snapshot(
+        read_managers, ["manager_roster", "renewal_plan", "activity_log"], "account_id"
+    )
 
-    def current_facts(batch: DataFrame) -> Facts:
-        return read_facts(requests.sparkSession, data_dir, batch, listed_managers_only=True)
+    def current_facts() -> Facts:
+        return Facts(terms.read(), managers.read(), read_table(spark, data_dir, "assignment_log"))
 
     return _assign(requests, current_facts, policy, SHARED_LEDGER, output_dir, interval)

@@ -1,29 +1,55 @@
 """Conversion of running experiments, as events arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from opstally.functions.dates import as_utc_instant
+from opstally.functions.dates import day_of
 from opstally.operators.experiments import conversion
-from opstally.streaming.runner import RunningStream, keep_upserted
+from opstally.operators.reshape import stack
+from opstally.sources.stored import StoredTable
+from opstally.streaming.runner import RunningStream, for_each_batch
 
-MAX_DISORDER = "1 day"
+_SEEN_SCHEMA = """
+    event_id bigint, loaded_at timestamp_ntz, experiment string, arm string, is_success boolean,
+    batch bigint, load_day date"""
+_RATE_SCHEMA = """
+    experiment string, arm string, trials bigint, successes bigint, rate double, batch bigint"""
 
 
-def keep_conversion(
-    events: DataFrame,
-    output_dir: str,
-    interval: str | None = None,
-    max_disorder: str | None = MAX_DISORDER,
-) -> RunningStream:
-    """Keep the trials, successes and rate of each experiment's two arms.
+def _add_batch(stored: DataFrame, fresh: DataFrame, number: int) -> DataFrame:
+    """The stored rates with a batch's trials added, unless they include that ``batch`` already."""
+    counted = stored.where(F.col("batch") >= number)
+    added = conversion.arm_rates(fresh).join(counted, ["experiment", "arm"], "left_anti")
+    totals = [F.sum(name).alias(name) for name in ("trials", "successes")]
+    return conversion.with_rate(
+        stack(stored, added.withColumn("batch", F.lit(number)))
+        .groupBy("experiment", "arm")
+        .agg(*totals, F.max("batch").alias("batch"))
+    )
 
-    A redelivered event counts once. Copies share their ``loaded_at``, so an event is remembered
-    only until the stream has moved ``max_disorder`` past that time, however late it was by its own
-    clock. Rows loaded before that point are ignored, so for a stream that is not in order of
-    ``loaded_at`` pass None, which remembers all events and ignores none.
+
+def keep_conversion(events: DataFrame, output_dir: str, interval: str | None = None) -> RunningStream:
+    """Keep the trials, successes and rate of each experiment's two arms in ``<output_dir>/rates``.
+
+    Every event counts once, however late or often it is delivered. Counted events are stored by
+    the day they were loaded. Copies share their ``loaded_at``, so a batch looks for them only in
+    the span of time that it covers itself.
     """
-    compared = conversion.in_compared_arms(events).withColumn("loaded", as_utc_instant("loaded_at"))
-    if max_disorder:
-        compared = compared.withWatermark("loaded", max_disorder)
-    rates = conversion.arm_rates(conversion.trials(compared, "loaded"))
-    return keep_upserted(rates, ["experiment"], "arm", output_dir, interval)
+    spark = events.sparkSession
+    seen = StoredTable(spark, f"{output_dir}/seen", _SEEN_SCHEMA, "load_day", ["loaded_at"])
+    rates = StoredTable(spark, f"{output_dir}/rates", _RATE_SCHEMA, "arm")
+
+    def count(batch: DataFrame, number: int) -> None:
+        span = (bound("loaded_at").cast("string") for bound in (F.min, F.max))
+        days, *ends = batch.agg(F.collect_set("load_day"), *span).first()
+        in_span = F.col("loaded_at").between(*(F.lit(end).cast("timestamp_ntz") for end in ends))
+        earlier = seen.read(days).where(in_span & (F.col("batch") < number))
+        trials = conversion.trials(batch, "loaded_at", "load_day")
+        seen.append_batch(trials.join(earlier, "event_id", "left_anti"), number, ["event_id"], days)
+        fresh = seen.read(days).where(F.col("batch") == number)
+        arms = [conversion.CONTROL, conversion.TREATMENT]
+        rates.rewrite(arms, lambda stored: _add_batch(stored, fresh, number))
+
+    compared = conversion.in_compared_arms(events).withColumn("load_day", day_of("loaded_at"))
+    needed = compared.select("event_id", "experiment", "arm", "event_type", "loaded_at", "load_day")
+    return RunningStream(for_each_batch(needed, count, output_dir, interval), rates)

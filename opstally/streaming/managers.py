@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from opstally.functions.dates import month_of
 from opstally.operators.assignment.log import daily_loads
 from opstally.operators.assignment.managers import NOVICE_DAYS, days_since_first, first_entries
+from opstally.operators.lookups import Keys
 from opstally.scratch import materialize
 from opstally.sources.assignment_log import AssignmentLog
 from opstally.sources.stored import StoredTable
@@ -46,19 +47,18 @@ def keep_first_seen(
     """Keep every account's first log entry, stored by its ``month_start``.
 
     New accounts touch only the current month, and entries of known accounts touch nothing unless
-    they are earlier.
+    they are earlier. A batch fetches only its own accounts from the table.
     """
-    table = StoredTable(activity.sparkSession, output_dir, _FIRST_SEEN_SCHEMA, "month_start")
+    spark = activity.sparkSession
+    table = StoredTable(spark, output_dir, _FIRST_SEEN_SCHEMA, "month_start", ["account_id"])
 
     def update(batch: DataFrame, _: int) -> None:
         table.recover()
-        known = table.read().select("account_id", F.col("first_seen").alias("known_since"))
-        moved = materialize(
-            first_entries(batch)
-            .join(known, "account_id", "left")
-            .where(F.isnull("known_since") | (F.col("first_seen") < F.col("known_since"))),
-            "moved",
-        )
+        arrived = first_entries(batch)
+        known = Keys(arrived.select("account_id")).rows_of(table.read(), "account_id")
+        known = known.select("account_id", F.col("first_seen").alias("known_since"))
+        is_earlier = F.isnull("known_since") | (F.col("first_seen") < F.col("known_since"))
+        moved = materialize(arrived.join(known, "account_id", "left").where(is_earlier), "moved")
         both_months = F.array_compact(F.array(month_of("first_seen"), month_of("known_since")))
         rows = moved.select("account_id", "first_seen", month_of("first_seen").alias("month_start"))
         table.rewrite(

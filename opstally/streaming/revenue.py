@@ -10,12 +10,11 @@ from opstally.streaming.runner import RunningStream, keep_upserted
 def keep_daily_revenue(
     payments: DataFrame, calendar: DataFrame, output_dir: str, interval: str | None = None
 ) -> RunningStream:
-    """Keep each market's payments and revenue per workday, stored by ``month_start``.
+    """Keep each market's payments and revenue, stored by ``workday``, such as 2024-10-w17.
 
     There is no watermark, so a payment corrects its workday however late it comes. The state
     grows by one row per market and workday, not with the payments.
     """
-    revenue = revenue_by_workday(payments, calendar).withColumn(
-        "month_start", F.make_date("cal_year", "cal_month", F.lit(1))
-    )
-    return keep_upserted(revenue, ["market_id", "work_day"], "month_start", output_dir, interval)
+    workday = F.format_string("%d-%02d-w%02d", "cal_year", "cal_month", "work_day")
+    revenue = revenue_by_workday(payments, calendar).withColumn("workday", workday)
+    return keep_upserted(revenue, ["market_id"], "workday", output_dir, interval)

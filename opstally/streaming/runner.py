@@ -2,19 +2,28 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from opstally.folders import Folder
 from opstally.scratch import materialize, scratch_scope
 from opstally.session import local_settings, session_settings
-from opstally.sources.stored import StoredTable, table_for
+from opstally.sources.stored import table_for
+
+_NAME_MARKER = "name"
+
+
+class Readable(Protocol):
+    def read(self) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class RunningStream:
     query: StreamingQuery
-    table: StoredTable
+    table: Readable
 
     def wait(self) -> DataFrame:
         """Wait until the stream stops, and read its table."""
@@ -22,12 +31,6 @@ class RunningStream:
         return self.table.read()
 
 
-def stream_writer(rows: DataFrame, output_dir: str, interval: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.option("checkpointLocation", f"{output_dir}/_checkpoint")
-    return writer.trigger(**trigger)
-
-
 def for_each_batch(
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -46,10 +49,19 @@ def for_each_batch(
         with scratch_scope(spark):
             handle(materialize(batch, "batch", spark), number)
 
-    writer = stream_writer(rows, output_dir, interval).outputMode("update").foreachBatch(run)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = rows.writeStream.trigger(**trigger).outputMode("update").foreachBatch(run)
     # A stream keeps the number of state partitions that it first starts with.
     with session_settings(spark, local_settings(spark)):
-        return writer.start()
+        return writer.start(checkpointLocation=f"{output_dir}/_checkpoint")
+
+
+def stream_name(spark: SparkSession, output_dir: str) -> str:
+    """A name that the stream in this folder keeps across restarts, and that no other has."""
+    folder = Folder(spark, output_dir) / "_checkpoint"
+    if not (folder / _NAME_MARKER).exists():
+        folder.write_marker(_NAME_MARKER, uuid4().hex)
+    return folder.read_marker(_NAME_MARKER)
 
 
 def keep_upserted(

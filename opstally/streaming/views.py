@@ -12,19 +12,30 @@ from pyspark.sql import functions as F
 from opstally.functions.dates import hour_of, month_of
 from opstally.operators.reconcile import audit
 from opstally.operators.reconcile.views import ViewSpec, derive_rows
-from opstally.sources.stored import table_for
-from opstally.streaming.runner import RunningStream, keep_upserted, stream_writer
+from opstally.sources.catalog import ViewCatalog
+from opstally.streaming.runner import RunningStream, for_each_batch, keep_upserted, stream_name
 
 
 def feed_views(
-    events: DataFrame, views: Sequence[ViewSpec], output_dir: str, interval: str | None = None
+    events: DataFrame, catalog: ViewCatalog, output_dir: str, interval: str | None = None
 ) -> RunningStream:
-    """Append every selected event to its views, stored by ``view_name`` and ``event_date``."""
-    layout = ["view_name", "event_date"]
-    rows = derive_rows(events, views).hint("rebalance", *layout)
-    writer = stream_writer(rows, output_dir, interval).partitionBy(*layout)
-    query = writer.start(output_dir, format="parquet")
-    return RunningStream(query, table_for(rows, output_dir, "view_name"))
+    """Append every event to the catalog's views that select it; ``output_dir`` holds the progress.
+
+    Declarations are read anew for every batch, so a new view is fed from then on. These are the
+    tables that reconciliation repairs: stop the stream, reconcile, and start it again. No row is
+    lost or doubled, even if the stream was behind the log or stopped in the middle of a batch.
+    """
+    name = stream_name(catalog.spark, output_dir)
+    is_first = True
+
+    def feed(batch: DataFrame, number: int) -> None:
+        nonlocal is_first
+        views, _ = catalog.usable_views(batch)
+        # Only the first batch after a start can have been attempted before.
+        catalog.append_once(batch, views, f"fed-{name}-{number}", is_retry=is_first)
+        is_first = False
+
+    return RunningStream(for_each_batch(events, feed, output_dir, interval), catalog)
 
 
 def keep_hourly_counts(

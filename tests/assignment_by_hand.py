@@ -4,7 +4,7 @@ import hashlib
 import json
 import random
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from opstally.queries import assignment_sql
@@ -36,8 +36,9 @@ def decide_by_hand(
     ledger: str = "ts::DATE",
     draw_by: str = "request_id",
     order: str = "ts, request_id",
+    columns: Sequence[str] = COLUMNS,
 ) -> list[tuple]:
-    """Rows of ``COLUMNS``. Requests with equal ``ledger`` share a copy of their day's log."""
+    """Rows of ``columns``. Requests with equal ``ledger`` share a copy of their day's log."""
 
     def rows(sql: str) -> list[dict]:
         return run_sql(sql, data_dir).to_pylist()
@@ -52,15 +53,15 @@ def decide_by_hand(
         day, *entry = row.values()
         opening[day].append(entry)
 
-    logs = {}
+    logs, last_records = {}, {}
 
-    def decide(request: dict) -> tuple:
+    def decide(request: dict) -> dict:
         request_id, deal, day = request["request_id"], request["deal_id"], request["ts"].date()
         reason = reasons[request_id]
         reason = reason or (None if terms[deal]["payload_ok"] else "bad_payload")
         reason = reason or (None if candidates[request_id] else "no_candidates")
         if reason:
-            return request_id, reason, None, None, None
+            return {"request_id": request_id, "reject_reason": reason}
         orgs = terms[deal]["orgs_in_deal"]
         log = [entry for entry in logs.get(request["ledger"], opening[day]) if entry[0] != deal]
         left, skipped = _survivors(
@@ -70,10 +71,20 @@ def decide_by_hand(
         )
         pick = min(left, key=lambda m: hashlib.md5(f"42:{request[draw_by]}:{m}".encode()).digest())
         logs[request["ledger"]] = [*log, (deal, pick, orgs)]
-        return request_id, None, orgs, pick, ",".join(skipped)
+        last_records.get((day, deal), {})["replaced_by"] = request_id
+        last_records[day, deal] = {
+            **terms[deal],
+            **next(c for c in candidates[request_id] if c["account_id"] == pick),
+            "manager_id": pick,
+            "today_orgs": sum(size for _, manager, size in log if manager == pick),
+            "survivors": len(left),
+            "unapplied_filters": ",".join(skipped),
+        }
+        return last_records[day, deal]
 
     requests = f"SELECT DISTINCT *, ({ledger})::VARCHAR AS ledger FROM deal_requests"
-    return [decide(request) for request in rows(f"FROM ({requests}) ORDER BY {order}")]
+    records = [decide(request) for request in rows(f"FROM ({requests}) ORDER BY {order}")]
+    return [tuple(map(record.get, columns)) for record in records]
 
 
 def crowded_tables(seed: int, requests: int = 240, hot_deal: bool = False) -> dict[str, list]:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from opstally.operators.reconcile.views import ViewSpec
+from opstally.sources.catalog import ViewCatalog
 from opstally.sources.tables import SCHEMAS, table_path
 
 
@@ -61,6 +63,11 @@ def land_file(folder: Path, table: str, rows: Iterable[dict | tuple]) -> None:
     (folder / f".{name}").rename(folder / name)
 
 
+def store_view(catalog: ViewCatalog, view: ViewSpec, rows: Iterable[dict] = ()) -> None:
+    catalog.create_table(view.name, frame(catalog.spark, "view_rows", rows).drop("view_name"))
+    catalog.declare(view)
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet files of a stored table. Spark never uses a file name twice."""
     return {path.relative_to(folder) for path in Path(folder).rglob("*.parquet")}

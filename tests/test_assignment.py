@@ -2,19 +2,21 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pytest
 
+from opstally.operators.assignment import in_order
 from opstally.operators.assignment.in_order import LEDGER_PER_POOL, SHARED_LEDGER, assign_in_order
 from opstally.operators.assignment.log import with_joined_labels
 from opstally.operators.assignment.rules import Policy
-from opstally.plans.assignment import read_facts, run_assignment
+from opstally.plans.assignment import read_facts, run_assignment, run_decision_records
 from opstally.queries import assignment
 from opstally.sources.assignment_log import AssignmentLog
 from opstally.sources.stored import StoredTable
-from opstally.sources.tables import read_table
+from opstally.sources.tables import Inputs, read_table
 from tests.assignment_by_hand import COLUMNS, crowded_tables, decide_by_hand
-from tests.support import Stop, assert_rows, data_files, stop_at, write_tables
+from tests.support import Stop, assert_rows, data_files, frame, stop_at, write_tables
 
 NOON = datetime(2024, 10, 23, 12)
 POOL_DAY = "ts::DATE, pool"
@@ -142,6 +144,48 @@ def test_crowded_ledgers_match_deciding_by_hand_however_they_are_split(
     assert_rows(with_joined_labels(decisions).select(*COLUMNS), by_hand)
 
 
+def test_one_day_is_split_into_groups_that_a_logged_or_repeated_deal_ties_together(spark, tmp_path):
+    def group_count(requests, log):
+        data_dir = office(tmp_path, requests, log)
+        with mock.patch.object(in_order, "take_turns", wraps=in_order.take_turns) as turns:
+            decisions = assignment.assign_deals_by_pool(spark, data_dir, Policy())
+        assert_rows(decisions.select(*COLUMNS), decide_by_hand(data_dir))
+        steps, keys = turns.call_args.args
+        return steps.select(*keys).distinct().count()
+
+    apart = [request(number, deal, [10 + number]) for number, deal in enumerate("abcd")]
+    assert group_count(apart, []) == 4
+    assert group_count([*apart, request(4, "c", [13])], [("held", "a", NOON, 11, 9, [])]) == 2
+
+
+def test_records_match_deciding_by_hand_wherever_the_inputs_come_from(spark, tmp_path):
+    tables = crowded_tables(seed=5, hot_deal=True)
+    inputs = Inputs({name: frame(spark, name, rows) for name, rows in tables.items()})
+
+    run_decision_records(spark, inputs, f"{tmp_path}/out")
+    records = with_joined_labels(run_decision_records(spark, inputs, f"{tmp_path}/out"))
+
+    by_hand = decide_by_hand(write_tables(tmp_path / "in", **tables), columns=records.columns)
+    assert_rows(records, [row for row in by_hand if row[1]])
+    floored = records.where("was_floored").select("request_id", "deal_id").collect()
+    warnings = spark.read.parquet(f"{tmp_path}/out/duration_warnings")
+    assert_rows(warnings.select("request_id", "transaction_ids"), [(n, [deal]) for n, deal in floored])
+
+
+def test_a_later_run_reads_only_its_own_days_of_the_stored_log(spark, tmp_path):
+    old_entry = [("old", "b", NOON - timedelta(9), 10, 1, [])]
+    run_assignment(spark, office(tmp_path / "in", [request(1, "a")], old_entry), f"{tmp_path}/out")
+    log_dir = tmp_path / "out/assignment_log"
+    for name in data_files(log_dir):
+        (log_dir / name).write_text("deliberately corrupted")
+
+    tomorrow = office(tmp_path / "in", [request(2, "a", [11], day=1)], old_entry)
+    run_assignment(spark, tomorrow, f"{tmp_path}/out")
+
+    stored = AssignmentLog(spark, str(log_dir)).read([date(2024, 10, 24)])
+    assert_rows(stored.select("crm_deal_id", "manager_id"), [("a", 11)])
+
+
 def test_the_job_merges_into_the_log_and_can_be_rerun_after_a_stop(spark, tmp_path):
     yesterday = NOON - timedelta(1)
     opening = [

@@ -53,12 +53,8 @@ def test_wall_clock_times_survive_the_hour_that_the_session_zone_skips(spark):
     start, end = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 30, 0, 500_000)
     rows = frame(spark, "start timestamp_ntz, end timestamp_ntz", [(start, end)])
     assert_rows(
-        rows.select(
-            dates.hour_of("start"),
-            dates.seconds_between("end", "start"),
-            F.unix_seconds(dates.as_utc_instant("start")),
-        ),
-        [(datetime(2024, 3, 10, 2), -3600.5, (start - datetime(1970, 1, 1)).total_seconds())],
+        rows.select(dates.hour_of("start"), dates.seconds_between("end", "start")),
+        [(datetime(2024, 3, 10, 2), -3600.5)],
     )
 
 

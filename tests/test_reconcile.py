@@ -2,16 +2,15 @@
 
 from dataclasses import replace
 from datetime import datetime, time, timedelta
-from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from opstally.operators.reconcile.views import STANDARD_VIEWS, ViewSpec, derive_rows
 from opstally.plans import reconcile as job
 from opstally.queries import AS_OF, reconcile
-from opstally.sources.catalog import ViewCatalog
 from opstally.sources.outbox import Outbox
-from tests.support import Stop, assert_rows, data_files, frame, stop_at, write_tables
+from tests.support import Stop, assert_rows, data_files, frame, stop_at, store_view, write_tables
 
 CALLS, _, CORP, PROF = STANDARD_VIEWS
 
@@ -26,18 +25,6 @@ def call(days_ago, hour=9, **values):
     return event(days_ago, hour, event_type="call", view_name=CALLS.name, **values)
 
 
-@pytest.fixture
-def catalog(spark, tmp_path):
-    name = f"views_{uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}/views'")
-    return ViewCatalog(spark, name)
-
-
-def store(catalog, view, rows):
-    catalog.create_table(view.name, frame(catalog.spark, "view_rows", rows).drop("view_name"))
-    catalog.declare(view)
-
-
 def test_hours_are_compared_by_count_within_the_lookback(spark, tmp_path):
     counts = {1: (3, 3), 2: (3, 2), 3: (3, 4), 4: (3, 0), 5: (0, 3)}
     data_dir = write_tables(
@@ -88,16 +75,51 @@ def test_a_newly_declared_table_is_found_with_its_definition(spark, catalog):
     assert catalog.views() == []
 
     view = replace(CORP, name="fresh", predicate=r"""object_id IN ('it\'s', "a:b?", '{x}')""")
-    store(catalog, view, [])
+    store_view(catalog, view, [])
     [found] = catalog.views()
     assert sorted(found.columns) == sorted(view.columns)
     assert replace(found, columns=view.columns) == view
 
 
-def test_a_filter_that_spark_redacts_is_reported_as_such(catalog):
-    store(catalog, replace(CALLS, predicate="page_url LIKE 'x%'"), [])
-    with pytest.raises(ValueError, match="hides derived.filter of stat_calls"):
-        catalog.views()
+def test_filters_that_look_like_secrets_work_and_broken_ones_stop_no_others(spark, catalog, tmp_path):
+    predicates = {
+        "by_url": "page_url LIKE 'x%'",
+        "hourly": "event_type = 'hourly_digest'",
+        "others": "event_type <> 'password_reset'",
+        "misspelt": "evnt_type = 'call'",
+        "unfinished": "event_type =",
+    }
+    for name, predicate in predicates.items():
+        store_view(catalog, replace(CALLS, name=name, predicate=predicate))
+    events = frame(spark, "source_events", [event(1, event_type="hourly_digest")])
+
+    report = job.run_reconciliation(
+        events.withColumn("page_url", F.lit("xy")), catalog, str(tmp_path), AS_OF
+    )
+
+    assert_rows(
+        report.select("view_name", "status", "rows_after"),
+        [(name, "repaired", 1) for name in ("by_url", "hourly", "others")]
+        + [(name, "unusable", None) for name in ("misspelt", "unfinished")],
+    )
+    alert = Outbox(spark, f"{tmp_path}/outbox").read().where("kind = 'alert'").first().detail
+    assert [line.split(":")[0] for line in alert.splitlines()] == [
+        "misspelt cannot be audited",
+        "unfinished cannot be audited",
+    ]
+
+
+def test_reruns_after_late_events_leave_one_digest_and_every_report(spark, catalog, tmp_path):
+    store_view(catalog, CALLS)
+    for events in [], [call(1)], [call(1), call(2)], [call(1), call(2)]:
+        job.run_reconciliation(frame(spark, "source_events", events), catalog, str(tmp_path), AS_OF)
+
+    notices = Outbox(spark, f"{tmp_path}/outbox").read()
+    assert_rows(notices.select("kind", "detail"), [("digest", "stat_calls (for 2 days)")])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/reconciliations").select("attempt", "status"),
+        [(1, "ok"), (2, "repaired"), (3, "repaired"), (4, "ok")],
+    )
 
 
 def test_a_run_stopped_after_repairing_still_reports_once(spark, catalog, tmp_path):
@@ -110,8 +132,8 @@ def test_a_run_stopped_after_repairing_still_reports_once(spark, catalog, tmp_pa
         + [event(1, 10, **profile), event(2, **booking), event(31, **booking)]
         + [event(3, object_type="corp")],
     )
-    store(catalog, PROF, [event(1, 5, prof_id="purged"), event(2, prof_id="wrong")])
-    store(catalog, CORP, [])
+    store_view(catalog, PROF, [event(1, 5, prof_id="purged"), event(2, prof_id="wrong")])
+    store_view(catalog, CORP, [])
     good_day = data_files(tmp_path / "views/stat_prof/event_date=2024-10-21")
 
     def run():
@@ -122,7 +144,9 @@ def test_a_run_stopped_after_repairing_still_reports_once(spark, catalog, tmp_pa
     run()
     files = data_files(tmp_path / "views")
 
-    assert_rows(run(), [(PROF.name, "ok", 0, 0, 0, 4, 4), (CORP.name, "alert", 1, 1, 1, 0, 0)])
+    assert_rows(
+        run(), [(PROF.name, "ok", 0, 0, 0, 0, 4, 4), (CORP.name, "alert", 1, 0, 1, 1, 0, 0)]
+    )
     assert_rows(
         catalog.stored_rows([PROF]).select("prof_id"),
         [("referrer",), ("referrer",), ("page",), ("wrong",)],
@@ -136,12 +160,12 @@ def test_a_run_stopped_after_repairing_still_reports_once(spark, catalog, tmp_pa
 
 
 def test_two_way_repair_drops_days_that_only_the_view_has(spark, catalog, tmp_path):
-    store(catalog, CALLS, [call(1), call(2), call(4)])
+    store_view(catalog, CALLS, [call(1), call(2), call(4)])
     events = frame(spark, "source_events", [call(1)])
 
     report = job.run_reconciliation(events, catalog, str(tmp_path), AS_OF, 3, two_way=True)
 
-    assert_rows(report, [(CALLS.name, "repaired", 1, 1, 0, 3, 2)])
+    assert_rows(report, [(CALLS.name, "repaired", 1, 1, 1, 0, 3, 2)])
     assert not (tmp_path / "views/stat_calls/event_date=2024-10-21").exists()
     catalog.drop_days(CALLS.name, [AS_OF - timedelta(2)])
 

@@ -1,5 +1,6 @@
 """Every stream is stopped between deliveries, and some in the middle of a batch."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -9,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 from opstally.operators.assignment.log import with_joined_labels
 from opstally.operators.reconcile.views import STANDARD_VIEWS
 from opstally.plans.assignment import read_facts
+from opstally.plans.reconcile import run_repair
 from opstally.sources.assignment_log import AssignmentLog
+from opstally.sources.catalog import ViewCatalog
 from opstally.sources.stored import StoredTable
 from opstally.sources.tables import stream_table
 from opstally.streaming import assignment, experiments, managers, revenue, views
 from tests.assignment_by_hand import COLUMNS, crowded_tables, decide_by_hand
-from tests.support import assert_rows, frame, land_file, stop_at, write_tables
+from tests.support import assert_rows, frame, land_file, stop_at, store_view, write_tables
 
 NOON = datetime(2024, 10, 23, 12)
 LONG_AGO = datetime(2024, 8, 1, 12)
@@ -61,11 +64,13 @@ def test_late_payments_correct_their_workday_once(spark, tmp_path):
     )
 
 
-def test_views_and_hourly_counts_keep_repeats_and_late_events(spark, tmp_path):
+def test_views_and_hourly_counts_keep_repeats_and_late_events(spark, catalog, tmp_path):
     events = Landing(spark, tmp_path, "source_events")
+    for view in STANDARD_VIEWS:
+        store_view(catalog, view)
     for delivery in [call(1, NOON, object_type="corp")], [call(2, LONG_AGO)] * 2 + [call(3, NOON)]:
         events.deliver(*delivery)
-        fed = views.feed_views(events.stream, STANDARD_VIEWS, f"{tmp_path}/views").wait()
+        fed = views.feed_views(events.stream, catalog, f"{tmp_path}/progress").wait()
         counts = views.keep_hourly_counts(events.stream, STANDARD_VIEWS, f"{tmp_path}/out").wait()
 
     assert_rows(
@@ -78,6 +83,34 @@ def test_views_and_hourly_counts_keep_repeats_and_late_events(spark, tmp_path):
     )
 
 
+def test_a_fed_view_is_repaired_and_fed_on_without_losing_or_doubling(spark, catalog, tmp_path):
+    events, calls = Landing(spark, tmp_path, "source_events"), STANDARD_VIEWS[0]
+    monday, tuesday = NOON - timedelta(2), NOON - timedelta(1)
+    store_view(catalog, calls)
+
+    def arrive(minute, *calls_on_days):
+        loaded = NOON + timedelta(minutes=minute)
+        events.deliver(*(call(number, day, loaded_at=loaded) for number, day in calls_on_days))
+
+    def run():
+        return views.feed_views(events.stream, catalog, f"{tmp_path}/progress").wait()
+
+    arrive(0, (1, monday), (2, tuesday))
+    run()
+    catalog.drop_days(calls.name, [monday.date()])
+    arrive(1, (3, monday), (4, tuesday), (4, tuesday))
+    crash(run, ViewCatalog, "append_once", after=True)
+    arrive(2, (5, monday))
+    run_repair(spark.read.parquet(str(events.folder)), catalog, NOON.date())
+    store_view(catalog, replace(calls, name="newcomer", predicate="event_id > 5"))
+    arrive(3, (6, monday))
+
+    assert_rows(
+        run().select("view_name", "event_id"),
+        [("newcomer", 6), *((calls.name, number) for number in (1, 2, 3, 4, 4, 5, 6))],
+    )
+
+
 def test_a_mismatch_closes_when_the_missing_rows_arrive(spark, tmp_path):
     events = Landing(spark, tmp_path, "source_events")
     stored = Landing(spark, tmp_path, "view_rows")
@@ -95,27 +128,24 @@ def test_a_mismatch_closes_when_the_missing_rows_arrive(spark, tmp_path):
     assert_rows(run(), [(NOON, 1, 2)])
 
 
-@pytest.mark.parametrize(("max_disorder", "loaded_at"), [("1 day", NOON), (None, LONG_AGO)])
-def test_a_redelivered_event_converts_once(spark, tmp_path, max_disorder, loaded_at):
+@pytest.mark.parametrize("step", ["append_batch", "rewrite"])
+def test_every_event_converts_once_in_any_order_and_across_stops(spark, tmp_path, step):
     events = Landing(spark, tmp_path, "source_events")
     booking = call(1, NOON, experiment="x", arm="A", event_type="booking")
-    late = call(2, LONG_AGO, experiment="x", arm="A", event_type=None, loaded_at=loaded_at)
-    for delivery in [booking], [booking, late, call(3, NOON, experiment="x", arm="a")]:
-        events.deliver(*delivery)
-        stream = experiments.keep_conversion(events.stream, f"{tmp_path}/out", None, max_disorder)
-        rates = stream.wait()
-    assert_rows(rates, [("x", "A", 2, 1, 0.5)])
-
+    late = [call(n, LONG_AGO, experiment="x", arm="A", loaded_at=LONG_AGO) for n in (2, 3, 4)]
 
-def test_counted_events_are_forgotten_as_loading_moves_on(spark, tmp_path):
-    events = Landing(spark, tmp_path, "source_events")
-    old = [call(n, LONG_AGO, experiment="x", arm="B", loaded_at=LONG_AGO) for n in range(50)]
-    events.deliver(*old, call(50, NOON, experiment="x", arm="B"))
+    def run():
+        return experiments.keep_conversion(events.stream, f"{tmp_path}/out").wait()
 
-    stream = experiments.keep_conversion(events.stream, f"{tmp_path}/out")
+    events.deliver(booking, call(5, NOON, experiment="y", arm="B", event_type=None))
+    run()
+    events.deliver(booking, *late[:2], call(6, NOON, experiment="x", arm="a"))
+    crash(run, StoredTable, step, after=True)
+    events.deliver(*late, *late)
+    run()
+    events.deliver(call(7, NOON))
 
-    assert_rows(stream.wait(), [("x", "B", 51, 0, 0.0)])
-    assert [state.numRowsTotal for state in stream.query.lastProgress.stateOperators] == [1, 1]
+    assert_rows(run().drop("batch"), [("x", "A", 4, 1, 0.25), ("y", "B", 1, 0, 0.0)])
 
 
 def test_a_reassigned_deal_takes_its_load_along_and_an_older_entry_does_not(spark, tmp_path):
@@ -157,7 +187,7 @@ def test_assignment_by_pool_equals_deciding_by_hand_across_stops(spark, tmp_path
     requests.deliver(*in_order[:70])
     run()
     requests.deliver(*in_order[50:])
-    crash(run, AssignmentLog, "overrule")
+    crash(run, AssignmentLog, "journal")
     decisions = run()
 
     by_hand = decide_by_hand(data_dir, "ts::DATE, pool")
