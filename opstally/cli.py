@@ -14,15 +14,21 @@ from opstally.operators.assignment.rules import Policy
 from opstally.operators.experiments.sizing import Design
 from opstally.operators.experiments.statistics import ALPHA
 from opstally.operators.reconcile.views import STANDARD_VIEWS
-from opstally.plans.assignment import read_facts, run_assignment, run_payload_decoding
+from opstally.plans.assignment import (
+    read_facts,
+    run_assignment,
+    run_decision_records,
+    run_payload_decoding,
+)
 from opstally.plans.experiments import run_significance_report, run_sizing_plan
 from opstally.plans.forecast import run_prediction, run_training, run_tuning
-from opstally.plans.pacing import run_pacing_report
+from opstally.plans.pacing import run_forecast_replay, run_pacing_from_payments, run_pacing_report
 from opstally.plans.reconcile import LOOKBACK_DAYS, run_reconciliation
 from opstally.queries import assignment, experiments, forecast, pacing, reconcile, tables
 from opstally.session import build_session
 from opstally.sources.catalog import ViewCatalog
-from opstally.sources.tables import read_table, stream_table
+from opstally.sources.locations import FORMS, read_location
+from opstally.sources.tables import Inputs, read_table, stream_table
 from opstally.streaming.assignment import assign_by_pool, assign_live
 from opstally.streaming.experiments import keep_conversion
 from opstally.streaming.managers import keep_daily_loads, keep_first_seen
@@ -56,40 +62,60 @@ def _policy(args: Arguments) -> Policy:
     return Policy(**{field.name: getattr(args, field.name) for field in fields(Policy)})
 
 
+def _inputs(spark: SparkSession, args: Arguments) -> Inputs:
+    """The tables in the data folder, except those that ``--input`` finds elsewhere."""
+    return Inputs({name: read_location(spark, where) for name, where in args.input}, args.data)
+
+
 def _pacing(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the revenue pacing report and its headlines."""
-    return run_pacing_report(spark, args.data, args.output, args.models, args.run_date)
+    return run_pacing_report(spark, args.source, args.output, args.models, args.run_date)
+
+
+def _pacing_from_payments(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Build the revenue feed from payments, and publish the pacing report from it."""
+    return run_pacing_from_payments(spark, args.source, args.output, args.run_date, args.changeover)
+
+
+def _replay(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild the month-end forecast of every run date so far."""
+    return run_forecast_replay(spark, args.source, args.output, args.run_date)
 
 
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train and save the revenue models."""
-    return run_training(spark, args.data, args.models)
+    return run_training(spark, args.source, args.models)
 
 
 def _tune(spark: SparkSession, args: Arguments) -> DataFrame:
     """Choose the revenue models' settings on past months, and save the best models."""
-    return run_tuning(spark, args.data, args.models, args.run_date, args.months)
+    return run_tuning(spark, args.source, args.models, args.run_date, args.months)
 
 
 def _predict(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Score the days of the run date's month."""
-    return run_prediction(spark, args.data, args.output, args.models, args.run_date)
+    """Score the days of the reporting month."""
+    return run_prediction(spark, args.source, args.output, args.models, args.run_date)
 
 
 def _assign(spark: SparkSession, args: Arguments) -> DataFrame:
     """Give every requested deal a manager, and update the assignment log."""
     ledger = LEDGER_PER_POOL if args.by_pool else SHARED_LEDGER
-    return run_assignment(spark, args.data, args.output, _policy(args), ledger)
+    return run_assignment(spark, args.source, args.output, _policy(args), ledger)
+
+
+def _assign_with_records(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Assign the deals, and store the terms, loads and warnings behind each decision."""
+    return run_decision_records(spark, args.source, args.output, _policy(args))
 
 
 def _decode(spark: SparkSession, args: Arguments) -> DataFrame:
     """Decode the billing payloads and quarantine the unreadable ones."""
-    return run_payload_decoding(spark, args.data, args.output)
+    return run_payload_decoding(spark, args.source, args.output)
 
 
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Audit a database's declared views, repair their bad days and post notices."""
-    events = read_table(spark, args.data, "source_events")
+    events = read_table(spark, args.source, "source_events")
     catalog = ViewCatalog(spark, args.database)
     return run_reconciliation(
         events, catalog, args.output, args.run_date, args.lookback_days, args.two_way
@@ -99,13 +125,13 @@ def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
 def _size(spark: SparkSession, args: Arguments) -> DataFrame:
     """Size conversion tests for every page."""
     design = Design(args.effect, args.ratio, alpha=args.alpha, power=args.power)
-    return run_sizing_plan(spark, args.data, args.output, args.run_date, design)
+    return run_sizing_plan(spark, args.source, args.output, args.run_date, design)
 
 
 def _evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run the significance tests of every experiment."""
     return run_significance_report(
-        spark, args.data, args.output, args.run_date, args.target, args.change_date, args.alpha
+        spark, args.source, args.output, args.run_date, args.target, args.change_date, args.alpha
     )
 
 
@@ -159,6 +185,9 @@ def _option(flag: str, **settings: object) -> argparse.ArgumentParser:
 
 def build_parser() -> argparse.ArgumentParser:
     data = _option("--data", required=True, help="folder of the input tables")
+    elsewhere = _option(
+        "--input", nargs=2, action="append", default=[], metavar=("TABLE", "LOCATION"), help=FORMS
+    )
     output = _option("--output", required=True, help="folder for the job's tables")
     models = _option("--models", required=True, help="folder of the saved models")
     run_date = _option("--run-date", type=date.fromisoformat, default=date.today())
@@ -169,10 +198,17 @@ def build_parser() -> argparse.ArgumentParser:
     ]
     options = {
         _pacing: [output, models, run_date],
+        _pacing_from_payments: [
+            output,
+            run_date,
+            _option("--changeover", type=date.fromisoformat, required=True),
+        ],
+        _replay: [output, run_date],
         _train: [models],
         _tune: [models, run_date, _option("--months", type=int, default=3)],
         _predict: [output, models, run_date],
         _assign: [output, *policy, _option("--by-pool", action="store_true")],
+        _assign_with_records: [output, *policy],
         _decode: [output],
         _reconcile: [
             output,
@@ -210,9 +246,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="opstally")
     commands = parser.add_subparsers(required=True)
     for run, own_options in options.items():
-        name = run.__name__.removeprefix("_")
-        command = commands.add_parser(name, help=run.__doc__, parents=[data, *own_options])
-        command.set_defaults(run=run)
+        name = run.__name__.removeprefix("_").replace("_", "-")
+        sources = [data] if run in (_stream, _report) else [data, elsewhere]
+        command = commands.add_parser(name, help=run.__doc__, parents=[*sources, *own_options])
+        command.set_defaults(run=run, input=[])
     return parser
 
 
@@ -220,4 +257,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("opstally").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args).show(truncate=False)
+    spark = SparkSession.getActiveSession() or build_session()
+    args.source = _inputs(spark, args)
+    args.run(spark, args).show(truncate=False)

@@ -1,9 +1,10 @@
 """Learned forecasts of daily revenue, with one model per metric.
 
-A day's revenue is modelled as the series' own level times a factor that depends on the calendar
-alone. One model thus serves markets of any size. Training reduces all rows to one weighted example
-per combination of calendar features before the learner starts iterating, and scoring runs the model
-once per combination.
+A day's revenue is modelled as the series' own level, plus its scale times a factor that depends on
+the calendar alone. One model thus serves markets of any size and trend, and where nothing is to be
+learned it gives the plain mean. Training reduces all rows to one weighted example per combination
+of calendar features before the learner starts iterating, and scoring runs the model once per
+combination.
 """
 
 from collections.abc import Mapping
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from opstally.concurrency import map_concurrently
 from opstally.functions.dates import DayRange
 from opstally.functions.numbers import or_zero, ratio
-from opstally.operators.pacing.series import SERIES, to_series, to_series_known_before
+from opstally.operators.pacing.series import SERIES, to_series_known_before
 from opstally.operators.reshape import stack
 from opstally.scratch import materialize
 
@@ -31,11 +32,7 @@ FEATURES = [
     "days_in_data",
 ]
 
-# A series that earns less than a cent a day tells nothing about the calendar.
-_MIN_LEVEL = 0.01
-
-# A leaf needs this share of the weight, so that a series with a level near zero, and thus with huge
-# factors, cannot have one to itself.
+# A leaf needs this share of the weight, so that a few tiny series cannot have one to themselves.
 _MIN_LEAF_WEIGHT = 0.0002
 
 Models = Mapping[str, PipelineModel]
@@ -69,25 +66,31 @@ class ModelSettings:
         return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), learner])
 
 
+def _scale() -> Column:
+    """How far a series swings: by its level, but by no less where sales and refunds cancel."""
+    extent = F.greatest(F.abs("level"), F.col("size") / 2)
+    return F.when(F.col("mean") < -F.col("size") / 2, -extent).otherwise(extent)
+
+
 def training_examples(leveled: DataFrame) -> dict[str, DataFrame]:
-    """Per metric, revenue relative to level for each feature combination, weighted by level.
+    """Per metric and feature combination, how far all settled rows lie above their level, to scale.
 
-    A metric in which no series has earned anything is left out.
+    A metric whose values are all zero needs no model and is left out.
     """
-    level = F.col("level")
-    weight = F.sum(F.abs(level))
-    label = ratio(F.sum(F.col("daily_value") * F.signum(level)), weight)
+    weight = F.sum(F.abs(_scale()))
+    label = or_zero(ratio(F.sum((F.col("daily_value") - F.col("level")) * F.signum(_scale())), weight))
     # The learners sample by position and break ties on the last bit. One sorted file of floats,
     # which is no longer than the calendar, therefore makes training repeatable.
     examples = materialize(
-        leveled.where(F.col("is_settled") & (F.abs(level) >= _MIN_LEVEL))
+        leveled.where("is_settled")
         .groupBy("metric", *FEATURES)
         .agg(label.cast("float").alias("label"), weight.cast("float").alias("weight"))
         .repartition(1)
         .sortWithinPartitions("metric", *FEATURES),
         "examples",
     )
-    metrics = sorted(row.metric for row in examples.select("metric").distinct().collect())
+    earning = examples.where(F.col("weight") > 0).select("metric").distinct()
+    metrics = sorted(row.metric for row in earning.collect())
     return {metric: examples.where(F.col("metric") == metric) for metric in metrics}
 
 
@@ -118,7 +121,7 @@ def day_factors(days: DataFrame, models: Models) -> DataFrame:
 
 def predict(leveled: DataFrame, factors: DataFrame) -> DataFrame:
     """Add a finite ``prediction``: zero without history, and the level alone without a factor."""
-    prediction = or_zero("level") * F.coalesce("factor", F.lit(1.0))
+    prediction = or_zero(F.col("level") + _scale() * or_zero("factor"))
     scored = leveled.join(factors, ["metric", *FEATURES], "left")
     return scored.withColumn("prediction", prediction).drop("factor")
 
@@ -148,8 +151,8 @@ def backtest(
 ) -> DataFrame:
     """Predict the ``held_out`` days with models and levels that saw only the days before them."""
     is_held_out = held_out.contains("revenue_date")
-    leveled = to_series_known_before(revenue, held_out.first)
-    days = distinct_days(to_series(revenue.where(is_held_out)))
+    leveled = materialize(to_series_known_before(revenue, held_out.first), "leveled")
+    days = distinct_days(leveled.where(is_held_out))
     unseen = leveled.where(is_held_out & F.isnotnull("daily_value") & F.isnotnull("level"))
     return predict(unseen, day_factors(days, fit_models(leveled, settings))).select(
         *SERIES,

@@ -10,6 +10,9 @@ from opstally.operators.pacing.series import METRICS, SERIES, in_month, settled_
 
 _SERIES_MONTH = [*SERIES, "cal_year", "cal_month"]
 
+# Settling may set aside yesterday's value as well as today's. A feed further behind has stalled.
+_MAX_WORK_DAYS_BEHIND = 1
+
 
 def _percent_of_budget(value: str) -> Column:
     return round_half_even(percent_of(F.col(value), F.col("budget")), 1)
@@ -38,11 +41,19 @@ def with_budget_shares(pacing: DataFrame, budgets: DataFrame, month: date) -> Da
     )
 
 
-def outlook(marked: DataFrame, projection: DataFrame, budgets: DataFrame, month: date) -> DataFrame:
+def outlook(
+    marked: DataFrame,
+    projection: DataFrame,
+    budgets: DataFrame,
+    month: date,
+    work_days_over: int,
+    work_days_left: int,
+) -> DataFrame:
     """Per series with a budget for ``month``, whether it will be met and what that would take.
 
-    ``needed_per_day`` spreads what is still missing over the workdays after the last settled total.
-    The ``outlook`` is 'met', 'on_track', 'at_risk' or, without any row that month, 'no_data'.
+    ``needed_per_day`` spreads what is still missing over the calendar's remaining workdays. The
+    ``outlook`` is the first that applies of 'no_data' (no row that month), 'met', 'stalled' (the
+    last settled total is too old to judge by), 'on_track' and 'at_risk'.
     """
     total, work_day = settled_value("cum_value"), F.col("work_day")
     settled_on = F.when(total.isNotNull(), F.col("revenue_date"))
@@ -51,16 +62,19 @@ def outlook(marked: DataFrame, projection: DataFrame, budgets: DataFrame, month:
         .groupBy(*SERIES)
         .agg(
             or_zero(F.max_by(total, settled_on)).alias("earned"),
-            (F.max(work_day) - or_zero(F.max_by(work_day, settled_on))).alias("work_days_left"),
+            (work_days_over - or_zero(F.max_by(work_day, settled_on))).alias("work_days_behind"),
         )
     )
     finals = projection.groupBy(*SERIES).agg(
         F.max_by("predict_total_sum", work_day).alias("final_forecast")
     )
     missing = F.col("budget") - F.col("earned")
+    is_stalled = F.col("work_days_behind") > _MAX_WORK_DAYS_BEHIND
+    needed = F.when((missing > 0) & ~is_stalled, ratio(missing, F.lit(work_days_left)))
     verdict = (
         F.when(missing.isNull(), "no_data")
         .when(missing <= 0, "met")
+        .when(is_stalled, "stalled")
         .when(F.col("final_forecast") >= F.col("budget"), "on_track")
         .otherwise("at_risk")
     )
@@ -69,7 +83,7 @@ def outlook(marked: DataFrame, projection: DataFrame, budgets: DataFrame, month:
         .select(*SERIES, "budget")
         .join(standings, list(SERIES), "left")
         .join(finals, list(SERIES), "left")
-        .withColumn("needed_per_day", F.when(missing > 0, ratio(missing, F.col("work_days_left"))))
+        .withColumns({"work_days_left": F.lit(work_days_left), "needed_per_day": needed})
         .withColumn("outlook", verdict)
     )
 

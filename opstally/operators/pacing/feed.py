@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from opstally.functions.dates import day_of
 from opstally.functions.numbers import or_zero
-from opstally.operators.pacing.series import METRICS
+from opstally.operators.pacing.series import METRICS, known_on
 from opstally.operators.payloads import with_amounts
 
 _MONTH = ["cal_year", "cal_month"]
@@ -71,6 +71,16 @@ def build_feed(transactions: DataFrame, calendar: DataFrame, as_of: date) -> Dat
     return days.withColumns(cumulative)
 
 
+def continue_feed(
+    history: DataFrame, transactions: DataFrame, calendar: DataFrame, changeover: date, as_of: date
+) -> DataFrame:
+    """The ``history`` before the changeover, and the feed built from payments from then on."""
+    first_month = F.lit(changeover.replace(day=1)).cast("timestamp_ntz")
+    built = build_feed(transactions.where(F.col("paid_at") >= first_month), calendar, as_of)
+    is_history = F.col("revenue_date") < changeover
+    return known_on(history, as_of).where(is_history).unionByName(built.where(~is_history))
+
+
 def feed_problems(revenue: DataFrame, calendar: DataFrame, before: date) -> DataFrame:
     """One row per market, date and fault of the feed, for the dates before ``before``.
 

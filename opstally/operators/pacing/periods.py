@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opstally.operators.pacing.series import in_month
+
 # On these workdays the new month has nothing settled yet, so the report closes the previous one.
 CLOSING_WORK_DAYS = (1, 2)
 
@@ -43,3 +45,10 @@ def period_on(calendar: DataFrame, run_date: date) -> ReportingPeriod:
         raise ValueError(f"the work calendar does not cover {run_date}")
     month = date(row.report_year, row.report_month, 1)
     return ReportingPeriod(month, row.month_work_days, row.should_run)
+
+
+def workdays_around(calendar: DataFrame, month: date, run_date: date) -> tuple[int, int]:
+    """How many of the month's workdays lie before the run date, and how many are left with it."""
+    is_over = F.col("cal_date") < run_date
+    workdays = calendar.where(in_month(month) & F.col("work_day_flag"))
+    return tuple(workdays.agg(F.count_if(is_over), F.count_if(~is_over)).first())

@@ -26,6 +26,13 @@ def settled_value(column: str) -> Column:
     return F.when(F.col("is_settled"), F.col(column))
 
 
+def known_on(revenue: DataFrame, day: date) -> DataFrame:
+    """The feed as it stood on ``day``: later rows stay, but without their values."""
+    values = [*METRICS, *(f"cum_{metric}" for metric in METRICS)]
+    is_known = F.col("revenue_date") <= day
+    return revenue.withColumns({name: F.when(is_known, F.col(name)) for name in values})
+
+
 def _unpivot(revenue: DataFrame, **column_patterns: str) -> DataFrame:
     """One row per metric, with a column for each pattern of per-metric column names."""
     per_metric = [
@@ -73,6 +80,25 @@ def is_settled(value: str, keys: Sequence[str], divisor: int = STALL_DIVISOR) ->
     return F.when(F.lag(day).over(newest_first) == day, refusal).otherwise(settled)
 
 
+def _levels(metric: str) -> Column:
+    """Window expression: the ``mean``, ``level`` and ``size`` of a market's settled values."""
+    market, day = Window.partitionBy("market_id"), F.unix_date("revenue_date")
+    is_counted = F.col(f"{metric}_settled")
+    value, valued_day = F.when(is_counted, F.col(metric).cast("double")), F.when(is_counted, day)
+    # The bounds keep the weights of absurd dates finite.
+    half_lives = F.greatest(F.least(day / LEVEL_HALF_LIFE_DAYS, F.lit(900)), F.lit(-900))
+    weight = F.when(is_counted, F.pow(2.0, half_lives))
+
+    def recent(number: Column) -> Column:
+        return F.sum(number * weight).over(market) / F.sum(weight).over(market)
+
+    mean, mean_day = F.avg(value).over(market), F.avg(valued_day).over(market)
+    recency = F.least((day - mean_day) / F.greatest(recent(day) - mean_day, F.lit(1.0)), F.lit(1.0))
+    level = mean + (recent(value) - mean) * recency
+    size = F.avg(F.abs(value)).over(market)
+    return F.struct(mean.alias("mean"), level.alias("level"), size.alias("size"))
+
+
 def _marked(revenue: DataFrame, settled: Callable[[str], Column], with_level: bool) -> DataFrame:
     """The windows run before the metrics are taken apart, so each market is sorted only once."""
     columns = {"daily_value": "{}", "cum_value": "cum_{}", "is_settled": "{}_settled"}
@@ -80,26 +106,19 @@ def _marked(revenue: DataFrame, settled: Callable[[str], Column], with_level: bo
     if not with_level:
         return _unpivot(revenue, **columns)
 
-    market = Window.partitionBy("market_id")
-    half_lives = F.unix_date("revenue_date") / LEVEL_HALF_LIFE_DAYS
-    # The bounds keep the weights of absurd dates finite.
-    weight = F.pow(2.0, F.greatest(F.least(half_lives, F.lit(900)), F.lit(-900)))
-    means = {}
-    for metric in METRICS:
-        value = F.when(F.col(f"{metric}_settled"), F.col(metric).cast("double"))
-        weights = F.sum(F.when(value.isNotNull(), weight)).over(market)
-        means[f"{metric}_mean"] = F.avg(value).over(market)
-        means[f"{metric}_level"] = F.sum(value * weight).over(market) / weights
-    return _unpivot(revenue.withColumns(means), **columns, mean="{}_mean", level="{}_level")
+    levels = {f"{metric}_levels": _levels(metric) for metric in METRICS}
+    fields = {name: f"{{}}_levels.{name}" for name in ("mean", "level", "size")}
+    return _unpivot(revenue.withColumns(levels), **columns, **fields)
 
 
 def to_marked_series(
     revenue: DataFrame, divisor: int = STALL_DIVISOR, with_level: bool = False
 ) -> DataFrame:
-    """:func:`to_series` with ``is_settled`` and, if asked, the series' ``mean`` and ``level``.
+    """:func:`to_series` with ``is_settled`` and, if asked, what its settled values are like.
 
-    Both are means of the settled daily values, and null without any. The level favours recent
-    values, so that it follows a market as it grows.
+    ``mean`` is their mean and ``size`` their mean absolute value, which refunds cannot cancel.
+    ``level`` follows a market as it grows or shrinks: it is the mean in the middle of history, and
+    moves in a straight line to a mean that favours recent values. All are null without any value.
     """
     return _marked(revenue, lambda metric: is_settled(metric, ["market_id"], divisor), with_level)
 

@@ -10,8 +10,9 @@ from opstally.concurrency import map_concurrently
 from opstally.functions.numbers import percent_of
 from opstally.operators import forecast
 from opstally.operators.forecast import ModelSettings
-from opstally.operators.pacing.series import SERIES, in_month, to_series, to_series_known_before
+from opstally.operators.pacing.series import SERIES, in_month, to_series_known_before
 from opstally.operators.reshape import stack
+from opstally.scratch import materialize
 
 CANDIDATES = (
     ModelSettings(trees=20, depth=6),
@@ -34,8 +35,9 @@ def _month_end_misses(
 ) -> DataFrame:
     """Per series and candidate, the month's revenue and by how much model and mean missed it."""
     leveled = to_series_known_before(revenue, month.replace(day=FORECAST_DAY))
+    leveled = materialize(leveled, "leveled")
     examples = forecast.training_examples(leveled)
-    days = forecast.distinct_days(to_series(revenue.where(in_month(month))))
+    days = forecast.distinct_days(leveled.where(in_month(month)))
 
     def factors_of(number: int) -> DataFrame:
         pipeline = candidates[number].pipeline()

@@ -9,21 +9,21 @@ from opstally.operators.experiments import sizing, traffic
 from opstally.operators.experiments.report import evaluate_experiments
 from opstally.operators.experiments.statistics import ALPHA
 from opstally.sources.stored import StoredTable, publish_run
-from opstally.sources.tables import read_table
+from opstally.sources.tables import Source, read_table
 
 
 def run_sizing_plan(
-    spark: SparkSession, data_dir: str, output_dir: str, run_date: date, design: sizing.Design
+    spark: SparkSession, source: Source, output_dir: str, run_date: date, design: sizing.Design
 ) -> DataFrame:
     """Size tests for every page, from its last month's traffic, in ``<output_dir>/sizing_plan``."""
-    events = read_table(spark, data_dir, "source_events")
+    events = read_table(spark, source, "source_events")
     plan = sizing.plan_tests(events, "object_id", run_date, design)
     return publish_run(plan, f"{output_dir}/sizing_plan", run_date)
 
 
 def run_significance_report(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str,
     run_date: date,
     target_dwell: float,
@@ -31,7 +31,7 @@ def run_significance_report(
     alpha: float = ALPHA,
 ) -> DataFrame:
     """Run all tests of every experiment into ``<output_dir>/significance_report``."""
-    events = read_table(spark, data_dir, "source_events")
+    events = read_table(spark, source, "source_events")
     report = evaluate_experiments(events, target_dwell, change_date, alpha)
     return publish_run(report, f"{output_dir}/significance_report", run_date)
 
@@ -42,10 +42,10 @@ def _sketch_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def run_traffic_summaries(
-    spark: SparkSession, data_dir: str, output_dir: str, days: DayRange
+    spark: SparkSession, source: Source, output_dir: str, days: DayRange
 ) -> None:
     """Store the visitor sketches of the given days, in place of any earlier ones."""
-    events = read_table(spark, data_dir, "source_events").where(days.contains("event_date"))
+    events = read_table(spark, source, "source_events").where(days.contains("event_date"))
     _sketch_table(spark, output_dir).overwrite(traffic.daily_sketches(events))
 
 

@@ -7,59 +7,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opstally.operators import forecast, tuning
 from opstally.operators.forecast import Models, ModelSettings
+from opstally.operators.pacing.periods import period_on
 from opstally.operators.pacing.series import (
     METRICS,
     SERIES,
     in_month,
+    known_on,
     settled_value,
     to_marked_series,
-    to_series,
 )
-from opstally.scratch import scratch_scope
+from opstally.scratch import materialize, scratch_scope
 from opstally.sources.models import load_models, save_models
 from opstally.sources.stored import publish_run
-from opstally.sources.tables import read_table
+from opstally.sources.tables import Source, read_table
 
 
-def load_or_train_models(leveled: DataFrame, model_dir: str) -> Models:
-    """The saved models; those that are missing are trained on ``leveled`` and saved first."""
-    spark = leveled.sparkSession
+def level_and_model(revenue: DataFrame, model_dir: str) -> tuple[DataFrame, Models]:
+    """The feed's series with their levels, and the saved models. History is sorted only once.
+
+    Models that are missing are trained on these series and saved first.
+    """
+    spark, leveled = revenue.sparkSession, to_marked_series(revenue, with_level=True)
     saved = load_models(spark, model_dir, METRICS)
     missing = [metric for metric in METRICS if metric not in saved]
     if not missing:
-        return saved
+        return leveled, saved
+    leveled = materialize(leveled, "leveled")
     trained = forecast.fit_models(leveled.where(leveled.metric.isin(missing)))
     save_models(spark, trained, model_dir)
-    return {**saved, **trained}
+    return leveled, {**saved, **trained}
 
 
 def run_training(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     model_dir: str,
     settings: Mapping[str, ModelSettings] | None = None,
 ) -> DataFrame:
     """Train and save one model per metric, and return the errors of the models as saved."""
-    revenue = read_table(spark, data_dir, "daily_revenue")
-    leveled = to_marked_series(revenue, with_level=True)
+    revenue = read_table(spark, source, "daily_revenue")
+    leveled = materialize(to_marked_series(revenue, with_level=True), "leveled")
     with scratch_scope(spark):
         models = forecast.fit_models(leveled, settings)
     save_models(spark, models, model_dir)
-    days = forecast.distinct_days(to_series(revenue))
+    days = forecast.distinct_days(leveled)
     factors = forecast.day_factors(days, load_models(spark, model_dir, models))
     return forecast.training_errors(forecast.predict(leveled, factors))
 
 
 def run_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str, run_date: date
+    spark: SparkSession, source: Source, output_dir: str, model_dir: str, run_date: date
 ) -> DataFrame:
-    """Score every day of the run date's month into ``<output_dir>/revenue_predictions``."""
-    revenue = read_table(spark, data_dir, "daily_revenue")
-    leveled = to_marked_series(revenue, with_level=True)
+    """Score every day of the run date's reporting month into ``<output_dir>/revenue_predictions``."""
+    month = period_on(read_table(spark, source, "work_calendar"), run_date).month
+    revenue = known_on(read_table(spark, source, "daily_revenue"), run_date)
     with scratch_scope(spark):
-        days = forecast.distinct_days(to_series(revenue.where(in_month(run_date))))
-        factors = forecast.day_factors(days, load_or_train_models(leveled, model_dir))
-        predictions = forecast.predict(leveled.where(in_month(run_date)), factors).select(
+        leveled, models = level_and_model(revenue, model_dir)
+        current = materialize(leveled.where(in_month(month)), "month")
+        factors = forecast.day_factors(forecast.distinct_days(current), models)
+        predictions = forecast.predict(current, factors).select(
             *SERIES,
             "revenue_date",
             "is_settled",
@@ -71,7 +77,7 @@ def run_prediction(
 
 def run_tuning(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     model_dir: str,
     run_date: date,
     months: int = 3,
@@ -81,7 +87,7 @@ def run_tuning(
 
     The ranking is kept in ``<model_dir>/tuning``.
     """
-    revenue = read_table(spark, data_dir, "daily_revenue")
+    revenue = known_on(read_table(spark, source, "daily_revenue"), run_date)
     with scratch_scope(spark):
         ranking = tuning.rank_settings(revenue, tuning.months_before(run_date, months), candidates)
         ranking = publish_run(ranking, f"{model_dir}/tuning", run_date)

@@ -1,4 +1,4 @@
-"""The daily revenue pacing report."""
+"""The daily revenue pacing report, and the replay of its past forecasts."""
 
 import logging
 from datetime import date
@@ -10,14 +10,16 @@ from pyspark.sql.types import StructType
 from opstally.operators import forecast
 from opstally.operators.pacing.budget import series_budgets, with_budget_shares
 from opstally.operators.pacing.comparison import compare_with_best_year
+from opstally.operators.pacing.feed import continue_feed
 from opstally.operators.pacing.headline import headlines, with_caption
-from opstally.operators.pacing.periods import period_on
+from opstally.operators.pacing.periods import period_on, reporting_periods
 from opstally.operators.pacing.projection import project_to_month_end, with_projection
-from opstally.operators.pacing.series import cutoffs, in_month, rows_for_report, to_marked_series
-from opstally.plans.forecast import load_or_train_models
+from opstally.operators.pacing.replay import replay_forecasts
+from opstally.operators.pacing.series import cutoffs, in_month, known_on, rows_for_report, to_series
+from opstally.plans.forecast import level_and_model
 from opstally.scratch import materialize, scratch_scope
-from opstally.sources.stored import publish_run
-from opstally.sources.tables import literal_table, read_table
+from opstally.sources.stored import publish_run, table_for
+from opstally.sources.tables import Source, literal_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -35,25 +37,19 @@ def _chart_columns(pacing: DataFrame) -> DataFrame:
     return chart.select(StructType.fromDDL(REPORT_SCHEMA).names)
 
 
-def run_pacing_report(
-    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str, run_date: date
+def _publish_report(
+    revenue: DataFrame, source: Source, output_dir: str, model_dir: str, run_date: date
 ) -> DataFrame:
-    """Publish ``pacing_report`` and ``pacing_headlines`` in ``output_dir``, under the run date.
-
-    Returns the report; on a day off it is empty and nothing is published. Models missing from
-    ``model_dir`` are trained first. A feed with two rows for one market and date is refused.
-    """
-    period = period_on(read_table(spark, data_dir, "work_calendar"), run_date)
+    spark = revenue.sparkSession
+    period = period_on(read_table(spark, source, "work_calendar"), run_date)
     if not period.should_run:
         log.info("%s is not a workday, so no report is published", run_date)
         return literal_table(spark, [], REPORT_SCHEMA)
     month = period.month
-    revenue = read_table(spark, data_dir, "daily_revenue")
-    budgets = series_budgets(read_table(spark, data_dir, "revenue_budget"))
+    budgets = series_budgets(read_table(spark, source, "revenue_budget"))
 
     with scratch_scope(spark):
-        leveled = to_marked_series(revenue, with_level=True)
-        models = load_or_train_models(leveled, model_dir)
+        leveled, models = level_and_model(known_on(revenue, run_date), model_dir)
         rows = materialize(rows_for_report(leveled, month), "report-rows")
         current = rows.where(in_month(month))
         factors = forecast.day_factors(forecast.distinct_days(current), models)
@@ -70,3 +66,46 @@ def run_pacing_report(
             run_date,
         )
     return report
+
+
+def run_pacing_report(
+    spark: SparkSession, source: Source, output_dir: str, model_dir: str, run_date: date
+) -> DataFrame:
+    """Publish ``pacing_report`` and ``pacing_headlines`` in ``output_dir``, under the run date.
+
+    Returns the report; on a day off it is empty and nothing is published. No value dated after the
+    run date is used. Models missing from ``model_dir`` are trained first. A feed with two rows for
+    one market and date is refused.
+    """
+    revenue = read_table(spark, source, "daily_revenue")
+    return _publish_report(revenue, source, output_dir, model_dir, run_date)
+
+
+def _store_whole(rows: DataFrame, path: str, partition_by: str) -> DataFrame:
+    table = table_for(rows, path, partition_by)
+    table.replace(rows, table.partitions())
+    return table.read()
+
+
+def run_pacing_from_payments(
+    spark: SparkSession, source: Source, output_dir: str, run_date: date, changeover: date
+) -> DataFrame:
+    """:func:`run_pacing_report` on a feed that continues finance's history with raw payments.
+
+    The feed is rebuilt in ``<output_dir>/revenue_feed`` on every run, so that late payments correct
+    it. It has its own models, in ``<output_dir>/feed_models``.
+    """
+    names = "daily_revenue", "billing_transactions", "work_calendar"
+    feed = continue_feed(*(read_table(spark, source, name) for name in names), changeover, run_date)
+    stored = _store_whole(feed, f"{output_dir}/revenue_feed", "cal_year")
+    return _publish_report(stored, source, output_dir, f"{output_dir}/feed_models", run_date)
+
+
+def run_forecast_replay(
+    spark: SparkSession, source: Source, output_dir: str, last_run_date: date
+) -> DataFrame:
+    """Store the forecast of every run date so far in ``<output_dir>/forecast_replay``."""
+    series = to_series(read_table(spark, source, "daily_revenue"))
+    periods = reporting_periods(read_table(spark, source, "work_calendar"))
+    replayed = replay_forecasts(series, periods, last_run_date)
+    return _store_whole(replayed, f"{output_dir}/forecast_replay", "report_year")

@@ -9,11 +9,14 @@ from opstally.operators.pacing import budget, comparison, feed, periods, project
 from opstally.operators.pacing.company import pace_company
 from opstally.operators.pacing.headline import headlines
 from opstally.operators.pacing.series import SERIES
-from opstally.plans.pacing import run_pacing_report
+from opstally.plans.pacing import run_forecast_replay, run_pacing_from_payments, run_pacing_report
 from opstally.queries import AS_OF, AS_OF_MONTH
 from opstally.scratch import materialize, new_folder
 from opstally.sources.tables import read_table
 
+# The day from which billing holds every payment.
+CHANGEOVER = date(2024, 7, 1)
+
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.to_series(read_table(spark, data_dir, "daily_revenue"))
@@ -28,11 +31,13 @@ def _budgets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rows_and_projection(
-    spark: SparkSession, data_dir: str, month: date
+    spark: SparkSession, data_dir: str, month: date, run_date: date = date.max
 ) -> tuple[DataFrame, DataFrame]:
     """The marked rows that a report needs, and their projection by weekday means."""
-    rows = materialize(series.rows_for_report(_marked(spark, data_dir), month), "report-rows")
-    predictions = projection.predict_weekday_means(_series(spark, data_dir), rows, month)
+    revenue = series.known_on(read_table(spark, data_dir, "daily_revenue"), run_date)
+    rows = series.rows_for_report(series.to_marked_series(revenue), month)
+    rows = materialize(rows, "report-rows")
+    predictions = projection.predict_weekday_means(series.to_series(revenue), rows, month)
     return rows, projection.project_to_month_end(rows, predictions, month)
 
 
@@ -46,6 +51,21 @@ def revenue_pacing_report(spark: SparkSession, data_dir: str, run_date: date = A
     return run_pacing_report(spark, data_dir, folder, f"{folder}/models", run_date)
 
 
+def payments_to_pacing_report(
+    spark: SparkSession, data_dir: str, run_date: date = AS_OF, changeover: date = CHANGEOVER
+) -> DataFrame:
+    """The pacing report from a feed that continues finance's history with raw payments."""
+    folder = new_folder(spark, "pacing")
+    return run_pacing_from_payments(spark, data_dir, folder, run_date, changeover)
+
+
+def month_end_forecast_replay(
+    spark: SparkSession, data_dir: str, last_run_date: date = AS_OF
+) -> DataFrame:
+    """What the month-end forecast said on every past run date, against how the month ended."""
+    return run_forecast_replay(spark, data_dir, new_folder(spark, "replay"), last_run_date)
+
+
 def workday_series(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Revenue series with their calendar features, built from raw payments."""
     transactions = read_table(spark, data_dir, "billing_transactions")
@@ -141,10 +161,12 @@ def budget_attainment(spark: SparkSession, data_dir: str, month: date = AS_OF_MO
     )
 
 
-def budget_outlook(spark: SparkSession, data_dir: str, month: date = AS_OF_MONTH) -> DataFrame:
+def budget_outlook(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
     """Which series will miss their budget, and what they would have to earn per workday."""
-    rows, projected = _rows_and_projection(spark, data_dir, month)
-    return budget.outlook(rows, projected, _budgets(spark, data_dir), month)
+    month = run_date.replace(day=1)
+    workdays = periods.workdays_around(read_table(spark, data_dir, "work_calendar"), month, run_date)
+    rows, projected = _rows_and_projection(spark, data_dir, month, run_date)
+    return budget.outlook(rows, projected, _budgets(spark, data_dir), month, *workdays)
 
 
 def pacing_headline(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:

@@ -213,7 +213,7 @@ LEFT JOIN (SELECT * FROM ({_BUDGETS}) WHERE cal_year = 2024 AND cal_month = 10)
     USING (market_id, metric)
 """
 
-BUDGET_OUTLOOK = f"""{_WITH_SETTLED},
+_OUTLOOK = f"""{_WITH_SETTLED},
 lengths AS (
     SELECT market_id, metric, max(work_day) AS work_days
     FROM series WHERE cal_year = 2024 AND cal_month = 10 GROUP BY ALL
@@ -228,16 +228,28 @@ finals AS (
     FROM ({FORECAST_TO_MONTH_END}) GROUP BY ALL
 )
 SELECT market_id, metric, budget, if(work_days IS NULL, NULL, coalesce(cum_value, 0)) AS earned,
-       work_days - coalesce(work_day, 0) AS work_days_left, final_forecast,
-       if(earned < budget, (budget - earned) / nullif(work_days_left, 0), NULL) AS needed_per_day,
+       if(work_days IS NULL, NULL, days_over - coalesce(work_day, 0))::INT AS work_days_behind,
+       final_forecast, days_left::INT AS work_days_left,
+       if(earned < budget AND work_days_behind <= 1, (budget - earned) / nullif(days_left, 0), NULL)
+           AS needed_per_day,
        CASE WHEN work_days IS NULL THEN 'no_data' WHEN earned >= budget THEN 'met'
+            WHEN work_days_behind > 1 THEN 'stalled'
             WHEN final_forecast >= budget THEN 'on_track' ELSE 'at_risk' END AS outlook
 FROM ({_BUDGETS})
 LEFT JOIN lengths USING (market_id, metric) LEFT JOIN latest USING (market_id, metric)
-LEFT JOIN finals USING (market_id, metric)
+LEFT JOIN finals USING (market_id, metric),
+(SELECT count(*) FILTER (day(cal_date) < 23) AS days_over, count(*) - days_over AS days_left
+ FROM work_calendar WHERE work_day_flag AND cal_year = 2024 AND cal_month = 10)
 WHERE cal_year = 2024 AND cal_month = 10 AND budget IS NOT NULL
 """
 
+BUDGET_OUTLOOK = _OUTLOOK.replace(
+    _SERIES,
+    f"""SELECT * REPLACE (if(revenue_date <= '2024-10-23', daily_value, NULL) AS daily_value,
+                          if(revenue_date <= '2024-10-23', cum_value, NULL) AS cum_value)
+        FROM ({_SERIES})""",
+)
+
 # The report without the two columns that rest on a learned model.
 PACING_REPORT_ACTUALS = f"""{_WITH_OCTOBERS},
 workdays AS (
@@ -263,6 +275,56 @@ LEFT JOIN (SELECT * FROM ({_BUDGETS}) WHERE cal_year = 2024 AND cal_month = 10)
     USING (market_id, metric)
 """
 
+PAYMENT_REPORT_ACTUALS = PACING_REPORT_ACTUALS.replace(
+    _SERIES,
+    f"""SELECT * FROM ({_SERIES}) WHERE revenue_date < '2024-07-01'
+        UNION ALL
+        SELECT market_id, metric, revenue_date, year(revenue_date)::INT, month(revenue_date)::INT,
+               work_day, daily_value, cum_value
+        FROM ({WORKDAY_SERIES}) WHERE revenue_date >= '2024-07-01'""",
+)
+
+MONTH_END_FORECAST_REPLAY = f"""
+WITH series AS ({_SERIES}),
+runs AS (
+    SELECT run_date, report_year AS cal_year, report_month AS cal_month
+    FROM ({REPORTING_PERIOD}) WHERE should_run AND run_date <= '2024-10-23'
+),
+known AS NOT MATERIALIZED (
+    SELECT market_id, metric, run_date, revenue_date, daily_value
+    FROM series JOIN runs ON revenue_date <= run_date WHERE daily_value IS NOT NULL
+),
+cutoffs AS (
+    SELECT market_id, metric, run_date,
+           max(revenue_date, 3)[if(
+               arg_max(daily_value, revenue_date)::DECIMAL(38, 2) * 50 * count(*) < sum(daily_value),
+               3, 2)] AS cutoff
+    FROM known GROUP BY ALL
+),
+means AS (
+    SELECT market_id, metric, run_date, isodow(revenue_date) AS weekday,
+           {_mean("daily_value")} AS mean
+    FROM known JOIN cutoffs USING (market_id, metric, run_date)
+    WHERE revenue_date <= cutoff GROUP BY ALL
+),
+days AS (
+    SELECT *, isodow(revenue_date) AS weekday,
+           daily_value IS NOT NULL AND revenue_date <= cutoff AS is_settled,
+           max(revenue_date) FILTER (is_settled AND cum_value IS NOT NULL)
+               OVER (PARTITION BY market_id, metric, run_date) AS anchor
+    FROM series JOIN runs USING (cal_year, cal_month)
+    LEFT JOIN cutoffs USING (market_id, metric, run_date)
+)
+SELECT market_id, metric, run_date, cal_year AS report_year, cal_month AS report_month,
+       max(work_day) FILTER (is_settled) AS last_work_day,
+       sum(CASE WHEN revenue_date < anchor THEN 0 WHEN revenue_date = anchor THEN cum_value::DOUBLE
+                ELSE coalesce(mean, 0) END) AS forecast,
+       arg_max(cum_value, revenue_date) FILTER (revenue_date < '2024-10-01') AS actual,
+       forecast / nullif(actual::DOUBLE, 0) * 100 AS percent_of_actual
+FROM days LEFT JOIN means USING (market_id, metric, run_date, weekday)
+GROUP BY market_id, metric, run_date, cal_year, cal_month
+"""
+
 PACING_HEADLINE = f"""
 WITH standings AS (
     SELECT market_id, metric, trunc(arg_max(cumsum_diff, work_day))::BIGINT AS lead,

@@ -3,20 +3,24 @@ import random
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from opstally.operators import forecast
 from opstally.operators.forecast import ModelSettings
 from opstally.operators.pacing.series import METRICS, SERIES, to_marked_series
-from opstally.operators.tuning import months_before
+from opstally.operators.tuning import CANDIDATES, months_before
 from opstally.plans.forecast import run_tuning
 from opstally.queries import AS_OF, pacing_sql
 from opstally.queries import forecast as reports
 from opstally.queries.pacing import trim_unsettled
 from opstally.session import session_settings
 from opstally.sources.models import load_models, save_models
+from tests.feeds import OCTOBER, weekday_calendar
 from tests.support import assert_matches_sql, assert_rows, frame, write_tables
 
+CALENDAR = weekday_calendar(date(2024, 9, 1), AS_OF)
+
 
 def patterned_feed(last_valued=AS_OF, distorted_from=date.max):
     """Markets of very different size that earn triple on Fridays, with gaps and refunds.
@@ -86,8 +90,10 @@ def test_held_out_values_never_influence_a_prediction(spark, tmp_path):
 
 
 def test_unsettled_values_are_no_input_and_every_series_gets_a_finite_prediction(spark, tmp_path):
-    plain = write_tables(tmp_path / "plain", daily_revenue=patterned_feed())
-    distorted = write_tables(tmp_path / "other", daily_revenue=patterned_feed(distorted_from=AS_OF))
+    plain, distorted = (
+        write_tables(tmp_path / name, daily_revenue=feed, work_calendar=CALENDAR)
+        for name, feed in [("a", patterned_feed()), ("b", patterned_feed(distorted_from=AS_OF))]
+    )
     rows = reports.predict_daily_revenue(spark, plain).collect()
 
     assert_rows(reports.predict_daily_revenue(spark, distorted), rows)
@@ -96,6 +102,39 @@ def test_unsettled_values_are_no_input_and_every_series_gets_a_finite_prediction
     assert all((row.actual is not None) == row.is_settled for row in rows)
 
 
+@pytest.mark.parametrize(
+    "markets",
+    [
+        [lambda days: 10 * days, lambda days: 10 * (280 - days)],
+        [lambda days: [60, -10, -10, -10, -10, -10, -10][days % 7], lambda days: 0],
+    ],
+    ids=["opposite trends", "refunds that cancel the sales"],
+)
+def test_the_model_beats_the_mean_on_awkward_markets(spark, tmp_path, markets):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(281)]
+    feed = [
+        (market, day, day.year, day.month, day.day, 31 - day.day, 1, Decimal(amount(number)))
+        for market, amount in enumerate(markets)
+        for number, day in enumerate(days)
+    ]
+    errors = reports.train_revenue_models(spark, write_tables(tmp_path, daily_revenue=feed)).first()
+    assert errors.model_mae < 0.5 * errors.baseline_mae
+
+
+def test_predictions_on_the_first_workday_close_the_previous_month(spark, tmp_path):
+    data_dir = write_tables(tmp_path, daily_revenue=patterned_feed(), work_calendar=CALENDAR)
+    predicted = reports.predict_daily_revenue(spark, data_dir, OCTOBER)
+    assert_rows(predicted.select(F.month("revenue_date")).distinct(), [(9,)])
+
+
+def test_the_tuning_report_marks_one_best_candidate_that_beats_the_mean(spark, small_dir):
+    ranking = reports.tune_revenue_models(spark, small_dir)
+    assert ranking.count() == len(METRICS) * len(CANDIDATES)
+    best = ranking.where("is_best AND error_percent < baseline_error_percent")
+    lowest = ranking.groupBy("metric").agg(F.min("error_percent"))
+    assert_rows(best.select("metric", "error_percent"), lowest.collect())
+
+
 def test_the_newest_complete_model_is_loaded_and_predicts_the_same(spark, tmp_path):
     leveled = to_marked_series(frame(spark, "daily_revenue", patterned_feed()), with_level=True)
     for settings in ModelSettings(trees=1, depth=0), ModelSettings(2, 2, learning_rate=0.5):

@@ -1,4 +1,4 @@
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -10,31 +10,11 @@ from opstally.operators.pacing.comparison import compare_with_best_year
 from opstally.operators.pacing.headline import headlines
 from opstally.operators.pacing.periods import ReportingPeriod, period_on
 from opstally.operators.pacing.projection import project_to_month_end, with_projection
-from opstally.plans.pacing import run_pacing_report
+from opstally.plans.pacing import run_pacing_from_payments, run_pacing_report
 from opstally.queries import AS_OF, pacing, pacing_sql
+from tests.feeds import OCTOBER, october, weekday_calendar
 from tests.support import assert_matches_sql, assert_rows, data_files, frame, write_tables
 
-OCTOBER = date(2024, 10, 1)
-
-
-def october(year, values, market=1):
-    """Feed rows with the given daily totals on consecutive workdays, and no reputation."""
-    rows, so_far = [], 0
-    for day, value in enumerate(values, start=1):
-        amount = None if value is None else Decimal(str(value))
-        so_far += amount or 0
-        cumulative = None if value is None else so_far
-        rows.append((market, date(year, 10, day), year, 10, day, 31 - day, 1, amount, cumulative))
-    return rows
-
-
-def weekday_calendar(first, last):
-    rows, count = [], 0
-    for day in (first + timedelta(days) for days in range((last - first).days + 1)):
-        count = (0 if day.day == 1 else count) + (day.weekday() < 5)
-        rows.append((day, day.year, day.month, max(count, 1), day.weekday() < 5))
-    return rows
-
 
 def marked(spark, rows):
     return series.to_marked_series(frame(spark, "daily_revenue", rows)).where("metric = 'total'")
@@ -184,6 +164,35 @@ def test_a_rerun_replaces_only_its_own_run_date(spark, small_dir, tmp_path, mode
     )
 
 
+def test_a_backdated_report_sees_no_later_values(spark, small_dir, tmp_path, model_dir):
+    report = run_pacing_report(spark, small_dir, str(tmp_path), model_dir, date(2024, 10, 10))
+    assert report.where("current_total IS NOT NULL").agg(F.max("work_day")).first()[0] == 7
+
+
+def test_the_report_from_payments_matches_its_sql(spark, data_dir):
+    report = pacing.payments_to_pacing_report(spark, data_dir)
+    actuals = report.drop("predict_total_sum", "predict_percent_of_budget")
+    assert_matches_sql(actuals, pacing_sql.PAYMENT_REPORT_ACTUALS, data_dir)
+
+
+def test_a_late_payment_corrects_feed_and_report_without_doubling(spark, tmp_path):
+    payments = [(str(day), '{"day_sum": 30}', 1, datetime(2024, 10, day)) for day in (3, 2, 1)]
+    for known, totals in (2, (0.0, 30.0)), (3, (30.0, 60.0)):
+        data_dir = write_tables(
+            tmp_path / "in",
+            work_calendar=weekday_calendar(OCTOBER, date(2024, 10, 3)),
+            daily_revenue=october(2023, [20, 20]) + october(2024, [999, 999, 999]),
+            billing_transactions=payments[:known],
+        )
+        output = f"{tmp_path}/out"
+        report = run_pacing_from_payments(spark, data_dir, output, date(2024, 10, 3), OCTOBER)
+        assert_rows(
+            report.where("metric = 'total'").select("work_day", "best_year_total", "current_total"),
+            [(1, 20.0, totals[0]), (2, 40.0, totals[1]), (3, 40.0, None)],
+        )
+        assert spark.read.parquet(f"{output}/revenue_feed").count() == 5
+
+
 def test_nothing_is_published_on_a_day_off(spark, small_dir, tmp_path):
     sunday = date(2024, 10, 20)
     assert run_pacing_report(spark, small_dir, str(tmp_path), str(tmp_path), sunday).isEmpty()
