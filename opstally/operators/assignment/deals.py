@@ -56,7 +56,7 @@ def _billed_sums(deals: DataFrame, transactions: DataFrame) -> DataFrame:
         *(F.col(field).try_cast(_EXACT_TYPE).alias(field) for field in payloads.FIELDS),
         (F.col("day_sum").cast("double") - F.col("reputation_sum").cast("double")).alias("lead"),
     )
-    sums = {field: F.when(F.every(F.isnotnull(field)), F.try_sum(field)) for field in payloads.FIELDS}
+    sums = {name: F.when(F.every(F.isnotnull(name)), F.try_sum(name)) for name in payloads.FIELDS}
     # Amounts too large to sum exactly can still be compared.
     premium_leads = F.coalesce(sums["day_sum"] > sums["reputation_sum"], F.sum("lead") > 0)
     days = F.when(premium_leads, sums["premium_days"]).otherwise(sums["reputation_days"])

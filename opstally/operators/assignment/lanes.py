@@ -87,7 +87,7 @@ def _with_outside_load(
 
 
 def _revise(steps: DataFrame, earlier: DataFrame, ledger: Sequence[str]) -> DataFrame:
-    """Each lane's picks, with a checksum of the ``loads`` they rest on; ``earlier`` ones are reused."""
+    """Each lane's picks with a checksum of its ``loads``; ``earlier`` ones stay if that matches."""
     steps = materialize(steps, "steps")
     checksum = F.bit_xor(F.xxhash64("arrival", "account_id", "day_load")).alias("loads")
     lanes = steps.where(F.isnotnull("draw")).groupBy("lane").agg(checksum)

@@ -117,7 +117,7 @@ def with_duration(sized: DataFrame) -> DataFrame:
 
 
 def monthly_traffic(events: DataFrame, segment: str, run_date: date) -> DataFrame:
-    """Per ``segment``, its ``month_size`` in visitors before the run date and their booking rate."""
+    """Per ``segment``, its ``month_size`` in visitors before the run date, and their rate."""
     month = events.where(DayRange.before(run_date, DAYS_PER_MONTH).contains("event_date"))
     return baseline_rates(month, segment).withColumnRenamed("visitors", "month_size")
 

@@ -78,7 +78,8 @@ def training_examples(leveled: DataFrame) -> dict[str, DataFrame]:
     A metric whose values are all zero needs no model and is left out.
     """
     weight = F.sum(F.abs(_scale()))
-    label = or_zero(ratio(F.sum((F.col("daily_value") - F.col("level")) * F.signum(_scale())), weight))
+    excess = (F.col("daily_value") - F.col("level")) * F.signum(_scale())
+    label = or_zero(ratio(F.sum(excess), weight))
     # The learners sample by position and break ties on the last bit. One sorted file of floats,
     # which is no longer than the calendar, therefore makes training repeatable.
     examples = materialize(

@@ -17,7 +17,7 @@ _MONTH = ["report_year", "report_month"]
 
 
 def _standings(series: DataFrame) -> DataFrame:
-    """Per value, what is ``settled`` while it is the latest: ``through`` when, and weekday means."""
+    """What is ``settled`` while each value is the latest: ``through`` when, and weekday means."""
     value, day = F.col("daily_value"), F.col("revenue_date")
     by_date = Window.partitionBy(*SERIES).orderBy(day)
     so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
@@ -34,7 +34,7 @@ def _standings(series: DataFrame) -> DataFrame:
 
 
 def _forecast_columns(days: Column, settled: Column) -> list[Column]:
-    """The last settled total among a month's ``days``, plus the weekday's mean for each later day."""
+    """The last settled total among a month's ``days``, plus a weekday mean for each later day."""
 
     def is_done(day: Column) -> Column:
         return day["has_value"] & (day["revenue_date"] <= settled["through"])

@@ -1,7 +1,5 @@
 """Decoding of the JSON ``payload`` that billing stores with each transaction."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +22,8 @@ def with_amounts(transactions: DataFrame) -> DataFrame:
     """
 
     def amount(value: Column) -> Column:
-        refusal = F.raise_error(F.concat(F.lit("a payment is out of range: "), value.cast("string")))
-        cents = F.coalesce(value.try_cast("decimal(26,2)"), refusal)
+        refusal = F.concat(F.lit("a payment is out of range: "), value.cast("string"))
+        cents = F.coalesce(value.try_cast("decimal(26,2)"), F.raise_error(refusal))
         return F.when(is_number(value), cents).otherwise(0)
 
     parsed = transactions.withColumn("_json", parse_object(F.col("payload"), _AMOUNT_KEYS))

@@ -35,7 +35,8 @@ _RECORD_SCHEMA = """
     end_month_orgs bigint, today_orgs bigint, survivors bigint, unapplied_filters array<string>,
     replaced_by bigint, log_day date"""
 _WARNING_SCHEMA = """
-    request_id bigint, deal_id string, transaction_ids array<string>, warning string, log_day date"""
+    request_id bigint, deal_id string, transaction_ids array<string>, warning string,
+    log_day date"""
 _QUARANTINE_SCHEMA = "txn_id string, payload string, problem string"
 
 

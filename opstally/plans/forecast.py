@@ -58,7 +58,7 @@ def run_training(
 def run_prediction(
     spark: SparkSession, source: Source, output_dir: str, model_dir: str, run_date: date
 ) -> DataFrame:
-    """Score every day of the run date's reporting month into ``<output_dir>/revenue_predictions``."""
+    """Score every day of the reporting month into ``<output_dir>/revenue_predictions``."""
     month = period_on(read_table(spark, source, "work_calendar"), run_date).month
     revenue = known_on(read_table(spark, source, "daily_revenue"), run_date)
     with scratch_scope(spark):

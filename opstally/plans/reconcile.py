@@ -104,11 +104,12 @@ def _report(views: DataFrame, found: DataFrame, left: DataFrame, *sizes: DataFra
         *sizes,
     )
     days, alert_only = F.count("event_date"), F.bool_or("alert_only")
+    without_source = F.count_if(F.col("source_rows") == 0)
     totals = ["bad_hours_before", "bad_hours_after", "rows_before", "rows_after"]
     return figures.groupBy("view_name").agg(
         F.when(days == 0, "ok").when(alert_only, "alert").otherwise("repaired").alias("status"),
         days.alias("problem_days"),
-        F.when(alert_only, 0).otherwise(F.count_if(F.col("source_rows") == 0)).alias("dropped_days"),
+        F.when(alert_only, 0).otherwise(without_source).alias("dropped_days"),
         *(or_zero(F.sum(name)).alias(name) for name in totals),
     )
 

@@ -164,7 +164,8 @@ def budget_attainment(spark: SparkSession, data_dir: str, month: date = AS_OF_MO
 def budget_outlook(spark: SparkSession, data_dir: str, run_date: date = AS_OF) -> DataFrame:
     """Which series will miss their budget, and what they would have to earn per workday."""
     month = run_date.replace(day=1)
-    workdays = periods.workdays_around(read_table(spark, data_dir, "work_calendar"), month, run_date)
+    calendar = read_table(spark, data_dir, "work_calendar")
+    workdays = periods.workdays_around(calendar, month, run_date)
     rows, projected = _rows_and_projection(spark, data_dir, month, run_date)
     return budget.outlook(rows, projected, _budgets(spark, data_dir), month, *workdays)
 

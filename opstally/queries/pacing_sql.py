@@ -297,7 +297,8 @@ known AS NOT MATERIALIZED (
 cutoffs AS (
     SELECT market_id, metric, run_date,
            max(revenue_date, 3)[if(
-               arg_max(daily_value, revenue_date)::DECIMAL(38, 2) * 50 * count(*) < sum(daily_value),
+               arg_max(daily_value, revenue_date)::DECIMAL(38, 2) * 50 * count(*)
+                   < sum(daily_value),
                3, 2)] AS cutoff
     FROM known GROUP BY ALL
 ),

@@ -84,4 +84,5 @@ class AssignmentLog:
     def _with_journal(self, stored: DataFrame, days: Sequence | None) -> DataFrame:
         if not self._journal.partitions():
             return stored
-        return _over(latest_rows(self._journal.read(days), DEAL_DAY, ["batch"]).drop("batch"), stored)
+        latest = latest_rows(self._journal.read(days), DEAL_DAY, ["batch"])
+        return _over(latest.drop("batch"), stored)

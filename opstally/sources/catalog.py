@@ -83,7 +83,7 @@ class ViewCatalog:
     def usable_views(
         self, events: DataFrame, to_repair: bool = False
     ) -> tuple[list[ViewSpec], dict[str, str]]:
-        """The views whose declarations fit ``events``, and what is wrong with each of the others."""
+        """The views whose declarations fit ``events``, and what is wrong with each other one."""
         views = self.views()
         if not views:
             raise ValueError(f"no table in {self.database} declares a filter")
@@ -99,11 +99,11 @@ class ViewCatalog:
     def append_once(
         self, events: DataFrame, views: Sequence[ViewSpec], tag: str, is_retry: bool
     ) -> None:
-        """Add to each view what it selects from ``events``, in files whose names start with ``tag``.
+        """Add to each view what it selects from ``events``, in files named after ``tag``.
 
         A retry adds only what such files lack. Events that a repair has taken in are left out.
         """
-        days = [row[0] for row in events.select("event_date").distinct().collect()] if is_retry else []
+        days = events.agg(F.collect_set("event_date")).first()[0] if is_retry else []
 
         def append(view: ViewSpec) -> None:
             table = self.spark.table(self.table(view.name))
@@ -138,7 +138,8 @@ class ViewCatalog:
         if not all(self._is_stored_by_day(view.name) for view in damaged):
             raise ValueError("a view must be partitioned by event_date alone to be repaired")
         on_any_day = F.col("event_date").isin([day for own in days.values() for day in own])
-        latest = events.where(on_any_day).groupBy("event_date").agg(F.max("loaded_at").cast("string"))
+        last_loaded = F.max("loaded_at").cast("string")
+        latest = events.where(on_any_day).groupBy("event_date").agg(last_loaded)
         loaded = dict(latest.dropna().collect())
 
         def reload(view: ViewSpec) -> None:

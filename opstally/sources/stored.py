@@ -24,7 +24,7 @@ _EMPTY_FILE = "empty"
 
 
 def new_attempt() -> dict[str, str]:
-    """A write setting. Under the default one, a commit would adopt what a killed run left behind."""
+    """A write setting without which a commit would adopt what a killed run left behind."""
     return {"mapreduce.job.application.attempt.id": str(secrets.randbits(30) + 1)}
 
 

@@ -51,9 +51,12 @@ def _decide(
         return assign_in_order(batch, nearby, policy, ledger)
 
     accepted = earlier.where(F.isnull("reject_reason"))
-    given = listed.rows_of(accepted, "manager_id").select("deal_id").union(entries.select("crm_deal_id"))
+    given = listed.rows_of(accepted, "manager_id").select("deal_id")
+    their_deals = Keys(given.union(entries.select("crm_deal_id")))
     standing = latest_rows(
-        Keys(given).rows_of(accepted, "deal_id"), [*ledger, "deal_id"], ["batch", "ts", "request_id"]
+        their_deals.rows_of(accepted, "deal_id"),
+        keys=[*ledger, "deal_id"],
+        order=["batch", "ts", "request_id"],
     )
     redelivered = Keys(batch.select("request_id")).rows_of(earlier, "request_id")
     fresh = batch.join(redelivered, "request_id", "left_anti")

@@ -28,7 +28,9 @@ def _add_batch(stored: DataFrame, fresh: DataFrame, number: int) -> DataFrame:
     )
 
 
-def keep_conversion(events: DataFrame, output_dir: str, interval: str | None = None) -> RunningStream:
+def keep_conversion(
+    events: DataFrame, output_dir: str, interval: str | None = None
+) -> RunningStream:
     """Keep the trials, successes and rate of each experiment's two arms in ``<output_dir>/rates``.
 
     Every event counts once, however late or often it is delivered. Counted events are stored by

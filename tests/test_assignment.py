@@ -169,7 +169,8 @@ def test_records_match_deciding_by_hand_wherever_the_inputs_come_from(spark, tmp
     assert_rows(records, [row for row in by_hand if row[1]])
     floored = records.where("was_floored").select("request_id", "deal_id").collect()
     warnings = spark.read.parquet(f"{tmp_path}/out/duration_warnings")
-    assert_rows(warnings.select("request_id", "transaction_ids"), [(n, [deal]) for n, deal in floored])
+    expected = [(number, [deal]) for number, deal in floored]
+    assert_rows(warnings.select("request_id", "transaction_ids"), expected)
 
 
 def test_a_later_run_reads_only_its_own_days_of_the_stored_log(spark, tmp_path):

@@ -6,10 +6,10 @@ import pytest
 
 from opstally.plans.assignment import read_facts
 from opstally.session import session_settings
-from opstally.sources.tables import read_table, stream_table
+from opstally.sources.tables import stream_table
 from opstally.streaming import assignment, experiments, managers, revenue
 from tests.feeds import OCTOBER, weekday_calendar
-from tests.support import land_file, write_tables
+from tests.support import frame, land_file, write_tables
 
 START = datetime(2024, 10, 1, 12)
 TODAY = datetime(2024, 10, 23, 12)
@@ -24,8 +24,9 @@ def moment(number):
 
 def payments(spark, folder, days):
     calendar = weekday_calendar(OCTOBER, TODAY.date())
-    calendar = read_table(spark, write_tables(folder / "in", work_calendar=calendar), "work_calendar")
-    history = [(str(n), f'{{"day_sum": {n}}}', n % 999, moment(n)) for n in range(0, days * ROWS_PER_DAY, 20)]
+    calendar = frame(spark, "work_calendar", calendar)
+    numbers = range(0, days * ROWS_PER_DAY, 20)
+    history = [(str(n), f'{{"day_sum": {n}}}', n % 999, moment(n)) for n in numbers]
 
     def start(stream, output):
         return revenue.keep_daily_revenue(stream, calendar, output, EVERY_MOMENT)
@@ -57,7 +58,7 @@ def _requests(folder, days):
     data_dir = write_tables(
         folder / "in",
         crm_deals=[(f"deal{n}", "won", None, [f"txn{n}"]) for n in range(999)],
-        billing_transactions=[(f"txn{n}", f'{{"day_sum": {n}, "features": {{}}}}') for n in numbers],
+        billing_transactions=[(f"txn{n}", f'{{"day_sum":{n},"features":{{}}}}') for n in numbers],
         manager_roster=[(manager, 0) for manager in range(50)],
         activity_log=[(n % 50, "user", START + timedelta(seconds=n)) for n in numbers],
         assignment_log=[(f"entry{n}", f"old{n}", moment(n), n % 50, 1, []) for n in numbers],
@@ -111,5 +112,6 @@ def cost_of_one_row(spark, folder, scenario, days):
 def test_ten_times_the_history_does_not_make_a_batch_dearer(spark, tmp_path, scenario):
     # Vectored reads would bypass the file system's counters.
     with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
-        short, long = (cost_of_one_row(spark, tmp_path / str(d), scenario, d) for d in (SHORT, LONG))
+        short = cost_of_one_row(spark, tmp_path / "short", scenario, SHORT)
+        long = cost_of_one_row(spark, tmp_path / "long", scenario, LONG)
     assert 0 < long < 1.5 * short

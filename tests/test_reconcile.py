@@ -81,7 +81,7 @@ def test_a_newly_declared_table_is_found_with_its_definition(spark, catalog):
     assert replace(found, columns=view.columns) == view
 
 
-def test_filters_that_look_like_secrets_work_and_broken_ones_stop_no_others(spark, catalog, tmp_path):
+def test_filters_may_look_like_secrets_and_broken_ones_stop_no_others(spark, catalog, tmp_path):
     predicates = {
         "by_url": "page_url LIKE 'x%'",
         "hourly": "event_type = 'hourly_digest'",

@@ -92,7 +92,8 @@ def test_bound_types_and_ids_reach_the_scan(spark, small_dir, plan_of):
 @pytest.mark.parametrize("count", [0, 3, MAX_PUSHED_KEYS + 1])
 def test_a_lookup_gives_the_same_rows_for_few_keys_and_for_many(spark, count):
     keys = Keys(frame(spark, "id bigint", zip([None, *range(count), *range(count)])))
-    assert_rows(keys.rows_of(hot_rows(spark), "key"), hot_rows(spark).where(f"key < {count}").collect())
+    rows = hot_rows(spark)
+    assert_rows(keys.rows_of(rows, "key"), rows.where(rows.key < count).collect())
 
 
 def hot_rows(spark):

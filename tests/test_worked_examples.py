@@ -25,7 +25,8 @@ def totals(report, *columns):
 
 def event(number, days_ago=1, **values):
     day = AS_OF - timedelta(days_ago)
-    return {"event_id": number, "event_date": day, "event_time": datetime.combine(day, time(9))} | values
+    moment = datetime.combine(day, time(9))
+    return {"event_id": number, "event_date": day, "event_time": moment, **values}
 
 
 def visits(arm, visitors, bookings, days_ago=1):
@@ -44,7 +45,7 @@ def test_budget_outlook_counts_days_by_the_calendar_and_sets_stalled_feeds_apart
     data_dir = write_tables(
         tmp_path,
         work_calendar=CALENDAR,
-        daily_revenue=[row for market, values in feeds.items() for row in october(2024, values, market)],
+        daily_revenue=[row for market in feeds for row in october(2024, feeds[market], market)],
         revenue_budget=[budget(*pair) for pair in enumerate([160, 230, 300, 300, 300], 1)],
     )
     columns = "market_id", "work_days_behind", "work_days_left", "needed_per_day", "outlook"
@@ -96,7 +97,9 @@ def test_pacing_backfill(spark, three_years):
 def test_company_pacing(spark, three_years):
     report = pacing.company_pacing(spark, three_years)
     assert_rows(
-        totals(report, "work_day", "best_year", "current_total", "cumsum_diff", "percent_of_budget"),
+        totals(
+            report, "work_day", "best_year", "current_total", "cumsum_diff", "percent_of_budget"
+        ),
         [(1, 2023, 20, -50.0, 20.0), (2, 2023, 40, -20.0, 40.0), (3, 2023, 75, 50.0, 75.0)],
     )
 
@@ -154,7 +157,11 @@ def four_deals(tmp_path_factory):
 def test_deal_billing_gaps(spark, four_deals):
     assert_rows(
         assignment.deal_billing_gaps(spark, four_deals),
-        [("t1", "shared", 2, "a"), ("unbilled", "not_billed", 1, "c"), ("t3", "unclaimed", 0, None)],
+        [
+            ("t1", "shared", 2, "a"),
+            ("unbilled", "not_billed", 1, "c"),
+            ("t3", "unclaimed", 0, None),
+        ],
     )
 
 
