@@ -46,7 +46,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``token_ids`` and ``n_tokens``. A null or empty text has none."""
     encoded = with_token_ids(docs, load_codec())
-    return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
+    n_tokens = F.size("token_ids").cast("bigint")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids")
 
 
 STAGES = [
