@@ -153,7 +153,7 @@ class CgkIndex:
     """Items of at least ``MIN_ITEM_CHARS`` characters, hashed often enough for a target recall.
 
     Repetitions are added until that share of trial copies collides with their items. Each copy
-    has the full ``edit_rate``; closer copies are found more surely. ``recall`` is the share reached.
+    has the full ``edit_rate``; closer ones are found more surely. ``recall`` is the share reached.
     """
 
     def __init__(self, items: Sequence[str], edit_rate: float, target_recall: float, seed: int):

@@ -14,9 +14,9 @@ class SparseVector(NamedTuple):
     buckets: np.ndarray
     values: np.ndarray
 
-    def dot(self, weights: np.ndarray) -> np.ndarray:
-        """The product with a weight per bucket, or with a column of them for each of many models."""
-        return np.einsum("i,i...", self.values, weights[self.buckets])
+    def dot(self, weights: np.ndarray) -> float:
+        """The product with a weight per bucket."""
+        return float((self.values * weights[self.buckets]).sum())
 
 
 def ngram_hashes(units: np.ndarray, max_order: int) -> Iterator[np.ndarray]:

@@ -86,7 +86,7 @@ class LanguageTraining:
 
 
 def _contests(families: Mapping[str, Sequence[str]]) -> dict[tuple[str, ...], dict[str, int]]:
-    """For the SVM of each family and of each two related languages, the side each language is on."""
+    """For the SVM of each family and of each two relatives, the side each language is on."""
     languages = [language for members in families.values() for language in members]
     contests = {}
     for family, members in families.items():
@@ -100,16 +100,16 @@ def _certainty(lead: float) -> float:
 
 
 class LanguageModel:
-    """The languages by family, and a column of weights for each SVM."""
+    """The languages by family, and a row of weights for each SVM."""
 
     def __init__(
         self, training: LanguageTraining, families: Mapping[str, Sequence[str]], weights: np.ndarray
     ):
         self.training, self.families, self.weights = training, families, weights
-        self.columns = {contest: column for column, contest in enumerate(_contests(families))}
+        self.rows = {contest: row for row, contest in enumerate(_contests(families))}
 
     def _margins(self, vector: SparseVector, contests: Sequence[tuple[str, ...]]) -> list[float]:
-        return [float(vector.dot(self.weights[self.columns[contest]])) for contest in contests]
+        return [vector.dot(self.weights[self.rows[contest]]) for contest in contests]
 
     def identify(self, text: str) -> tuple[str, str | None, float]:
         if not self.families or not any(map(str.isalpha, text)):
@@ -125,7 +125,8 @@ class LanguageModel:
             leads[one].append(margin)
             leads[other].append(-margin)
         language = max(leads, key=lambda it: (sum(lead > 0 for lead in leads[it]), min(leads[it])))
-        return language, family, _certainty((best - runner_up) / 2) * _certainty(min(leads[language]))
+        score = _certainty((best - runner_up) / 2) * _certainty(min(leads[language]))
+        return language, family, score
 
 
 def _draw_examples(docs: DataFrame, per_language: int) -> DataFrame:
@@ -150,7 +151,7 @@ def _draw_examples(docs: DataFrame, per_language: int) -> DataFrame:
 def train_language_model(
     docs: DataFrame, training: LanguageTraining = LanguageTraining()
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``. Rows without a language or a letter, and repeats, are ignored."""
+    """Learn ``lang`` from ``text``, ignoring repeats and rows without a language or a letter."""
     examples = materialize(_draw_examples(docs, training.examples_per_language), "language-sample")
     families = group_by_family(row.lang for row in examples.select("lang").distinct().collect())
     contests = _contests(families)

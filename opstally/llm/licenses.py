@@ -33,7 +33,8 @@ def _gated_rules(words: Column, signatures: Sequence[Signature]) -> Column:
         )
         for keyword in signature.keywords:
             by_keyword.setdefault(keyword, []).append(priority)
-    table, gates = constant(rules, f"array<{_RULE}>"), constant(by_keyword, "map<string,array<int>>")
+    table = constant(rules, f"array<{_RULE}>")
+    gates = constant(by_keyword, "map<string,array<int>>")
     keywords = F.array_intersect(words, F.map_keys(gates))
     opened = F.array_distinct(F.flatten(F.transform(keywords, lambda keyword: gates[keyword])))
     return F.transform(opened, lambda priority: table[priority])
@@ -78,7 +79,8 @@ def _overrules(one: Column, other: Column) -> Column:
 
     overlap = (one["start"] < other["end"]) & (other["start"] < one["end"])
     nested = covers(one, other) != covers(other, one)
-    return overlap & F.when(nested, covers(one, other)).otherwise(one["priority"] < other["priority"])
+    is_earlier = one["priority"] < other["priority"]
+    return overlap & F.when(nested, covers(one, other)).otherwise(is_earlier)
 
 
 def _not_overruled(detections: Column) -> Column:

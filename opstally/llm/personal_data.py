@@ -53,7 +53,9 @@ def score_patterns(edges: DataFrame, beliefs: DataFrame, settings: Bootstrap) ->
     # Decimals add up the same in any order.
     weight = F.col("confidence").cast("decimal(7,6)")
     evidence = [
-        F.struct(F.sum(F.when(F.col("kind") == kind, weight)).alias("sum"), F.lit(kind).alias("kind"))
+        F.struct(
+            F.sum(F.when(F.col("kind") == kind, weight)).alias("sum"), F.lit(kind).alias("kind")
+        )
         for kind in SEED_KINDS
     ]
     unknown = F.count_if(F.isnull("kind"))
@@ -67,7 +69,7 @@ def score_patterns(edges: DataFrame, beliefs: DataFrame, settings: Bootstrap) ->
 
 
 def discover(mentioned: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Each ``instance`` that is no seed but fills a trusted pattern: ``kind`` and ``confidence``."""
+    """The ``kind`` and ``confidence`` of each new ``instance`` that fills a trusted pattern."""
     graph = mentioned.select("instance", "kind", F.explode("patterns").alias("pattern"))
     graph = graph.groupBy("pattern", "instance").agg(F.min("kind").alias("kind"))
     graph = materialize(graph, "pattern-graph")

@@ -96,7 +96,8 @@ def with_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
 
     Spans of different rules may overlap. A null or empty text has none.
     """
-    return docs.withColumn("secrets", map_shards(SecretScanner(rules).spans, SPANS, text_or_empty()))
+    found = map_shards(SecretScanner(rules).spans, SPANS, text_or_empty())
+    return docs.withColumn("secrets", found)
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:

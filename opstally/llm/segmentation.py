@@ -35,7 +35,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def viterbi(name: str, known: Iterable[dict], total: float) -> list[str]:
-    """The likeliest words of ``name``, given the ``count`` of each known part, ``start`` to ``end``.
+    """The likeliest words of ``name``. Each known part has a ``start``, ``end`` and ``count``.
 
     Among equally likely splits, the one with the longest last word wins.
     """
@@ -84,10 +84,11 @@ def segment_names(
         .withColumn("end", F.explode(F.sequence(start + 1, last_end)))
         .withColumn("word", name.substr(start + 1, end - start))
     )
+    known_part = F.when(F.col("count") > 0, F.struct(start, end, "count"))
     lattices = (
         join_summary(parts, vocabulary, ["word"])
         .groupBy(name)
-        .agg(F.collect_list(F.when(F.col("count") > 0, F.struct(start, end, "count"))).alias("known"))
+        .agg(F.collect_list(known_part).alias("known"))
     )
     words = map_values(partial(viterbi, total=total), "array<string>", name, F.col("known"))
     return lattices.select(name, words.alias("words"))

@@ -59,7 +59,8 @@ def visible_text(html: Column) -> Column:
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
     table = constant(
-        [asdict(rule) for rule in ordered], "array<struct<verdict string, host string, path string>>"
+        [asdict(rule) for rule in ordered],
+        "array<struct<verdict string, host string, path string>>",
     )
 
     def fits(rule: Column) -> Column:
@@ -69,8 +70,10 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return F.get(F.filter(table, fits), 0)
 
 
-def _block_scores(addresses: DataFrame, word_counts: DataFrame, unwanted: Sequence[str]) -> DataFrame:
-    """For each distinct ``host`` and ``path`` with a letter, the chance that it is to be blocked."""
+def _block_scores(
+    addresses: DataFrame, word_counts: DataFrame, unwanted: Sequence[str]
+) -> DataFrame:
+    """For each distinct ``host`` and ``path`` with a letter, the chance that it is unwanted."""
     readable_path = F.coalesce(F.try_url_decode("path"), "path")
     names = addresses.distinct().withColumn(
         "name", F.explode(letter_runs(F.concat_ws(" ", "host", readable_path)))
@@ -110,7 +113,7 @@ def judge_urls(
 ) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``block_score``.
 
-    ``word_counts`` is the unigram model, as ``count_words`` gives it. The longest fitting rule wins,
+    ``word_counts`` is the unigram model that ``count_words`` gives. The longest fitting rule wins,
     and blocking wins a tie. Without a rule, a score above ``threshold`` blocks. A null URL, or one
     without ``://``, has an empty host and path; a URL without letters scores 0. Repeated URLs are
     each judged but teach the model once. Columns other than ``page_id`` and ``url`` are not read.

@@ -47,4 +47,4 @@ def column_by_id(data_dir: str, table: str, column: str) -> dict:
 
 
 def in_id_order(rows: DataFrame, column: str) -> list:
-    return [row[1] for row in sorted(rows.select("doc_id", column).collect(), key=lambda row: row[0])]
+    return [value for _, value in sorted(rows.select("doc_id", column).collect())]

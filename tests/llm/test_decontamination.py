@@ -67,7 +67,9 @@ def test_copies_with_all_allowed_edits_are_found_and_worse_ones_never():
 
     def search(edit_rate):
         copies = [edited(ITEMS[n], int(edit_rate * len(ITEMS[n])), draw) for n in numbers]
-        texts = [f"{prose(-n, n)} {copy} {prose(n, 9, 'zu xi')}" for n, copy in enumerate(copies, 99)]
+        texts = [
+            f"{prose(n, n)} {copy} {prose(n, 9, 'zu xi')}" for n, copy in enumerate(copies, 99)
+        ]
         distances = [substring_distance(ITEMS[n], text) for n, text in zip(numbers, texts)]
         expected = [[(n, d)] * (d <= len(ITEMS[n]) // 10) for n, d in zip(numbers, distances)]
         return block.search(texts), expected

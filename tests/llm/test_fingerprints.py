@@ -30,7 +30,8 @@ def lines(numbers):
 
 def test_fingerprints_are_equal_exactly_for_equal_multisets_of_paragraphs(spark):
     texts = [*TEXTS, "a\n" * 2**16]
-    fingerprints = list(map(tuple, in_id_order(with_fingerprint(documents(spark, texts)), "fingerprint")))
+    rows = with_fingerprint(documents(spark, texts))
+    fingerprints = list(map(tuple, in_id_order(rows, "fingerprint")))
     multisets = [tuple(sorted(text.split())) for text in texts]
     assert len(set(multisets)) < len(set(texts))
     assert len(set(fingerprints)) == len(set(multisets)) == len(set(zip(fingerprints, multisets)))

@@ -28,7 +28,8 @@ SYLLABLES = {
 
 
 def labelled(spark, per_language=40):
-    rows = [(n, prose(n, 40, SYLLABLES[code]), code) for code in SYLLABLES for n in range(per_language)]
+    numbers = range(per_language)
+    rows = [(n, prose(n, 40, SYLLABLES[code]), code) for code in SYLLABLES for n in numbers]
     return frame(spark, LABELLED, rows)
 
 
@@ -42,7 +43,8 @@ def test_languages_are_grouped_by_family():
 
 def test_an_svm_puts_separable_examples_on_or_beyond_its_margins():
     training = replace(LanguageTraining(), epochs=200, cost=1e6)
-    vectors = [training.features(prose(n, 30, SYLLABLES[code])) for n in range(20) for code in ("da", "nb")]
+    texts = [prose(n, 30, SYLLABLES[code]) for n in range(20) for code in ("da", "nb")]
+    vectors = [training.features(text) for text in texts]
     signs = [1, -1] * 20
     weights = training.fit(vectors, signs)
     assert abs(min(sign * vector.dot(weights) for vector, sign in zip(vectors, signs)) - 1) < 0.01
@@ -60,7 +62,8 @@ def test_the_sample_is_bounded_and_the_model_does_not_depend_on_the_partitioning
     rows, training = labelled(spark, 300), LanguageTraining(examples_per_language=20)
     drawn = language._draw_examples(rows, training.examples_per_language)
     assert_rows(drawn.groupBy("lang").count(), [(code, 20) for code in SYLLABLES])
-    first, again = (train_language_model(r, training) for r in (rows, rows.union(rows).repartition(5)))
+    first = train_language_model(rows, training)
+    again = train_language_model(rows.union(rows).repartition(5), training)
     assert np.array_equal(first.weights, again.weights)
 
 
@@ -93,4 +96,5 @@ def test_held_out_labels_never_influence_a_prediction(spark, small_dir, tmp_path
     docs = read_corpus_table(spark, small_dir, "documents")
     falsified = docs.withColumn("lang", F.when(is_held_out(), "xx").otherwise(docs.lang))
     falsified.write.parquet(f"{tmp_path}/documents.parquet")
-    assert_rows(queries.languages(spark, str(tmp_path)), queries.languages(spark, small_dir).collect())
+    expected = queries.languages(spark, small_dir).collect()
+    assert_rows(queries.languages(spark, str(tmp_path)), expected)

@@ -34,7 +34,8 @@ def plain_detections(text, signatures=SIGNATURES):
     standing = [
         (min(own), max(own) + 1, signatures[priority].label)
         for own, priority in found
-        if not any(own < other or own & other and not other < own and p < priority for other, p in found)
+        if not any(own < other for other, _ in found)
+        if not any(own & other and not other < own and rank < priority for other, rank in found)
     ]
     return sorted(standing)
 

@@ -29,7 +29,7 @@ def plain_seeds(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and luhn(value)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda card: 12 <= len(digits(card)) <= 19 and luhn(card)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
     return [
@@ -46,7 +46,8 @@ def marked(spark, texts, settings=Bootstrap()):
 
 
 def test_seeds_equal_the_plain_expressions():
-    fragments = [*"@.-+ _(é😀1", "a@b.c", "0.0", ".255", ".256", ".0007", "4111 1111 1111 1111", "+12345"]
+    numbers = ["0.0", ".255", ".256", ".0007", "4111 1111 1111 1111", "+12345"]
+    fragments = [*"@.-+ _(é😀1", "a@b.c", *numbers]
     texts = scrambles(1, fragments, 20_000)
     assert {span.kind for text in texts for span in seed_spans(text)} == set(SEED_KINDS)
     assert [seed_spans(text) for text in texts] == [plain_seeds(text) for text in texts]
@@ -98,7 +99,7 @@ def test_copies_and_contexts_of_mixed_kinds_earn_no_trust(spark):
 def test_odd_rows(spark):
     text = "😀 a@b.cc 1.2.3.4@x.yy"
     spans = [("email", 2, 8), ("email", 9, 21), ("ip", 9, 16)]
-    rows = [(1, text), (1, text), (1, "clean"), (None, text), *((2, blank) for blank in BLANK_TEXTS)]
+    rows = [(1, text), (1, text), (1, "clean"), (None, text), *((2, own) for own in BLANK_TEXTS)]
     docs = with_clashing_columns(frame(spark, DOCUMENT, rows))
 
     found = [(n, list(map(tuple, own))) for n, own in find_personal_data(docs).collect()]

@@ -19,7 +19,9 @@ SECRET = "password=made-up-for-this-test"
 
 def write_corpus(spark, folder, texts, labels):
     tables = {
-        "documents": frame(spark, DOCUMENTS, [(n, t, "xx", "web", len(t)) for n, t in enumerate(texts)]),
+        "documents": frame(
+            spark, DOCUMENTS, [(n, text, "xx", "web", len(text)) for n, text in enumerate(texts)]
+        ),
         "labels": frame(spark, "doc_id bigint, quality int", labels),
         "benchmark": frame(spark, "item_id bigint, text string", [(1, ITEM)]),
     }
@@ -32,7 +34,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     clean = [prose(seed, 200) for seed in range(60)]
     junk = [prose(seed, 200).upper().replace(" ", "!! ") for seed in range(60, 90)]
     long = prose(200, 20_000)
-    texts = [*clean, *junk, long, f"{prose(201, 200)} {SECRET} ka", clean[0], f"{long} ka", f"ka {ITEM}"]
+    leaking, near_copy, quoting = f"{prose(201, 200)} {SECRET} ka", f"{long} ka", f"ka {ITEM}"
+    texts = [*clean, *junk, long, leaking, clean[0], near_copy, quoting]
     labels = [(number, int(number < len(clean))) for number in range(len(clean + junk))]
 
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, labels)).collect()
@@ -71,7 +74,8 @@ def test_redaction_keeps_the_length_true(spark, tmp_path):
 def split_dir(spark, small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("split")
     for name in "documents", "labels":
-        read_corpus_table(spark, small_dir, name).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+        rows = read_corpus_table(spark, small_dir, name)
+        rows.repartition(2).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -86,7 +90,9 @@ def split_dir(spark, small_dir, tmp_path_factory):
         (queries.token_round_trip, 2),
     ],
 )
-def test_row_wise_reports_scan_once_and_shuffle_nothing(spark, split_dir, capsys, report, python_passes):
+def test_row_wise_reports_scan_once_and_shuffle_nothing(
+    spark, split_dir, capsys, report, python_passes
+):
     report(spark, split_dir).explain()
     plan = capsys.readouterr().out
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)

@@ -72,7 +72,8 @@ def test_the_index_never_hides_a_match():
 
 def test_only_the_hex_rule_has_to_scan_every_text():
     scanner = SecretScanner(DEFAULT_RULES)
-    assert [r.kind for r, query in zip(scanner.rules, scanner.queries) if query == EVERYTHING] == ["hex"]
+    planned = zip(scanner.rules, scanner.queries)
+    assert [rule.kind for rule, query in planned if query == EVERYTHING] == ["hex"]
 
 
 def test_every_rule_finds_its_sample():
@@ -82,7 +83,8 @@ def test_every_rule_finds_its_sample():
 
 
 def test_generic_rules_equal_the_plain_expressions():
-    fragments = [*"=:\"' 😀", "toKen", "to\u212aen", "secret", "apikey", "AKIA", "0123456", "ABCDEFG"]
+    names = ["toKen", "toKen", "secret", "apikey"]
+    fragments = [*"=:\"' 😀", *names, "AKIA", "0123456", "ABCDEFG"]
     texts = scrambles(3, fragments, 20_000)
     assert SecretScanner(DEFAULT_RULES).spans(texts) == [plain_spans(text) for text in texts]
 

@@ -33,7 +33,8 @@ def plain_simhash(text):
 def plain_groups(fingerprints, max_distance):
     groups = []
     for one in set(fingerprints):
-        near = [g for g in groups if any(((one ^ f) % 2**64).bit_count() <= max_distance for f in g)]
+        close = {f for f in fingerprints if ((one ^ f) % 2**64).bit_count() <= max_distance}
+        near = [group for group in groups if group & close]
         groups = [g for g in groups if g not in near] + [frozenset([one]).union(*near)]
     return set(groups)
 

@@ -44,7 +44,7 @@ def merging_encoder(codec):
 def shuffled_codec():
     """Ranks in no sensible order, so that merging never reaches some of the tokens."""
     tokens = [bytes([byte]) for byte in range(256)]
-    tokens += dict.fromkeys(text.encode() for text in scrambles(5, "aest ", 300, 4) if len(text) > 1)
+    tokens += dict.fromkeys(text.encode() for text in scrambles(5, "aest ", 300, 4) if text[1:])
     return BytePairCodec({token: rank for rank, token in enumerate(tokens)})
 
 
@@ -55,7 +55,8 @@ CODECS = [load_codec, lambda: load_codec("byte_bpe_multi_50k"), shuffled_codec]
 def test_prefix_tables_give_the_ids_that_merging_does(make_codec):
     codec = make_codec()
     expected = merging_encoder(codec)
-    for text in [*scrambles(1, FRAGMENTS, 3_000, 30), "a" * 20_000, "=" * 999, prose(1, 999, "a s")]:
+    repetitive = ["a" * 20_000, "=" * 999, prose(1, 999, "a s")]
+    for text in [*scrambles(1, FRAGMENTS, 3_000, 30), *repetitive]:
         assert list(codec.encode(text)) == codec.read(codec.prefix_table(text)) == expected(text)
         assert codec.decode(codec.encode(text)) == text.encode()
 
@@ -63,7 +64,8 @@ def test_prefix_tables_give_the_ids_that_merging_does(make_codec):
 @pytest.mark.parametrize("make_codec", CODECS)
 def test_an_edited_table_equals_a_new_one(make_codec):
     codec, draw = make_codec(), random.Random(1)
-    for text, new in zip(scrambles(2, FRAGMENTS, 4_000, 25), scrambles(3, [*FRAGMENTS, ""], 4_000, 2)):
+    replacements = scrambles(3, [*FRAGMENTS, ""], 4_000, 2)
+    for text, new in zip(scrambles(2, FRAGMENTS, 4_000, 25), replacements):
         start, end = sorted(draw.choices(range(len(text) + 1), k=2))
         table = codec.edit_table(text, codec.prefix_table(text), start, end, new)
         assert table == codec.prefix_table(text[:start] + new + text[end:])
@@ -118,5 +120,6 @@ def test_the_report_digests_the_ids_that_merging_gives(spark, data_dir, codec):
     for doc_id, text in column_by_id(data_dir, "documents", "text").items():
         ids = encode(text or "")
         contents = struct.pack(f"<{len(ids)}I", *ids), (text or "").encode()
-        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in contents)))
+        digests = [hashlib.sha256(data).hexdigest() for data in contents]
+        expected.append((doc_id, len(ids), *digests))
     assert_rows(queries.token_round_trip(spark, data_dir), expected)

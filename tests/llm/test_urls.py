@@ -41,10 +41,14 @@ def test_the_search_finds_the_likeliest_of_all_splits():
 
 
 def test_names_are_split_by_corpus_counts_and_vouched_words(spark):
-    names = frame(spark, "name string", [("cityroads",), ("luckycasino",), ("zzyzx",), ("",), (None,)])
+    names = frame(spark, "name string", zip(["cityroads", "luckycasino", "zzyzx", "", None]))
     assert_rows(
         segment_names(names.union(names), word_counts(spark), ["casino", "ads"]),
-        [("cityroads", ["city", "roads"]), ("luckycasino", ["lucky", "casino"]), ("zzyzx", ["zzyzx"])],
+        [
+            ("cityroads", ["city", "roads"]),
+            ("luckycasino", ["lucky", "casino"]),
+            ("zzyzx", ["zzyzx"]),
+        ],
     )
 
 
