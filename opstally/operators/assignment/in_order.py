@@ -34,6 +34,8 @@ LEDGER_PER_POOL = ("log_day", "pool")
 
 # A group with more candidate rows than this is split over several tasks.
 MAX_OFFERS_PER_TASK = 10_000_000
+# Smaller groups share a task up to about this many rows.
+_STEPS_PER_TASK = 1_000_000
 
 # A deal that one day's log gives to more managers than this is looked up by manager instead.
 _MANY_HOLDERS = 16
@@ -97,16 +99,20 @@ def _pick(steps: DataFrame, ledger: Sequence[str], per_task: int) -> DataFrame:
     groups = manager_groups(steps, ledger)
     steps = steps.join(groups.drop("mentions"), [*ledger, "account_id"])
     sizes = groups.groupBy("group").agg(F.sum("mentions").alias("steps"))
-    large = sizes.where(F.col("steps") > per_task)
-    large_steps = large.agg(F.sum("steps")).first()[0]
+    is_large = F.col("steps") > per_task
+    large = sizes.where(is_large)
+    totals = F.count("*"), F.sum("steps"), F.sum(F.when(is_large, F.col("steps")))
+    group_count, all_steps, large_steps = (total or 0 for total in sizes.agg(*totals).first())
+    cores = steps.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(group_count, cores), all_steps // _STEPS_PER_TASK + 1)
     if not large_steps:
-        return take_turns(steps, ["group"])
+        return take_turns(steps, ["group"], tasks)
 
     crowded, is_offer = join_summary(steps, large, ["group"], "left_semi"), F.isnotnull("draw")
     lanes = math.ceil(large_steps / per_task)
     return stack(
         take_turns_in_lanes(crowded.where(is_offer), crowded.where(~is_offer), ledger, lanes),
-        take_turns(join_summary(steps, large, ["group"], "left_anti"), ["group"]),
+        take_turns(join_summary(steps, large, ["group"], "left_anti"), ["group"], tasks),
     )
 
 

@@ -86,7 +86,7 @@ def _with_outside_load(
     )
 
 
-def _revise(steps: DataFrame, earlier: DataFrame, ledger: Sequence[str]) -> DataFrame:
+def _revise(steps: DataFrame, earlier: DataFrame, ledger: Sequence[str], tasks: int) -> DataFrame:
     """Each lane's picks with a checksum of its ``loads``; ``earlier`` ones stay if that matches."""
     steps = materialize(steps, "steps")
     checksum = F.bit_xor(F.xxhash64("arrival", "account_id", "day_load")).alias("loads")
@@ -94,7 +94,7 @@ def _revise(steps: DataFrame, earlier: DataFrame, ledger: Sequence[str]) -> Data
     stale = lanes.join(earlier.select("lane", "loads").distinct(), ["lane", "loads"], "left_anti")
     redone = join_summary(steps, stale, ["lane"], "inner")
     places = redone.where(F.isnotnull("draw")).select("arrival.request_id", "lane", "loads")
-    picks = take_turns(redone, [*ledger, "lane"]).join(places.distinct(), "request_id")
+    picks = take_turns(redone, [*ledger, "lane"], tasks).join(places.distinct(), "request_id")
     return materialize(stack(picks, join_summary(earlier, stale, ["lane"], "left_anti")), "picks")
 
 
@@ -125,7 +125,7 @@ def take_turns_in_lanes(
                 *ledger, "lane", "arrival", "deal_id", F.lit(0).alias("released")
             ),
         )
-        picks = last_by_cut[cut] = _revise(steps, last_by_cut[cut], ledger)
+        picks = last_by_cut[cut] = _revise(steps, last_by_cut[cut], ledger, lanes)
         changed = picks.join(chosen, chosen.columns, "left_anti").count()
         log.info("a pass by %s over %d lanes changed %d picks", cut, lanes, changed)
         if not changed:

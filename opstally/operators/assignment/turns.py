@@ -63,7 +63,7 @@ def _pick_in_turn(steps: Iterable[tuple]) -> Iterator[tuple]:
             yield request_id, best.account_id, best_score, load, survivors
 
 
-def take_turns(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+def take_turns(steps: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """The pick of every request, deciding each group of ``keys`` in order of arrival.
 
     Spark sorts the rows and streams them past the loop. A task holds only a number per manager
@@ -78,7 +78,7 @@ def take_turns(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield pd.DataFrame(batch, columns=columns)
 
     return (
-        steps.repartition(*keys)
+        steps.repartition(tasks, *keys)
         .sortWithinPartitions(*keys, "arrival", F.asc_nulls_first("draw"))
         .select(
             *keys,

@@ -150,7 +150,8 @@ def test_one_day_is_split_into_groups_that_a_logged_or_repeated_deal_ties_togeth
         with mock.patch.object(in_order, "take_turns", wraps=in_order.take_turns) as turns:
             decisions = assignment.assign_deals_by_pool(spark, data_dir, Policy())
         assert_rows(decisions.select(*COLUMNS), decide_by_hand(data_dir))
-        steps, keys = turns.call_args.args
+        steps, keys, tasks = turns.call_args.args
+        assert tasks > 1
         return steps.select(*keys).distinct().count()
 
     apart = [request(number, deal, [10 + number]) for number, deal in enumerate("abcd")]
