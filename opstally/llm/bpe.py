@@ -52,6 +52,7 @@ class BytePairCodec:
         self.ranks = dict(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._is_encoding = _Memo(self._merges_into)
+        self._shared_table = _Memo(self._shared_entry)
         self._piece_ids = _Memo(self._encode_piece)
 
     @classmethod
@@ -72,42 +73,60 @@ class BytePairCodec:
 
     def _merges_into(self, ids: tuple[int, ...]) -> bool:
         """Whether one token, or two neighbours, are what their bytes merge into."""
-        tokens = [self.tokens[token] for token in ids]
-        parts = [bytes([byte]) for byte in b"".join(tokens)]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
-            first = ranks.index(min(ranks))
-            if ranks[first] == math.inf:
-                break
-            parts[first : first + 2] = [parts[first] + parts[first + 1]]
+        tokens, rank = [self.tokens[token] for token in ids], self.ranks.get
+        data = b"".join(tokens)
+        parts = [data[at : at + 1] for at in range(len(data))]
+        merges = [rank(data[at : at + 2], math.inf) for at in range(len(data) - 1)]
+        while merges and (best := min(merges)) < math.inf:
+            at = merges.index(best)
+            parts[at] += parts.pop(at + 1)
+            del merges[at]
+            if at > 0:
+                merges[at - 1] = rank(parts[at - 1] + parts[at], math.inf)
+            if at < len(merges):
+                merges[at] = rank(parts[at] + parts[at + 1], math.inf)
         return parts == tokens
 
-    def _last_token(self, piece: bytes, table: Sequence[int]) -> int:
-        """The entry that comes after ``table`` in the prefix table of ``piece``."""
-        end, endings, candidates = len(table) + 1, self._endings, []
-        for start in range(end - 1, -1, -1):
+    def _last_token(self, piece: bytes, end: int, entry_at: Callable[[int], int]) -> int:
+        """The last token of ``piece[:end]``, given the table's entries at the bytes before."""
+        endings, starts = self._endings, []
+        for start in range(end - 2, -1, -1):
             if (ending := piece[start:end]) not in endings:
                 break
             if (token := endings[ending]) is not None:
-                candidates.append((table[start - 1], token) if start else (token,))
+                starts.append((start, token))
+        for start, token in reversed(starts):
+            if self._is_encoding[(entry_at(start - 1), token) if start else (token,)]:
+                return token
         # One candidate is always valid, so the single byte needs no test once the rest have failed.
-        while len(candidates) > 1 and not self._is_encoding[candidates[-1]]:
-            candidates.pop()
-        return candidates[-1][-1]
+        return endings[piece[end - 1 : end]]
+
+    def _shared_entry(self, prefix: bytes) -> int:
+        """An entry depends on its prefix alone, so words share one table, filled in as needed."""
+        table = self._shared_table
+        return self._last_token(prefix, len(prefix), lambda at: table[prefix[: at + 1]])
 
     def _piece_table(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The prefix table of one piece, continued from its ``known`` first entries."""
         table = list(known)
         while len(table) < len(piece):
-            table.append(self._last_token(piece, table))
+            table.append(self._last_token(piece, len(table) + 1, table.__getitem__))
         # A piece that is a token is encoded as that token, even if no merges lead to it.
         table[-1] = self.ranks.get(piece, table[-1])
         return table
 
     def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = [self.ranks[data]] if data in self.ranks else self.read(self._piece_table(data))
-        return array("i", ids).tobytes()
+        data, ids = piece.encode(), array("i")
+        if data in self.ranks:
+            ids.append(self.ranks[data])
+        elif len(data) > _MEMO_KEY_LENGTH:
+            ids.extend(self.read(self._piece_table(data)))
+        else:
+            while data:
+                ids.append(token := self._shared_table[data])
+                data = data.removesuffix(self.tokens[token])
+            ids.reverse()
+        return ids.tobytes()
 
     def read(self, table: Sequence[int]) -> list[int]:
         """The ids that a prefix table stands for."""
@@ -140,7 +159,8 @@ class BytePairCodec:
         right = after.start() + 1 if after else len(text)
         edited = list(table[: len(text[:left].encode())])
         old_pieces = map(str.encode, SPLIT.findall(text[left:right]))
-        for piece in map(str.encode, SPLIT.findall(text[left:start] + replacement + text[end:right])):
+        changed = text[left:start] + replacement + text[end:right]
+        for piece in map(str.encode, SPLIT.findall(changed)):
             old = next(old_pieces, b"")
             shared = len(commonprefix([old[:-1], piece]))
             edited += self._piece_table(piece, table[len(edited) : len(edited) + shared])
