@@ -67,7 +67,7 @@ def fingerprint(settings: SimHash = SimHash()) -> Column:
 
 
 def _masks(max_bits: int) -> list[int]:
-    """Every signed 64-bit number with at most ``max_bits`` bits set."""
+    """Every signed 64-bit number with at most ``max_bits`` bits set, those with fewer first."""
     bits = [1 << position for position in range(BITS - 1)] + [-(1 << (BITS - 1))]
     return [sum(chosen) for size in range(max_bits + 1) for chosen in combinations(bits, size)]
 
@@ -82,25 +82,28 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     the smallest of those connects the same fingerprints as all pairs would.
     """
     half = max_distance // 2
-    ball = _masks(half)
+    ball, reach = _masks(half), _masks(max_distance - half)
     partitions = max(
         int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         math.ceil(fingerprints.count() * len(ball) / _VARIANTS_PER_HASH_TABLE),
     )
     origins = fingerprints.select("fingerprint").repartition(partitions, "fingerprint")
     origin, flipped = F.col("fingerprint"), F.col("flipped")
-    variant = origin.bitwiseXOR(flipped)
+    # A variant travels as its origin and the number of its mask, which compresses best.
+    variant = origin.bitwiseXOR(constant(reach, "array<bigint>")[F.col("mask")])
 
     def shuffled_variants(masks: list[int]) -> DataFrame:
+        numbered = F.posexplode(constant(masks, "array<bigint>")).alias("mask", "flipped")
         return (
-            origins.withColumn("flipped", F.explode(constant(masks, "array<bigint>")))
+            origins.select(origin, numbered)
             .where((F.bit_count(flipped) <= half) | (origin.bitwiseAND(flipped) == flipped))
+            .drop("flipped")
             .repartition(partitions, variant)
         )
 
     hubs = shuffled_variants(ball).groupBy(variant.alias("variant")).agg(F.min(origin).alias("hub"))
     return (
-        shuffled_variants(_masks(max_distance - half))
+        shuffled_variants(reach)
         .join(hubs.hint("shuffle_hash"), variant == F.col("variant"))
         .where(origin != F.col("hub"))
         .select(F.least(origin, "hub").alias("left"), F.greatest(origin, "hub").alias("right"))
