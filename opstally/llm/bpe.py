@@ -9,11 +9,14 @@ adds entries, and an edit changes only the entries near it.
 
 import base64
 import math
+import weakref
 from array import array
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from os.path import commonprefix
+from types import MethodType
 
+import pyarrow as pa
 import regex
 
 # Contractions, words, numbers, punctuation and white space. No token crosses from one to the next.
@@ -28,11 +31,16 @@ _MEMO_ENTRIES = 300_000
 _MEMO_KEY_LENGTH = 64
 
 
+def _pieces(text: str) -> list[str]:
+    return SPLIT.findall(text, concurrent=False)
+
+
 class _Memo(dict):
-    """The results of a function for short keys; it starts afresh when it is full."""
+    """The results of a method for short keys; it starts afresh when it is full."""
 
-    def __init__(self, compute: Callable):
-        self.compute = compute
+    def __init__(self, method: MethodType):
+        # Without a cycle through its owner, the memory is freed as soon as a task ends.
+        self.compute = MethodType(method.__func__, weakref.proxy(method.__self__))
 
     def __missing__(self, key):
         value = self.compute(key)
@@ -71,6 +79,10 @@ class BytePairCodec:
         endings = (token[start:] for token in self.ranks for start in range(len(token)))
         return {ending: self.ranks.get(ending) for ending in endings}
 
+    @cached_property
+    def _by_id(self) -> pa.Array:
+        return pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.large_binary())
+
     def _merges_into(self, ids: tuple[int, ...]) -> bool:
         """Whether one token, or two neighbours, are what their bytes merge into."""
         tokens, rank = [self.tokens[token] for token in ids], self.ranks.get
@@ -137,14 +149,20 @@ class BytePairCodec:
         return ids[::-1]
 
     def encode(self, text: str) -> array:
-        return array("i", b"".join(map(self._piece_ids.__getitem__, SPLIT.findall(text))))
+        return array("i", b"".join(map(self._piece_ids.__getitem__, _pieces(text))))
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: Sequence[int | None]) -> bytes | None:
+        """The bytes that the ids stand for; None if one of them is missing or unknown."""
+        try:
+            tokens = self._by_id.take(pa.array(ids, pa.int64()))
+        except pa.ArrowIndexError:
+            return None
+        _, _, joined = tokens.buffers()
+        return None if tokens.null_count else joined.to_pybytes()
 
     def prefix_table(self, text: str) -> list[int]:
         """For each byte of the text, the last token of its piece up to that byte."""
-        pieces = SPLIT.findall(text)
+        pieces = _pieces(text)
         return [token for piece in pieces for token in self._piece_table(piece.encode())]
 
     def edit_table(
@@ -158,9 +176,9 @@ class BytePairCodec:
         left = before.start() + 1 if before else 0
         right = after.start() + 1 if after else len(text)
         edited = list(table[: len(text[:left].encode())])
-        old_pieces = map(str.encode, SPLIT.findall(text[left:right]))
+        old_pieces = map(str.encode, _pieces(text[left:right]))
         changed = text[left:start] + replacement + text[end:right]
-        for piece in map(str.encode, SPLIT.findall(changed)):
+        for piece in map(str.encode, _pieces(changed)):
             old = next(old_pieces, b"")
             shared = len(commonprefix([old[:-1], piece]))
             edited += self._piece_table(piece, table[len(edited) : len(edited) + shared])

@@ -49,10 +49,7 @@ def with_decoded(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     def decode(ids: list[int] | bytes | None) -> bytes | None:
         if ids is None:
             return None
-        try:
-            return codec.decode(np.frombuffer(ids, _PACKED_ID).tolist() if packed else ids)
-        except KeyError:
-            return None
+        return codec.decode(np.frombuffer(ids, _PACKED_ID) if packed else ids)
 
     return encoded.withColumn("decoded", map_values(decode, "binary", F.col("token_ids")))
 
