@@ -6,23 +6,26 @@ from pyspark.sql import functions as F
 from opstally.operators.graphs import between_leaders, random_leaders
 from opstally.scratch import materialize
 
+_LINKS_PER_TASK = 2_000_000
 
-def _stored_once(links: DataFrame) -> DataFrame:
+
+def _each_once(links: DataFrame) -> DataFrame:
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    proper = links.where(F.col("left") != F.col("right"))
-    return materialize(proper.select(*ends).distinct(), "links")
+    return links.where(F.col("left") != F.col("right")).select(*ends).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For every ``node`` that is linked to another, a ``root``: one node of its component.
 
-    The graph is contracted until no link is left. Every step is written to the shared folder.
+    The graph is contracted until no link is left. Every step is written to the shared folder, by
+    fewer tasks as the graph shrinks.
     """
-    steps = []
-    links = _stored_once(links)
-    while not links.isEmpty():
-        steps.append(materialize(random_leaders(links, seed=len(steps)), "leaders"))
-        links = _stored_once(between_leaders(links, steps[-1]))
+    cores, steps = links.sparkSession.sparkContext.defaultParallelism, []
+    links = materialize(_each_once(links), "links")
+    while count := links.count():
+        tasks = max(cores, count // _LINKS_PER_TASK)
+        steps.append(materialize(random_leaders(links, seed=len(steps)).coalesce(tasks), "leaders"))
+        links = materialize(_each_once(between_leaders(links, steps[-1])).coalesce(tasks), "links")
 
     roots = links.toDF("node", "root").limit(0)
     for leaders in reversed(steps):
