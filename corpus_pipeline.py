@@ -13,13 +13,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opstally.folders import OwnFolder
 from opstally.llm.decontamination import drop_contaminated
 from opstally.llm.quality import drop_low_quality, train_quality_model
 from opstally.llm.secret_scan import redact_secrets
 from opstally.llm.simhash import SimHash, drop_near_duplicates
 from opstally.llm.tables import read_corpus_table, read_texts, training_labels
 from opstally.llm.tokenization import load_codec, with_token_ids
-from opstally.scratch import materialize
+from opstally.scratch import scratch_scope, shared_folder
 from opstally.session import build_session
 
 
@@ -60,10 +61,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``."""
-    docs = read_texts(spark, sf_dir)
+    """Apply all stages to the ``documents`` table in ``sf_dir``.
+
+    A stage's tables are freed once the next result is stored, so two copies exist at most.
+    """
+    docs, previous = read_texts(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = OwnFolder(shared_folder(spark), name)
+        folder.remove_on_exit()
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet((folder / "rows").path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet((folder / "rows").path), folder
     return docs
 
 
