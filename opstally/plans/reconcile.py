@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ from opstally.sources.tables import literal_table
 
 LOOKBACK_DAYS = 30
 
+# The SQLSTATE class of errors that a value causes, such as a failed cast.
+_DATA_EXCEPTION = "22"
+
 _FINDING_SCHEMA = """
     view_name string, event_date date, bad_hours bigint, source_rows bigint, run_date date"""
 _REPORT_SCHEMA = """
@@ -29,18 +33,15 @@ _REPORT_SCHEMA = """
     attempt int, run_date date"""
 
 
-def _usable_views(
-    events: DataFrame, catalog: ViewCatalog, to_repair: bool = True
-) -> tuple[list[ViewSpec], dict[str, str]]:
-    views, faults = catalog.usable_views(events, to_repair)
+def _some(views: list[ViewSpec], faults: Mapping[str, str]) -> list[ViewSpec]:
     if not views:
-        raise ValueError(f"no view in {catalog.database} can be audited: {faults}")
-    return views, faults
+        raise ValueError(f"no view can be audited: {faults}")
+    return views
 
 
 def take_inventory(events: DataFrame, catalog: ViewCatalog) -> DataFrame:
     """The usable views in the catalog, with the rows they hold and the rows they should hold."""
-    views, _ = _usable_views(events, catalog, to_repair=False)
+    views = _some(*catalog.usable_views(events))
     return audit.inventory(audit.both_sides(events, catalog.stored_rows(views), views), views)
 
 
@@ -52,6 +53,32 @@ def _count_hours(
     return materialize(audit.hourly_counts(sides), "hourly-counts")
 
 
+def _audit(
+    events: DataFrame, catalog: ViewCatalog, days: DayRange
+) -> tuple[list[ViewSpec], dict[str, str], DataFrame]:
+    """The views that can be audited, the faults of the others, and the hourly counts.
+
+    If a filter fails on some event's values, the views are tried one by one to find out whose.
+    """
+    views, faults = catalog.usable_views(events, to_repair=True)
+
+    def attempt(chosen: Sequence[ViewSpec]) -> DataFrame | str:
+        try:
+            return _count_hours(events, catalog, chosen, days)
+        except PySparkException as error:
+            if not (error.getSqlState() or "").startswith(_DATA_EXCEPTION):
+                raise
+            return str(error).splitlines()[0]
+
+    hourly = attempt(_some(views, faults))
+    if isinstance(hourly, str):
+        outcomes = {view.name: attempt([view]) for view in views}
+        faults |= {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, str)}
+        views = _some([view for view in views if view.name not in faults], faults)
+        hourly = stack(*(outcomes[view.name] for view in views))
+    return views, faults, hourly
+
+
 def repair(
     events: DataFrame, catalog: ViewCatalog, views: Sequence[ViewSpec], findings: DataFrame
 ) -> None:
@@ -74,9 +101,8 @@ def run_repair(
     events: DataFrame, catalog: ViewCatalog, run_date: date, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Repair the declared views without telling anyone, and return all they hold afterwards."""
-    views, _ = _usable_views(events, catalog)
     with scratch_scope(events.sparkSession):
-        hourly = _count_hours(events, catalog, views, DayRange.before(run_date, lookback_days))
+        views, _, hourly = _audit(events, catalog, DayRange.before(run_date, lookback_days))
         repair(events, catalog, views, audit.bad_days(hourly))
     return catalog.stored_rows(views)
 
@@ -139,11 +165,10 @@ def run_reconciliation(
     ``<output_dir>/outbox`` are drawn from there, so they tell of all attempts of the run date.
     """
     spark, days = events.sparkSession, DayRange.before(run_date, lookback_days)
-    views, faults = _usable_views(events, catalog)
     recorded = StoredTable(spark, f"{output_dir}/findings", _FINDING_SCHEMA, "run_date")
 
     with scratch_scope(spark):
-        hourly = _count_hours(events, catalog, views, days)
+        views, faults, hourly = _audit(events, catalog, days)
         found = audit.bad_days(hourly, two_way)
         before = materialize(_sizes(catalog, views, "rows_before"), "sizes")
         dated = found.withColumn("run_date", F.lit(run_date))

@@ -88,6 +88,7 @@ def test_filters_may_look_like_secrets_and_broken_ones_stop_no_others(spark, cat
         "others": "event_type <> 'password_reset'",
         "misspelt": "evnt_type = 'call'",
         "unfinished": "event_type =",
+        "wrong_type": "event_type = 5",
     }
     for name, predicate in predicates.items():
         store_view(catalog, replace(CALLS, name=name, predicate=predicate))
@@ -100,12 +101,13 @@ def test_filters_may_look_like_secrets_and_broken_ones_stop_no_others(spark, cat
     assert_rows(
         report.select("view_name", "status", "rows_after"),
         [(name, "repaired", 1) for name in ("by_url", "hourly", "others")]
-        + [(name, "unusable", None) for name in ("misspelt", "unfinished")],
+        + [(name, "unusable", None) for name in ("misspelt", "unfinished", "wrong_type")],
     )
     alert = Outbox(spark, f"{tmp_path}/outbox").read().where("kind = 'alert'").first().detail
     assert [line.split(":")[0] for line in alert.splitlines()] == [
         "misspelt cannot be audited",
         "unfinished cannot be audited",
+        "wrong_type cannot be audited",
     ]
 
 
