@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 _MIXER = np.uint32(0x9E3779B1)
+_UNITS_AT_ONCE = 2**18
 
 
 class SparseVector(NamedTuple):
@@ -19,7 +20,7 @@ class SparseVector(NamedTuple):
         return float((self.values * weights[self.buckets]).sum())
 
 
-def ngram_hashes(units: np.ndarray, max_order: int) -> Iterator[np.ndarray]:
+def _ngram_hashes(units: np.ndarray, max_order: int) -> Iterator[np.ndarray]:
     """For each length from 1 to ``max_order``, a 32-bit hash of every run of so many ``units``."""
     hashes = np.zeros(len(units) + 1, np.uint32)
     for skipped in range(max_order):
@@ -27,10 +28,21 @@ def ngram_hashes(units: np.ndarray, max_order: int) -> Iterator[np.ndarray]:
         yield hashes
 
 
-def hashed_vector(hashes: np.ndarray, bits: int) -> SparseVector:
-    """The square roots of the hashes' shares in ``2**bits`` buckets.
+def _bucket_counts(units: np.ndarray, max_order: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets and counts of the n-grams that start among the first ``_UNITS_AT_ONCE`` units."""
+    orders = _ngram_hashes(units[: _UNITS_AT_ONCE + max_order], max_order)
+    hashes = np.concatenate([order[:_UNITS_AT_ONCE] for order in orders])
+    return np.unique(hashes >> (32 - bits), return_counts=True)
+
+
+def hashed_ngrams(units: np.ndarray, max_order: int, bits: int) -> SparseVector:
+    """The square roots of the shares of all runs of up to ``max_order`` units, in hash buckets.
 
     The vector has length one, so that long and short texts are scored on the same scale.
     """
-    buckets, counts = np.unique(hashes >> (32 - bits), return_counts=True)
-    return SparseVector(buckets.astype(np.intp), np.sqrt(counts / max(len(hashes), 1)))
+    buckets, counts = _bucket_counts(units, max_order, bits)
+    for start in range(_UNITS_AT_ONCE, len(units), _UNITS_AT_ONCE):
+        more_buckets, more_counts = _bucket_counts(units[start:], max_order, bits)
+        totals = np.bincount(np.append(buckets, more_buckets), np.append(counts, more_counts))
+        buckets, counts = np.flatnonzero(totals), totals[totals > 0]
+    return SparseVector(buckets.astype(np.intp), np.sqrt(counts / counts.sum()))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opstally.llm.columns import constant, text_or_empty
-from opstally.llm.features import SparseVector, hashed_vector, ngram_hashes
+from opstally.llm.features import SparseVector, hashed_ngrams
 from opstally.llm.texts import code_points, fold, map_values
 from opstally.scratch import materialize
 
@@ -68,8 +68,7 @@ class LanguageTraining:
     epochs: int = 10
 
     def features(self, text: str) -> SparseVector:
-        hashes = ngram_hashes(code_points(f" {fold(text)} "), self.ngram_chars)
-        return hashed_vector(np.concatenate([*hashes]), self.hash_bits)
+        return hashed_ngrams(code_points(f" {fold(text)} "), self.ngram_chars, self.hash_bits)
 
     def fit(self, vectors: Sequence[SparseVector], signs: Sequence[int]) -> np.ndarray:
         """The weights of a hinge-loss SVM, by dual coordinate descent (Hsieh et al., 2008)."""

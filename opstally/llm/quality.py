@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opstally.llm.columns import text_or_empty
-from opstally.llm.features import SparseVector, hashed_vector, ngram_hashes
+from opstally.llm.features import SparseVector, hashed_ngrams
 from opstally.llm.texts import map_values
 from opstally.scratch import materialize
 
@@ -77,10 +77,8 @@ class QualityTraining:
         """
         tokens = _TOKEN.findall(text)
         words = np.fromiter(map(zlib.crc32, tokens), np.uint32, len(tokens))
-        plain, shaped = (
-            hashed_vector(np.concatenate([*ngram_hashes(units, self.ngram_words)]), self.hash_bits)
-            for units in (words, _shapes(tokens, words))
-        )
+        plain = hashed_ngrams(words, self.ngram_words, self.hash_bits)
+        shaped = hashed_ngrams(_shapes(tokens, words), self.ngram_words, self.hash_bits)
         buckets = [plain.buckets, shaped.buckets + 2**self.hash_bits, [self.dimensions - 1]]
         values = [plain.values, shaped.values, [1.0]]
         return SparseVector(np.concatenate(buckets), np.concatenate(values))

@@ -16,6 +16,8 @@ import numpy as np
 # A part of an expression with more spellings than this is treated as unknown text.
 MAX_SPELLINGS = 16
 
+_BYTES_AT_ONCE = 2**20
+
 
 class Query(NamedTuple):
     """All of ``terms`` or any of them; a term is a trigram or another query."""
@@ -123,11 +125,15 @@ class TrigramIndex:
 
         # No trigram of UTF-8 has this byte, so none runs from one text into the next.
         encoded = [text.encode().lower() + b"\xff" for text in texts]
-        data = np.frombuffer(b"".join(encoded), np.uint8).astype(np.uint32)
-        found = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-        places = np.flatnonzero(is_wanted[found])
-        owners = np.cumsum([len(text) for text in encoded]).searchsorted(places, "right")
-        entries = np.unique(found[places].astype(np.int64) << 32 | owners)
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        ends = np.cumsum([len(text) for text in encoded])
+        entries = np.empty(0, np.int64)
+        for start in range(0, len(data), _BYTES_AT_ONCE):
+            chunk = data[start : start + _BYTES_AT_ONCE + 2].astype(np.int32)
+            found = chunk[:-2] << 16 | chunk[1:-1] << 8 | chunk[2:]
+            places = np.flatnonzero(is_wanted[found])
+            owners = ends.searchsorted(start + places, "right")
+            entries = np.union1d(entries, found[places].astype(np.int64) << 32 | owners)
         lists = np.split(entries & 0xFFFFFFFF, entries.searchsorted(codes[1:] << 32))
         self.postings = dict(zip(wanted, lists))
 

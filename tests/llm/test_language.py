@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import functions as F
 
-from opstally.llm import language, queries
+from opstally.llm import features, language, queries
 from opstally.llm.language import (
     LanguageTraining,
     group_by_family,
@@ -41,6 +41,13 @@ def test_languages_are_grouped_by_family():
     }
 
 
+def test_counting_in_pieces_gives_the_same_features(monkeypatch):
+    text = prose(1, 300)
+    whole = LanguageTraining().features(text)
+    monkeypatch.setattr(features, "_UNITS_AT_ONCE", 7)
+    assert all(map(np.array_equal, LanguageTraining().features(text), whole))
+
+
 def test_an_svm_puts_separable_examples_on_or_beyond_its_margins():
     training = replace(LanguageTraining(), epochs=200, cost=1e6)
     texts = [prose(n, 30, SYLLABLES[code]) for n in range(20) for code in ("da", "nb")]

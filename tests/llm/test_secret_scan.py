@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from opstally.llm import queries
+from opstally.llm import queries, trigrams
 from opstally.llm.secret_scan import DEFAULT_RULES, SecretScanner, redact_secrets, with_secrets
 from opstally.llm.trigrams import EVERYTHING, TrigramIndex, trigram_query
 from tests.llm.support import BLANK_TEXTS, DOCUMENT, column_by_id, scrambles, with_clashing_columns
@@ -62,6 +62,11 @@ def test_postings_narrow_the_search(pattern, expected):
     assert candidates(pattern, ["ABCD", "bcd abc", "xyz abc", "xyz", "acd ab", "cd"]) == expected
 
 
+def test_a_trigram_is_indexed_wherever_it_lies_in_a_long_text(monkeypatch):
+    monkeypatch.setattr(trigrams, "_BYTES_AT_ONCE", 7)
+    assert candidates("abc", ["x" * length + "abc" for length in range(20)]) == list(range(20))
+
+
 def test_the_index_never_hides_a_match():
     atoms = "a b k abc Kb é [ab] [^a] . b? (ab|c) (abc|bca)+ (?:ab){2} a* (?i:kb) (?i:É) \\b (?!a)"
     texts = scrambles(1, ["a", "b", "c", "abc", "k", "K", "\u212a", "é", "É", " "], 300)
