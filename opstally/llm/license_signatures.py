@@ -188,8 +188,8 @@ NAMES = _signatures(
     gpl           générale        licence publique générale gnu
     gpl           pública         licencia pública general (?:de )?gnu
     gfdl          documentation,gfdl  gnu free documentation LICENSE|gfdl
-    mit           mit             mit (?:x11 |expat |style )?licen[cs]ed?
-    mit           mit             (?:licen[cs]e(?: identifier|s)?|licen[cs]ed under(?: the)?) mit
+    mit           mit             mit (?:x11 |expat |style )?LICENSE|(?:is|are) mit licen[cs]ed
+    mit           mit             (?:LICENSE identifier|org licenses|licen[cs]ed under(?: the)?) mit
     mit           expat           expat LICENSE
     x11           x11             x11 LICENSE
     isc           isc             isc LICENSE|LICENSE (?:identifier )?isc

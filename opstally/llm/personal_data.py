@@ -61,7 +61,7 @@ def score_patterns(edges: DataFrame, beliefs: DataFrame, settings: Bootstrap) ->
     unknown = F.count_if(F.isnull("kind"))
     total = F.sum(weight) + settings.doubt + settings.unknown_weight * unknown
     return (
-        edges.join(beliefs, "instance", "left")
+        join_summary(edges, beliefs, ["instance"])
         .groupBy("pattern")
         .agg(F.greatest(*evidence).alias("best"), total.alias("total"))
         .select("pattern", "best.kind", (F.col("best.sum") / F.col("total")).alias("confidence"))

@@ -86,6 +86,7 @@ def test_common_notices(spark):
         " either version 3 of the License": ["agpl-3.0"],
         "https://creativecommons.org/licenses/by-nc-sa/4.0/": ["cc-by-nc-sa"],
         "Copyright (c) 2021 Example. Released under the MIT License.": ["copyright", "mit"],
+        "Er kommt mit.\nLicensed under CC BY-NC 4.0.": ["cc-by-nc"],
         "Tous droits réservés.": ["reserved"],
         "Ich fahre mit dem Bus; the poet took artistic license with the apache helicopter.": [],
     }
