@@ -16,7 +16,7 @@ from opstally.llm.segmentation import count_words
 from opstally.llm.simhash import near_duplicate_groups
 from opstally.llm.spans import listing, of_kinds
 from opstally.llm.tables import is_held_out, read_corpus_table, read_texts, training_labels
-from opstally.llm.tokenization import count_packed, load_codec, with_decoded, with_token_ids
+from opstally.llm.tokenization import count_packed, load_codec, with_round_trip
 from opstally.llm.urls import UrlRule, judge_urls, visible_text
 
 SITE_RULES = (
@@ -83,9 +83,8 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of what they decode to."""
-    codec = load_codec()
-    encoded = with_token_ids(read_texts(spark, data_dir), codec, packed=True)
-    return with_decoded(encoded, codec).select(
+    encoded = with_round_trip(read_texts(spark, data_dir), load_codec())
+    return encoded.select("doc_id", "round_trip.*").select(
         "doc_id",
         count_packed(F.col("token_ids")).alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

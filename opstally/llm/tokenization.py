@@ -54,6 +54,20 @@ def with_decoded(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     return encoded.withColumn("decoded", map_values(decode, "binary", F.col("token_ids")))
 
 
+def with_round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Add ``round_trip``: the packed ``token_ids`` and the bytes ``decoded`` from them.
+
+    Doing both in one pass takes one Python worker per task instead of two.
+    """
+
+    def there_and_back(text: str) -> tuple[bytes, bytes | None]:
+        ids = np.asarray(codec.encode(text), _PACKED_ID)
+        return ids.tobytes(), codec.decode(ids)
+
+    result_type = "struct<token_ids binary, decoded binary>"
+    return docs.withColumn("round_trip", map_values(there_and_back, result_type, text_or_empty()))
+
+
 def with_editable_encoding(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``encoding``: the ``token_ids``, and the ``prefix_table`` that ``edit_encoded`` needs."""
 

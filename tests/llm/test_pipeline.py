@@ -87,7 +87,7 @@ def split_dir(spark, small_dir, tmp_path_factory):
         (queries.secrets, 1),
         (queries.languages, 1),
         (queries.quality_scores, 1),
-        (queries.token_round_trip, 2),
+        (queries.token_round_trip, 1),
     ],
 )
 def test_row_wise_reports_scan_once_and_shuffle_nothing(
