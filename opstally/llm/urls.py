@@ -73,21 +73,20 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 def _block_scores(
     addresses: DataFrame, word_counts: DataFrame, unwanted: Sequence[str]
 ) -> DataFrame:
-    """For each distinct ``host`` and ``path`` with a letter, the chance that it is unwanted."""
+    """For each distinct ``address`` with a letter, the chance that it is unwanted."""
     readable_path = F.coalesce(F.try_url_decode("path"), "path")
-    names = addresses.distinct().withColumn(
-        "name", F.explode(letter_runs(F.concat_ws(" ", "host", readable_path)))
-    )
+    name = F.explode(letter_runs(F.concat_ws(" ", "host", readable_path)))
+    names = addresses.distinct().select("address", name.alias("name"))
     segmented = segment_names(names, word_counts, [*unwanted, *WEB_WORDS])
     examples = materialize(
         join_summary(names, segmented, ["name"], "inner")
-        .groupBy("host", "path")
+        .groupBy("address")
         .agg(F.flatten(F.collect_list("words")).alias("words"))
         .withColumn("unwanted", F.arrays_overlap("words", constant(unwanted, "array<string>"))),
         "url-words",
     )
     classes = examples.groupBy("unwanted").agg(F.count("*"), F.sum(F.size("words"))).collect()
-    sizes = {unwanted: (urls, words) for unwanted, urls, words in classes}
+    sizes = {label: (urls, words) for label, urls, words in classes}
     (bad_urls, bad_words), (good_urls, good_words) = (sizes.get(c, (0, 0)) for c in (True, False))
 
     def log_share(in_class: Column, class_words: int) -> Column:
@@ -95,12 +94,12 @@ def _block_scores(
         own = F.count_if(in_class) / max(class_words, 1)
         return F.log((1 - _SMOOTHING) * own + _SMOOTHING * overall)
 
-    words = examples.select("host", "path", "unwanted", F.explode("words").alias("word"))
+    words = examples.select("address", "unwanted", F.explode("words").alias("word"))
     weight = log_share(F.col("unwanted"), bad_words) - log_share(~F.col("unwanted"), good_words)
     # Decimals add up the same in any order.
     weights = words.groupBy("word").agg(weight.cast("decimal(12,9)").alias("weight"))
     log_odds = math.log((bad_urls + 1) / (good_urls + 1)) + F.sum("weight")
-    scored = join_summary(words, weights, ["word"], "inner").groupBy("host", "path")
+    scored = join_summary(words, weights, ["word"], "inner").groupBy("address")
     return scored.agg((1 / (1 + F.exp(-log_odds))).alias("block_score"))
 
 
@@ -120,11 +119,13 @@ def judge_urls(
     """
     host, path = (F.regexp_extract(text_or_empty("url"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
     parsed = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
-    scores = _block_scores(parsed.select("host", "path"), word_counts, unwanted)
+    # A short key stands for the URL on each of its words, however long the URL is.
+    parsed = parsed.withColumn("address", F.unhex(F.md5(F.concat("host", "path"))))
+    scores = _block_scores(parsed.drop("page_id"), word_counts, unwanted)
 
     rule, score = F.col("rule"), F.coalesce("block_score", F.lit(0.0))
     learned = F.when(score > threshold, "block").otherwise("allow")
-    ruled = join_summary(parsed, scores, ["host", "path"]).withColumn("rule", _longest_rule(rules))
+    ruled = join_summary(parsed, scores, ["address"]).withColumn("rule", _longest_rule(rules))
     return ruled.select(
         "page_id",
         "host",

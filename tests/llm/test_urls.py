@@ -81,6 +81,7 @@ def test_rules_and_odd_rows(spark):
         (4, "http://É.internet/", "É.internet", "/", None),
         (5, "http://tied.test/%", "tied.test", "/%", "tied.test/"),
         (6, "x://" + "long" * 5_000, "long" * 5_000, "", None),
+        (6, "x://deep" + "/x" * 150_000, "deep", "/x" * 150_000, None),
         *[(None, "example.net/", "", "", None), (7, None, "", "", None), (8, "", "", "", None)] * 2,
     ]
     rules = [*queries.SITE_RULES, UrlRule("allow", "tied.test"), UrlRule("block", "tied.test")]
