@@ -119,8 +119,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame
     def search(block: BenchmarkBlock) -> DataFrame:
         held = map_shards(block.search, "array<struct<item_id bigint, edits int>>", text_or_empty())
         leaking = docs.select("doc_id", "text", held.alias("held")).where(F.size("held") > 0)
-        leaks = leaking.select("doc_id", document_key().alias("key"), F.inline("held"))
-        return materialize(leaks, "leaks")
+        keyed = leaking.withColumn("key", document_key())
+        return materialize(keyed.select("doc_id", "key", F.inline("held")), "leaks")
 
     return reduce(DataFrame.unionByName, map(search, _blocks(benchmark, overlap)))
 

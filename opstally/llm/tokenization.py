@@ -42,12 +42,12 @@ def count_packed(token_ids: Column) -> Column:
 def with_decoded(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``decoded``: the bytes that ``token_ids``, packed or not, stand for.
 
-    It is null if the ids are null or one of them is null or unknown.
+    It is null if the ids are null or one of them is null, unknown or cut off.
     """
     packed = isinstance(encoded.schema["token_ids"].dataType, BinaryType)
 
     def decode(ids: list[int] | bytes | None) -> bytes | None:
-        if ids is None:
+        if ids is None or (packed and len(ids) % _PACKED_ID.itemsize):
             return None
         return codec.decode(np.frombuffer(ids, _PACKED_ID) if packed else ids)
 
@@ -84,15 +84,16 @@ def edit_encoded(
     """Replace code points ``start`` to ``end`` of ``text``, and re-encode only near that edit.
 
     The new ``encoding`` is exactly that of the new text. A position that is null or past the end
-    means the end, which makes the edit an append. A null replacement deletes.
+    means the end, which makes the edit an append. A null replacement deletes. A row with a null
+    ``encoding`` is encoded first.
     """
     text = text_or_empty()
     start = F.greatest(F.least(start, F.length(text)), F.lit(0))
     end = F.greatest(F.least(end, F.length(text)), start)
     replacement = F.coalesce(replacement, F.lit(""))
 
-    def edit(*arguments) -> tuple[list[int], list[int]]:
-        table = codec.edit_table(*arguments)
+    def edit(old: str, stored: list[int] | None, *change) -> tuple[list[int], list[int]]:
+        table = codec.edit_table(old, stored or codec.prefix_table(old), *change)
         return codec.read(table), table
 
     table = F.col("encoding.prefix_table")

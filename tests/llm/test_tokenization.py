@@ -96,6 +96,8 @@ def test_odd_rows_make_the_round_trip(spark, codec, packed):
 def test_unknown_ids_decode_to_null(spark, codec):
     encoded = frame(spark, "token_ids array<int>", [(None,), ([None],), ([-1],), ([10**6],)])
     assert_rows(with_decoded(encoded, codec).select("decoded"), [(None,)] * 4)
+    packed = frame(spark, "token_ids binary", [(None,), (b"cut",), (b"\xff" * 4,)])
+    assert_rows(with_decoded(packed, codec).select("decoded"), [(None,)] * 3)
 
 
 def test_stored_encodings_follow_edits_and_appends(spark, codec):
@@ -107,11 +109,11 @@ def test_stored_encodings_follow_edits_and_appends(spark, codec):
         (None, 2, 3, "new", "new"),
     ]
     docs = frame(spark, "text string, start int, end int, new string", [case[:4] for case in cases])
-    encoded = with_editable_encoding(docs, codec)
+    encoded = with_editable_encoding(docs, codec).unionByName(docs, allowMissingColumns=True)
     edited = edit_encoded(encoded, codec, F.col("start"), F.col("end"), F.col("new"))
     assert_rows(
         edited.select("text", "encoding.token_ids"),
-        [(case[-1], merging_encoder(codec)(case[-1])) for case in cases],
+        [(case[-1], merging_encoder(codec)(case[-1])) for case in cases] * 2,
     )
 
 
