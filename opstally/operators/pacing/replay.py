@@ -1,7 +1,7 @@
 """The month-end forecast of every past run date, from only the values known on it.
 
 Running sums give what a series had settled after each of its values, so all run dates together
-cost one pass over history rather than one each.
+cost one scan and one shuffle of history rather than one each.
 """
 
 from datetime import date
@@ -11,42 +11,71 @@ from pyspark.sql import functions as F
 
 from opstally.functions.numbers import or_zero, percent_of, ratio
 from opstally.operators.pacing.series import SERIES, STALL_DIVISOR
-from opstally.operators.reshape import stack
 
 _MONTH = ["report_year", "report_month"]
 
 
-def _standings(series: DataFrame) -> DataFrame:
-    """What is ``settled`` while each value is the latest: ``through`` when, and weekday means."""
+def _with_settled(series: DataFrame) -> DataFrame:
+    """Add what was ``settled`` on each row's date: ``through`` when, and the weekday ``means``."""
     value, day = F.col("daily_value"), F.col("revenue_date")
     by_date = Window.partitionBy(*SERIES).orderBy(day)
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, 0)
+    so_far, earlier = (by_date.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
     on_weekdays = (F.when(F.col("day_of_week") == weekday, value) for weekday in range(7))
     means = [ratio(F.sum(each).over(so_far), F.count(each).over(so_far)) for each in on_weekdays]
+    summary = F.struct(day.alias("through"), F.array(*means).alias("means"))
     stalled = value * (F.count(value).over(so_far) * STALL_DIVISOR) < F.sum(value).over(so_far)
-    before, two_before = (F.lag("summary", rows).over(by_date) for rows in (1, 2))
-    settled = F.when(stalled, two_before).otherwise(before).alias("settled")
+
+    def of_previous_value(name: str) -> Column:
+        return F.when(value.isNotNull(), F.last(name, ignorenulls=True).over(earlier))
+
+    return (
+        series.withColumns({"own": F.when(value.isNotNull(), summary), "stalled": stalled})
+        .withColumn("previous", of_previous_value("own"))
+        .withColumn("before_previous", of_previous_value("previous"))
+        .withColumn("settled", F.expr("if(stalled, before_previous, previous)"))
+        .withColumn("settled", F.last("settled", ignorenulls=True).over(so_far))
+    )
+
+
+def _last(values: Column) -> Column:
+    return F.try_element_at(values, F.lit(-1))
+
+
+def _months(series: DataFrame) -> DataFrame:
+    """A row per series and month with its ``days``, and those ``around`` it where runs may fall."""
+    has_value = F.isnotnull("daily_value").alias("has_value")
+    day = F.struct("revenue_date", "work_day", "day_of_week", has_value, "cum_value", "settled")
+    by_month = Window.partitionBy(*SERIES).orderBy(*_MONTH)
+    neighbours = F.array(F.lag("days").over(by_month), "days", F.lead("days").over(by_month))
     return (
-        series.where(value.isNotNull())
-        .withColumn("summary", F.struct(day.alias("through"), F.array(*means).alias("means")))
-        .select(*SERIES, day.alias("run_date"), F.struct(settled).alias("standing"))
+        _with_settled(series)
+        .withColumnsRenamed({"cal_year": "report_year", "cal_month": "report_month"})
+        .groupBy(*SERIES, *_MONTH)
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
+        .withColumn("around", F.flatten(F.array_compact(neighbours)))
     )
 
 
-def _forecast_columns(days: Column, settled: Column) -> list[Column]:
-    """The last settled total among a month's ``days``, plus a weekday mean for each later day."""
+def _as_known_on(run_date: Column) -> Column:
+    latest = _last(F.filter("around", lambda day: day["revenue_date"] <= run_date))
+    return F.struct(run_date.alias("run_date"), latest["settled"].alias("settled"))
+
+
+def _forecast(run: Column) -> Column:
+    """The last settled total among the month's days, plus a weekday mean for each later day."""
 
-    def is_done(day: Column) -> Column:
-        return day["has_value"] & (day["revenue_date"] <= settled["through"])
+    def is_settled(day: Column) -> Column:
+        return day["has_value"] & (day["revenue_date"] <= run["settled"]["through"])
 
     def carry(total: Column, day: Column) -> Column:
-        predicted = total + or_zero(settled["means"][day["day_of_week"]])
-        return F.coalesce(F.when(is_done(day), day["cum_value"].cast("double")), predicted)
+        predicted = total + or_zero(run["settled"]["means"][day["day_of_week"]])
+        return F.coalesce(F.when(is_settled(day), day["cum_value"].cast("double")), predicted)
 
-    return [
-        F.array_max(F.filter(days, is_done)["work_day"]).alias("last_work_day"),
-        F.aggregate(days, F.lit(0.0), carry).alias("forecast"),
-    ]
+    return F.struct(
+        run["run_date"].alias("run_date"),
+        F.array_max(F.filter("days", is_settled)["work_day"]).alias("last_work_day"),
+        F.aggregate("days", F.lit(0.0), carry).alias("forecast"),
+    )
 
 
 def replay_forecasts(series: DataFrame, periods: DataFrame, last_run_date: date) -> DataFrame:
@@ -54,28 +83,16 @@ def replay_forecasts(series: DataFrame, periods: DataFrame, last_run_date: date)
 
     ``actual`` is the month's latest cumulative value; it is null while the month is still open.
     """
-    # At most one row per calendar day.
-    runs = F.broadcast(periods.where(F.col("should_run") & (F.col("run_date") <= last_run_date)))
-    dated = series.withColumnsRenamed(dict(zip(["cal_year", "cal_month"], _MONTH)))
-    has_value = F.isnotnull("daily_value").alias("has_value")
-    day = F.struct("revenue_date", "work_day", "day_of_week", has_value, "cum_value")
-    months = dated.groupBy(*SERIES, *_MONTH).agg(F.sort_array(F.collect_list(day)).alias("days"))
-
-    # A run sorts after the value of its own date, which has no reporting month.
-    up_to_run = Window.partitionBy(*SERIES).orderBy("run_date", F.asc_nulls_first("report_year"))
-    asked = months.join(runs, _MONTH).select(*SERIES, *_MONTH, "run_date")
+    runs = periods.where(F.col("should_run") & (F.col("run_date") <= last_run_date))
+    # One row per month of the calendar.
+    runs = F.broadcast(runs.groupBy(_MONTH).agg(F.collect_list("run_date").alias("run_dates")))
     is_closed = F.make_date(*_MONTH, F.lit(1)) < last_run_date.replace(day=1)
-    actual = F.when(is_closed, F.try_element_at(F.array_compact("days.cum_value"), F.lit(-1)))
     return (
-        stack(_standings(series), asked)
-        .withColumn("standing", F.last("standing", ignorenulls=True).over(up_to_run))
-        .join(months, [*SERIES, *_MONTH])
-        .select(
-            *SERIES,
-            "run_date",
-            *_MONTH,
-            *_forecast_columns(F.col("days"), F.col("standing.settled")),
-            actual.alias("actual"),
-        )
+        _months(series)
+        .join(runs, _MONTH)
+        .withColumn("actual", F.when(is_closed, _last(F.array_compact("days.cum_value"))))
+        .withColumn("forecasts", F.transform(F.transform("run_dates", _as_known_on), _forecast))
+        .select(*SERIES, *_MONTH, "actual", F.inline_outer("forecasts"))
+        .select(*SERIES, "run_date", *_MONTH, "last_work_day", "forecast", "actual")
         .withColumn("percent_of_actual", percent_of(F.col("forecast"), F.col("actual")))
     )

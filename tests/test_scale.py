@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from opstally.operators.assignment import candidates
 from opstally.operators.lookups import MAX_PUSHED_KEYS, Keys
+from opstally.operators.pacing.replay import replay_forecasts
+from opstally.operators.pacing.series import to_series
 from opstally.operators.skew import (
     in_stretches,
     join_summary,
@@ -16,8 +18,9 @@ from opstally.operators.skew import (
     with_next,
     with_running_total,
 )
-from opstally.queries import assignment, experiments, pacing, reconcile, tables
+from opstally.queries import AS_OF, assignment, experiments, pacing, reconcile, tables
 from opstally.session import session_settings
+from opstally.sources.tables import read_table
 from tests.support import assert_rows, frame
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -57,6 +60,12 @@ def test_tables_are_scanned_once_and_stay_in_the_jvm(
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_the_replay_of_all_run_dates_scans_and_shuffles_the_feed_once(spark, small_dir, plan_of):
+    series = to_series(read_table(spark, small_dir, "daily_revenue"))
+    plan = plan_of(replay_forecasts(series, pacing.reporting_period(spark, small_dir), AS_OF))
+    assert (plan.count("daily_revenue.parquet"), plan.count("partitioning(market_id")) == (1, 1)
+
+
 def test_the_lookback_reaches_both_scans_of_an_audit(spark, small_dir, plan_of):
     scans = re.findall("PushedFilters.*", plan_of(reconcile.audit_hourly_counts(spark, small_dir)))
     assert len(scans) == 2
