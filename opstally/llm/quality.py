@@ -1,7 +1,7 @@
 """A quality score from logistic regression on hashed word n-grams, trained by FTRL.
 
 Follow-the-regularised-leader (McMahan et al., "Ad click prediction", 2013) gives every feature its
-own learning rate and leaves most weights at exactly zero. The labelled sample is cut into shards of
+own learning rate and leaves weak ones at exactly zero. The labelled sample is cut into shards of
 bounded size that train side by side, and their weights are averaged. A score is one sparse dot
 product over the whole text.
 """
@@ -111,10 +111,13 @@ class QualityModel:
 
 
 def _draw_labels(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:
+    """The labels are first thinned to about twice the bound, so no task sees all of them."""
     usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     usable = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
     present = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(count)
+    draw = F.xxhash64("doc_id")
+    thinned = present.where(draw / 2.0**64 + 0.5 < 2 * count / max(present.count(), 1))
+    drawn = thinned.withColumn("draw", draw).orderBy("draw").limit(count)
     return materialize(drawn, "quality-labels")
 
 
