@@ -32,6 +32,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_keeps_its_own_settings():
+    laptop = mock.Mock()
+    laptop.sparkContext.master = "local[2]"
+    laptop.conf.get.return_value = laptop.sparkContext.getCheckpointDir.return_value = None
+    assert shared_folder(laptop).path == shared_folder(laptop).path
+    laptop.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_settings_are_put_back(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "some.flag": "on"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
