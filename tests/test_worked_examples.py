@@ -85,6 +85,15 @@ def test_best_prior_period(spark, three_years):
     )
 
 
+def test_workday_year_pivot(spark, three_years):
+    report = pacing.workday_year_pivot(spark, three_years).where("market_id = 1")
+    assert_rows(
+        report.select("work_day", "y2021", "y2022", "y2023", "y2024"),
+        [(1, None, 10, 20, 15), (2, None, 30, 10, 15), (3, None, -35, None, 30)]
+        + [(4, None, None, None, 7)],
+    )
+
+
 def test_pacing_backfill(spark, three_years):
     report = pacing.pacing_backfill(spark, three_years).where("market_id = 1 AND work_day <= 2")
     assert_rows(
