@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,13 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def _shards(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    if batch.num_rows > 1 and batch.nbytes > SHARD_BYTES:
-        half = batch.num_rows // 2
-        yield from _shards(batch.slice(0, half))
-        yield from _shards(batch.slice(half))
+def _shards(rows: pa.Array) -> Iterator[pa.Array]:
+    if len(rows) > 1 and rows.nbytes > SHARD_BYTES:
+        half = len(rows) // 2
+        yield from _shards(rows[:half])
+        yield from _shards(rows[half:])
     else:
-        yield batch
+        yield rows
 
 
 def map_shards(function: Callable[..., Sequence], result_type: str, *columns: Column) -> Column:
@@ -41,13 +42,14 @@ def map_shards(function: Callable[..., Sequence], result_type: str, *columns: Co
     declared = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(declared)
 
-    def by_shard(*arrays: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(arrays), names=[str(n) for n in range(len(arrays))])
-        results = (function(*shard.to_pydict().values()) for shard in _shards(batch))
-        return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
+    def by_shard(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for shard in chain.from_iterable(map(_shards, batches)):
+            values = (column.to_pylist() for column in shard.flatten())
+            yield pa.array(function(*values), arrow_type)
 
+    arguments = F.struct(*(column.alias(f"value{n}") for n, column in enumerate(columns)))
     # The mark keeps the optimizer from copying the call into every filter that reads its result.
-    return F.arrow_udf(by_shard, declared).asNondeterministic()(*columns)
+    return F.arrow_udf(by_shard, declared).asNondeterministic()(arguments)
 
 
 def map_values(function: Callable, result_type: str, *columns: Column) -> Column:
