@@ -78,7 +78,8 @@ def continue_feed(
     first_month = F.lit(changeover.replace(day=1)).cast("timestamp_ntz")
     built = build_feed(transactions.where(F.col("paid_at") >= first_month), calendar, as_of)
     is_history = F.col("revenue_date") < changeover
-    return known_on(history, as_of).where(is_history).unionByName(built.where(~is_history))
+    feed = known_on(history, as_of).where(is_history).unionByName(built.where(~is_history))
+    return feed.withColumn("day_of_week", F.weekday("revenue_date"))
 
 
 def feed_problems(revenue: DataFrame, calendar: DataFrame, before: date) -> DataFrame:
