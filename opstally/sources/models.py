@@ -13,7 +13,8 @@ from opstally.concurrency import map_concurrently
 from opstally.folders import Folder
 from opstally.operators.forecast import Models
 
-_COMPLETE_MARKER = "_COMPLETE"
+# The number changes with the meaning of a model's output, so that older saves are trained anew.
+_COMPLETE_MARKER = "_COMPLETE_2"
 
 
 def _versions(folder: Folder) -> list[int]:
