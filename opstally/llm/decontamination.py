@@ -2,8 +2,8 @@
 
 Texts and items are compared without case, ASCII punctuation or differences in spacing. The CGK
 index proposes item-sized windows anywhere in a text, and an exact edit distance confirms each, so
-nothing is reported falsely. The corpus is never shuffled: the benchmark travels to it in blocks of
-bounded size, at one scan per block.
+nothing is reported falsely. The benchmark travels to the corpus in blocks of bounded size, at one
+scan per block. With one block, finding and dropping the leaks is that one scan and no shuffle.
 """
 
 import heapq
@@ -17,16 +17,18 @@ from itertools import accumulate
 from operator import itemgetter
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opstally.llm.cgk import MIN_ITEM_CHARS, CgkIndex
 from opstally.llm.columns import document_key, text_or_empty
 from opstally.llm.edit_distance import edits_within, pieces_of
 from opstally.llm.texts import fold, map_shards
-from opstally.operators.skew import broadcast_if_small
+from opstally.operators.skew import MAX_BROADCAST_ROWS
 from opstally.scratch import materialize
 
+_LEAKS = "array<struct<item_id bigint, edits int>>"
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -104,34 +106,66 @@ class BenchmarkBlock:
         ]
 
 
-def _blocks(benchmark: DataFrame, overlap: Overlap) -> Iterator[BenchmarkBlock]:
+def _blocks(benchmark: DataFrame, overlap: Overlap) -> list[DataFrame]:
     """The distinct items, dealt by hash into blocks of about ``block_chars`` characters."""
     items = benchmark.select("item_id", text_or_empty().alias("text"))
     items = items.where(F.col("text") != "").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 1
     count = math.ceil(chars / overlap.block_chars)
-    for block in range(count):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block
-        yield BenchmarkBlock(items.where(in_block).collect(), overlap)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(block == number) for number in range(count)]
+
+
+def _leaks_of(block: DataFrame, overlap: Overlap) -> Column:
+    search = BenchmarkBlock(block.collect(), overlap).search
+    return map_shards(search, _LEAKS, text_or_empty()).alias("leaks")
+
+
+def _stored_leaks(docs: DataFrame, blocks: Sequence[DataFrame], overlap: Overlap) -> DataFrame:
+    """The leaks by document ``key``. Blocks take turns, so that only one index is in memory."""
 
+    def search(block: DataFrame) -> DataFrame:
+        searched = docs.select("doc_id", "text", _leaks_of(block, overlap))
+        leaking = searched.where(F.size("leaks") > 0).withColumn("key", document_key())
+        return materialize(leaking.select("key", F.explode("leaks").alias("leak")), "leaks")
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    def search(block: BenchmarkBlock) -> DataFrame:
-        held = map_shards(block.search, "array<struct<item_id bigint, edits int>>", text_or_empty())
-        leaking = docs.select("doc_id", "text", held.alias("held")).where(F.size("held") > 0)
-        keyed = leaking.withColumn("key", document_key())
-        return materialize(keyed.select("doc_id", "key", F.inline("held")), "leaks")
+    found = reduce(DataFrame.unionByName, map(search, blocks))
+    return materialize(found.groupBy("key").agg(F.collect_set("leak").alias("stored")), "leaks")
 
-    return reduce(DataFrame.unionByName, map(search, _blocks(benchmark, overlap)))
+
+def _searched(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each ``row`` with its ``leaks``. The last block is searched as the rows pass by."""
+    *earlier, last = _blocks(benchmark, overlap)
+    row = F.struct("*").alias("row")
+    if not earlier:
+        return docs.select(row, _leaks_of(last, overlap))
+    stored = _stored_leaks(docs, earlier, overlap)
+    if (stored.agg(F.sum(F.size("stored"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
+        stored = F.broadcast(stored)
+    return (
+        docs.select(row, document_key().alias("key"), _leaks_of(last, overlap))
+        .join(stored, "key", "left")
+        .select("row", F.concat("leaks", F.coalesce("stored", F.array())).alias("leaks"))
+    )
+
+
+def with_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """Add ``leaks``: the ``item_id`` and ``edits`` of each item that the text holds, ascending.
+
+    ``benchmark`` has ``item_id`` and ``text``. Null and empty texts on either side match nothing.
+    Each row is judged by its own text, even if its id is null or shared.
+    """
+    marked = F.col("row").withField("leaks", F.sort_array(F.array_distinct("leaks")))
+    return _searched(docs, benchmark, overlap).select(marked.alias("row")).select("row.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """A row for each ``doc_id`` and each ``item_id`` it holds, with the fewest ``edits`` found.
 
-    ``benchmark`` has ``item_id`` and ``text``. Null and empty texts on either side match nothing,
-    repeated rows give one row, null ids are reported as null, and other columns are not read.
+    Repeated rows give one row, null ids are reported as null, and other columns are not read.
     """
-    leaks = _leaks(docs, benchmark, overlap)
+    searched = _searched(docs.select("doc_id", "text"), benchmark, overlap)
+    leaks = searched.select("row.doc_id", F.inline("leaks"))
     return leaks.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
@@ -139,5 +173,4 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows that hold no item, unchanged. Each is judged by its own text, whatever its id."""
-    leaks = _leaks(docs, benchmark, overlap).select("key")
-    return docs.join(broadcast_if_small(leaks), document_key() == leaks["key"], "left_anti")
+    return _searched(docs, benchmark, overlap).where(F.size("leaks") == 0).select("row.*")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opstally.llm.decontamination import find_leaks
+from opstally.llm.decontamination import with_leaks
 from opstally.llm.identifiers import SEED_KINDS
 from opstally.llm.language import train_language_model, with_language
 from opstally.llm.licenses import labels_of, with_licenses
@@ -65,19 +65,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which, and how closely."""
-    leaks = find_leaks(read_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    by_document = leaks.groupBy("doc_id").agg(
-        F.count("*").alias("n_items"),
-        F.array_join(F.sort_array(F.collect_list("item_id")), ",").alias("items"),
-        F.min("edits").alias("min_edits"),
-    )
-    ids = read_corpus_table(spark, data_dir, "documents").select("doc_id")
-    return ids.join(by_document, "doc_id", "left").select(
+    docs = read_texts(spark, data_dir).select("doc_id", "text")
+    items = F.array_distinct("leaks.item_id")
+    return with_leaks(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
-        F.isnotnull("n_items").alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        F.coalesce("items", F.lit("")).alias("items"),
-        "min_edits",
+        (F.size(items) > 0).alias("contaminated"),
+        F.size(items).cast("bigint").alias("n_items"),
+        F.array_join(items, ",").alias("items"),
+        F.array_min("leaks.edits").alias("min_edits"),
     )
 
 

@@ -8,7 +8,13 @@ import pytest
 
 from opstally.llm import queries
 from opstally.llm.cgk import CgkIndex, draw_coins, walk
-from opstally.llm.decontamination import BenchmarkBlock, Overlap, drop_contaminated, find_leaks
+from opstally.llm.decontamination import (
+    BenchmarkBlock,
+    Overlap,
+    drop_contaminated,
+    find_leaks,
+    with_leaks,
+)
 from opstally.llm.edit_distance import edits_within, substring_distance
 from opstally.llm.texts import fold
 from tests.llm.support import (
@@ -121,6 +127,30 @@ def test_odd_rows(spark):
     assert find_leaks(docs.limit(0), benchmark).isEmpty()
 
 
+def test_a_row_gathers_its_leaks_from_all_blocks(spark):
+    benchmark = frame(spark, BENCHMARK, enumerate(ITEMS[:6]))
+    rows = [(None, " ".join(ITEMS[:6]))] * 2 + [(None, "clean"), (1, None)]
+    docs = with_clashing_columns(frame(spark, f"{DOCUMENT}, leaks int, stored int", rows))
+
+    marked = with_leaks(docs, benchmark, Overlap(block_chars=300))
+
+    assert marked.columns == docs.columns
+    assert_rows(marked.select("leaks.item_id"), [([0, 1, 2, 3, 4, 5],), ([],)] * 2)
+
+
+def test_the_report_judges_each_row_in_one_scan_whatever_its_id(spark, tmp_path, capsys):
+    docs = frame(spark, DOCUMENT, [(None, ITEMS[4]), (1, ITEMS[4]), (1, "clean")])
+    docs.repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, BENCHMARK, [(9, ITEMS[4])]).write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    report = queries.contamination(spark, str(tmp_path))
+
+    report.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Python")) == (1, 0, 1)
+    assert_rows(report, [(None, True, 1, "9", 0), (1, True, 1, "9", 0), (1, False, 0, "", None)])
+
+
 def test_the_report_flags_exactly_the_documents_that_quote_an_item(spark, data_dir):
     items = {n: fold(text or "") for n, text in column_by_id(data_dir, "benchmark", "text").items()}
     expected = []
