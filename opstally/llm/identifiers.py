@@ -24,6 +24,14 @@ _CANDIDATE = re.compile(
     )""",
     re.VERBOSE,
 )
+# Loose forms of the seed kinds, which a candidate may resemble.
+_FORMS = re.compile(
+    r"""(?P<email> .*(?:@|[ \[(]at[ \])]).* )
+      | (?P<ip> [0-9]{1,3}(?:\.[0-9]{1,3}){3} | (?i:[0-9a-f]{0,4}(?::[0-9a-f]{0,4}){2,7}) )
+      | (?P<card> [0-9](?:[ .-]{0,2}[0-9]){13,18} )
+      | (?P<phone> [+ ().0-9-]+ )""",
+    re.VERBOSE,
+)
 _DIGIT_OR_AT = re.compile(r"[0-9@]")
 _CONTEXT_WORD = re.compile(r"\w+|[^\w\s]")
 _CONTEXT_CHARS = 48
@@ -77,7 +85,16 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
     return sorted({" ".join([*left, "<>", *right]) for left, right in frames if left or right})
 
 
-MENTIONS = "array<struct<kind string, start int, end int, value string, patterns array<string>>>"
+def form_of(value: str) -> str | None:
+    """The seed kind that a value looks like, if any."""
+    match = _FORMS.fullmatch(value)
+    return match.lastgroup if match else None
+
+
+MENTIONS = (
+    "array<struct<kind string, start int, end int, value string, patterns array<string>,"
+    " form string>>"
+)
 
 
 def mentions(text: str) -> list[tuple]:
@@ -90,7 +107,9 @@ def mentions(text: str) -> list[tuple]:
         taken[start:end] = b"\1" * (end - start)
     shaped = (match.span() for match in _CANDIDATE.finditer(text))
     candidates = [(None, start, end) for start, end in shaped if not any(taken[start:end])]
-    return [
-        (kind, start, end, text[start:end].lower(), context_patterns(text, start, end))
-        for kind, start, end in [*seeds, *candidates]
-    ]
+
+    def described(kind: str | None, start: int, end: int) -> tuple:
+        value = text[start:end].lower()
+        return kind, start, end, value, context_patterns(text, start, end), kind or form_of(value)
+
+    return [described(*mention) for mention in [*seeds, *candidates]]

@@ -30,10 +30,15 @@ class Bootstrap:
     plus ``unknown_weight`` for each identifier nothing is known about. Each distinct identifier
     counts once, so that copies of a document prove nothing. A discovery inherits its best
     pattern's confidence times ``decay``, which keeps later iterations from drifting.
+
+    Among the millions of patterns in a large corpus, some hold a handful of one kind by chance. So
+    ``min_confidence`` only vouches for what looks like the pattern's kind; any other code or number
+    takes ``min_confidence_for_any_form``.
     """
 
     iterations: int = 3
     min_confidence: float = 0.8
+    min_confidence_for_any_form: float = 0.9
     doubt: float = 1.0
     unknown_weight: float = 0.25
     decay: float = 0.9
@@ -70,13 +75,16 @@ def score_patterns(edges: DataFrame, beliefs: DataFrame, settings: Bootstrap) ->
 
 def discover(mentioned: DataFrame, settings: Bootstrap) -> DataFrame:
     """The ``kind`` and ``confidence`` of each new ``instance`` that fills a trusted pattern."""
-    graph = mentioned.select("instance", "kind", F.explode("patterns").alias("pattern"))
-    graph = graph.groupBy("pattern", "instance").agg(F.min("kind").alias("kind"))
+    graph = mentioned.select("instance", "kind", "form", F.explode("patterns").alias("pattern"))
+    graph = graph.groupBy("pattern", "instance").agg(
+        F.min("kind").alias("kind"), F.min("form").alias("form")
+    )
     graph = materialize(graph, "pattern-graph")
     edges = graph.drop("kind")
     seeds = graph.where(F.isnotnull("kind")).groupBy("instance").agg(F.min("kind").alias("kind"))
     seeds = seeds.withColumn("confidence", F.lit(1.0))
 
+    is_sure = F.col("confidence") >= settings.min_confidence_for_any_form
     found = seeds.limit(0)
     for _ in range(settings.iterations):
         patterns = score_patterns(edges, seeds.unionByName(found), settings)
@@ -84,6 +92,7 @@ def discover(mentioned: DataFrame, settings: Bootstrap) -> DataFrame:
         inherited = (settings.decay * F.col("confidence")).alias("confidence")
         vouched = (
             join_summary(edges, trusted, ["pattern"], "inner")
+            .where((F.col("form") == F.col("kind")) | is_sure)
             .groupBy("instance")
             .agg(F.max(F.struct(inherited, "kind")).alias("best"))
             .join(seeds, "instance", "left_anti")

@@ -96,6 +96,21 @@ def test_copies_and_contexts_of_mixed_kinds_earn_no_trust(spark):
     assert marked(spark, texts)[-3:] == [[], [], [("likely_email", "kim at example dot com")]]
 
 
+def test_a_code_of_another_form_takes_a_surer_context(spark):
+    texts = [
+        *(f"just by chance u{n}@example.com" for n in range(7)),
+        *(f"my login is v{n}@example.com" for n in range(20)),
+        "just by chance kim(at)example(dot)com",
+        "just by chance RX-78000",
+        "just by chance 555-0777",
+        "my login is kim_1987",
+    ]
+    spelled, code, number, login = marked(spark, texts)[-4:]
+    assert spelled == [("likely_email", "kim(at)example(dot)com")]
+    assert code == number == []
+    assert login == [("likely_email", "kim_1987")]
+
+
 def test_odd_rows(spark):
     text = "😀 a@b.cc 1.2.3.4@x.yy"
     spans = [("email", 2, 8), ("email", 9, 21), ("ip", 9, 16)]
