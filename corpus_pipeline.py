@@ -25,8 +25,9 @@ from opstally.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a model of ``labels`` accepts. A null text is judged as an empty one."""
-    return drop_low_quality(docs, train_quality_model(docs, training_labels(spark, sf_dir)))
+    """Keep what a model of the labelled ``documents`` accepts. A null text counts as empty."""
+    model = train_quality_model(read_texts(spark, sf_dir), training_labels(spark, sf_dir))
+    return drop_low_quality(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
