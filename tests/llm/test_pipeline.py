@@ -47,6 +47,15 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert all(row.n_tokens == len(row.token_ids) for row in result)
 
 
+def test_quality_is_learned_from_the_labelled_texts_not_from_those_to_be_judged(spark, tmp_path):
+    clean = [prose(seed, 200) for seed in range(41)]
+    junk = [text.upper().replace(" ", "!! ") for text in clean]
+    labels = [(number, int(number < 40)) for number in range(80)]
+    corpus = write_corpus(spark, tmp_path, clean[:40] + junk[:40], labels)
+    new = frame(spark, DOCUMENTS, [(0, junk[40]), (79, clean[40])])
+    assert_rows(corpus_pipeline.filter_quality(spark, new, corpus).select("doc_id"), [(79,)])
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
 
