@@ -5,38 +5,39 @@ theirs. So of all the tokens that a prefix ends with, just one can follow the la
 comes before it. The *prefix table* stores that token for every byte (van Antwerpen and Neubeck, "So
 many tokens, so little time", 2024). The encoding is read backwards from the table, appending only
 adds entries, and an edit changes only the entries near it.
+
+A batch of texts is encoded by filling the tables of its distinct pieces side by side, a byte of
+each per step.
 """
 
 import base64
 import math
 import weakref
-from array import array
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from os.path import commonprefix
 from types import MethodType
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-# Contractions, words, numbers, punctuation and white space. No token crosses from one to the next.
-SPLIT = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
+from opstally.llm.pieces import split, split_all
+
 # Where white space begins a piece always ends, and neither side affects how the other is split.
 _NEXT_SEAM = regex.compile(r"\S\s")
 _PREVIOUS_SEAM = regex.compile(r"\S\s", regex.REVERSE)
 
-_MEMO_ENTRIES = 300_000
-_MEMO_KEY_LENGTH = 64
-
-
-def _pieces(text: str) -> list[str]:
-    return SPLIT.findall(text, concurrent=False)
+_NO_TOKEN = -1
+_ID_LIMIT = 2**31 - 1
+_MEMO_ENTRIES = 600_000
+# So few pieces are longer than this that each goes on faster alone.
+_BYTES_SIDE_BY_SIDE = 128
 
 
 class _Memo(dict):
-    """The results of a method for short keys; it starts afresh when it is full."""
+    """The results of a method; it starts afresh when it is full."""
 
     def __init__(self, method: MethodType):
         # Without a cycle through its owner, the memory is freed as soon as a task ends.
@@ -46,11 +47,39 @@ class _Memo(dict):
         value = self.compute(key)
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
+        self[key] = value
         return value
 
 
+class _Endings:
+    """Every ending of a token, as a tree in which a node's parent lacks its first byte."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        endings = {token[start:] for token in ranks for start in range(len(token))}
+        # In this order the edges, each a parent and a byte, ascend with the nodes they lead to.
+        ordered = [b"", *sorted(sorted(endings, key=lambda ending: ending[::-1]), key=len)]
+        self.nodes = {ending: node for node, ending in enumerate(ordered)}
+        self.edges = np.array([-1, *(self.nodes[it[1:]] << 8 | it[0] for it in ordered[1:])])
+        self.lengths = np.array([len(ending) for ending in ordered])
+        self.tokens = np.array([ranks.get(ending, _NO_TOKEN) for ending in ordered])
+
+    def parents(self, nodes: np.ndarray) -> np.ndarray:
+        return self.edges[nodes] >> 8
+
+    def longest(self, data: np.ndarray, lasts: np.ndarray, max_length: int) -> np.ndarray:
+        """The node of the longest ending that ``data`` has up to each of the bytes ``lasts``."""
+        # The single bytes follow the root.
+        nodes, growing = data[lasts].astype(np.int64) + 1, np.arange(len(lasts))
+        for back in range(1, max_length):
+            edges = nodes[growing] << 8 | data[lasts[growing] - back]
+            children = self.edges.searchsorted(edges)
+            exists = self.edges.take(children, mode="clip") == edges
+            if not len(growing := growing[exists]):
+                break
+            nodes[growing] = children[exists]
+        return nodes
+
+
 class BytePairCodec:
     """Encodes by ``ranks``, which give each token's id and its priority in merging."""
 
@@ -60,8 +89,6 @@ class BytePairCodec:
         self.ranks = dict(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._is_encoding = _Memo(self._merges_into)
-        self._shared_table = _Memo(self._shared_entry)
-        self._piece_ids = _Memo(self._encode_piece)
 
     @classmethod
     def from_file(cls, path: str) -> "BytePairCodec":
@@ -74,18 +101,24 @@ class BytePairCodec:
         return type(self), (self.ranks,)
 
     @cached_property
-    def _endings(self) -> dict[bytes, int | None]:
-        """Every ending of a token, with its own id if it is a token too."""
-        endings = (token[start:] for token in self.ranks for start in range(len(token)))
-        return {ending: self.ranks.get(ending) for ending in endings}
+    def _endings(self) -> _Endings:
+        return _Endings(self.ranks)
 
     @cached_property
     def _by_id(self) -> pa.Array:
         return pa.array(map(self.tokens.get, range(max(self.tokens) + 1)), pa.large_binary())
 
-    def _merges_into(self, ids: tuple[int, ...]) -> bool:
-        """Whether one token, or two neighbours, are what their bytes merge into."""
-        tokens, rank = [self.tokens[token] for token in ids], self.ranks.get
+    @cached_property
+    def _widths(self) -> np.ndarray:
+        return pc.binary_length(self._by_id).fill_null(0).to_numpy()
+
+    def _merges_into(self, pair: int) -> bool:
+        """Whether two neighbours are what their bytes merge into; the first may be ``_NO_TOKEN``.
+
+        ``pair`` has their ids as two digits to the base ``_ID_LIMIT``.
+        """
+        tokens = [self.tokens[token] for token in divmod(pair, _ID_LIMIT) if token != _NO_TOKEN]
+        rank = self.ranks.get
         data = b"".join(tokens)
         parts = [data[at : at + 1] for at in range(len(data))]
         merges = [rank(data[at : at + 2], math.inf) for at in range(len(data) - 1)]
@@ -99,46 +132,69 @@ class BytePairCodec:
                 merges[at] = rank(parts[at] + parts[at + 1], math.inf)
         return parts == tokens
 
-    def _last_token(self, piece: bytes, end: int, entry_at: Callable[[int], int]) -> int:
-        """The last token of ``piece[:end]``, given the table's entries at the bytes before."""
-        endings, starts = self._endings, []
+    def _last_token(self, piece: bytes, table: Sequence[int]) -> int:
+        """The entry that follows those in ``table``."""
+        end, endings, starts = len(table) + 1, self._endings.nodes, []
         for start in range(end - 2, -1, -1):
             if (ending := piece[start:end]) not in endings:
                 break
-            if (token := endings[ending]) is not None:
+            if (token := self.ranks.get(ending)) is not None:
                 starts.append((start, token))
         for start, token in reversed(starts):
-            if self._is_encoding[(entry_at(start - 1), token) if start else (token,)]:
+            if self._is_encoding[(table[start - 1] if start else _NO_TOKEN) * _ID_LIMIT + token]:
                 return token
         # One candidate is always valid, so the single byte needs no test once the rest have failed.
-        return endings[piece[end - 1 : end]]
-
-    def _shared_entry(self, prefix: bytes) -> int:
-        """An entry depends on its prefix alone, so words share one table, filled in as needed."""
-        table = self._shared_table
-        return self._last_token(prefix, len(prefix), lambda at: table[prefix[: at + 1]])
+        return self.ranks[piece[end - 1 : end]]
 
     def _piece_table(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The prefix table of one piece, continued from its ``known`` first entries."""
         table = list(known)
         while len(table) < len(piece):
-            table.append(self._last_token(piece, len(table) + 1, table.__getitem__))
+            table.append(self._last_token(piece, table))
         # A piece that is a token is encoded as that token, even if no merges lead to it.
         table[-1] = self.ranks.get(piece, table[-1])
         return table
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data, ids = piece.encode(), array("i")
-        if data in self.ranks:
-            ids.append(self.ranks[data])
-        elif len(data) > _MEMO_KEY_LENGTH:
-            ids.extend(self.read(self._piece_table(data)))
-        else:
-            while data:
-                ids.append(token := self._shared_table[data])
-                data = data.removesuffix(self.tokens[token])
-            ids.reverse()
-        return ids.tobytes()
+    def _fill(self, table: np.ndarray, data: np.ndarray, lasts: np.ndarray, length: int) -> None:
+        """``_last_token`` for all the prefixes of ``length`` bytes that end at ``lasts``."""
+        endings = self._endings
+        nodes = endings.longest(data, lasts, length)
+        while len(lasts):
+            tokens, widths = endings.tokens[nodes], endings.lengths[nodes]
+            valid, to_test = widths == 1, (widths > 1) & (tokens != _NO_TOKEN)
+            before = np.where(widths < length, table[lasts - widths], _NO_TOKEN).astype(np.int64)
+            pairs, which = np.unique((before * _ID_LIMIT + tokens)[to_test], return_inverse=True)
+            verdicts = np.fromiter(map(self._is_encoding.__getitem__, pairs.tolist()), bool)
+            valid[to_test] = verdicts[which]
+            table[lasts[valid]] = tokens[valid]
+            lasts, nodes = lasts[~valid], endings.parents(nodes[~valid])
+
+    def _piece_tables(
+        self, pieces: Sequence[bytes], starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """The ``_piece_table`` of each of the pieces, laid end to end."""
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        table, lengths = np.zeros(len(data), np.int32), ends - starts
+        for length in range(1, min(lengths.max(initial=0), _BYTES_SIDE_BY_SIDE) + 1):
+            self._fill(table, data, starts[lengths >= length] + length - 1, length)
+        for long in np.flatnonzero(lengths > _BYTES_SIDE_BY_SIDE):
+            own = table[starts[long] : ends[long]]
+            own[:] = self._piece_table(pieces[long], own[:_BYTES_SIDE_BY_SIDE].tolist())
+        table[ends - 1] = list(map(self.ranks.get, pieces, table[ends - 1].tolist()))
+        return table
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
+        lengths = pc.binary_length(pieces).to_numpy()
+        cuts = np.append(0, lengths.cumsum())
+        starts, ends = cuts[:-1], cuts[1:]
+        table = self._piece_tables(pieces.to_numpy(zero_copy_only=False).tolist(), starts, ends)
+        is_read = np.zeros(len(table), bool)
+        while len(ends):
+            is_read[ends - 1] = True
+            ends = ends - self._widths[table[ends - 1]]
+            starts, ends = starts[ends > starts], ends[ends > starts]
+        places = np.flatnonzero(is_read)
+        return pa.LargeListArray.from_arrays(places.searchsorted(cuts), table[places])
 
     def read(self, table: Sequence[int]) -> list[int]:
         """The ids that a prefix table stands for."""
@@ -148,8 +204,15 @@ class BytePairCodec:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
-    def encode(self, text: str) -> array:
-        return array("i", b"".join(map(self._piece_ids.__getitem__, _pieces(text))))
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text. A piece that occurs many times is encoded once."""
+        pieces = split_all(texts)
+        distinct = pieces.values.dictionary_encode()
+        ids = self._encode_pieces(distinct.dictionary).take(distinct.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.take(pieces.offsets).to_numpy())[1:-1]
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encode_all([text])[0]
 
     def decode(self, ids: Sequence[int | None]) -> bytes | None:
         """The bytes that the ids stand for; None if one of them is missing or unknown."""
@@ -162,8 +225,7 @@ class BytePairCodec:
 
     def prefix_table(self, text: str) -> list[int]:
         """For each byte of the text, the last token of its piece up to that byte."""
-        pieces = _pieces(text)
-        return [token for piece in pieces for token in self._piece_table(piece.encode())]
+        return [token for piece in split(text) for token in self._piece_table(piece.encode())]
 
     def edit_table(
         self, text: str, table: Sequence[int], start: int, end: int, replacement: str
@@ -176,9 +238,9 @@ class BytePairCodec:
         left = before.start() + 1 if before else 0
         right = after.start() + 1 if after else len(text)
         edited = list(table[: len(text[:left].encode())])
-        old_pieces = map(str.encode, _pieces(text[left:right]))
+        old_pieces = map(str.encode, split(text[left:right]))
         changed = text[left:start] + replacement + text[end:right]
-        for piece in map(str.encode, _pieces(changed)):
+        for piece in map(str.encode, split(changed)):
             old = next(old_pieces, b"")
             shared = len(commonprefix([old[:-1], piece]))
             edited += self._piece_table(piece, table[len(edited) : len(edited) + shared])

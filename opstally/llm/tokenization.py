@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType
 
 from opstally.llm.bpe import BytePairCodec
 from opstally.llm.columns import text_or_empty
-from opstally.llm.texts import map_values
+from opstally.llm.texts import map_shards, map_values
 
 _PACKED_ID = np.dtype("<u4")
 _ENCODING = "struct<token_ids array<int>, prefix_table array<int>>"
@@ -21,18 +21,21 @@ def load_codec(name: str = "byte_bpe_50k", folder: str | None = None) -> BytePai
     return BytePairCodec.from_file(os.path.join(folder, f"{name}.tiktoken"))
 
 
+def _pack(ids: np.ndarray) -> bytes:
+    return ids.astype(_PACKED_ID).tobytes()
+
+
 def with_token_ids(docs: DataFrame, codec: BytePairCodec, packed: bool = False) -> DataFrame:
     """Add ``token_ids``: an array or, ``packed`` for training, little-endian 32-bit integers.
 
     A null or empty text has no ids. The names of special tokens are ordinary text.
     """
 
-    def encode(text: str) -> np.ndarray | bytes:
-        ids = np.asarray(codec.encode(text))
-        return ids.astype(_PACKED_ID).tobytes() if packed else ids
+    def encode(texts: list[str]) -> list[np.ndarray | bytes]:
+        return [_pack(ids) if packed else ids for ids in codec.encode_all(texts)]
 
     result_type = "binary" if packed else "array<int>"
-    return docs.withColumn("token_ids", map_values(encode, result_type, text_or_empty()))
+    return docs.withColumn("token_ids", map_shards(encode, result_type, text_or_empty()))
 
 
 def count_packed(token_ids: Column) -> Column:
@@ -60,12 +63,11 @@ def with_round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     Doing both in one pass takes one Python worker per task instead of two.
     """
 
-    def there_and_back(text: str) -> tuple[bytes, bytes | None]:
-        ids = np.asarray(codec.encode(text), _PACKED_ID)
-        return ids.tobytes(), codec.decode(ids)
+    def there_and_back(texts: list[str]) -> list[tuple[bytes, bytes | None]]:
+        return [(_pack(ids), codec.decode(ids)) for ids in codec.encode_all(texts)]
 
     result_type = "struct<token_ids binary, decoded binary>"
-    return docs.withColumn("round_trip", map_values(there_and_back, result_type, text_or_empty()))
+    return docs.withColumn("round_trip", map_shards(there_and_back, result_type, text_or_empty()))
 
 
 def with_editable_encoding(docs: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -3,12 +3,15 @@ import random
 import struct
 from unittest import mock
 
+import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from opstally.llm import queries
-from opstally.llm.bpe import SPLIT, BytePairCodec
+from opstally.llm.bpe import BytePairCodec
+from opstally.llm.pieces import SPLIT_PATTERN, split, split_all
 from opstally.llm.tokenization import (
     edit_encoded,
     load_codec,
@@ -36,7 +39,7 @@ def codec():
 
 def merging_encoder(codec):
     encoding = tiktoken.Encoding(
-        "plain", pat_str=SPLIT.pattern, mergeable_ranks=codec.ranks, special_tokens={}
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={}
     )
     return encoding.encode_ordinary
 
@@ -56,9 +59,38 @@ def test_prefix_tables_give_the_ids_that_merging_does(make_codec):
     codec = make_codec()
     expected = merging_encoder(codec)
     repetitive = ["a" * 20_000, "=" * 999, prose(1, 999, "a s")]
-    for text in [*scrambles(1, FRAGMENTS, 3_000, 30), *repetitive]:
-        assert list(codec.encode(text)) == codec.read(codec.prefix_table(text)) == expected(text)
-        assert codec.decode(codec.encode(text)) == text.encode()
+    texts = [*scrambles(1, FRAGMENTS, 3_000, 30), *repetitive]
+    for text, ids in zip(texts, codec.encode_all(texts), strict=True):
+        assert ids.tolist() == codec.read(codec.prefix_table(text)) == expected(text)
+        assert codec.decode(ids) == text.encode()
+    assert all(codec.encode(text).tolist() == expected(text) for text in texts[::10])
+
+
+def test_pieces_are_the_matches_of_the_pattern_and_end_with_their_text():
+    texts = ["", *scrambles(4, [*FRAGMENTS, *"'rv'mld", "re", "ve", "\r\n", ""], 20_000, 8), ""]
+    matches = [regex.findall(SPLIT_PATTERN, text) for text in texts]
+    assert split_all(texts).to_pylist() == [list(map(str.encode, own)) for own in matches]
+    assert list(map(split, texts[:500])) == matches[:500]
+
+
+@pytest.mark.parametrize("make_codec", CODECS)
+def test_a_batch_gives_each_text_the_ids_that_merging_does(make_codec):
+    codec = make_codec()
+    unbroken = [prose(seed, 80, "a e s t").replace(" ", "")[:seed] for seed in range(120, 140)]
+    texts = ["", *scrambles(6, [*FRAGMENTS, ""], 5_000, 12), *unbroken, "-" * 129, ""]
+    expected = list(map(merging_encoder(codec), texts))
+    assert [ids.tolist() for ids in codec.encode_all(texts)] == expected
+    assert codec.encode_all([]) == [] and not len(codec.encode(""))
+
+
+def test_every_character_is_classed_as_the_merging_encoder_does():
+    tokens = [bytes([byte]) for byte in range(256)]
+    # These merge with whatever shares their piece, so the ids show where the pieces end.
+    tokens += [lead + token for lead in (b"a", b"7", b"!") for token in tokens]
+    codec = BytePairCodec({token: rank for rank, token in enumerate(tokens)})
+    chars = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    text = "".join(f"a{char}\n7{char}\n!{char}\n" for char in chars)
+    assert np.array_equal(codec.encode(text), merging_encoder(codec)(text))
 
 
 @pytest.mark.parametrize("make_codec", CODECS)
