@@ -1,5 +1,6 @@
 """Revenue series and the rule that tells which of their rows are fully loaded."""
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -17,6 +18,9 @@ STALL_DIVISOR = 50
 # A value's weight in its series' level halves with every so many days of age.
 LEVEL_HALF_LIFE_DAYS = 120
 
+# The sorts and aggregations of a report together hold up to a kilobyte per row of the feed.
+FEED_ROWS_PER_TASK = 250_000
+
 
 def in_month(month: date) -> Column:
     return (F.col("cal_year") == month.year) & (F.col("cal_month") == month.month)
@@ -99,9 +103,25 @@ def _levels(metric: str) -> Column:
     return F.struct(mean.alias("mean"), level.alias("level"), size.alias("size"))
 
 
+def _spread_by_market(revenue: DataFrame) -> DataFrame:
+    """Deal the markets of a large feed out to as many tasks as its rows call for.
+
+    All later steps per series reuse this shuffle, so they run in one task, each with its own copy
+    of the rows. Spark would size that task by its compressed bytes alone, and never make more tasks
+    than the session has shuffle partitions. A small feed is left to Spark.
+    """
+    spark = revenue.sparkSession
+    tasks = math.ceil(revenue.count() / FEED_ROWS_PER_TASK)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return revenue
+    return revenue.repartition(tasks, "market_id")
+
+
 def _marked(revenue: DataFrame, settled: Callable[[str], Column], with_level: bool) -> DataFrame:
     """The windows run before the metrics are taken apart, so each market is sorted only once."""
     columns = {"daily_value": "{}", "cum_value": "cum_{}", "is_settled": "{}_settled"}
+    revenue = _spread_by_market(revenue)
     revenue = revenue.withColumns({f"{metric}_settled": settled(metric) for metric in METRICS})
     if not with_level:
         return _unpivot(revenue, **columns)

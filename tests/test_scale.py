@@ -19,9 +19,11 @@ from opstally.operators.skew import (
     with_running_total,
 )
 from opstally.queries import AS_OF, assignment, experiments, pacing, reconcile, tables
+from opstally.queries.pacing_sql import PACING_BACKFILL, TRIM_UNSETTLED
 from opstally.session import session_settings
 from opstally.sources.tables import read_table
-from tests.support import assert_rows, frame
+from tests.feeds import october
+from tests.support import assert_matches_sql, assert_rows, frame, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -60,6 +62,33 @@ def test_tables_are_scanned_once_and_stay_in_the_jvm(
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("report", "sql"),
+    [(pacing.pacing_backfill, PACING_BACKFILL), (pacing.trim_unsettled, TRIM_UNSETTLED)],
+    ids=["pacing_backfill", "trim_unsettled"],
+)
+def test_more_markets_make_more_tasks_rather_than_larger_ones(
+    spark, tmp_path, monkeypatch, plan_of, report, sql
+):
+    monkeypatch.setattr("opstally.operators.pacing.series.FEED_ROWS_PER_TASK", 400)
+    largest_tasks = []
+    for markets in 100, 1_000:
+        feed = [
+            row
+            for market in range(markets)
+            for year in (2023, 2024)
+            for row in october(year, [market, year, 20, 30], market)
+        ]
+        data_dir = write_tables(tmp_path / str(markets), daily_revenue=feed)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            rows = report(spark, data_dir)
+            assert plan_of(rows).count("Exchange") == 1
+            assert_matches_sql(rows, sql, data_dir)
+            tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+            largest_tasks.append(tasks.agg(F.max("count")).first()[0])
+    assert largest_tasks[1] < 2 * largest_tasks[0]
+
+
 def test_the_replay_of_all_run_dates_scans_and_shuffles_the_feed_once(spark, small_dir, plan_of):
     series = to_series(read_table(spark, small_dir, "daily_revenue"))
     plan = plan_of(replay_forecasts(series, pacing.reporting_period(spark, small_dir), AS_OF))
