Read each micro-batch once for all the views it feeds

Symptom: stream_maintain_views read every batch five or six times, and once more for each further view.
Evidence: On 2.4 million events it read 20,936,029 rows. Each batch was copied whole and the copy scanned once per view; the first batch after a start was also scanned for a retry that had not happened.
Fix: One pass stores only the selected events and the columns in use, split by view, and each view reads its own part. Only a batch that was begun before is compared with the stored rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 531 -> 439 s, shuffle 2.19 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 2.15 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 2070 -> 1511 s, shuffle 13.14 -> 12.56 GB, spill 0.00 -> 0.00 GB, read 25.70 -> 13.19 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 526 -> 429 s, shuffle 2.13 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.08 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -2,14 +2,15 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opstally.scratch import materialize
 from opstally.sources.tables import literal_table
 
 
@@ -66,11 +67,18 @@ def _value_by_view(column: str, views: Sequence[ViewSpec]) -> Column:
     return F.coalesce(*choices).alias(column)
 
 
-def derive_rows(events: DataFrame, views: Sequence[ViewSpec]) -> DataFrame:
-    """What all the views should hold, stacked, from one pass over a table or stream of events."""
+def derive_rows(
+    events: DataFrame, views: Sequence[ViewSpec], among: Callable[[ViewSpec], Column] | None = None
+) -> DataFrame:
+    """What all the views should hold, stacked, from one pass over a table or stream of events.
+
+    With ``among``, a view selects only from the events that meet ``among(view)``.
+    """
     if not views:
         raise ValueError("no views are given")
     predicates = {view.name: F.expr(view.predicate) for view in views}
+    if among:
+        predicates = {view.name: among(view) & predicates[view.name] for view in views}
     matches = F.array(*(F.when(predicate, name) for name, predicate in predicates.items()))
     columns = dict.fromkeys(column for view in views for column in view.columns)
     return (
@@ -81,10 +89,34 @@ def derive_rows(events: DataFrame, views: Sequence[ViewSpec]) -> DataFrame:
     )
 
 
-def not_reloaded(events: DataFrame, view: ViewSpec) -> DataFrame:
-    """The events that no repair has put into the view already."""
+def rows_by_view(
+    spark: SparkSession,
+    events: DataFrame,
+    views: Sequence[ViewSpec],
+    among: Callable[[ViewSpec], Column],
+) -> dict[str, DataFrame]:
+    """Each view's own :func:`derive_rows`, to be read in ``spark``, from one pass over the events.
+
+    The pass stores the selected events by view. A view's columns are computed from those on its
+    own, because two views may give one column name different types.
+    """
+    sql = " ".join(view.expression(column) for view in views for column in view.columns).lower()
+    mentioned = [name for name in events.columns if name.lower() in sql or "*" in sql]
+    filters = [replace(view, columns=mentioned, expressions={}) for view in views]
+    selected = derive_rows(events, filters, among)
+    selected = materialize(selected, "view-events", spark, partition_by="view_name")
+
+    def own_rows(view: ViewSpec) -> DataFrame:
+        own = selected.where(F.col("view_name") == view.name)
+        return own.select(*(_value_by_view(column, [view]) for column in view.columns))
+
+    return {view.name: own_rows(view) for view in views}
+
+
+def not_reloaded(view: ViewSpec) -> Column:
+    """True for the events that no repair has put into the view already."""
     if not view.reloaded:
-        return events
+        return F.lit(True)
     marks = F.from_json(F.lit(json.dumps(dict(view.reloaded))), "map<string,string>")
     through = marks[F.col("event_date").cast("string")].cast("timestamp_ntz")
-    return events.where(through.isNull() | (F.col("loaded_at") > through))
+    return through.isNull() | (F.col("loaded_at") > through)

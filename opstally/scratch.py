@@ -11,10 +11,17 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from opstally.folders import Folder, OwnFolder
-from opstally.session import is_local
+from opstally.session import is_local, session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task keeps a file open per partition instead of sorting its rows. Together, those files buffer
+# no more than one row group of the usual 128 MB.
+_UNSORTED_WRITE = {
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "parquet.block.size": str(8 * 2**20),
+}
+
 _current_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -55,12 +62,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there, in ``spark`` if given.
 
-    This cuts the lineage, and the planner learns the true size of the result.
+    This cuts the lineage, and the planner learns the true size of the result. A filter on
+    ``partition_by``, a column with few values, reads only the rows that it keeps.
     """
     spark = spark or rows.sparkSession
     path = f"{new_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    with session_settings(rows.sparkSession, _UNSORTED_WRITE if partition_by else {}):
+        rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

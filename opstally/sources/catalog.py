@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.concurrency import map_concurrently
-from opstally.operators.reconcile.views import ViewSpec, derive_rows, not_reloaded
+from opstally.operators.reconcile.views import ViewSpec, derive_rows, not_reloaded, rows_by_view
 from opstally.operators.reshape import stack
+from opstally.scratch import scratch_scope
 from opstally.session import session_settings
 from opstally.sources.stored import new_attempt
 
@@ -102,19 +103,24 @@ class ViewCatalog:
         """Add to each view what it selects from ``events``, in files named after ``tag``.
 
         A retry adds only what such files lack. Events that a repair has taken in are left out.
+        ``events`` are read once, however many views there are.
         """
-        days = events.agg(F.collect_set("event_date")).first()[0] if is_retry else []
+        if not views:
+            return
 
         def append(view: ViewSpec) -> None:
             table = self.spark.table(self.table(view.name))
-            rows = derive_rows(not_reloaded(events, view), [view]).to(table.schema)
+            rows = selected[view.name].to(table.schema)
             if is_retry:
+                days = rows.agg(F.collect_set("event_date")).first()[0]
                 is_tagged = table.metadataColumn("_metadata")["file_name"].startswith(f"{tag}-")
                 rows = rows.exceptAll(table.where(F.col("event_date").isin(days) & is_tagged))
             rows.hint("rebalance", "event_date").write.insertInto(self.table(view.name))
 
-        with session_settings(self.spark, {"mapreduce.output.basename": tag, **new_attempt()}):
-            map_concurrently(self.spark, append, views)
+        with scratch_scope(self.spark):
+            selected = rows_by_view(self.spark, events, views, not_reloaded)
+            with session_settings(self.spark, {"mapreduce.output.basename": tag, **new_attempt()}):
+                map_concurrently(self.spark, append, views)
 
     def stored_rows(self, views: Sequence[ViewSpec]) -> DataFrame:
         """What the views hold now, stacked."""

@@ -36,10 +36,12 @@ def for_each_batch(
     handle: Callable[[DataFrame, int], None],
     output_dir: str,
     interval: str | None,
+    reads_once: bool = False,
 ) -> StreamingQuery:
     """Call ``handle`` with the new or changed rows of every micro-batch, and the batch's number.
 
-    After a stop the last batch comes again, so ``handle`` must be safe to repeat.
+    After a stop the last batch comes again, so ``handle`` must be safe to repeat. It gets a stored
+    copy of the batch, unless it ``reads_once`` and so has no use for one.
     """
     spark = rows.sparkSession
 
@@ -47,7 +49,7 @@ def for_each_batch(
         # Stored once, the batch can be read often without updating the stream's state again, and
         # in the caller's session, where adaptive execution is not switched off.
         with scratch_scope(spark):
-            handle(materialize(batch, "batch", spark), number)
+            handle(batch if reads_once else materialize(batch, "batch", spark), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.trigger(**trigger).outputMode("update").foreachBatch(run)
@@ -64,6 +66,15 @@ def stream_name(spark: SparkSession, output_dir: str) -> str:
     return folder.read_marker(_NAME_MARKER)
 
 
+def last_begun_batch(spark: SparkSession, output_dir: str) -> int:
+    """The number of the last batch that the stream in this folder began; -1 if it began none.
+
+    Spark logs a batch's offsets before it runs the batch, so no later one has written anything.
+    """
+    logged = (Folder(spark, output_dir) / "_checkpoint" / "offsets").names()
+    return max((int(name) for name in logged if name.isdigit()), default=-1)
+
+
 def keep_upserted(
     aggregate: DataFrame,
     keys: Sequence[str],

@@ -13,7 +13,13 @@ from opstally.functions.dates import hour_of, month_of
 from opstally.operators.reconcile import audit
 from opstally.operators.reconcile.views import ViewSpec, derive_rows
 from opstally.sources.catalog import ViewCatalog
-from opstally.streaming.runner import RunningStream, for_each_batch, keep_upserted, stream_name
+from opstally.streaming.runner import (
+    RunningStream,
+    for_each_batch,
+    keep_upserted,
+    last_begun_batch,
+    stream_name,
+)
 
 
 def feed_views(
@@ -26,16 +32,17 @@ def feed_views(
     lost or doubled, even if the stream was behind the log or stopped in the middle of a batch.
     """
     name = stream_name(catalog.spark, output_dir)
-    is_first = True
+    last_begun = last_begun_batch(catalog.spark, output_dir)
 
     def feed(batch: DataFrame, number: int) -> None:
-        nonlocal is_first
         views, _ = catalog.usable_views(batch)
-        # Only the first batch after a start can have been attempted before.
-        catalog.append_once(batch, views, f"fed-{name}-{number}", is_retry=is_first)
-        is_first = False
+        if not views:
+            # If ``events`` keep state, that moves on only when the batch is read.
+            batch.count()
+        catalog.append_once(batch, views, f"fed-{name}-{number}", is_retry=number <= last_begun)
 
-    return RunningStream(for_each_batch(events, feed, output_dir, interval), catalog)
+    query = for_each_batch(events, feed, output_dir, interval, reads_once=True)
+    return RunningStream(query, catalog)
 
 
 def keep_hourly_counts(
