Make SimHash variants after the shuffle instead of before it

Symptom: near_duplicates (op4) shuffled 2.35 times its input, 1,195 MB for 0.51 GB of documents.
Evidence: 1,165 MB of that were the 143 million bit variants of 235,850 distinct fingerprints, each shuffled as a row of its own.
Fix: Tasks own cells of bit patterns, chosen so that a fingerprint's variants fall in few cells. The fingerprint travels once per cell and its variants are made and joined there. The links are the same, cells grow in number with the data, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 480 -> 540 s, shuffle 2.08 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 107 -> 104 MB; at 6 GB of input CPU 2530 -> 2205 s, shuffle 20.75 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 6.31 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 269 -> 134 MB; with hot keys, at 0.6 GB of input CPU 444 -> 437 s, shuffle 1.64 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 106 -> 104 MB.

@@ -1,16 +1,24 @@
 """Near-duplicate documents by SimHash, linked by meet-in-the-middle ball hashing.
 
 Two fingerprints are within a radius exactly if some bit pattern lies within half that radius of
-both. Every distinct fingerprint therefore emits the variants in its half-radius ball, the variants
-are shuffled, and fingerprints that emitted the same one are paired, deduplicated and verified.
+both. Every distinct fingerprint therefore emits the variants in its half-radius ball, and
+fingerprints that emitted the same one are paired, deduplicated and verified.
+
+The variants themselves are not shuffled. All bit patterns are divided into cells, one per task, so
+that a fingerprint's hundreds of variants lie in few cells. The fingerprint is sent once to each of
+those, and emits there the variants that belong there.
 
 No key is hot: copies share a fingerprint and emit once, and a variant can only come from the few
-fingerprints in its own ball (2,081 at radius 3).
+fingerprints in its own ball (2,081 at radius 3). A cell depends on all 64 bits, so the variants of
+a large group of near copies spread over many cells.
 """
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, islice, repeat
+from operator import xor
 
 import numpy as np
 import xxhash
@@ -72,6 +80,32 @@ def _masks(max_bits: int) -> list[int]:
     return [sum(chosen) for size in range(max_bits + 1) for chosen in combinations(bits, size)]
 
 
+def _variants_by_cell(origins: DataFrame, masks: list[int], cell_bits: int) -> DataFrame:
+    """Each ``fingerprint`` with each mask ``flipped``, as a ``variant``, partitioned by ``cell``.
+
+    A pattern's cell is the XOR of its pieces of ``cell_bits`` bits. A mask therefore moves every
+    fingerprint's cell by the same step, which has no more bits set than the mask: with 256 cells,
+    the 2,081 masks of up to two bits make only 37 different steps.
+    """
+    cells, pieces = 2**cell_bits, range(0, BITS, cell_bits)
+    by_step = defaultdict(list)
+    for mask in masks:
+        by_step[reduce(xor, ((mask % 2**BITS) >> at for at in pieces)) % cells].append(mask)
+    steps = constant(list(by_step), "array<int>")
+    masks_of = F.map_from_arrays(steps, constant(list(by_step.values()), "array<array<bigint>>"))
+
+    origin, cell = F.col("fingerprint"), F.col("cell")
+    folded = reduce(lambda a, b: a.bitwiseXOR(b), (F.shiftrightunsigned(origin, n) for n in pieces))
+    home = folded.bitwiseAND(cells - 1).cast("int")
+    return (
+        origins.select(origin, F.explode(steps).alias("step"))
+        .select(origin, home.bitwiseXOR(F.col("step")).alias("cell"))
+        .repartitionById(cells, cell)
+        .withColumn("flipped", F.explode(masks_of[home.bitwiseXOR(cell)]))
+        .withColumn("variant", origin.bitwiseXOR(F.col("flipped")))
+    )
+
+
 def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links (``left``, ``right``) that connect all of the stored, distinct ``fingerprints`` that
     are within ``max_distance`` of each other.
@@ -87,24 +121,18 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         math.ceil(fingerprints.count() * len(ball) / _VARIANTS_PER_HASH_TABLE),
     )
-    origins = fingerprints.select("fingerprint").repartition(partitions, "fingerprint")
+    # Two cells or more per partition leave room for keys of two columns, and for uneven cells.
+    cell_bits = math.ceil(math.log2(2 * partitions))
+    origins = fingerprints.select("fingerprint").where(F.isnotnull("fingerprint"))
+    origins = origins.repartition(partitions, "fingerprint")
     origin, flipped = F.col("fingerprint"), F.col("flipped")
-    # A variant travels as its origin and the number of its mask, which compresses best.
-    variant = origin.bitwiseXOR(constant(reach, "array<bigint>")[F.col("mask")])
-
-    def shuffled_variants(masks: list[int]) -> DataFrame:
-        numbered = F.posexplode(constant(masks, "array<bigint>")).alias("mask", "flipped")
-        return (
-            origins.select(origin, numbered)
-            .where((F.bit_count(flipped) <= half) | (origin.bitwiseAND(flipped) == flipped))
-            .drop("flipped")
-            .repartition(partitions, variant)
-        )
-
-    hubs = shuffled_variants(ball).groupBy(variant.alias("variant")).agg(F.min(origin).alias("hub"))
+    # With the cell among their keys, the aggregation and the join need no shuffle of their own.
+    keys = ["cell", "variant"]
+    hubs = _variants_by_cell(origins, ball, cell_bits).groupBy(keys).agg(F.min(origin).alias("hub"))
     return (
-        shuffled_variants(reach)
-        .join(hubs.hint("shuffle_hash"), variant == F.col("variant"))
+        _variants_by_cell(origins, reach, cell_bits)
+        .where((F.bit_count(flipped) <= half) | (origin.bitwiseAND(flipped) == flipped))
+        .join(hubs.hint("shuffle_hash"), keys)
         .where(origin != F.col("hub"))
         .select(F.least(origin, "hub").alias("left"), F.greatest(origin, "hub").alias("right"))
         .distinct()

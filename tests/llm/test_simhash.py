@@ -12,6 +12,7 @@ from opstally.llm.simhash import (
     link_fingerprints,
     near_duplicate_groups,
 )
+from opstally.session import session_settings
 from tests.llm.support import (
     BLANK_TEXTS,
     DOCUMENT,
@@ -20,7 +21,7 @@ from tests.llm.support import (
     scrambles,
     with_clashing_columns,
 )
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stages_of
 
 
 def plain_simhash(text):
@@ -64,6 +65,32 @@ def test_links_connect_exactly_what_comparing_all_pairs_does(spark, max_distance
     assert groups_of(connected_components(links)) == expected
 
 
+@pytest.mark.parametrize("partitions", ["1", "50"])
+def test_a_crowd_is_linked_exactly_however_many_tasks_there_are(spark, partitions):
+    draw = random.Random(1)
+    origins = [0, 2**64 - 1, draw.getrandbits(64)]
+    flips = [draw.sample(range(0, 64, 3), draw.randint(3, 7)) for _ in range(100)]
+    unsigned = {origin ^ sum(1 << bit for bit in bits) for origin in origins for bits in flips}
+    signed = [(value + 2**63) % 2**64 - 2**63 for value in unsigned]
+    fingerprints = frame(spark, "fingerprint bigint", zip([*signed, *signed[:5], None, None]))
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        links = link_fingerprints(fingerprints, 3)
+        assert link_fingerprints(fingerprints.limit(0), 3).isEmpty()
+
+    expected = {group for group in plain_groups(signed, 3) if len(group) > 1}
+    assert groups_of(connected_components(links)) == expected
+
+
+def test_a_fingerprint_is_shuffled_once_per_cell_and_not_once_per_variant(spark):
+    fingerprints = spark.range(1_000).selectExpr("xxhash64(id) AS fingerprint")
+
+    stages = stages_of(spark, link_fingerprints(fingerprints, 3).collect)
+
+    # Of 32 cells, the ball lies in 6 and the variants beyond it in 16.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 25 * 1_000
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [*((n, n + 1) for n in range(500)), *((-1, -n) for n in range(1, 300)), (900, 900)]
     roots = connected_components(frame(spark, "left bigint, right bigint", links * 2))

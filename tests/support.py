@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
 from pathlib import Path
 from unittest import mock
@@ -73,6 +73,22 @@ def data_files(folder: Path | str) -> set[Path]:
     return {path.relative_to(folder) for path in Path(folder).rglob("*.parquet")}
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's records, with their counters, of the stages that ``action`` runs."""
+
+    def by_id() -> dict:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        stages = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+        return {stage.stageId(): stage for stage in stages}
+
+    before = by_id()
+    action()
+    return [stage for number, stage in by_id().items() if number not in before]
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
