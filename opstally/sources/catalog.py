@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opstally.concurrency import map_concurrently
@@ -148,18 +148,26 @@ class ViewCatalog:
         latest = events.where(on_any_day).groupBy("event_date").agg(last_loaded)
         loaded = dict(latest.dropna().collect())
 
+        def on_own_days(view: ViewSpec) -> Column:
+            return F.col("event_date").isin(*days[view.name])
+
         def reload(view: ViewSpec) -> None:
             marked = loaded.keys() & days[view.name]
             marks = {f"{RELOADED_PROPERTY_PREFIX}{day}": loaded[day] for day in marked}
             self._set_properties(view.name, marks)
             table = self.table(view.name)
-            rows = derive_rows(events.where(F.col("event_date").isin(*days[view.name])), [view])
-            in_table_order = rows.select(self.spark.table(table).columns)
+            in_table_order = selected[view.name].select(self.spark.table(table).columns)
             in_table_order.hint("rebalance", "event_date").write.insertInto(table, overwrite=True)
 
         spark = events.sparkSession
-        with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            map_concurrently(spark, reload, damaged)
+        with scratch_scope(spark):
+            # Several views share one pass over the log; for a single one, storing it saves nothing.
+            if len(damaged) > 1:
+                selected = rows_by_view(spark, events.where(on_any_day), damaged, on_own_days)
+            else:
+                selected = {view.name: derive_rows(events, [view], on_own_days) for view in damaged}
+            with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+                map_concurrently(spark, reload, damaged)
 
     def drop_days(self, name: str, days: Sequence[date]) -> None:
         drop_partitions(self.spark, self.table(name), [{"event_date": day} for day in days])

@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 
+import pytest
+
 from opstally.operators.reconcile.views import STANDARD_VIEWS, ViewSpec
 from opstally.sources.catalog import ViewCatalog
 from opstally.streaming.views import feed_views
-from tests.support import assert_rows, frame, store_view
+from tests.support import assert_rows, frame, land_file, stages_of, store_view
 from tests.test_streaming import LONG_AGO, NOON, Landing, call, crash
 
 EVENTS = 1_000
@@ -19,18 +21,7 @@ SELECTED = len(SPARSE_VIEWS) * EVENTS // 100
 
 def rows_read(spark, action):
     """The rows that the tasks of ``action`` read from files."""
-
-    def by_stage():
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        stages = context.statusStore().stageList(None, False, False, no_quantiles, [])
-        stages = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-        return {stage.stageId(): stage.inputRecords() for stage in stages}
-
-    before = by_stage()
-    action()
-    return sum(rows for stage, rows in by_stage().items() if stage not in before)
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
 
 
 def store_view_of_values(catalog, name, predicate, schema, **expressions):
@@ -114,3 +105,43 @@ def test_a_stream_with_state_goes_on_while_no_view_is_usable(spark, catalog, tmp
     feed(first_copies, catalog, tmp_path)
 
     assert_rows(catalog.read().select("event_id"), [(2,)])
+
+
+@pytest.mark.parametrize("damaged, rows_stored", [(SPARSE_VIEWS[:1], 0), (SPARSE_VIEWS, SELECTED)])
+def test_more_damaged_views_do_not_take_more_passes(spark, catalog, tmp_path, damaged, rows_stored):
+    land_file(tmp_path / "log", "source_events", [call(number, NOON) for number in range(EVENTS)])
+    events = spark.read.parquet(f"{tmp_path}/log")
+    for view in damaged:
+        store_view(catalog, view)
+    days = {view.name: [NOON.date()] for view in damaged}
+
+    read = rows_read(spark, lambda: catalog.reload_days(events, damaged, days))
+
+    # One pass finds up to when each day was loaded, the other selects the rows.
+    assert read == 2 * EVENTS + rows_stored
+    assert catalog.read().count() == len(damaged) * EVENTS // 100
+
+
+def test_views_that_are_reloaded_together_change_on_their_own_days_only(spark, catalog):
+    calls, prof = STANDARD_VIEWS[0], STANDARD_VIEWS[3]
+    for view in calls, prof:
+        store_view(catalog, view, [call(-1, LONG_AGO), call(-2, NOON)])
+    log = [
+        *[call(None, NOON, object_type="prof", loaded_at=None)] * 2,
+        call(1, LONG_AGO),
+        call(2, NOON, event_date=None),
+        call(3, NOON, event_type=None, loaded_at=NOON.replace(hour=15)),
+    ]
+    days = {calls.name: [NOON.date()], prof.name: [LONG_AGO.date()]}
+
+    for chosen in {}, days:
+        catalog.reload_days(frame(spark, "source_events", log), [calls, prof], chosen)
+
+    assert_rows(
+        catalog.read().select("view_name", "event_id"),
+        [(calls.name, -1), *[(calls.name, None)] * 2, (prof.name, -1), (prof.name, -2)],
+    )
+    assert [view.reloaded for view in catalog.views()] == [
+        {"2024-10-23": "2024-10-23 15:00:00"},
+        {"2024-08-01": "2024-10-23 12:00:00"},
+    ]
